@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
@@ -76,6 +77,15 @@ def expire(store: Store, cutoffs: dict[Table, datetime]) -> DataFrame:
     return stack(*map(account, cutoffs))
 
 
+def compact(store: Store, table: Table, as_of: datetime) -> None:
+    """Merge the many small folders that frequent loads leave for each date before today."""
+    with store.transaction() as changes:
+        past = [f for f in changes.folders(table) if f.lies_in(before(midnight(as_of)))]
+        writes = Counter(folder.day for folder in past)
+        if scattered := [folder for folder in past if writes[folder.day] > 1]:
+            changes.rewrite(table, scattered)
+
+
 def refresh_statistics(store: Store, tables: Sequence[Table]) -> None:
     """Recompute the catalog's statistics of the tables."""
     register(store, tables)
@@ -90,8 +100,9 @@ def run_maintenance(store: Store, as_of: datetime, base_days: int = ANALYSIS_DAY
 
 
 def run_history_maintenance(store: Store, as_of: datetime, days: int = HISTORY_DAYS) -> DataFrame:
-    """Prune the price history and return one row on the size of the store afterwards."""
+    """Prune and compact the price history; return one row on the store's size afterwards."""
     deleted = expire(store, history_cutoff(as_of, days)).select("rows_deleted").first()[0]
+    compact(store, PRICE_HISTORY, as_of)
     refresh_statistics(store, [ASSETS, PRICE_HISTORY])
     current = store.snapshot()
     return quality.store_size(current.read(ASSETS), current.read(PRICE_HISTORY), as_of).select(

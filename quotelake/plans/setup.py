@@ -11,8 +11,9 @@ from quotelake.operators.selection import stack
 from quotelake.session import concurrently
 from quotelake.sources.files import Files
 from quotelake.sources.landing import export_path
+from quotelake.sources.layout import Folder
 from quotelake.sources.schemas import CORE_TABLES, Table
-from quotelake.sources.store import Store
+from quotelake.sources.store import Store, Transaction
 
 
 def set_up(store: Store, import_dir: str | None = None) -> None:
@@ -22,15 +23,20 @@ def set_up(store: Store, import_dir: str | None = None) -> None:
     """
     with store.transaction() as changes:
         changes.create(*CORE_TABLES)
-        for table in CORE_TABLES if import_dir else ():
-            path, imported = export_path(import_dir, table), f"imported.{table.name}"
-            unused = not changes.folders(table) and imported not in changes.marks
-            if unused and Files(store.spark, path).exists(path):
-                changes.attach(table, path)
-                changes.marks[imported] = changes.version + 1
+        if import_dir is not None:
+            _attach_exports(changes, str(import_dir))
     register(store, CORE_TABLES)
 
 
+def _attach_exports(changes: Transaction, import_dir: str) -> None:
+    files = Files(changes.spark, import_dir)
+    for table in CORE_TABLES:
+        path, imported = files.qualified(export_path(import_dir, table)), f"imported.{table.name}"
+        if not changes.folders(table) and imported not in changes.marks and files.exists(path):
+            changes.attach(table, [Folder(path)])
+            changes.marks[imported] = changes.version + 1
+
+
 def register(store: Store, tables: Sequence[Table]) -> None:
     """Enter tables in the catalog, after which every published change shows there too."""
     with store.transaction() as changes:

@@ -1,7 +1,7 @@
-"""Ready-made queries over a data folder that holds one ``<table>.parquet`` per table.
+"""Ready-made queries: functions of ``(spark, data_dir)`` that return a DataFrame.
 
-Each is a function of ``(spark, data_dir)`` that returns a DataFrame. The data folder is only read:
-a query that changes a table does so in a store of its own, in the shared checkpoint folder.
+``data_dir`` is a store, or a folder with one ``<table>.parquet`` per table. It is only read: a
+query that changes a table does so in a store of its own, in the shared checkpoint folder.
 
 Where plain SQL can state a query's result, a DuckDB version lies beside it as ``<query>.sql``.
 """

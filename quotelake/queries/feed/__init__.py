@@ -9,20 +9,20 @@ from pyspark.sql import functions as F
 
 from quotelake.operators import assets, quotes
 from quotelake.plans import ingest, scheduled
-from quotelake.queries.inputs import AS_OF, working_store
+from quotelake.queries.inputs import AS_OF, read_table, working_store
 from quotelake.sources import feed
-from quotelake.sources.landing import export_path, read_export
+from quotelake.sources.landing import export_path
 from quotelake.sources.schemas import ASSETS, FEED_LOOKUPS, FEED_RESPONSES, PRICE_HISTORY, TICKS
 
 
 def feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per raw quote of the landed list responses, in feed order."""
-    return feed.list_quotes(read_export(spark, data_dir, FEED_RESPONSES))
+    return feed.list_quotes(read_table(spark, data_dir, FEED_RESPONSES))
 
 
 def feed_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw quote that each single-asset request got back."""
-    return feed.lookup_quotes(read_export(spark, data_dir, FEED_LOOKUPS))
+    return feed.lookup_quotes(read_table(spark, data_dir, FEED_LOOKUPS))
 
 
 def normalize_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,19 +33,19 @@ def normalize_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write accepted and rejected quotes apart, and list the rejected with their bad fields."""
     store = working_store(spark, data_dir)
-    ingest.screen_responses(store, read_export(spark, data_dir, FEED_RESPONSES))
+    ingest.screen_responses(store, read_table(spark, data_dir, FEED_RESPONSES))
     return store.read(ingest.REJECTED_QUOTES).select(*quotes.PLACE, "id", "bad_fields")
 
 
 def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each poll's status and how many of its quotes load and fail."""
-    polls = feed.unpack_polls(read_export(spark, data_dir, FEED_RESPONSES))
+    polls = feed.unpack_polls(read_table(spark, data_dir, FEED_RESPONSES))
     return quotes.poll_summary(quotes.validate(polls))
 
 
 def change_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's direction by its stored change and by the change that reports print."""
-    return assets.change_directions(read_export(spark, data_dir, ASSETS))
+    return assets.change_directions(read_table(spark, data_dir, ASSETS))
 
 
 def batch_ingest(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -58,13 +58,13 @@ def batch_ingest(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
 def asset_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the tick archive into the assets; return them as inserted, updated or kept."""
     store = working_store(spark, data_dir, ASSETS)
-    return ingest.merge_ticks(store, read_export(spark, data_dir, TICKS))
+    return ingest.merge_ticks(store, read_table(spark, data_dir, TICKS))
 
 
 def history_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each archived tick to the price history once; return it with each row's origin."""
     store = working_store(spark, data_dir, PRICE_HISTORY)
-    ingest.append_ticks(store, read_export(spark, data_dir, TICKS))
+    ingest.append_ticks(store, read_table(spark, data_dir, TICKS))
     return store.read(PRICE_HISTORY).select(
         F.coalesce("origin", F.lit("stored")).alias("origin"),
         F.coalesce("origin_id", "id").alias("origin_id"),

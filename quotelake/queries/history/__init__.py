@@ -6,10 +6,10 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotelake.functions.clock import last_24_hours, up_to
 from quotelake.operators import assets, prices, returns, sketches
 from quotelake.plans import backfill
-from quotelake.queries.inputs import AS_OF, working_store
-from quotelake.sources.landing import read_export
+from quotelake.queries.inputs import AS_OF, read_table, working_store
 from quotelake.sources.schemas import ASSETS, PRICE_HISTORY, TICKS
 
 WEEK_EARLIER = AS_OF - timedelta(days=7)
@@ -17,55 +17,55 @@ WEEK_EARLIER = AS_OF - timedelta(days=7)
 
 def daily_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store each asset's end-of-day quote for every archived date."""
-    ticks = read_export(spark, data_dir, TICKS)
+    ticks = read_table(spark, data_dir, TICKS)
     return backfill.rebuild(working_store(spark, data_dir), backfill.ASSETS_REBUILD, ticks)
 
 
 def assets_as_of(spark: SparkSession, data_dir: str, moment: datetime = WEEK_EARLIER) -> DataFrame:
     """The latest-quote table as it stood at a past moment."""
-    return assets.assets_as_of(read_export(spark, data_dir, TICKS), moment)
+    return assets.assets_as_of(read_table(spark, data_dir, TICKS, up_to(moment)), moment)
 
 
 def symbol_history(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, symbol: str = "BTC"
 ) -> DataFrame:
     """The newest twenty prices of the last 24 hours for one ticker symbol."""
-    history = read_export(spark, data_dir, PRICE_HISTORY)
-    return prices.symbol_history(history, read_export(spark, data_dir, ASSETS), symbol, as_of)
+    history = read_table(spark, data_dir, PRICE_HISTORY, last_24_hours(as_of))
+    return prices.symbol_history(history, read_table(spark, data_dir, ASSETS), symbol, as_of)
 
 
 def daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Condense the price history into stored daily open, high, low and close bars."""
-    history = read_export(spark, data_dir, PRICE_HISTORY)
+    history = read_table(spark, data_dir, PRICE_HISTORY)
     return backfill.rebuild(working_store(spark, data_dir), backfill.CANDLES_REBUILD, history)
 
 
 def daily_price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """An unbroken daily price series per asset, carrying closes over days without quotes."""
-    return prices.daily_price_grid(read_export(spark, data_dir, PRICE_HISTORY))
+    return prices.daily_price_grid(read_table(spark, data_dir, PRICE_HISTORY))
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's deepest fall from an earlier peak."""
-    return prices.max_drawdown(read_export(spark, data_dir, PRICE_HISTORY))
+    return prices.max_drawdown(read_table(spark, data_dir, PRICE_HISTORY))
 
 
 def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlations of daily returns among the top fifty assets."""
-    history = read_export(spark, data_dir, PRICE_HISTORY)
-    return returns.return_correlations(history, read_export(spark, data_dir, ASSETS))
+    history = read_table(spark, data_dir, PRICE_HISTORY)
+    return returns.return_correlations(history, read_table(spark, data_dir, ASSETS))
 
 
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each asset's daily return follows the whole market's."""
-    return returns.market_beta(read_export(spark, data_dir, PRICE_HISTORY))
+    return returns.market_beta(read_table(spark, data_dir, PRICE_HISTORY))
 
 
 def approx_active_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of distinct assets quoted each day and trailing week."""
-    return sketches.active_assets(read_export(spark, data_dir, PRICE_HISTORY))
+    return sketches.active_assets(read_table(spark, data_dir, PRICE_HISTORY))
 
 
 def approx_most_polled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The assets that take up at least a thousandth of the price history, by estimate."""
-    return sketches.most_polled(read_export(spark, data_dir, PRICE_HISTORY))
+    return sketches.most_polled(read_table(spark, data_dir, PRICE_HISTORY))

@@ -1,12 +1,14 @@
-"""What the ready-made queries have in common: their default dates and their working stores."""
+"""What the ready-made queries have in common: their default dates and how they get their tables."""
 
 from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from quotelake.functions.clock import Period
 from quotelake.sources.landing import export_path
+from quotelake.sources.layout import Folder, read_folders
 from quotelake.sources.schemas import Table
 from quotelake.sources.scratch import new_folder
 from quotelake.sources.store import Store
@@ -15,10 +17,26 @@ AS_OF = datetime(2025, 3, 31, 18)
 FIRST_TEST_DAY = date(2025, 3, 25)
 
 
+def _folders(spark: SparkSession, data_dir: str, table: Table) -> list[Folder]:
+    source = Store(spark, data_dir)
+    published = source.snapshot()
+    if table.name in published.tables:
+        return published.folders(table)
+    return [Folder(export_path(source.root, table))]
+
+
+def read_table(
+    spark: SparkSession, data_dir: str, table: Table, needed: Period = Period()
+) -> DataFrame:
+    """A table of a data folder or store; a store's dates outside ``needed`` may be left out."""
+    folders = [folder for folder in _folders(spark, data_dir, table) if folder.may_hold(needed)]
+    return read_folders(spark, table, folders).select(*table.columns)
+
+
 def working_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
-    """A new store whose ``tables`` start from the data folder's files, without copying them."""
+    """A new store whose ``tables`` start from the files in ``data_dir``, without copying them."""
     store = Store(spark, new_folder(spark, "store"))
     with store.transaction() as changes:
         for table in tables:
-            changes.attach(table, export_path(data_dir, table))
+            changes.attach(table, _folders(spark, data_dir, table))
     return store

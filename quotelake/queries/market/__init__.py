@@ -11,24 +11,23 @@ from pyspark.sql import functions as F
 from quotelake.operators import market
 from quotelake.operators.selection import stack
 from quotelake.plans import backfill
-from quotelake.queries.inputs import AS_OF, working_store
-from quotelake.sources.landing import read_export
+from quotelake.queries.inputs import AS_OF, read_table, working_store
 from quotelake.sources.schemas import ASSETS, DAILY_PERFORMANCE, MARKET_SENTIMENT, REPORTS, TICKS
 
 
 def market_summary(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Today's asset count, total cap, total volume and mean change."""
-    return market.market_summary(read_export(spark, data_dir, ASSETS), as_of)
+    return market.market_summary(read_table(spark, data_dir, ASSETS), as_of)
 
 
 def volume_stats(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The count, mean, extremes and total of today's trading volumes."""
-    return market.volume_stats(read_export(spark, data_dir, ASSETS), as_of)
+    return market.volume_stats(read_table(spark, data_dir, ASSETS), as_of)
 
 
 def market_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count, mean price, total cap, total volume and mean change of all priced assets."""
-    return market.market_stats(read_export(spark, data_dir, ASSETS))
+    return market.market_stats(read_table(spark, data_dir, ASSETS))
 
 
 def market_stats_volume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,35 +37,35 @@ def market_stats_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_sentiment(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Today's market sentiment, without storing it."""
-    return market.sentiment_today(read_export(spark, data_dir, ASSETS), as_of)
+    return market.sentiment_today(read_table(spark, data_dir, ASSETS), as_of)
 
 
 def daily_performance(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Today's gainer and loser counts, extremes and means, without storing them."""
-    return market.performance_on(read_export(spark, data_dir, ASSETS), as_of.date())
+    return market.performance_on(read_table(spark, data_dir, ASSETS), as_of.date())
 
 
 def daily_report_record(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Today's headline figures as a report record, without storing it."""
-    return market.daily_report_record(read_export(spark, data_dir, ASSETS), as_of)
+    return market.daily_report_record(read_table(spark, data_dir, ASSETS), as_of)
 
 
 def latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest saved report of each type."""
-    return market.latest_reports(read_export(spark, data_dir, REPORTS))
+    return market.latest_reports(read_table(spark, data_dir, REPORTS))
 
 
 def current_market_sentiment(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 ) -> DataFrame:
     """The newest stored sentiment since yesterday's midnight."""
-    return market.current_market_sentiment(read_export(spark, data_dir, MARKET_SENTIMENT), as_of)
+    return market.current_market_sentiment(read_table(spark, data_dir, MARKET_SENTIMENT), as_of)
 
 
 def _on_both_bases(
     spark: SparkSession, data_dir: str, as_of: datetime, result: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    assets, ticks = read_export(spark, data_dir, ASSETS), read_export(spark, data_dir, TICKS)
+    assets, ticks = read_table(spark, data_dir, ASSETS), read_table(spark, data_dir, TICKS)
     return stack(
         *(
             result(series).select(F.lit(basis).alias("basis"), "*")
@@ -87,21 +86,21 @@ def market_correlations(spark: SparkSession, data_dir: str, as_of: datetime = AS
 
 def market_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A chained, cap-weighted daily index of the market."""
-    return market.market_index(read_export(spark, data_dir, TICKS))
+    return market.market_index(read_table(spark, data_dir, TICKS))
 
 
 def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each day's total cap the largest assets hold."""
-    return market.market_concentration(read_export(spark, data_dir, TICKS))
+    return market.market_concentration(read_table(spark, data_dir, TICKS))
 
 
 def sentiment_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay and store every six-hourly sentiment run over the tick archive."""
-    ticks = read_export(spark, data_dir, TICKS)
+    ticks = read_table(spark, data_dir, TICKS)
     return backfill.rebuild(working_store(spark, data_dir), backfill.SENTIMENT_REBUILD, ticks)
 
 
 def performance_backfill(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Recompute the performance of every archived date and merge it into the stored table."""
     store = working_store(spark, data_dir, DAILY_PERFORMANCE)
-    return backfill.rebuild_performance(store, read_export(spark, data_dir, TICKS), as_of)
+    return backfill.rebuild_performance(store, read_table(spark, data_dir, TICKS), as_of)

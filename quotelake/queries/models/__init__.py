@@ -8,42 +8,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.models import anomalies, factor, forecast, next_day, segments, volume
 from quotelake.operators.returns import daily_returns
-from quotelake.queries.inputs import FIRST_TEST_DAY
-from quotelake.sources.landing import read_export
+from quotelake.queries.inputs import FIRST_TEST_DAY, read_table
 from quotelake.sources.schemas import ASSETS, PRICE_HISTORY, TICKS
 
 
 def market_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's exposure to the strongest common pattern in daily returns."""
-    return factor.market_factor(daily_returns(read_export(spark, data_dir, PRICE_HISTORY)))
+    return factor.market_factor(daily_returns(read_table(spark, data_dir, PRICE_HISTORY)))
 
 
 def asset_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five learned segments of assets by size, trading volume and volatility."""
-    return segments.asset_segments(read_export(spark, data_dir, ASSETS))
+    return segments.asset_segments(read_table(spark, data_dir, ASSETS))
 
 
 def next_day_volatility_model(
     spark: SparkSession, data_dir: str, first_test_day: date = FIRST_TEST_DAY
 ) -> DataFrame:
     """Predicted and actual next-day volatility classes in the held-out days."""
-    return next_day.backtest(read_export(spark, data_dir, TICKS), first_test_day)
+    return next_day.backtest(read_table(spark, data_dir, TICKS), first_test_day)
 
 
 def volume_model(
     spark: SparkSession, data_dir: str, first_test_day: date = FIRST_TEST_DAY
 ) -> DataFrame:
     """Estimated and actual 24-hour volumes of the held-out ticks."""
-    return volume.backtest(read_export(spark, data_dir, TICKS), first_test_day)
+    return volume.backtest(read_table(spark, data_dir, TICKS), first_test_day)
 
 
 def price_forecast(
     spark: SparkSession, data_dir: str, first_test_day: date = FIRST_TEST_DAY
 ) -> DataFrame:
     """Forecast closes with an 80% range, beside the actual closes of the held-out days."""
-    return forecast.backtest(read_export(spark, data_dir, PRICE_HISTORY), first_test_day)
+    return forecast.backtest(read_table(spark, data_dir, PRICE_HISTORY), first_test_day)
 
 
 def price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pumps, bad prints, frozen quotes and lost pegs, judged by each asset's own behaviour."""
-    return anomalies.price_anomalies(read_export(spark, data_dir, PRICE_HISTORY))
+    return anomalies.price_anomalies(read_table(spark, data_dir, PRICE_HISTORY))

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.operators import identity, quality
 from quotelake.plans import maintenance
-from quotelake.queries.inputs import AS_OF, working_store
-from quotelake.sources.landing import read_export
+from quotelake.queries.inputs import AS_OF, read_table, working_store
 from quotelake.sources.schemas import (
     ASSETS,
     DAILY_PERFORMANCE,
@@ -22,7 +21,7 @@ from quotelake.sources.schemas import (
 
 
 def _read(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
-    return [read_export(spark, data_dir, table) for table in tables]
+    return [read_table(spark, data_dir, table) for table in tables]
 
 
 def data_integrity(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -65,12 +64,12 @@ def price_outliers(
     spark: SparkSession, data_dir: str, factor: float = quality.OUTLIER_FACTOR
 ) -> DataFrame:
     """Bad prints: prices far from those recorded just before and after."""
-    return quality.price_outliers(read_export(spark, data_dir, PRICE_HISTORY), factor)
+    return quality.price_outliers(read_table(spark, data_dir, PRICE_HISTORY), factor)
 
 
 def asset_identity_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols and names that each asset has had, with their periods."""
-    return identity.identity_history(read_export(spark, data_dir, TICKS))
+    return identity.identity_history(read_table(spark, data_dir, TICKS))
 
 
 def symbol_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,58 +10,57 @@ from pyspark.sql import functions as F
 from quotelake.operators import rankings
 from quotelake.operators.assets import updated_today
 from quotelake.plans import backfill
-from quotelake.queries.inputs import AS_OF, working_store
-from quotelake.sources.landing import read_export
+from quotelake.queries.inputs import AS_OF, read_table, working_store
 from quotelake.sources.schemas import ASSETS, MOVER_COLUMNS, RANKING_HISTORY, TICKS, TOP_MOVERS
 
 
 def top_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top ten assets by the feed's rank, with rounded figures and their last update."""
-    return rankings.top_by_rank(read_export(spark, data_dir, ASSETS))
+    return rankings.top_by_rank(read_table(spark, data_dir, ASSETS))
 
 
 def top_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most traded assets."""
-    return rankings.top_volume(read_export(spark, data_dir, ASSETS))
+    return rankings.top_volume(read_table(spark, data_dir, ASSETS))
 
 
 def extreme_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best and the ten worst 24-hour changes of all assets."""
-    return rankings.extreme_changes(read_export(spark, data_dir, ASSETS))
+    return rankings.extreme_changes(read_table(spark, data_dir, ASSETS))
 
 
 def best_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest 24-hour changes, whatever their sign."""
-    return rankings.extreme_changes(read_export(spark, data_dir, ASSETS), ["best"])
+    return rankings.extreme_changes(read_table(spark, data_dir, ASSETS), ["best"])
 
 
 def worst_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten lowest 24-hour changes, whatever their sign."""
-    return rankings.extreme_changes(read_export(spark, data_dir, ASSETS), ["worst"])
+    return rankings.extreme_changes(read_table(spark, data_dir, ASSETS), ["worst"])
 
 
 def daily_leaders(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Today's five largest assets, five biggest gainers and five biggest losers."""
-    return rankings.daily_leaders(read_export(spark, data_dir, ASSETS), as_of)
+    return rankings.daily_leaders(read_table(spark, data_dir, ASSETS), as_of)
 
 
 def top_market_cap(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Today's five largest assets."""
-    return rankings.daily_leaders(read_export(spark, data_dir, ASSETS), as_of, ["market_cap"])
+    return rankings.daily_leaders(read_table(spark, data_dir, ASSETS), as_of, ["market_cap"])
 
 
 def top_gainers_today(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Today's five biggest gainers."""
-    return rankings.daily_leaders(read_export(spark, data_dir, ASSETS), as_of, ["gainers"])
+    return rankings.daily_leaders(read_table(spark, data_dir, ASSETS), as_of, ["gainers"])
 
 
 def top_losers_today(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Today's five biggest losers."""
-    return rankings.daily_leaders(read_export(spark, data_dir, ASSETS), as_of, ["losers"])
+    return rankings.daily_leaders(read_table(spark, data_dir, ASSETS), as_of, ["losers"])
 
 
 def _movers(spark: SparkSession, data_dir: str, as_of: datetime, side: str) -> DataFrame:
-    movers = rankings.ranked_movers(updated_today(read_export(spark, data_dir, ASSETS), as_of))
+    movers = rankings.ranked_movers(updated_today(read_table(spark, data_dir, ASSETS), as_of))
     return movers.where(F.col("movement_type") == side).select("asset_id", *MOVER_COLUMNS)
 
 
@@ -77,28 +76,28 @@ def ranked_losers(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
 
 def mover_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every archived tick as a gainer or loser record under its own rank."""
-    ticks = read_export(spark, data_dir, TICKS)
+    ticks = read_table(spark, data_dir, TICKS)
     return backfill.append_mover_records(working_store(spark, data_dir), ticks)
 
 
 def rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places that each asset gained or lost between consecutive ranking snapshots."""
-    return rankings.rank_changes(read_export(spark, data_dir, RANKING_HISTORY))
+    return rankings.rank_changes(read_table(spark, data_dir, RANKING_HISTORY))
 
 
 def ranking_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and store the full end-of-day ranking of every archived date."""
-    ticks = read_export(spark, data_dir, TICKS)
+    ticks = read_table(spark, data_dir, TICKS)
     return backfill.rebuild(working_store(spark, data_dir), backfill.RANKINGS_REBUILD, ticks)
 
 
 def movers_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild and store the five biggest gainers and losers of every archived date."""
-    ticks = read_export(spark, data_dir, TICKS)
+    ticks = read_table(spark, data_dir, TICKS)
     return backfill.rebuild(working_store(spark, data_dir), backfill.MOVERS_REBUILD, ticks)
 
 
 def mover_follow_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each past top mover's price stood a day later."""
-    movers, ticks = read_export(spark, data_dir, TOP_MOVERS), read_export(spark, data_dir, TICKS)
+    movers, ticks = read_table(spark, data_dir, TOP_MOVERS), read_table(spark, data_dir, TICKS)
     return rankings.mover_follow_through(movers, ticks)

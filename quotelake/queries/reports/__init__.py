@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.operators import reports
 from quotelake.plans import reporting, scheduled
-from quotelake.queries.inputs import AS_OF, working_store
-from quotelake.sources.landing import read_export
+from quotelake.queries.inputs import AS_OF, read_table, working_store
 from quotelake.sources.schemas import ANALYSIS_TABLES, ASSETS
 from quotelake.sources.scratch import new_folder
 
@@ -17,7 +16,7 @@ from quotelake.sources.scratch import new_folder
 def _publish(
     spark: SparkSession, data_dir: str, report: reports.Report, as_of: datetime, **options: int
 ) -> DataFrame:
-    inputs = reports.ReportInputs(read_export(spark, data_dir, ASSETS), as_of, **options)
+    inputs = reports.ReportInputs(read_table(spark, data_dir, ASSETS), as_of, **options)
     return reporting.publish_report(report, inputs, new_folder(spark, "reports"))
 
 
@@ -61,24 +60,24 @@ def movers_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -
 
 def performance_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All of the top twenty assets as gainers, losers or stable."""
-    return reports.performance_buckets(read_export(spark, data_dir, ASSETS))
+    return reports.performance_buckets(read_table(spark, data_dir, ASSETS))
 
 
 def volatility_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All of the top twenty assets in their volatility bands."""
-    return reports.volatility_buckets(read_export(spark, data_dir, ASSETS))
+    return reports.volatility_buckets(read_table(spark, data_dir, ASSETS))
 
 
 def volatility_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count, mean and greatest size of the top twenty assets' moves."""
-    return reports.volatility_summary(read_export(spark, data_dir, ASSETS))
+    return reports.volatility_summary(read_table(spark, data_dir, ASSETS))
 
 
 def large_cap_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five biggest gainers and losers among the top fifty assets."""
-    return reports.large_cap_movers(read_export(spark, data_dir, ASSETS))
+    return reports.large_cap_movers(read_table(spark, data_dir, ASSETS))
 
 
 def movers_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shares of the top fifty assets that rose and that did not."""
-    return reports.movers_sentiment(read_export(spark, data_dir, ASSETS))
+    return reports.movers_sentiment(read_table(spark, data_dir, ASSETS))

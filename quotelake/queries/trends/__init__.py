@@ -6,22 +6,25 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotelake.functions.clock import last_days
 from quotelake.operators import trends
-from quotelake.queries.inputs import AS_OF
-from quotelake.sources.landing import read_export
+from quotelake.queries.inputs import AS_OF, read_table
 from quotelake.sources.schemas import RANKING_HISTORY, TICKS
 
 
 def top_performers_7d(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The twenty assets with the highest mean change over the week's ranking snapshots."""
-    return trends.top_performers(read_export(spark, data_dir, RANKING_HISTORY), as_of)
+    week = read_table(spark, data_dir, RANKING_HISTORY, trends.snapshot_week(as_of))
+    return trends.top_performers(week, as_of)
 
 
 def weekly_trends(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each asset's price trend, volatility and volume over the week's ranking snapshots."""
-    return trends.weekly_trends(read_export(spark, data_dir, RANKING_HISTORY), as_of)
+    week = read_table(spark, data_dir, RANKING_HISTORY, trends.snapshot_week(as_of))
+    return trends.weekly_trends(week, as_of)
 
 
 def symbol_trends_7d(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Every symbol's mean change and trend over the week's end-of-day ticks."""
-    return trends.tick_symbol_trends(read_export(spark, data_dir, TICKS), as_of)
+    week = read_table(spark, data_dir, TICKS, last_days(as_of, trends.WEEK_DAYS))
+    return trends.tick_symbol_trends(week, as_of)

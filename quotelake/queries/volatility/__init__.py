@@ -6,46 +6,47 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotelake.functions.clock import last_24_hours, since_midnight
 from quotelake.operators import returns, sketches, volatility
 from quotelake.plans import backfill
-from quotelake.queries.inputs import AS_OF, working_store
-from quotelake.sources.landing import read_export
+from quotelake.queries.inputs import AS_OF, read_table, working_store
 from quotelake.sources.schemas import ASSETS, PRICE_HISTORY, TICKS, VOLATILITY_ANALYSIS
 
 
 def current_volatility(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Today's stored volatility rows, summarised per category."""
-    return volatility.current_volatility(read_export(spark, data_dir, VOLATILITY_ANALYSIS), as_of)
+    today = read_table(spark, data_dir, VOLATILITY_ANALYSIS, since_midnight(as_of))
+    return volatility.current_volatility(today, as_of)
 
 
 def volatility_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the volatility class of every archived tick."""
-    ticks = read_export(spark, data_dir, TICKS)
+    ticks = read_table(spark, data_dir, TICKS)
     return backfill.append_volatility_records(working_store(spark, data_dir), ticks)
 
 
 def volatility_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often assets move between the volatility classes from one day to the next."""
-    return volatility.volatility_transitions(read_export(spark, data_dir, TICKS))
+    return volatility.volatility_transitions(read_table(spark, data_dir, TICKS))
 
 
 def price_volatility_top(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The ten assets whose price varied most in the last 24 hours."""
-    history = read_export(spark, data_dir, PRICE_HISTORY)
-    return volatility.price_volatility_top(history, read_export(spark, data_dir, ASSETS), as_of)
+    history = read_table(spark, data_dir, PRICE_HISTORY, last_24_hours(as_of))
+    return volatility.price_volatility_top(history, read_table(spark, data_dir, ASSETS), as_of)
 
 
 def rolling_price_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trailing 24-hour mean and deviation at every point of each asset's history."""
-    return volatility.rolling_price_volatility(read_export(spark, data_dir, PRICE_HISTORY))
+    return volatility.rolling_price_volatility(read_table(spark, data_dir, PRICE_HISTORY))
 
 
 def smoothed_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's exponentially smoothed daily volatility."""
-    history = read_export(spark, data_dir, PRICE_HISTORY)
+    history = read_table(spark, data_dir, PRICE_HISTORY)
     return returns.smoothed_volatility(returns.daily_returns(history))
 
 
 def approx_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of each day's 24-hour changes."""
-    return sketches.change_quantiles(read_export(spark, data_dir, TICKS))
+    return sketches.change_quantiles(read_table(spark, data_dir, TICKS))

@@ -31,10 +31,10 @@ class Files:
         """The bytes in a file, or in all files below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
-    def names(self, folder: str) -> list[str]:
-        """The sorted names of a folder's entries."""
-        entries = self._system.listStatus(self._path(folder))
-        return sorted(entry.getPath().getName() for entry in entries)
+    def subfolders(self, folder: str) -> list[str]:
+        """The sorted paths of the folders in a folder; none if it does not exist."""
+        entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
+        return sorted(f"{folder}/{e.getPath().getName()}" for e in entries if e.isDirectory())
 
     def read_text(self, path: str) -> str:
         """The content of a UTF-8 file."""

@@ -20,11 +20,6 @@ def read_files(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(path).select(*table.columns)
 
 
-def read_export(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read one table of a data folder."""
-    return read_files(spark, export_path(data_dir, table), table)
-
-
 def stream_files(
     spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:

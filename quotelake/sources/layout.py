@@ -73,9 +73,5 @@ def write_folders(rows: DataFrame, table: Table, root: str, by_day: bool) -> lis
         return [Folder(path, write)]
     labelled = rows.withColumn(DAY_COLUMN, day_label(table.time))
     labelled.hint("rebalance", DAY_COLUMN).write.partitionBy(DAY_COLUMN).parquet(path)
-    prefix = f"{DAY_COLUMN}="
-    return [
-        Folder(f"{path}/{name}", write, name.removeprefix(prefix))
-        for name in Files(rows.sparkSession, path).names(path)
-        if name.startswith(prefix)
-    ]
+    days = Files(rows.sparkSession, path).subfolders(path)
+    return [Folder(folder, write, folder.rpartition("=")[2]) for folder in days]

@@ -91,11 +91,11 @@ class Transaction(Snapshot):
             if table.name not in self.tables:
                 self._swap(table, [], [])
 
-    def attach(self, table: Table, path: str) -> None:
+    def attach(self, table: Table, folders: list[Folder]) -> None:
         """Start an empty table from existing Parquet files, which are neither copied nor changed."""
         if self.folders(table):
             raise ValueError(f"{table.name} already has rows")
-        self._swap(table, [], [Folder(Files(self.spark, path).qualified(path))])
+        self._swap(table, [], folders)
 
     def absorb(self, table: Table) -> None:
         """Copy the table's attached files into the store."""
@@ -201,6 +201,25 @@ class Store:
         if changes.changed or changes.marks != base.marks:
             self._publish(base, changes)
 
+    def superseded_folders(self) -> list[str]:
+        """Folders of this store that the newest version does not use.
+
+        Nothing here deletes them. They can be cleared away once the jobs and readers that are
+        running now have ended, provided they are still listed then.
+        """
+        tables = self.snapshot().tables
+        used = {folder.path for folders in tables.values() for folder in folders}
+        above_used = {path.rpartition("/")[0] for path in used}
+
+        def unused_below(parent: str) -> Iterator[str]:
+            for path in self.files.subfolders(parent):
+                if path in above_used:
+                    yield from unused_below(path)
+                elif path not in used:
+                    yield path
+
+        return [path for name in sorted(tables) for path in unused_below(f"{self.root}/{name}")]
+
     def _publish(self, base: Snapshot, changes: Transaction) -> None:
         """Write the next version, on top of what other jobs did to other tables meanwhile."""
         tables = {table.name: changes.folders(table) for table in changes.changed}
