@@ -13,6 +13,13 @@ from pyspark.sql import functions as F
 
 from quotelake.functions.decimals import PRICE_SCALE
 
+POWER_SUM_TYPES = {
+    "prices": "bigint",
+    "price_sum": "decimal(31,0)",
+    "squares_high": "decimal(38,0)",
+    "squares_low": "decimal(38,0)",
+}
+
 _UNITS_PER_DOLLAR = 10**PRICE_SCALE
 _BASE = 10**10
 _INTEGER = "decimal(21,0)"
@@ -24,15 +31,19 @@ def _high_and_low(whole: Column) -> tuple[Column, Column]:
     return high, whole - high * _BASE
 
 
-def power_terms(price: Column) -> dict[str, Column]:
-    """What one price adds to each of the power sums."""
+def power_terms(price: Column, taken_out: Column | None = None) -> dict[str, Column]:
+    """What one price adds to each of the power sums, or subtracts where it is ``taken_out``."""
+
+    def signed(term: Column) -> Column:
+        return term if taken_out is None else F.when(taken_out, -term).otherwise(term)
+
     whole = (price * _UNITS_PER_DOLLAR).cast(_INTEGER)
     high, low = _high_and_low(whole)
     return {
-        "prices": price.isNotNull().cast("bigint"),
-        "price_sum": whole,
-        "squares_high": whole * high,
-        "squares_low": whole * low,
+        "prices": signed(price.isNotNull().cast("bigint")),
+        "price_sum": signed(whole),
+        "squares_high": signed(whole) * high,
+        "squares_low": signed(whole) * low,
     }
 
 

@@ -14,7 +14,9 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
+
+from quotelake.functions.evaluation import computed_once
 
 MIN_SLICE_ROWS_SETTING = "spark.quotelake.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
@@ -23,13 +25,14 @@ MAX_SLICES = 20_000
 _SLICES_PER_TASK = 6
 _SAMPLES_PER_SLICE = 20
 _SLICE = "_slice"
+_FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 class Cuts(NamedTuple):
-    """Sorted cut points, and the condition that a row's group has any."""
+    """Sorted cut points as JSON, their type, and the condition that a row's group has any."""
 
-    points: Column
-    count: int
+    points: list[str]
+    point_type: DataType
     oversized: Column
 
 
@@ -63,40 +66,49 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -
     stride = min(_SAMPLES_PER_SLICE, size)
     sample = rows.sample(stride / size, seed=0).select(_point(keys, order).alias("point"))
     place = F.row_number().over(Window.partitionBy("point._group").orderBy("point"))
-    cuts = set(
+    cuts = sorted(
         sample.withColumn("place", place)
         .where(F.col("place") % stride == 0)
-        .select("point._group", F.to_json("point"))
+        .select("point._group", "place", F.to_json("point", _FULL_PRECISION))
         .collect()
     )
     if not cuts:
         return None
-    points = F.lit("[" + ",".join(sorted(point for _, point in cuts)) + "]")
-    groups = ", ".join(f"{group}L" for group in sorted({group for group, _ in cuts}))
+    groups = ", ".join(dict.fromkeys(f"{group}L" for group, _, _ in cuts))
     return Cuts(
-        points=F.sort_array(F.from_json(points, ArrayType(sample.schema["point"].dataType))),
-        count=len(cuts),
+        points=[point for _, _, point in cuts],
+        point_type=sample.schema["point"].dataType,
         oversized=F.expr(f"{_group_hash(keys)} IN ({groups})"),
     )
 
 
-def _cuts_passed(cuts: Cuts, point: Column) -> Column:
-    """How many cuts lie at or before the point, by binary search."""
-    strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(cuts.count.bit_length()))))
-
-    def advance(passed: Column, stride: Column) -> Column:
-        reached = F.get(cuts.points, passed + stride - 1) <= point
-        return passed + F.when(reached, stride).otherwise(0)
+def _with_slice(rows: DataFrame, cuts: Cuts, point: Column) -> DataFrame:
+    """Add the number of cuts at or before each row of an oversized group, and null to the others.
 
-    return F.aggregate(strides, F.lit(0), advance)
+    This is a binary search with one projection per level, which keeps it in generated code.
+    """
+    found = F.col("_found")
+    searched = rows.withColumns({"_point": point, "_found": F.when(cuts.oversized, 0)})
+    for level in reversed(range(len(cuts.points).bit_length())):
+        midpoints = "[" + ",".join(cuts.points[2**level - 1 :: 2 ** (level + 1)]) + "]"
+        midpoint = F.get(
+            F.from_json(F.lit(midpoints), ArrayType(cuts.point_type), _FULL_PRECISION), found
+        )
+        passed = F.when(midpoint <= F.col("_point"), 1).otherwise(0)
+        searched = searched.withColumn("_found", found * 2 + passed)
+    return searched.select(*rows.columns, computed_once(found).alias(_SLICE))
 
 
 class Running(NamedTuple):
-    """A running calculation, in the four parts that let it continue from slice to slice."""
+    """A running calculation, in the four parts that let it continue from slice to slice.
+
+    ``within`` is its value inside one slice and ``summary`` sums a slice up. ``across`` combines
+    the summaries of the other slices, and ``resume`` joins that to the value inside the slice.
+    """
 
     within: Callable[[WindowSpec], Column]
     summary: Callable[[Column], Column]
-    across: Callable[[Column], Column]
+    across: Callable[[Column, WindowSpec], Column]
     resume: Callable[[Column, Column], Column]
 
 
@@ -104,6 +116,12 @@ def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def _over_earlier(aggregate: Callable[[Column], Column]) -> Callable[[Column, WindowSpec], Column]:
+    return lambda summary, slices: aggregate(summary).over(
+        slices.rowsBetween(Window.unboundedPreceding, -1)
+    )
+
+
 def _plus(local: Column, earlier: Column) -> Column:
     return F.coalesce(earlier + local, local)
 
@@ -113,7 +131,7 @@ def row_number() -> Running:
     return Running(
         within=lambda window: F.row_number().over(window).cast("bigint"),
         summary=lambda order: F.count("*"),
-        across=F.sum,
+        across=_over_earlier(F.sum),
         resume=_plus,
     )
 
@@ -123,7 +141,7 @@ def running_sum(value: Column) -> Running:
     return Running(
         within=lambda window: F.sum(value).over(_so_far(window)),
         summary=lambda order: F.sum(value),
-        across=F.sum,
+        across=_over_earlier(F.sum),
         resume=_plus,
     )
 
@@ -133,7 +151,7 @@ def running_max(value: Column) -> Running:
     return Running(
         within=lambda window: F.max(value).over(_so_far(window)),
         summary=lambda order: F.max(value),
-        across=F.max,
+        across=_over_earlier(F.max),
         resume=F.greatest,
     )
 
@@ -143,7 +161,7 @@ def last_known(value: Column) -> Running:
     return Running(
         within=lambda window: F.last(value, ignorenulls=True).over(_so_far(window)),
         summary=lambda order: F.max_by(value, F.when(value.isNotNull(), order)),
-        across=lambda summary: F.last(summary, ignorenulls=True),
+        across=_over_earlier(lambda summary: F.last(summary, ignorenulls=True)),
         resume=F.coalesce,
     )
 
@@ -154,6 +172,16 @@ def previous_row(*columns: str) -> Running:
     return last_known(value)._replace(within=lambda window: F.lag(value).over(window))
 
 
+def next_value(value: Column) -> Running:
+    """A never-null value as it is on the following row; null on a group's last row."""
+    return Running(
+        within=lambda window: F.lead(value).over(window),
+        summary=lambda order: F.min_by(value, order),
+        across=lambda summary, slices: F.lead(summary).over(slices),
+        resume=F.coalesce,
+    )
+
+
 class OrderedGroups:
     """Rows grouped by ``keys`` and sorted ascending, nulls first, by ``order``.
 
@@ -172,15 +200,14 @@ class OrderedGroups:
         self._cuts = find_cuts(rows if sample_from is None else sample_from, keys, order)
         self._slice_keys = self._keys
         if self._cuts:
-            number = _cuts_passed(self._cuts, _point(keys, order))
-            rows = rows.withColumn(_SLICE, F.when(self._cuts.oversized, number))
+            rows = _with_slice(rows, self._cuts, _point(keys, order))
             self._slice_keys = [*keys, _SLICE]
         self._rows = rows
         self._window = Window.partitionBy(*self._slice_keys).orderBy(*order)
 
     def scan(self, **columns: Running) -> DataFrame:
         """The rows with one more column for each running calculation."""
-        local = self._rows.withColumns({n: c.within(self._window) for n, c in columns.items()})
+        local = self._sorted().withColumns({n: c.within(self._window) for n, c in columns.items()})
         if not self._cuts:
             return local
         order = F.struct(*self._order)
@@ -189,8 +216,7 @@ class OrderedGroups:
             .groupBy(*self._slice_keys)
             .agg(*(column.summary(order).alias(name) for name, column in columns.items()))
         )
-        earlier = self._slices().rowsBetween(Window.unboundedPreceding, -1)
-        carried = {name: c.across(F.col(name)).over(earlier) for name, c in columns.items()}
+        carried = {name: c.across(F.col(name), self._slices()) for name, c in columns.items()}
         resumed = {n: c.resume(F.col(n), F.col("_carried")[n]) for n, c in columns.items()}
         return self._carry(local, summaries, carried, resumed)
 
@@ -199,8 +225,8 @@ class OrderedGroups:
         distances = dict(zip(names, range(1, len(names) + 1)))
         lagged = {name: F.lag(value, back).over(self._window) for name, back in distances.items()}
         if not self._cuts:
-            return self._rows.withColumns(lagged)
-        local = self._rows.withColumns(lagged | {"_place": F.row_number().over(self._window)})
+            return self._sorted().withColumns(lagged)
+        local = self._sorted().withColumns(lagged | {"_place": F.row_number().over(self._window)})
         backwards = Window.partitionBy(*self._slice_keys).orderBy(*map(F.desc, self._order))
         tail = F.sort_array(F.collect_list(F.struct("_place", value.alias("value"))), asc=False)
         tails = (
@@ -220,6 +246,13 @@ class OrderedGroups:
         }
         return self._carry(local, tails, carried, resumed).drop("_place")
 
+    def _sorted(self) -> DataFrame:
+        """Shuffle and sort the bare rows, so that the windows' inputs are only derived afterwards."""
+        if not self._slice_keys:
+            return self._rows
+        slices = self._rows.repartition(*self._slice_keys)
+        return slices.sortWithinPartitions(*self._slice_keys, *self._order)
+
     def _slices(self) -> WindowSpec:
         return Window.partitionBy(*self._keys).orderBy(_SLICE)
 

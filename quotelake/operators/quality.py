@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quotelake.functions import clock
 from quotelake.functions.decimals import percent_move
+from quotelake.functions.evaluation import computed_once
 from quotelake.operators.assets import distinct_ticks, updated_today
 from quotelake.operators.joins import join_as_of, join_lookup
 from quotelake.operators.ordered import OrderedGroups
@@ -166,7 +167,7 @@ def price_outliers(history: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFr
         .where(F.col("back4").isNotNull())
         .select(
             *("back2.id", ASSET, "back2.timestamp", f"back2.{PRICE}"),
-            F.sort_array(five_prices)[2].alias("local_median"),
+            computed_once(F.sort_array(five_prices)[2]).alias("local_median"),
         )
         .where((median > 0) & ((price > median * times) | (price * times < median)))
     )

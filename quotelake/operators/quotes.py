@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.bands import DIRECTION
+from quotelake.functions.evaluation import computed_once
 from quotelake.functions.parsing import parse_decimal, parse_integer, sign_of
 from quotelake.sources.feed import FEED_KEYS
 from quotelake.sources.schemas import CHANGE, PRICE, QUOTE_COLUMNS
@@ -40,7 +41,7 @@ def validate(quotes: DataFrame) -> DataFrame:
     """Add the typed numbers, and ``bad_fields``: the sorted feed keys at fault, empty if none."""
     faults = [F.when(_is_bad(name), FEED_KEYS[name]) for name in sorted(FEED_KEYS, key=FEED_KEYS.get)]
     typed = quotes.withColumns({f"typed_{name}": _parse(name) for name in _NUMBERS})
-    return typed.withColumn("bad_fields", F.concat_ws(",", *faults))
+    return typed.withColumn("bad_fields", computed_once(F.concat_ws(",", *faults)))
 
 
 def _is_accepted() -> Column:

@@ -12,7 +12,7 @@ from quotelake.functions.bands import VOLATILITY
 from quotelake.functions.decimals import CHANGE_SCALE, mean, rounded_mean
 from quotelake.functions.moments import power_sums, power_terms, with_price_spread
 from quotelake.operators.assets import closing_ticks, updated_today, with_day_before
-from quotelake.operators.ordered import OrderedGroups, running_sum
+from quotelake.operators.ordered import OrderedGroups, next_value, running_sum
 from quotelake.operators.prices import ASSET, placed_prices
 from quotelake.operators.rankings import LIST_LENGTH, as_record
 from quotelake.operators.selection import top
@@ -94,25 +94,27 @@ def price_volatility_top(
 def rolling_price_volatility(history: DataFrame) -> DataFrame:
     """The mean and deviation of the trailing 24 hours at each instant of each asset's history.
 
-    Every price enters the running power sums at its own time and leaves them a day later. That is
-    one pass however many prices a day holds, where a sliding frame would rescan the day per row.
+    Every price enters the running power sums at its own time and leaves them a day later; the
+    sums are read off at each instant's last entry. That is one pass however many prices a day
+    holds, where a sliding frame would rescan the day for every row.
     """
-    prices = placed_prices(history)
-    instants = prices.groupBy(ASSET, "timestamp").agg(*power_sums(F.col(PRICE)))
     enters, time = F.col("enters"), F.col("timestamp")
-
-    def events(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("enters", F.explode(F.lit([True, False]))).withColumn(
-            "timestamp", F.when(enters, time).otherwise(time + clock.interval(clock.DAY))
-        )
-
+    events = (
+        placed_prices(history)
+        .select(ASSET, "id", PRICE, time, F.explode(F.lit([True, False])).alias("enters"))
+        .withColumn("timestamp", F.when(enters, time).otherwise(time + clock.interval(clock.DAY)))
+    )
     sums = {
-        name: running_sum(F.when(enters, F.col(name)).otherwise(-F.col(name)))
-        for name in power_terms(F.col(PRICE))
+        name: running_sum(term)
+        for name, term in power_terms(F.col(PRICE), taken_out=~enters).items()
     }
-    timeline = OrderedGroups(events(instants), [ASSET], ["timestamp", "enters"], events(prices))
+    instants = (
+        OrderedGroups(events, [ASSET], ["timestamp", "enters", "id"])
+        .scan(**sums, next_time=next_value(time))
+        .where(enters & (F.col("next_time") > time))
+    )
     enough = F.col("prices") >= MIN_PRICES_FOR_DEVIATION
-    return with_price_spread(timeline.scan(**sums).where(enters)).select(
+    return with_price_spread(instants).select(
         ASSET,
         "timestamp",
         F.col("prices").alias("price_records"),

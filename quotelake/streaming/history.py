@@ -2,21 +2,31 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotelake.functions.clock import ANALYSIS_INTERVAL, DAY, MICROSECOND, interval, slot_start
-from quotelake.functions.moments import power_terms, with_price_spread
+from quotelake.functions import clock
+from quotelake.functions.clock import ANALYSIS_INTERVAL, DAY, MICROSECOND, interval
+from quotelake.functions.moments import POWER_SUM_TYPES, power_sums, with_price_spread
 from quotelake.operators.prices import ASSET, placed_prices
 from quotelake.operators.volatility import MIN_PRICES_FOR_DEVIATION
+from quotelake.session import concurrently
 from quotelake.sources.landing import stream_files
 from quotelake.sources.schemas import ASSETS, PRICE, PRICE_HISTORY, TIME_TYPE, Table
-from quotelake.sources.store import Store
+from quotelake.sources.store import Store, Transaction
 from quotelake.streaming import runner
-from quotelake.streaming.runner import CONTINUOUS, EXPIRY, StreamOptions
+from quotelake.streaming.runner import CONTINUOUS, StreamOptions
+
+SLOT_SUMS = Table(
+    "price_slot_sums",
+    "Power sums of each asset's prices in the six hours up to each analysis time",
+    {"id": "string", "slot_end": TIME_TYPE, **POWER_SUM_TYPES},
+    time="slot_end",
+    by_day=True,
+)
 
 SLIDING_VOLATILITY = Table(
     "sliding_volatility",
@@ -39,36 +49,58 @@ def start_sliding_volatility(
 ) -> StreamingQuery:
     """Keep the windows with more than five prices, for the assets that the store knows.
 
-    A window includes its end and not its start. The state holds exact power sums, so the order
-    in which prices arrive does not change a single digit.
+    The running sums are kept in a table stored by date rather than in stream state. A batch opens
+    only the dates around its prices, however late they are, and being exact, the sums do not
+    depend on the order of arrival.
     """
-    terms = power_terms(F.col(PRICE))
-    slot = slot_start("just_before", ANALYSIS_INTERVAL)
-    steps = F.sequence(F.lit(1), F.lit(DAY // ANALYSIS_INTERVAL))
+
+    def add(changes: Transaction, added: DataFrame, first: date, last: date) -> None:
+        touched, affected = clock.dates(first, last), clock.dates(first, last + DAY)
+        slots = changes.read(SLOT_SUMS, clock.dates(first - DAY, last + DAY)).unionByName(added)
+        totals = _added_up(slots.where(touched.holds("slot_end")), "slot_end")
+        windows = sliding_windows(slots, changes.read(ASSETS)).where(affected.holds("window_end"))
+        concurrently(
+            store.spark,
+            [
+                lambda: changes.replace(SLOT_SUMS, touched, totals),
+                lambda: changes.replace(SLIDING_VOLATILITY, affected, windows),
+            ],
+        )
+
     landed = stream_files(store.spark, input_dir, PRICE_HISTORY, options.files_per_batch)
-    windowed = (
-        placed_prices(landed)
-        .withColumn("just_before", F.col("timestamp") - interval(MICROSECOND))
-        .withColumns(terms | {"slot": slot})
-        .withColumn("step", F.explode(steps))
-        .withColumn("window_end", F.col("slot") + interval(ANALYSIS_INTERVAL) * F.col("step"))
+    prices = placed_prices(landed).select(ASSET, "timestamp", PRICE)
+    write = runner.adding_once(store, SLIDING_VOLATILITY.name, slot_sums, "slot_end", add)
+    return runner.start(store, SLIDING_VOLATILITY.name, prices, write, options)
+
+
+def slot_sums(prices: DataFrame) -> DataFrame:
+    """The power sums per asset and six-hour slot. A slot includes its end and not its start."""
+    slot_end = clock.slot_start("just_before", ANALYSIS_INTERVAL) + interval(ANALYSIS_INTERVAL)
+    return (
+        prices.withColumn("just_before", F.col("timestamp") - interval(MICROSECOND))
+        .groupBy(F.col(ASSET).alias("id"), slot_end.alias("slot_end"))
+        .agg(*power_sums(F.col(PRICE)))
     )
-    sums = (
-        runner.expiring(windowed, "window_end", timedelta(0), options)
-        .groupBy(F.col(ASSET).alias("id"), "window_end", EXPIRY)
-        .agg(*(F.sum(name).alias(name) for name in terms))
-        .where(F.col("prices") >= MIN_PRICES_FOR_DEVIATION)
+
+
+def sliding_windows(slots: DataFrame, assets: DataFrame) -> DataFrame:
+    """The figures of every 24-hour window, each put together from the sums of its four slots."""
+    later = F.explode(F.lit(list(range(DAY // ANALYSIS_INTERVAL))))
+    members = slots.withColumn("later", later).withColumn(
+        "window_end", F.col("slot_end") + interval(ANALYSIS_INTERVAL) * F.col("later")
     )
-    windows = (
-        with_price_spread(sums.drop(EXPIRY))
-        .join(store.read(ASSETS).select("id", "symbol"), "id")
-        .withColumnsRenamed(
-            {
-                "prices": "price_records",
-                "price_mean": "avg_price",
-                "price_deviation": "price_volatility",
-            }
+    sums = _added_up(members, "window_end").where(F.col("prices") >= MIN_PRICES_FOR_DEVIATION)
+    return (
+        with_price_spread(sums)
+        .join(assets.select("id", "symbol"), "id")
+        .select(
+            *("id", "window_end", "symbol"),
+            F.col("prices").alias("price_records"),
+            F.col("price_mean").alias("avg_price"),
+            F.col("price_deviation").alias("price_volatility"),
         )
-        .select(*SLIDING_VOLATILITY.columns)
     )
-    return runner.start_upserts(store, SLIDING_VOLATILITY, ["id", "window_end"], windows, options)
+
+
+def _added_up(sums: DataFrame, time: str) -> DataFrame:
+    return sums.groupBy("id", time).agg(*(F.sum(name).alias(name) for name in POWER_SUM_TYPES))

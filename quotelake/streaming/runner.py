@@ -5,15 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotelake.functions.clock import epoch_micros
+from quotelake.functions.clock import day_of, epoch_micros
 from quotelake.sources.schemas import Table
-from quotelake.sources.store import Store
+from quotelake.sources.scratch import pin
+from quotelake.sources.store import Store, Transaction
 
 EXPIRY = "_expiry"
 
@@ -91,6 +92,31 @@ def start_upserts(
     return start(store, table.name, rows, upsert, options)
 
 
+def adding_once(
+    store: Store,
+    name: str,
+    summarise: Callable[[DataFrame], DataFrame],
+    time: str,
+    add: Callable[[Transaction, DataFrame, date, date], None],
+) -> Callable[[DataFrame, int], None]:
+    """A batch writer that adds each batch's summary to stored totals exactly once.
+
+    ``add`` also gets the first and last date of the summary's ``time`` column. The batch number is
+    published together with the totals, so a batch that is replayed after a stop is skipped.
+    """
+    applied = f"last_batch.{name}"
+
+    def write(batch: DataFrame, number: int) -> None:
+        summary = pin(summarise(batch))
+        first, last = summary.agg(F.min(day_of(time)), F.max(day_of(time))).first()
+        with store.transaction() as changes:
+            if first is not None and number > changes.marks.get(applied, -1):
+                add(changes, summary, first, last)
+                changes.marks[applied] = number
+
+    return write
+
+
 def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
     """Continue a micro-batch in the job's session; a stream's own has adaptive execution off."""
     return spark.range(0).select().limit(0).unionByName(batch, allowMissingColumns=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,8 +26,7 @@ from quotelake.sources.schemas import (
     TIME_TYPE,
     Table,
 )
-from quotelake.sources.scratch import pin
-from quotelake.sources.store import Store
+from quotelake.sources.store import Store, Transaction
 from quotelake.streaming import runner
 from quotelake.streaming.runner import CONTINUOUS, EXPIRY, StreamOptions
 
@@ -192,22 +191,16 @@ def start_quoted_spells(
     """Keep the spells in which each asset was quoted without a gap of more than six hours.
 
     Spells are stored by the date they end, so a batch reopens only those that it can reach.
-    Counts are added up, so the store records the last batch and a replayed one is skipped.
     """
-    applied = f"last_batch.{QUOTED_SPELLS.name}"
 
-    def extend(ticks: DataFrame, number: int) -> None:
-        pieces = pin(spell_pieces(ticks))
-        earliest = pieces.agg(F.min("first_at")).first()[0]
-        with store.transaction() as changes:
-            if earliest is not None and number > changes.marks.get(applied, -1):
-                reach = clock.dates((earliest - MAX_QUIET_TIME).date(), None)
-                spells = join_spells(changes.read(QUOTED_SPELLS, reach).unionByName(pieces))
-                changes.replace(QUOTED_SPELLS, reach, spells)
-                changes.marks[applied] = number
+    def extend(changes: Transaction, pieces: DataFrame, first: date, last: date) -> None:
+        reach = clock.dates(first - DAY, None)
+        spells = join_spells(changes.read(QUOTED_SPELLS, reach).unionByName(pieces))
+        changes.replace(QUOTED_SPELLS, reach, spells)
 
     new_ticks = _once(_slotted(store, input_dir, DAY, options))
-    return runner.start(store, QUOTED_SPELLS.name, new_ticks, extend, options)
+    write = runner.adding_once(store, QUOTED_SPELLS.name, spell_pieces, "first_at", extend)
+    return runner.start(store, QUOTED_SPELLS.name, new_ticks, write, options)
 
 
 def spell_pieces(ticks: DataFrame) -> DataFrame:

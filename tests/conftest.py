@@ -11,7 +11,8 @@ from quotelake.operators.joins import BROADCAST_BYTES_SETTING
 from quotelake.operators.ordered import MIN_SLICE_ROWS_SETTING
 from quotelake.session import build_session
 from quotelake.sources.store import Store
-from tests.helpers import settings
+from tests.awkward_data import awkward_tables
+from tests.helpers import settings, write_data_dir
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +45,16 @@ def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward() -> dict:
+    return awkward_tables(seed=1)
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory, awkward) -> str:
+    return write_data_dir(tmp_path_factory.mktemp("awkward"), awkward)
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -15,8 +16,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.queries.plain_sql import statement
-from quotelake.sources import schemas
+from quotelake.sources import layout, schemas
 from quotelake.sources.schemas import Table
+from quotelake.sources.store import Store
 
 INPUT_TABLES = (
     schemas.FEED_RESPONSES,
@@ -74,6 +76,31 @@ def write_data_dir(folder: Path, tables: dict[Table, list[dict]]) -> str:
     return str(folder)
 
 
+def fill(store: Store, tables: dict[Table, list[dict]]) -> None:
+    """Make the rows the content of the store's tables."""
+    with store.transaction() as changes:
+        for table, rows in tables.items():
+            changes.overwrite(table, frame(store.spark, table, rows))
+
+
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+@contextmanager
+def stop_at_write_of(table: Table):
+    """Make a job fail just after it has written a table's files."""
+
+    def write_then_stop(rows, written: Table, *args):
+        folders = layout.write_folders(rows, written, *args)
+        if written is table:
+            raise Stopped(table.name)
+        return folders
+
+    with mock.patch("quotelake.sources.store.write_folders", write_then_stop):
+        yield
+
+
 def asset(asset_id: str, change=None, at="2025-03-31 12:00", **fields) -> dict:
     defaults = {"symbol": asset_id.upper(), "name": asset_id, "price_usd": 1, "market_cap_usd": 100}
     return defaults | {"id": asset_id, "change_percent_24hr": change, "created_at": at} | fields
