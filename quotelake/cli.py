@@ -171,8 +171,7 @@ def run_check(store: Store, args: Arguments) -> None:
 def run_sql(store: Store, args: Arguments) -> DataFrame:
     """Run a statement over the store's tables, views and table functions."""
     setup.register(store, schemas.CORE_TABLES)
-    sql_objects.publish_views(store, args.as_of)
-    sql_objects.publish_functions(store, args.as_of)
+    sql_objects.publish_all(store, args.as_of)
     store.spark.catalog.setCurrentDatabase(store.catalog.database)
     return store.spark.sql(args.statement)
 

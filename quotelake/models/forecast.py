@@ -24,6 +24,7 @@ MIN_EARLIER_CLOSES = 10
 _RECENT_CLOSES = 30
 _PRIOR_MOVE = 0.02
 _MIN_CALIBRATION_CASES = 30
+_LARGEST_MULTIPLE = 20.0
 _WIDEST_LOG_RANGE = 50.0
 
 
@@ -53,8 +54,10 @@ def cases(history: DataFrame) -> DataFrame:
 
 def calibrate(training: DataFrame, coverage: float = COVERAGE) -> float:
     """The multiple of the usual move that covers the wanted share of the training moves."""
-    surprise = F.abs("log_return") / F.col("usual_move")
-    count, multiple = training.agg(F.count("*"), F.percentile_approx(surprise, coverage)).first()
+    # On a fixed grid the exact percentile needs little memory and does not depend on row order.
+    surprise = F.least(F.abs("log_return") / F.col("usual_move"), F.lit(_LARGEST_MULTIPLE))
+    gridded = F.ceil(surprise * 100) / 100
+    count, multiple = training.agg(F.count("*"), F.percentile(gridded, coverage)).first()
     if count < _MIN_CALIBRATION_CASES:
         normal = NormalDist()
         return normal.inv_cdf((1 + coverage) / 2) / normal.inv_cdf(0.75)

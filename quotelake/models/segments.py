@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.functions.moments import varies
 from quotelake.sources.schemas import CAP, CHANGE, VOLUME
 
 SEGMENTS = 5
@@ -43,12 +44,10 @@ def asset_segments(assets: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 
 
 def _standardised_features(points: DataFrame) -> list[Column] | None:
-    """The features scaled to mean 0 and deviation 1, or ``None`` if there are no points."""
-    spread = [F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in FEATURES]
-    count, means, deviations = points.agg(
-        F.count("*"), F.array(*map(F.avg, FEATURES)), F.array(*spread)
-    ).first()
-    if count == 0:
+    """The features scaled to mean 0 and deviation 1, or ``None`` if no two points differ."""
+    spread = [F.when(varies(F.col(name)), F.stddev_pop(name)) for name in FEATURES]
+    means, deviations = points.agg(F.array(*map(F.avg, FEATURES)), F.array(*spread)).first()
+    if not any(deviations):
         return None
     return [
         (F.col(name) - mean) / deviation if deviation else F.lit(0.0)

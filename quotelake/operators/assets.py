@@ -82,7 +82,8 @@ def daily_assets(ticks: DataFrame) -> DataFrame:
     return (
         closing_ticks(ticks)
         .join(counts, ["id", "trade_date"])
-        .select("trade_date", *QUOTE_COLUMNS, F.col("observed_at").alias("created_at"), "tick_count")
+        .withColumnRenamed("observed_at", "created_at")
+        .select("trade_date", *ASSETS.columns, "tick_count")
     )
 
 

@@ -14,7 +14,7 @@ from quotelake.sources.scratch import pin
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, root)`` for each node that is not the least of its component, from edges ``(a, b)``."""
+    """From edges ``(a, b)``: ``(node, root)`` for all but the least node of each component."""
     links = pin(
         edges.where(F.col("a") != F.col("b"))
         .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))

@@ -247,7 +247,7 @@ class OrderedGroups:
         return self._carry(local, tails, carried, resumed).drop("_place")
 
     def _sorted(self) -> DataFrame:
-        """Shuffle and sort the bare rows, so that the windows' inputs are only derived afterwards."""
+        """Shuffle and sort the bare rows, so that the windows' inputs are derived afterwards."""
         if not self._slice_keys:
             return self._rows
         slices = self._rows.repartition(*self._slice_keys)

@@ -39,7 +39,8 @@ def _is_bad(name: str) -> Column:
 
 def validate(quotes: DataFrame) -> DataFrame:
     """Add the typed numbers, and ``bad_fields``: the sorted feed keys at fault, empty if none."""
-    faults = [F.when(_is_bad(name), FEED_KEYS[name]) for name in sorted(FEED_KEYS, key=FEED_KEYS.get)]
+    in_key_order = sorted(FEED_KEYS, key=FEED_KEYS.get)
+    faults = [F.when(_is_bad(name), FEED_KEYS[name]) for name in in_key_order]
     typed = quotes.withColumns({f"typed_{name}": _parse(name) for name in _NUMBERS})
     return typed.withColumn("bad_fields", computed_once(F.concat_ws(",", *faults)))
 

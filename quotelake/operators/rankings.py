@@ -66,7 +66,9 @@ def extreme_changes(
     """The ``best`` and ``worst`` changes, whatever their sign or age."""
     changed = assets.where(F.col(CHANGE).isNotNull())
     order = {"best": F.desc(CHANGE), "worst": F.asc(CHANGE)}
-    lists = [top(changed, count, [order[side], "id"]).withColumn("side", F.lit(side)) for side in sides]
+    lists = [
+        top(changed, count, [order[side], "id"]).withColumn("side", F.lit(side)) for side in sides
+    ]
     return stack(*lists).select(
         "side",
         "position",

@@ -118,7 +118,7 @@ def volatility_buckets(assets: DataFrame) -> DataFrame:
 
 
 def volatility_summary(assets: DataFrame) -> DataFrame:
-    """The count, mean and greatest size of the top twenty assets' moves; no row if none is known."""
+    """The count, mean and greatest size of the top twenty assets' known moves, if any."""
     size = F.abs(_CHANGE)
     return (
         _leaders(assets, VOLATILITY_ASSETS)
@@ -204,7 +204,7 @@ def analysis_report(inputs: ReportInputs) -> DataFrame:
     entries = inputs.trends.select(
         "*",
         F.lit("trends").alias("section"),
-        line("%s (%s): mean change %s, %s", "symbol", "name", signed_percent("avg_change"), "trend"),
+        line("%s (%s): mean %s, %s", "symbol", "name", signed_percent("avg_change"), "trend"),
     )
     figures = ("symbol", "name", "avg_change", "trend")
     return _assemble([entries, _totals(inputs.stats)], *figures, *_TOTALS)

@@ -9,12 +9,14 @@ from quotelake.functions.clock import day_of
 from quotelake.operators.assets import distinct_ticks
 from quotelake.operators.prices import ASSET, placed_prices
 from quotelake.sources.schemas import CHANGE
+from quotelake.sources.scratch import pin
 
 PERCENTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 HEAVY_SHARE = 0.001
 
 _DISTINCT_PRECISION_BITS = 14
 _PERCENTILE_ACCURACY = 1000
+_SKETCHES_PER_MERGE = 500
 
 
 def active_assets(history: DataFrame) -> DataFrame:
@@ -58,16 +60,23 @@ def change_quantiles(ticks: DataFrame) -> DataFrame:
 def most_polled(history: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """Every asset with at least ``share`` of the history rows, and none with under half of that.
 
-    A frequent-items sketch never undercounts an item that it keeps. Tracking ``12 / share`` items
-    keeps the overcount below a quarter of the threshold.
+    Frequent-items sketches are merged per block of tasks, so that no task has to take them all,
+    and the blocks' estimates are added up. Tracking ``24 / share`` items keeps each sum within a
+    quarter of the threshold of the true count.
     """
-    listed, tracked = int(2 / share), int(12 / share)
-    return (
+    tracked = int(24 / share)
+    blocks = pin(
         history.where(F.col(ASSET).isNotNull())
+        .groupBy(F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE).alias("block"))
         .agg(
-            F.expr(f"approx_top_k({ASSET}, {listed}, {tracked})").alias("frequent"),
-            F.count("*").alias("total_records"),
+            F.expr(f"approx_top_k({ASSET}, {tracked}, {tracked})").alias("frequent"),
+            F.count("*").alias("records"),
         )
-        .select(F.inline("frequent").alias(ASSET, "estimated_records"), "total_records")
-        .where(F.col("estimated_records") / F.col("total_records") >= share)
+    )
+    return (
+        blocks.select(F.inline("frequent").alias(ASSET, "estimate"))
+        .groupBy(ASSET)
+        .agg(F.sum("estimate").alias("estimated_records"))
+        .withColumn("total_records", blocks.agg(F.sum("records")).scalar())
+        .where(F.col("estimated_records") >= 0.75 * share * F.col("total_records"))
     )

@@ -57,7 +57,7 @@ def weekly_statistics(rankings: DataFrame, as_of: datetime) -> DataFrame:
         )
         .where(F.col("data_points") >= MIN_SNAPSHOTS)
     )
-    # Dropping the last binary digits keeps a ratio that is exactly on a band's limit from passing it.
+    # Without its last, noisy digits, a ratio that is exactly on a band's limit cannot pass it.
     variation = F.round(F.try_divide("price_deviation", "price_mean"), 14)
     groups = with_price_spread(sums).withColumn("price_variation", variation)
     order = F.struct("snapshot_date", F.isnull("rank_position"), "rank_position", "id")

@@ -153,7 +153,7 @@ def save_report(
 
 
 def upsert_performance(changes: Transaction, figures: DataFrame, as_of: datetime) -> None:
-    """Upsert one row of figures per ``report_date``; a stored date keeps its id and ``created_at``."""
+    """Upsert figures by ``report_date``; a stored date keeps its id and ``created_at``."""
     stored = changes.read(DAILY_PERFORMANCE)
     last_id = stored.agg(F.max("id")).first()[0] or 0
     measures = F.struct(*(name for name in figures.columns if name != "report_date"))
@@ -175,7 +175,7 @@ def upsert_performance(changes: Transaction, figures: DataFrame, as_of: datetime
 def _refresh(
     changes: Transaction, table: Table, outdated: Period | Column, rows: DataFrame, as_of: datetime
 ) -> Refreshed:
-    """Replace the outdated rows by ``rows``, whose positive, distinct ``number`` yields their ids."""
+    """Replace the outdated rows; new ids come from the positive, distinct ``number`` column."""
     by_period = isinstance(outdated, Period)
     scope = outdated.holds(table.time) if by_period else outdated
     removed, last_id = (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -64,6 +65,8 @@ ACCEPTED_QUOTES = Table(
     by_day=True,
 )
 
+APPENDED_TABLES = (PRICE_HISTORY, TICKS, POLLS)
+
 _LAST_HISTORY_ID = "last_id.price_history"
 _QUOTE_KEY = ("poll_id", "position")
 
@@ -89,7 +92,7 @@ def load_responses(store: Store, responses: DataFrame, expect_quotes: bool = Fal
     with store.transaction() as changes:
         changes.create(ASSETS, PRICE_HISTORY)
         seen = changes.read_beside(POLLS, responses, "observed_at")
-        checked = pin(quotes.validate(unpack_polls(responses.join(seen, "poll_id", "left_anti"))))
+        checked = pin(quotes.validate(unpack_polls(responses, known=seen)))
         polls = quotes.poll_summary(checked)
         totals = polls.agg(F.count("*"), F.sum("loaded"), F.sum("errors")).first()
         counts = LoadCounts(*(total or 0 for total in totals))
@@ -132,7 +135,7 @@ def merge_ticks(store: Store, ticks: DataFrame) -> DataFrame:
 
 
 def append_ticks(store: Store, ticks: DataFrame) -> int:
-    """Add each archived tick to ``price_history`` unless it is there; return how many were added."""
+    """Add each archived tick to ``price_history`` unless it is there; count those added."""
     prices = ticks.select(
         *("id", "observed_at", PRICE, CAP, VOLUME),
         F.col("seq").alias("origin_id"),
@@ -194,7 +197,9 @@ def _record_quotes(changes: Transaction, accepted: DataFrame, count: int) -> Non
     )
 
 
-def _with_history_id(changes: Transaction, rows: DataFrame, key, count: int) -> DataFrame:
+def _with_history_id(
+    changes: Transaction, rows: DataFrame, key: Sequence[str], count: int
+) -> DataFrame:
     """Give the rows the next ``count`` ids. Only a store's first load scans for the highest one."""
     last_id = changes.marks.get(_LAST_HISTORY_ID)
     if last_id is None:

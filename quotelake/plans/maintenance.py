@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.clock import DAY, before, midnight, timestamp
 from quotelake.operators import quality
 from quotelake.operators.selection import stack
+from quotelake.plans.ingest import APPENDED_TABLES
 from quotelake.plans.setup import register
 from quotelake.session import concurrently
 from quotelake.sources.schemas import (
@@ -35,7 +36,12 @@ log = logging.getLogger(__name__)
 HISTORY_DAYS = 30
 REPORT_DAYS = 30
 ANALYSIS_DAYS = 90
-ANALYSIS_MULTIPLES = {VOLATILITY_ANALYSIS: 1, TOP_MOVERS: 1, MARKET_SENTIMENT: 2, RANKING_HISTORY: 3}
+ANALYSIS_MULTIPLES = {
+    VOLATILITY_ANALYSIS: 1,
+    TOP_MOVERS: 1,
+    MARKET_SENTIMENT: 2,
+    RANKING_HISTORY: 3,
+}
 
 
 def analysis_cutoffs(as_of: datetime, base_days: int = ANALYSIS_DAYS) -> dict[Table, datetime]:
@@ -77,13 +83,14 @@ def expire(store: Store, cutoffs: dict[Table, datetime]) -> DataFrame:
     return stack(*map(account, cutoffs))
 
 
-def compact(store: Store, table: Table, as_of: datetime) -> None:
+def compact(store: Store, tables: Sequence[Table], as_of: datetime) -> None:
     """Merge the many small folders that frequent loads leave for each date before today."""
     with store.transaction() as changes:
-        past = [f for f in changes.folders(table) if f.lies_in(before(midnight(as_of)))]
-        writes = Counter(folder.day for folder in past)
-        if scattered := [folder for folder in past if writes[folder.day] > 1]:
-            changes.rewrite(table, scattered)
+        for table in tables:
+            past = [f for f in changes.folders(table) if f.lies_in(before(midnight(as_of)))]
+            writes = Counter(folder.day for folder in past)
+            if scattered := [folder for folder in past if writes[folder.day] > 1]:
+                changes.rewrite(table, scattered)
 
 
 def refresh_statistics(store: Store, tables: Sequence[Table]) -> None:
@@ -102,7 +109,7 @@ def run_maintenance(store: Store, as_of: datetime, base_days: int = ANALYSIS_DAY
 def run_history_maintenance(store: Store, as_of: datetime, days: int = HISTORY_DAYS) -> DataFrame:
     """Prune and compact the price history; return one row on the store's size afterwards."""
     deleted = expire(store, history_cutoff(as_of, days)).select("rows_deleted").first()[0]
-    compact(store, PRICE_HISTORY, as_of)
+    compact(store, APPENDED_TABLES, as_of)
     refresh_statistics(store, [ASSETS, PRICE_HISTORY])
     current = store.snapshot()
     return quality.store_size(current.read(ASSETS), current.read(PRICE_HISTORY), as_of).select(

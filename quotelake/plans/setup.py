@@ -43,9 +43,9 @@ def register(store: Store, tables: Sequence[Table]) -> None:
         changes.create(*tables)
         concurrently(store.spark, [partial(changes.absorb, table) for table in tables])
     current = store.snapshot()
-    for table in tables:
-        store.catalog.create(table)
-        store.catalog.point_at(table, current.folders(table))
+    store.catalog.create_database()
+    entries = [partial(store.catalog.register, table, current.folders(table)) for table in tables]
+    concurrently(store.spark, entries)
 
 
 def describe(store: Store, tables: Sequence[Table] = CORE_TABLES) -> DataFrame:

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.functions.clock import whole_day
 from quotelake.operators import market, quality, trends, volatility
 from quotelake.plans.setup import register
+from quotelake.session import concurrently
 from quotelake.sources.schemas import (
     ASSETS,
     DAILY_PERFORMANCE,
@@ -19,14 +21,8 @@ from quotelake.sources.schemas import (
 )
 from quotelake.sources.store import Store
 
-SOURCE_TABLES = (
-    ASSETS,
-    VOLATILITY_ANALYSIS,
-    MARKET_SENTIMENT,
-    DAILY_PERFORMANCE,
-    RANKING_HISTORY,
-    REPORTS,
-)
+VIEW_TABLES = (REPORTS, VOLATILITY_ANALYSIS, MARKET_SENTIMENT, RANKING_HISTORY)
+SOURCE_TABLES = (*VIEW_TABLES, ASSETS, DAILY_PERFORMANCE)
 
 
 def publish_views(store: Store, as_of: datetime) -> list[str]:
@@ -34,7 +30,18 @@ def publish_views(store: Store, as_of: datetime) -> list[str]:
 
     They read the catalog's tables, so they show whatever has been published when they are queried.
     """
-    register(store, [REPORTS, VOLATILITY_ANALYSIS, MARKET_SENTIMENT, RANKING_HISTORY])
+    register(store, VIEW_TABLES)
+    return _define_views(store, as_of)
+
+
+def publish_all(store: Store, as_of: datetime) -> list[list[str]]:
+    """Define or replace the four views and the three table functions; return the names of each."""
+    register(store, SOURCE_TABLES)
+    definitions = [partial(define, store, as_of) for define in (_define_views, _define_functions)]
+    return concurrently(store.spark, definitions)
+
+
+def _define_views(store: Store, as_of: datetime) -> list[str]:
     read = store.catalog.read
     analysed_today = read(VOLATILITY_ANALYSIS, whole_day(as_of))
     week = read(RANKING_HISTORY, trends.snapshot_week(as_of))
@@ -49,9 +56,7 @@ def publish_views(store: Store, as_of: datetime) -> list[str]:
     return list(views)
 
 
-def publish_functions(store: Store, as_of: datetime) -> list[str]:
-    """Define or replace the three table functions in the session and return their names."""
-    register(store, SOURCE_TABLES)
+def _define_functions(store: Store, as_of: datetime) -> list[str]:
     read = store.catalog.read
     assets, week = read(ASSETS), read(RANKING_HISTORY, trends.snapshot_week(as_of))
     labels = trends.weekly_labels(week, as_of)

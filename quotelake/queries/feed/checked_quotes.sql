@@ -8,13 +8,15 @@ WITH typed AS (
         try_cast(regexp_extract(market_cap_usd, number, 1) AS DECIMAL(20, 2)) AS market_cap_usd,
         try_cast(regexp_extract(volume_usd_24hr, number, 1) AS DECIMAL(20, 2)) AS volume_usd_24hr,
         try_cast(regexp_extract(price_usd, number, 1) AS DECIMAL(20, 8)) AS price_usd,
-        try_cast(regexp_extract(change_percent_24hr, number, 1) AS DECIMAL(10, 4)) AS change_percent_24hr,
+        try_cast(regexp_extract(change_percent_24hr, number, 1) AS DECIMAL(10, 4))
+            AS change_percent_24hr,
         try_cast(regexp_extract(vwap_24hr, number, 1) AS DECIMAL(20, 8)) AS vwap_24hr
     FROM $feed_scan AS sent
 )
 SELECT *, concat_ws(
     ',',
-    CASE WHEN change_percent_24hr IS NULL AND sent.change_percent_24hr <> '' THEN 'changePercent24Hr' END,
+    CASE WHEN change_percent_24hr IS NULL AND sent.change_percent_24hr <> ''
+        THEN 'changePercent24Hr' END,
     CASE WHEN length(explorer) > 255 THEN 'explorer' END,
     CASE WHEN id IS NULL OR length(id) > 50 THEN 'id' END,
     CASE WHEN market_cap_usd IS NULL AND sent.market_cap_usd <> '' THEN 'marketCapUsd' END,

@@ -1,7 +1,8 @@
 WITH closes AS $daily_closes, grid AS (
     SELECT
         cryptocurrency_id,
-        unnest(generate_series(min(trade_date), max(trade_date), INTERVAL 1 DAY))::DATE AS trade_date
+        unnest(generate_series(min(trade_date), max(trade_date), INTERVAL 1 DAY))::DATE
+            AS trade_date
     FROM closes
     GROUP BY cryptocurrency_id
 )

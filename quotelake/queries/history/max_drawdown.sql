@@ -17,4 +17,6 @@ SELECT
     price_usd AS trough_price,
     timestamp AS trough_at
 FROM falls
-QUALIFY row_number() OVER (PARTITION BY cryptocurrency_id ORDER BY share_lost DESC, timestamp, id) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY cryptocurrency_id ORDER BY share_lost DESC, timestamp, id
+) = 1

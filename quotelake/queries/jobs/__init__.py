@@ -107,8 +107,7 @@ def market_trends_refresh(spark: SparkSession, data_dir: str, as_of: datetime =
 def sql_surface(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Publish the four views and three table functions, and count each one's rows from SQL."""
     store = working_store(spark, data_dir, *sql_objects.SOURCE_TABLES)
-    functions = sql_objects.publish_functions(store, as_of)
-    return sql_objects.count_rows(spark, sql_objects.publish_views(store, as_of), functions)
+    return sql_objects.count_rows(spark, *sql_objects.publish_all(store, as_of))
 
 
 def maintenance_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

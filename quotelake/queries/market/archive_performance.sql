@@ -8,7 +8,8 @@ SELECT
     max(change_percent_24hr) AS biggest_gainer_change,
     first(symbol ORDER BY change_percent_24hr, id) AS biggest_loser_symbol,
     min(change_percent_24hr) AS biggest_loser_change,
-    (((sum(change_percent_24hr) * 10000)::HUGEINT * 10 // count(change_percent_24hr))::DECIMAL(28, 0)
+    (((sum(change_percent_24hr) * 10000)::HUGEINT * 10
+        // count(change_percent_24hr))::DECIMAL(28, 0)
         * 0.00001)::DECIMAL(10, 4) AS market_cap_change,
     (((sum(volume_usd_24hr) * 100)::HUGEINT * 10 // count(volume_usd_24hr))::DECIMAL(28, 0)
         * 0.001)::DECIMAL(30, 2) AS avg_volume

@@ -19,5 +19,6 @@ WITH pairs (correlation_type, description) AS (
 SELECT
     * EXCLUDE (r),
     r::DECIMAL(5, 4) AS correlation_value,
-    CASE WHEN abs(r) > 0.7 THEN 'strong' WHEN abs(r) > 0.3 THEN 'moderate' ELSE 'weak' END AS significance
+    CASE WHEN abs(r) > 0.7 THEN 'strong' WHEN abs(r) > 0.3 THEN 'moderate' ELSE 'weak' END
+        AS significance
 FROM fitted

@@ -3,7 +3,8 @@ WITH flagged AS (
     FROM (SELECT DISTINCT * FROM ticks)
     WINDOW asset AS (PARTITION BY id ORDER BY observed_at, seq)
 ), versioned AS (
-    SELECT *, (count_if(changed) OVER (PARTITION BY id ORDER BY observed_at, seq))::INTEGER AS version
+    SELECT *, (count_if(changed) OVER (PARTITION BY id ORDER BY observed_at, seq))::INTEGER
+        AS version
     FROM flagged
 )
 SELECT

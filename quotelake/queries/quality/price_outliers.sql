@@ -1,6 +1,7 @@
 WITH neighbourhoods AS (
     SELECT *, list(price_usd) OVER (
-        PARTITION BY cryptocurrency_id ORDER BY timestamp, id ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING
+        PARTITION BY cryptocurrency_id
+        ORDER BY timestamp, id ROWS BETWEEN 2 PRECEDING AND 2 FOLLOWING
     ) AS prices
     FROM $placed_prices
 )

@@ -9,7 +9,8 @@ WITH RECURSIVE carried AS (
     UNION
     SELECT other, member FROM reached JOIN neighbours USING (symbol)
 ), labelled AS (
-    SELECT id, symbol, min(member) AS family_id FROM carried JOIN reached USING (symbol) GROUP BY ALL
+    SELECT id, symbol, min(member) AS family_id FROM carried JOIN reached USING (symbol)
+    GROUP BY ALL
 )
 SELECT DISTINCT
     id,

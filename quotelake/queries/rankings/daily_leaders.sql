@@ -7,7 +7,8 @@ WITH today AS $todays_assets, candidates AS (
 )
 SELECT
     section,
-    (row_number() OVER (PARTITION BY section ORDER BY merit DESC NULLS LAST, id))::INTEGER AS position,
+    (row_number() OVER (PARTITION BY section ORDER BY merit DESC NULLS LAST, id))::INTEGER
+        AS position,
     id, rank, symbol, name, price_usd, market_cap_usd, change_percent_24hr, volume_usd_24hr,
     TIMESTAMP '2025-03-31 18:00:00' AS report_time
 FROM candidates

@@ -1,7 +1,8 @@
 SELECT
     side,
     (row_number() OVER (
-        PARTITION BY side ORDER BY change_percent_24hr * CASE side WHEN 'best' THEN -1 ELSE 1 END, id
+        PARTITION BY side
+        ORDER BY change_percent_24hr * CASE side WHEN 'best' THEN -1 ELSE 1 END, id
     ))::INTEGER AS position,
     symbol,
     name,

@@ -3,7 +3,8 @@ WITH gaps AS (
     FROM (SELECT DISTINCT * FROM ticks)
     WINDOW asset AS (PARTITION BY id ORDER BY observed_at)
 ), spells AS (
-    SELECT *, count(*) FILTER (breaks) OVER (PARTITION BY id ORDER BY observed_at) AS spell FROM gaps
+    SELECT *, count(*) FILTER (breaks) OVER (PARTITION BY id ORDER BY observed_at) AS spell
+    FROM gaps
 )
 SELECT id, min(observed_at) AS first_at, max(observed_at) AS last_at, count(*) AS tick_count
 FROM spells

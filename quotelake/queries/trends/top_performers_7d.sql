@@ -1,5 +1,6 @@
 WITH means AS (
-    SELECT symbol, name, avg(change_percent_24hr * 10000) / 10000 AS avg_change_7d, count(*) AS data_points
+    SELECT symbol, name, avg(change_percent_24hr * 10000) / 10000 AS avg_change_7d, count(*)
+        AS data_points
     FROM $week_snapshots
     GROUP BY ALL
 )

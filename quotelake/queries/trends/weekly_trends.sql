@@ -22,7 +22,8 @@ SELECT
     (row_number() OVER (ORDER BY avg_price DESC NULLS FIRST, symbol, name NULLS LAST))::INTEGER
         AS position,
     symbol, name, avg_price,
-    CASE WHEN move > 5 THEN 'bullish' WHEN move < -5 THEN 'bearish' ELSE 'sideways' END AS price_trend,
+    CASE WHEN move > 5 THEN 'bullish' WHEN move < -5 THEN 'bearish' ELSE 'sideways' END
+        AS price_trend,
     CASE
         WHEN variation > 0.1 THEN 'high_volatility'
         WHEN variation > 0.05 THEN 'medium_volatility'

@@ -6,5 +6,6 @@ WITH series AS (
 )
 SELECT
     * EXCLUDE (squares),
-    sqrt(list_reduce(squares, lambda variance, square: 0.94 * variance + 0.06 * square)) AS volatility
+    sqrt(list_reduce(squares, lambda variance, square: 0.94 * variance + 0.06 * square))
+        AS volatility
 FROM series

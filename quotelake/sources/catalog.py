@@ -41,17 +41,21 @@ class Catalog:
         """Whether any table has been registered."""
         return self.spark.catalog.databaseExists(f"`{self.database}`")
 
-    def create(self, table: Table) -> None:
-        """Declare the table with its schema and description, unless it is already there."""
+    def create_database(self) -> None:
+        """Create the database unless it is already there."""
         self.spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {_quoted(self._location)}"
         )
+
+    def register(self, table: Table, folders: list[Folder]) -> None:
+        """Declare the table with its schema and description if it is new, and set its folders."""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({table.ddl}) USING parquet"
             f" PARTITIONED BY ({DAY_COLUMN} string, {_WRITE_COLUMN} string)"
             f" COMMENT {_quoted(table.description)}"
             f" LOCATION {_quoted(f'{self._location}/{table.name}')}"
         )
+        self.point_at(table, folders)
 
     def point_at(self, table: Table, folders: list[Folder]) -> None:
         """Make the table's partitions exactly these folders. No file is touched."""

@@ -119,13 +119,17 @@ def parse_polls(responses: DataFrame) -> DataFrame:
     )
 
 
-def unpack_polls(responses: DataFrame) -> DataFrame:
+def unpack_polls(responses: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """One row per quote of each distinct poll, with the poll's ``status``.
 
     A poll without quotes keeps a single row whose ``position`` is null, so that it can be counted.
+    Polls whose ``poll_id`` is in ``known`` are left out before their bodies are parsed.
     """
+    polls = responses.dropDuplicates(["poll_id"])
+    if known is not None:
+        polls = polls.join(known, "poll_id", "left_anti")
     return (
-        parse_polls(responses.dropDuplicates(["poll_id"]))
+        parse_polls(polls)
         .select("*", F.posexplode_outer("quotes").alias("index", "quote"))
         .select(
             "poll_id",

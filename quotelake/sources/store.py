@@ -34,7 +34,7 @@ SMALL_TABLE_BYTES = 32 * 2**20
 
 
 class ConcurrentChange(RuntimeError):
-    """Another job published the same table first. Nothing was changed; run the job again."""
+    """Another job changed the same rows first. Nothing was published; run the job again."""
 
 
 class Snapshot:
@@ -92,7 +92,7 @@ class Transaction(Snapshot):
                 self._swap(table, [], [])
 
     def attach(self, table: Table, folders: list[Folder]) -> None:
-        """Start an empty table from existing Parquet files, which are neither copied nor changed."""
+        """Start an empty table from existing files, which are neither copied nor changed."""
         if self.folders(table):
             raise ValueError(f"{table.name} already has rows")
         self._swap(table, [], folders)
@@ -116,9 +116,12 @@ class Transaction(Snapshot):
     def delete(self, table: Table, period: Period) -> None:
         """Remove the rows of a period. Whole dates are dropped without being read."""
         self._swap(table, [folder for folder in self.folders(table) if folder.lies_in(period)], [])
-        partial = [folder for folder in self.folders(table) if folder.may_hold(period)]
-        if partial and not self.read(table, period).isEmpty():
-            self.rewrite(table, partial, keep=~period.holds(table.time))
+        cut = [folder for folder in self.folders(table) if folder.may_hold(period)]
+        expired = period.holds(table.time)
+        for day in sorted({folder.day for folder in cut}):
+            folders = [folder for folder in cut if folder.day == day]
+            if not read_folders(self.spark, table, folders).where(expired).isEmpty():
+                self.rewrite(table, folders, keep=~expired)
 
     def replace(self, table: Table, period: Period, rows: DataFrame) -> None:
         """Put ``rows`` in place of the rows of a period, also when there are none."""
@@ -133,10 +136,10 @@ class Transaction(Snapshot):
         others = self.read(table).where(~outdated.eqNullSafe(True))
         self.overwrite(table, others.unionByName(rows, allowMissingColumns=True))
 
-    def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> list[Folder]:
         """Insert rows or replace those with the same key, which must fix a row's date.
 
-        Only the dates that ``rows`` touch are rewritten; their new content is returned.
+        Only the dates that ``rows`` touch are rewritten; their new folders are returned.
         """
         if self.folders(table):
             rows = pin(rows)
@@ -146,7 +149,7 @@ class Transaction(Snapshot):
             others = others.join(rows, list(key), "left_anti")
         new = self._write(table, others.unionByName(rows, allowMissingColumns=True))
         self._swap(table, old, new)
-        return read_folders(self.spark, table, new)
+        return new
 
     def rewrite(self, table: Table, folders: list[Folder], keep: Column | None = None) -> None:
         """Write the rows of some folders anew, all of them or those to ``keep``."""
@@ -159,6 +162,21 @@ class Transaction(Snapshot):
         )
         self._swap(table, folders, write_folders(rows, table, self._store.root, by_day))
 
+    def move_onto(self, base: Snapshot, newer: Snapshot) -> None:
+        """Carry the changes over to a newer version, unless it changed the same dates or marks."""
+        marks = dict(self.marks.items() - base.marks.items())
+        clashes = [name for name in marks if newer.marks.get(name) != base.marks.get(name)]
+        tables = {}
+        for table in self.changed:
+            ours = set(self.folders(table)) ^ set(base.folders(table))
+            theirs = set(newer.folders(table)) ^ set(base.folders(table))
+            if {folder.day for folder in ours} & {folder.day for folder in theirs}:
+                clashes.append(table.name)
+            tables[table.name] = sorted(set(newer.folders(table)) ^ ours)
+        if clashes:
+            raise ConcurrentChange(f"another job changed {', '.join(sorted(clashes))}")
+        self.marks, self.tables = newer.marks | marks, newer.tables | tables
+
     def _write(self, table: Table, rows: DataFrame) -> list[Folder]:
         return write_folders(rows, table, self._store.root, table.by_day)
 
@@ -221,20 +239,16 @@ class Store:
         return [path for name in sorted(tables) for path in unused_below(f"{self.root}/{name}")]
 
     def _publish(self, base: Snapshot, changes: Transaction) -> None:
-        """Write the next version, on top of what other jobs did to other tables meanwhile."""
-        tables = {table.name: changes.folders(table) for table in changes.changed}
-        marks = dict(changes.marks.items() - base.marks.items())
-        newest = base
+        """Write the next version, on top of whatever other jobs have published meanwhile."""
         while not self.files.create_text(
-            self._version_path(newest.version + 1),
-            json.dumps({"marks": newest.marks | marks, "tables": newest.tables | tables}),
+            path := self._version_path(base.version + 1),
+            json.dumps({"marks": changes.marks, "tables": changes.tables}),
         ):
-            attempted, newest = newest.version + 1, self.snapshot()
-            if newest.version < attempted:
-                raise OSError(f"could not publish {self._version_path(attempted)}")
-            for table in changes.changed:
-                if newest.folders(table) != base.folders(table):
-                    raise ConcurrentChange(f"{table.name} was changed by another job")
+            newest = self.snapshot()
+            if newest.version == base.version:
+                raise OSError(f"could not publish {path}")
+            changes.move_onto(base, newest)
+            base = newest
         if self.catalog.exists():
             for table in filter(self.catalog.has, changes.changed):
                 self.catalog.point_at(table, changes.folders(table))

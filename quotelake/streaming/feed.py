@@ -13,13 +13,16 @@ from quotelake.operators.quality import store_health
 from quotelake.plans.ingest import load_responses
 from quotelake.sources.feed import POLL_STATUSES, parse_polls
 from quotelake.sources.landing import stream_files
+from quotelake.sources.layout import Folder, read_folders
 from quotelake.sources.schemas import ASSETS, FEED_RESPONSES, PRICE_HISTORY, TIME_TYPE, Table
-from quotelake.sources.store import Store
+from quotelake.sources.store import ConcurrentChange, Store
 from quotelake.streaming import runner
 from quotelake.streaming.runner import CONTINUOUS, EXPIRY, StreamOptions
 
 log = logging.getLogger(__name__)
 
+_LOAD_ATTEMPTS = 3
+
 FEED_HEALTH = Table(
     "feed_health",
     "Failed, malformed, empty and good polls of each hour",
@@ -34,6 +37,30 @@ FEED_HEALTH = Table(
 )
 
 
+class HealthCheck:
+    """Repeated measurements of a store's size and freshness.
+
+    Published folders never change, so only the history added since the last check is counted.
+    """
+
+    def __init__(self, store: Store):
+        self._store = store
+        self._counted: set[Folder] = set()
+        self._history_rows = 0
+
+    def measure(self) -> dict:
+        """The number of assets and history rows, and the time of the last update."""
+        tables = self._store.snapshot()
+        folders = set(tables.folders(PRICE_HISTORY))
+        if not self._counted <= folders:
+            self._counted, self._history_rows = set(), 0
+        added = read_folders(tables.spark, PRICE_HISTORY, sorted(folders - self._counted))
+        health = store_health(tables.read(ASSETS), added).first().asDict()
+        health["history_count"] += self._history_rows
+        self._counted, self._history_rows = folders, health["history_count"]
+        return health
+
+
 def start_collector(
     store: Store, input_dir: str, options: StreamOptions = CONTINUOUS
 ) -> StreamingQuery:
@@ -42,22 +69,28 @@ def start_collector(
     The stream itself keeps no state: the store knows which polls it has, however late they are.
     """
 
+    health = HealthCheck(store)
+
     def collect(responses: DataFrame, number: int) -> None:
-        log_store_health(store)
-        load_responses(store, responses)
+        try:
+            log.info("store health: %s", health.measure())
+        except Exception:
+            log.exception("the store health check failed; loading goes on")
+        _load_despite_other_jobs(store, responses)
 
     landed = stream_files(store.spark, input_dir, FEED_RESPONSES, options.files_per_batch)
     return runner.start(store, "collector", landed, collect, options)
 
 
-def log_store_health(store: Store) -> None:
-    """Log the size and freshness of the store. A check that fails is logged and stops nothing."""
-    try:
-        tables = store.snapshot()
-        health = store_health(tables.read(ASSETS), tables.read(PRICE_HISTORY)).first()
-        log.info("store health: %s", health.asDict())
-    except Exception:
-        log.exception("the store health check failed")
+def _load_despite_other_jobs(store: Store, responses: DataFrame) -> None:
+    for attempts_left in reversed(range(_LOAD_ATTEMPTS)):
+        try:
+            load_responses(store, responses)
+            return
+        except ConcurrentChange as clash:
+            if not attempts_left:
+                raise
+            log.warning("%s; loading the batch again", clash)
 
 
 def start_feed_health(

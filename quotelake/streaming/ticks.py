@@ -15,6 +15,7 @@ from quotelake.operators.assets import TICK_ORDER
 from quotelake.operators.market import sentiment
 from quotelake.operators.prices import candle
 from quotelake.sources.landing import stream_files
+from quotelake.sources.layout import read_folders
 from quotelake.sources.schemas import (
     CAP,
     CHANGE,
@@ -153,7 +154,8 @@ def start_daily_sentiment(
 
     def update(latest: DataFrame, number: int) -> None:
         with store.transaction() as changes:
-            touched_days = changes.upsert(CLOSING_CHANGES, latest, ["id", "trade_date"])
+            rewritten = changes.upsert(CLOSING_CHANGES, latest, ["id", "trade_date"])
+            touched_days = read_folders(store.spark, CLOSING_CHANGES, rewritten)
             changes.upsert(DAILY_SENTIMENT, sentiment(touched_days, ["trade_date"]), ["trade_date"])
 
     closing = (
@@ -167,7 +169,7 @@ def start_daily_sentiment(
 def start_volatility_alerts(
     store: Store, input_dir: str, options: StreamOptions = CONTINUOUS
 ) -> StreamingQuery:
-    """Raise an alert at an asset's first highly volatile tick of a date, and amend it afterwards."""
+    """Raise an alert at an asset's first highly volatile tick of a date, and amend it later."""
     size = F.abs(CHANGE)
     high = _slotted(store, input_dir, DAY, options).where(VOLATILITY.label(size) == "high")
     first = F.struct(F.col("observed_at").alias("alert_at"), "symbol", PRICE, CHANGE)

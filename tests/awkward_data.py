@@ -1,4 +1,4 @@
-"""A made-up data folder full of ties, nulls, copies, odd text, and values and times on the limits."""
+"""Made-up tables full of ties, nulls, copies, odd text, and values and times on the limits."""
 
 from __future__ import annotations
 
@@ -12,6 +12,11 @@ from quotelake.sources.feed import FEED_KEYS
 from quotelake.sources.schemas import Table
 
 MIDNIGHT = datetime(2025, 3, 31)
+AROUND_CUTOFFS = [
+    MIDNIGHT - timedelta(days=days, microseconds=nudge)
+    for days in (30, 90, 180, 270)
+    for nudge in (0, 1)
+]
 
 IDS = ["hot", "Hot", "hot ", "", "é", "é", "￮", "😀", *(f"a{n}" for n in range(52))]
 SYMBOLS = ["BTC", "btc", "", "Ｘ", "😀", "A\tB", *(f"S{n}" for n in range(70))]
@@ -87,7 +92,8 @@ class _Maker:
         return quote
 
     def answer(self, data) -> dict:
-        body = json.dumps({"data": data}, indent=self.pick([None, 1]), ensure_ascii=self.chance(0.5))
+        indent, escaped = self.pick([None, 1]), self.chance(0.5)
+        body = json.dumps({"data": data}, indent=indent, ensure_ascii=escaped)
         return {
             "observed_at": self.time(),
             "http_status": self.pick([200] * 12 + [399, 400, None]),
@@ -123,7 +129,8 @@ def awkward_tables(seed: int) -> dict[Table, list[dict]]:
         (schemas.REPORTS, 40),
     ]:
         rows = [make.row(table, ("symbol", "report_type")) for _ in range(count)]
-        logged[table] = make.with_copies(rows)
+        around_cutoffs = [row | {table.time: time} for row, time in zip(rows, AROUND_CUTOFFS)]
+        logged[table] = make.with_copies(rows) + around_cutoffs
     return {
         schemas.FEED_RESPONSES: make.with_copies(
             [poll | {"poll_id": n, "request_limit": 5} for n, poll in enumerate(polls)]

@@ -51,9 +51,8 @@ def _array(values: list, kind: str) -> pa.Array:
 def arrow_table(table: Table, rows: list[dict]) -> pa.Table:
     """Rows in a table's schema: missing columns are null, and text is parsed to the column type."""
     assert all(row.keys() <= table.columns.keys() for row in rows)
-    return pa.table(
-        {name: _array([row.get(name) for row in rows], kind) for name, kind in table.columns.items()}
-    )
+    columns = table.columns.items()
+    return pa.table({name: _array([row.get(name) for row in rows], kind) for name, kind in columns})
 
 
 def frame(spark: SparkSession, table: Table, rows: list[dict]) -> DataFrame:
@@ -113,7 +112,7 @@ def tick(seq: int, asset_id: str, at, change=None, **fields) -> dict:
 
 
 def price(row_id: int, asset_id: str | None, at, value, **fields) -> dict:
-    return {"id": row_id, "cryptocurrency_id": asset_id, "timestamp": at, "price_usd": value} | fields
+    return dict(id=row_id, cryptocurrency_id=asset_id, timestamp=at, price_usd=value, **fields)
 
 
 def quote(asset_id: str | None = "a", **fields) -> dict:

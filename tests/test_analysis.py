@@ -43,7 +43,7 @@ def content(store) -> dict:
 
 
 def test_changes_on_the_band_limits(store):
-    fill(store, {ASSETS: [asset(name, change) for name, change in zip("abcdefghij", ON_THE_LIMITS)]})
+    fill(store, {ASSETS: list(map(asset, "abcdefghij", ON_THE_LIMITS))})
     analysis.run_analysis(store, AS_OF)
     classes = mapping(store.read(VOLATILITY_ANALYSIS), "asset_id", "volatility_category")
     assert "".join(category[0] for category in classes.values()) == "hmmmllllmh"
@@ -147,8 +147,7 @@ def test_records_are_appended_once(spark, store, append):
 def test_sql_objects_hold_the_analyses_and_follow_the_store(spark, awkward_dir):
     store = working_store(spark, awkward_dir, *sql_objects.SOURCE_TABLES)
     for as_of in (AS_OF - timedelta(days=3), AS_OF):
-        views = sql_objects.publish_views(store, as_of)
-        functions = sql_objects.publish_functions(store, as_of)
+        views, functions = sql_objects.publish_all(store, as_of)
 
     def select(source: str):
         return spark.sql(f"SELECT * FROM {source}")

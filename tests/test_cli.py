@@ -9,7 +9,13 @@ import pytest
 from quotelake import cli
 from quotelake.plans.backfill import DAILY_CANDLES
 from quotelake.queries.directory import all_queries
-from quotelake.sources.schemas import ASSETS, DAILY_PERFORMANCE, FEED_RESPONSES, PRICE_HISTORY, TICKS
+from quotelake.sources.schemas import (
+    ASSETS,
+    DAILY_PERFORMANCE,
+    FEED_RESPONSES,
+    PRICE_HISTORY,
+    TICKS,
+)
 from tests.helpers import asset, fill, land, quote, response, rows_of, tick
 
 NOW = ["--as-of", "2025-03-31T20:00+02:00"]
@@ -40,7 +46,7 @@ def test_load_report_query_and_maintain(spark, store, run, tmp_path):
     run("report", "--output", tmp_path / "out")
     assert "WARNING" not in run("check")
     assert len(list(tmp_path.glob("out/2025-03-31_180000/*.txt"))) == 6
-    joined = "SELECT symbol FROM volatility_analysis JOIN current_volatility USING (volatility_category)"
+    joined = "SELECT symbol FROM volatility_analysis NATURAL JOIN current_volatility"
     assert "AAA" in run("sql", joined)
 
     result = str(tmp_path / "result")
@@ -51,8 +57,8 @@ def test_load_report_query_and_maintain(spark, store, run, tmp_path):
     run("backfill", "daily_candles")
     run("backfill", "daily_performance", "--first", "2025-03-30")
     run("prune-history")
-    counts = [store.read(table).count() for table in (PRICE_HISTORY, DAILY_CANDLES, DAILY_PERFORMANCE)]
-    assert counts == [2, 3, 2]
+    for table, rows in ((PRICE_HISTORY, 2), (DAILY_CANDLES, 3), (DAILY_PERFORMANCE, 2)):
+        assert store.read(table).count() == rows
     assert "_day=2025-01-01" in run("superseded")
 
 

@@ -38,9 +38,8 @@ def test_active_assets(spark, data_dir):
 
 
 def test_change_quantiles(spark, data_dir):
-    changes = by_day(
-        data_dir, "SELECT observed_at::DATE, change_percent_24hr FROM (SELECT DISTINCT * FROM ticks)"
-    )
+    ticks = "(SELECT DISTINCT * FROM ticks)"
+    changes = by_day(data_dir, f"SELECT observed_at::DATE, change_percent_24hr FROM {ticks}")
     rows = volatility.approx_change_quantiles(spark, data_dir).collect()
     assert sorted(row.trade_date for row in rows) == sorted(changes)
     for row in rows:
@@ -69,7 +68,8 @@ def test_most_polled(spark, data_dir):
     assert_heavy_hitters(history.approx_most_polled(spark, data_dir).collect(), counts)
 
 
-def test_most_polled_with_far_more_assets_than_the_sketch_tracks(spark):
+def test_most_polled_with_far_more_assets_than_the_sketch_tracks(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "_SKETCHES_PER_MERGE", 3)
     rows = spark.range(600_000, numPartitions=7).selectExpr(
         """CASE
             WHEN id % 1000 < 333 THEN 'hot'

@@ -1,4 +1,4 @@
-"""Unpacking and validating feed responses. The bodies, broken ones too, are made up for the test."""
+"""Reading feed responses. The bodies, broken ones too, are made up for the test."""
 
 from __future__ import annotations
 
@@ -18,7 +18,8 @@ def responses(spark, *bodies):
 
 def test_only_strictly_valid_json_is_read(spark):
     by_status = {
-        "ok": [GOOD, f" \n{GOOD}\r\n", '{"data":[null]}', '{"data":[1]}', '{"x":{"y":[]},"data":[{}]}'],
+        "ok": [GOOD, f" \n{GOOD}\r\n", '{"data":[null]}', '{"data":[1]}']
+        + ['{"x":{"y":[]},"data":[{}]}'],
         "empty": ["{}", '{"data":[]}', '{"data":null}', '{"data":{"id":"a"}}', '{"data":"[1]"}']
         + ["null", "7", '"text"', f"[{GOOD}]", '{"Data":[{}]}'],
         "malformed": [None, "", "  ", "<html>", GOOD[:-1], GOOD + "x", GOOD + "]}", GOOD + GOOD]
@@ -39,7 +40,7 @@ def test_a_failed_request_gives_no_quotes_whatever_its_body(spark):
 def test_elements_that_are_not_objects_keep_their_place(spark):
     body = [1, quote("a"), '{"id":"in a string"}', [quote("in a list")], None, quote("a")]
     scanned = feed.list_quotes(responses(spark, body))
-    assert mapping(scanned, "position", "id") == {1: None, 2: "a", 3: None, 4: None, 5: None, 6: "a"}
+    assert mapping(scanned, "position", "id") == dict.fromkeys(range(1, 7)) | {2: "a", 6: "a"}
 
 
 def test_values_count_as_their_json_text(spark):

@@ -37,8 +37,9 @@ def test_overlapping_loads_in_any_order_equal_one_load(spark, awkward, awkward_d
     version = store.snapshot().version
     assert load(store, *polls) == (0, 0, 0)
     assert store.snapshot().version == version
-    assert_matches_sql(ingest.assets_with_history_rows(store.snapshot()), "batch_ingest", awkward_dir)
-    assert_matches_sql(ingest.loaded_quotes(store.snapshot()), "stream_ingest", awkward_dir)
+    tables = store.snapshot()
+    assert_matches_sql(ingest.assets_with_history_rows(tables), "batch_ingest", awkward_dir)
+    assert_matches_sql(ingest.loaded_quotes(tables), "stream_ingest", awkward_dir)
     assert_matches_sql(store.read(ingest.POLLS), "ingest_summary", awkward_dir)
     history = store.read(PRICE_HISTORY)
     assert history.select("id").distinct().count() == history.count()
@@ -48,7 +49,7 @@ def test_newer_quotes_replace_every_field_and_late_or_bad_ones_none(store):
     fill(store, {ASSETS: [asset(name, volume_usd_24hr=5) for name in ("newer", "late", "bad")]})
     counts = load(
         store,
-        response(1, [quote("newer"), quote("bad", priceUsd=None), quote("new")], "2025-03-31 13:00"),
+        response(1, [quote("newer"), quote("bad", priceUsd=None), quote("new")], AS_OF),
         response(2, [quote("late")], "2025-03-31 11:00"),
     )
     assert counts == ingest.LoadCounts(polls=2, loaded=3, failed=1)

@@ -40,7 +40,7 @@ def test_retention_keeps_the_right_rows_unchanged_and_refreshes_statistics(
 
 def test_history_is_pruned_to_the_microsecond_and_compacted(spark, store):
     cutoff = AS_OF - timedelta(days=5)
-    times = [cutoff - timedelta(microseconds=1), cutoff, None, "2025-03-29 01:00", "2025-03-29 02:00"]
+    times = [cutoff - timedelta(microseconds=1), cutoff, None, "2025-03-29", "2025-03-29 02:00"]
     with store.transaction() as changes:
         for n, time in enumerate(times):
             changes.append(PRICE_HISTORY, frame(spark, PRICE_HISTORY, [price(n, "a", time, 1)]))

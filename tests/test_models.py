@@ -54,7 +54,9 @@ def test_the_market_factor_is_the_first_singular_vector(spark, data_dir):
 @pytest.mark.parametrize("decay", [0.94, 0.01])
 def test_smoothing_follows_its_recurrence_over_decades(spark, decay):
     returns = spark.range(16_000).selectExpr(
-        "'a' AS cryptocurrency_id", "date_from_unix_date(id) AS trade_date", "sin(id + 1) log_return"
+        "'a' AS cryptocurrency_id",
+        "date_from_unix_date(id) AS trade_date",
+        "sin(id + 1) AS log_return",
     )
     variance = math.sin(1) ** 2
     for _, _, log_return, volatility in rows_of(smoothed_volatility(returns, decay)):
@@ -74,7 +76,9 @@ def test_segments_are_compact_and_numbered_by_size(spark, large_dir):
     assert distances[np.arange(len(own)), own].sum() <= 0.55 * (points.to_numpy() ** 2).sum()
 
 
-@pytest.mark.parametrize("caps, expected", [([7], [1]), ([7, 7, 7], [1, 1, 1]), ([1, 9, 1], [2, 1, 2])])
+@pytest.mark.parametrize(
+    "caps, expected", [([7], [1]), ([7, 7, 7], [1, 1, 1]), ([1, 9, 1], [2, 1, 2])]
+)
 def test_segments_of_few_or_equal_assets(spark, caps, expected):
     rows = [asset(str(n), 0, market_cap_usd=cap, volume_usd_24hr=3) for n, cap in enumerate(caps)]
     rows += [asset("no change", volume_usd_24hr=3), asset("not traded", 1, volume_usd_24hr=0)]
@@ -96,7 +100,11 @@ def next_day_classes(data_dir: str) -> list[tuple]:
         for name, day, size in connect(data_dir).sql(closing).fetchall()
         if size is not None
     }
-    return [(*key, value) for key, value in classes.items() if (key[0], key[1] - timedelta(1)) in classes]
+    return [
+        (name, day, label)
+        for (name, day), label in classes.items()
+        if (name, day - timedelta(days=1)) in classes
+    ]
 
 
 def test_next_day_classes_beat_the_class_shares(spark, large_dir):
@@ -141,7 +149,7 @@ def test_volume_estimates_beat_the_geometric_mean(spark, large_dir):
 
 
 @pytest.mark.parametrize("first_test_day", [FIRST_TEST_DAY, date(2000, 1, 1)])
-def test_volume_estimates_are_positive_and_use_no_held_out_volume(spark, awkward_dir, first_test_day):
+def test_volume_estimates_use_no_held_out_volume(spark, awkward_dir, first_test_day):
     ticks = read_table(spark, awkward_dir, TICKS)
     honest, altered = (
         rows_of(volume.backtest(rows, first_test_day), "seq", "estimated_volume")
@@ -197,7 +205,8 @@ def test_planted_anomalies_are_found_and_nothing_else(spark, oversized):
             )
     rows["wild", 30][PRICE] = round(rows["wild", 30][PRICE] * 100, 6)
     rows["wild", 90][PRICE] = 0
-    odd = [price(-1, None, "2025-03-01", 9), price(-2, "calm", None, 9), price(-3, "new", "2025-03-01", 9)]
+    odd = [price(-1, None, "2025-03-01", 9), price(-2, "calm", None, 9)]
+    odd += [price(-3, "seen once", "2025-03-01", 9)]
     found = anomalies.price_anomalies(frame(spark, PRICE_HISTORY, [*rows.values(), *odd]))
     planted = {
         ("calm", 50): "pump",

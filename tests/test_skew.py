@@ -82,13 +82,15 @@ def test_all_rows_are_numbered_without_a_single_task(spark, oversized):
 def test_a_lookup_join_equals_a_plain_join(spark, either_way, how):
     facts = as_frame(spark, skewed_rows(1))
     lookup = spark.createDataFrame([("hot", 1), ("k3", 2), ("unused", 3)], "key string, extra int")
-    assert rows_of(join_lookup(facts, lookup, ["key"], how)) == rows_of(facts.join(lookup, "key", how))
+    joined = join_lookup(facts, lookup, ["key"], how)
+    assert rows_of(joined) == rows_of(facts.join(lookup, "key", how))
 
 
 def test_an_as_of_join_finds_the_last_earlier_fact(spark, either_way):
     probes, facts = ([row for row in skewed_rows(seed, 150) if row[0]] for seed in (2, 3))
     order = (F.col("time"), F.col("id"))
-    joined = join_as_of(as_frame(spark, probes), as_frame(spark, facts), ["key"], order, order, ["id"])
+    sides = as_frame(spark, probes), as_frame(spark, facts)
+    joined = join_as_of(*sides, ["key"], order, order, ["id"])
     expected = {
         row_id: max((f[1:3] for f in facts if f[0] == key and f[1] <= time), default=(0, None))[1]
         for key, time, row_id, _ in probes

@@ -67,6 +67,29 @@ def test_jobs_on_different_tables_do_not_get_in_each_others_way(spark, store):
     assert (store.read(ASSETS).count(), store.read(PRICE_HISTORY).count()) == (1, 5)
 
 
+def test_retention_and_a_load_of_other_dates_can_overlap(spark, store):
+    fill(store, {PRICE_HISTORY: PRICES})
+    new = frame(spark, PRICE_HISTORY, [price(6, "a", "2025-03-03", 6)])
+    with store.transaction() as retention:
+        retention.delete(PRICE_HISTORY, before(datetime(2025, 3, 2, 20)))
+        with store.transaction() as load:
+            load.append(PRICE_HISTORY, new)
+    assert ids(store.read(PRICE_HISTORY)) == [3, 4, 5, 6]
+
+
+def test_two_jobs_cannot_both_replace_one_date_or_move_one_mark(spark, store):
+    def replace_date(changes):
+        rows = frame(spark, PRICE_HISTORY, PRICES[:1])
+        changes.replace(PRICE_HISTORY, whole_day(date(2025, 3, 1)), rows)
+
+    for change in (replace_date, lambda changes: changes.marks.update(last_id=7)):
+        with pytest.raises(ConcurrentChange), store.transaction() as slow:
+            change(slow)
+            with store.transaction() as quick:
+                change(quick)
+    assert ids(store.read(PRICE_HISTORY)) == [1]
+
+
 def test_the_second_of_two_jobs_on_one_table_is_refused(spark, store):
     with pytest.raises(ConcurrentChange), store.transaction() as slow:
         slow.overwrite(ASSETS, frame(spark, ASSETS, [asset("slow")]))
@@ -83,7 +106,8 @@ def test_reading_a_period_opens_only_its_dates(store):
 
 def test_deleting_rewrites_only_the_date_that_is_cut_and_removes_no_file(store, tmp_path):
     fill(store, {PRICE_HISTORY: PRICES})
-    files, folders = files_below(tmp_path), {f.day: f for f in store.snapshot().folders(PRICE_HISTORY)}
+    files = files_below(tmp_path)
+    folders = {folder.day: folder for folder in store.snapshot().folders(PRICE_HISTORY)}
     with store.transaction() as changes:
         changes.delete(PRICE_HISTORY, before(datetime(2025, 3, 2, 20)))
     assert ids(store.read(PRICE_HISTORY)) == [3, 4, 5]
@@ -130,6 +154,7 @@ def test_the_newest_of_many_versions_is_found(store):
 
 
 def test_setting_up_again_neither_drops_nor_doubles_rows(spark, store, awkward, awkward_dir):
+    setup.set_up(store)
     setup.set_up(store, awkward_dir)
     fill(store, {ASSETS: [asset("kept")]})
     setup.set_up(store, awkward_dir)

@@ -12,13 +12,15 @@ from pyspark.errors import StreamingQueryException
 from quotelake.plans.ingest import loaded_quotes
 from quotelake.queries.inputs import working_store
 from quotelake.sources.schemas import ASSETS, FEED_RESPONSES, PRICE_HISTORY, TICKS
-from quotelake.sources.store import Store
+from quotelake.sources.store import ConcurrentChange, Store, Transaction
 from quotelake.streaming import feed, history, ticks
 from quotelake.streaming.runner import CATCH_UP, STATE_SETTINGS, StreamOptions
 from tests.helpers import (
     Stopped,
     assert_matches_sql,
+    frame,
     land,
+    price,
     quote,
     response,
     rows_of,
@@ -111,7 +113,8 @@ def test_a_lateness_bound_releases_state_and_ignores_only_what_is_later(store, t
 
 def test_the_collector_outlasts_empty_polls_and_a_failing_health_check(store, tmp_path, caplog):
     land(tmp_path / "in", FEED_RESPONSES, [response(1, []), response(2, None, status=None)])
-    landing = land(tmp_path / "in", FEED_RESPONSES, [response(3, [quote(changePercent24Hr="1e-9")])])
+    barely_up = response(3, [quote(changePercent24Hr="1e-9")])
+    landing = land(tmp_path / "in", FEED_RESPONSES, [barely_up])
     one_by_one = StreamOptions(interval=None, files_per_batch=1)
     with caplog.at_level(logging.INFO, "quotelake"):
         with mock.patch.object(feed, "store_health", side_effect=OSError):
@@ -119,3 +122,19 @@ def test_the_collector_outlasts_empty_polls_and_a_failing_health_check(store, tm
     assert rows_of(loaded_quotes(store.snapshot()), "poll_id", "direction") == [(3, "UP")]
     assert caplog.text.count("health check failed") == 2
     assert "1 quotes loaded, 0 failed" in caplog.text
+
+
+def test_the_collector_loads_again_when_another_job_got_there_first(store, tmp_path):
+    landing = land(tmp_path / "in", FEED_RESPONSES, [response(1, [quote()])])
+    with mock.patch.object(feed, "load_responses", side_effect=[ConcurrentChange, None]) as load:
+        feed.start_collector(store, landing, CATCH_UP).awaitTermination()
+    assert load.call_count == 2
+
+
+def test_repeated_health_checks_follow_loads_and_rewrites(spark, store):
+    check, counts = feed.HealthCheck(store), []
+    for change in (Transaction.append, Transaction.append, Transaction.overwrite):
+        with store.transaction() as changes:
+            change(changes, PRICE_HISTORY, frame(spark, PRICE_HISTORY, [price(1, "a", None, 1)]))
+        counts.append(check.measure()["history_count"])
+    assert counts == [1, 2, 1]
