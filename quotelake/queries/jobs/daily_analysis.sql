@@ -9,6 +9,8 @@ WITH movers AS $ranked_movers, counts (table_name, rows_removed, rows_written, r
         (SELECT count(*) FROM movers), count(*)
     FROM top_movers
     UNION ALL
+    SELECT
+        'market_sentiment', count(*) FILTER (analysis_date::DATE = DATE '2025-03-31'), 1, count(*)
     FROM market_sentiment
     UNION ALL
     SELECT 'daily_performance', count(*) FILTER (report_date = DATE '2025-03-31'), 1, count(*)
