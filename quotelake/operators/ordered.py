@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, StructType
 
 from quotelake.functions.evaluation import computed_once
 
@@ -32,7 +32,7 @@ class Cuts(NamedTuple):
     """Sorted cut points as JSON, their type, and the condition that a row's group has any."""
 
     points: list[str]
-    point_type: DataType
+    point_type: StructType
     oversized: Column
 
 
@@ -77,7 +77,7 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -
     groups = ", ".join(dict.fromkeys(f"{group}L" for group, _, _ in cuts))
     return Cuts(
         points=[point for _, _, point in cuts],
-        point_type=sample.schema["point"].dataType,
+        point_type=sample.schema["point"].dataType.toNullable(),
         oversized=F.expr(f"{_group_hash(keys)} IN ({groups})"),
     )
 
@@ -88,7 +88,9 @@ def _with_slice(rows: DataFrame, cuts: Cuts, point: Column) -> DataFrame:
     This is a binary search with one projection per level, which keeps it in generated code.
     """
     found = F.col("_found")
-    searched = rows.withColumns({"_point": point, "_found": F.when(cuts.oversized, 0)})
+    searched = rows.withColumns(
+        {"_point": point.cast(cuts.point_type), "_found": F.when(cuts.oversized, 0)}
+    )
     for level in reversed(range(len(cuts.points).bit_length())):
         midpoints = "[" + ",".join(cuts.points[2**level - 1 :: 2 ** (level + 1)]) + "]"
         midpoint = F.get(
