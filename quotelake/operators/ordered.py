@@ -9,6 +9,7 @@ when no group is oversized the plan is a plain window.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -21,6 +22,7 @@ from quotelake.functions.evaluation import computed_once
 MIN_SLICE_ROWS_SETTING = "spark.quotelake.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
 MAX_SLICES = 20_000
+MAX_CUTS = 2 * MAX_SLICES
 
 _SLICES_PER_TASK = 6
 _SAMPLES_PER_SLICE = 20
@@ -57,7 +59,8 @@ def _slice_rows(rows: DataFrame, total: int) -> int:
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Cuts | None:
     """Sample one cut per slice of each group that fills more than a slice; ``None`` if none does.
 
-    The cuts become literals of the plan, so a retried task slices its rows the same way.
+    There are never more than ``MAX_CUTS``, which bounds all that is broadcast per cut. They become
+    literals of the plan, so a retried task slices its rows the same way.
     """
     total = rows.count()
     size = _slice_rows(rows, total)
@@ -74,6 +77,7 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -
     )
     if not cuts:
         return None
+    cuts = cuts[:: math.ceil(len(cuts) / MAX_CUTS)]
     groups = ", ".join(dict.fromkeys(f"{group}L" for group, _, _ in cuts))
     return Cuts(
         points=[point for _, _, point in cuts],

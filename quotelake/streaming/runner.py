@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, timedelta
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from quotelake.sources.store import Store, Transaction
 
 EXPIRY = "_expiry"
 
+_STARTING = Lock()
+
 # State lives on disk, not on the executors' heap, unless the session says otherwise.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -27,6 +30,17 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A run of a single batch closes its state stores at once instead of leaving them open for the next.
+SINGLE_BATCH_SETTINGS = {"spark.sql.streaming.stateStore.unloadOnCommit": "true"}
+
+# On a mounted file system, the default manager starts several processes for each file it renames.
+MOUNTED_STORE_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -76,7 +90,12 @@ def start(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=_seconds(options.interval))
-    with _defaults(store.spark, STATE_SETTINGS):
+    settings = dict(STATE_SETTINGS)
+    if options.interval is None and options.files_per_batch is None:
+        settings |= SINGLE_BATCH_SETTINGS
+    if store.root.startswith("file:"):
+        settings |= MOUNTED_STORE_SETTINGS
+    with _defaults(store.spark, settings):
         return writer.start()
 
 
@@ -129,11 +148,12 @@ def _seconds(length: timedelta) -> str:
 @contextmanager
 def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open; a starting stream takes a copy of them."""
-    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    with _STARTING:
+        unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+        for key, value in unset.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -7,12 +7,10 @@ from pathlib import Path
 
 import pytest
 
-from quotelake.operators.joins import BROADCAST_BYTES_SETTING
-from quotelake.operators.ordered import MIN_SLICE_ROWS_SETTING
 from quotelake.session import build_session
 from quotelake.sources.store import Store
 from tests.awkward_data import awkward_tables
-from tests.helpers import settings, write_data_dir
+from tests.helpers import OVERSIZED, settings, write_data_dir
 
 
 @pytest.fixture(scope="session")
@@ -62,11 +60,5 @@ def store(spark, tmp_path) -> Store:
 
 @pytest.fixture
 def oversized(spark):
-    """Make small inputs take the paths meant for huge groups and lookups too big to broadcast."""
-    limits = {
-        MIN_SLICE_ROWS_SETTING: "2",
-        BROADCAST_BYTES_SETTING: "-1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    with settings(spark, limits):
+    with settings(spark, OVERSIZED):
         yield

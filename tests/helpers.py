@@ -15,6 +15,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from quotelake.operators.joins import BROADCAST_BYTES_SETTING
+from quotelake.operators.ordered import MIN_SLICE_ROWS_SETTING
 from quotelake.queries.plain_sql import statement
 from quotelake.sources import layout, schemas
 from quotelake.sources.schemas import Table
@@ -29,6 +31,13 @@ INPUT_TABLES = (
     *schemas.ANALYSIS_TABLES,
 )
 
+# These make small inputs take the paths meant for huge groups and lookups too big to broadcast.
+OVERSIZED = {
+    MIN_SLICE_ROWS_SETTING: "2",
+    BROADCAST_BYTES_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -52,7 +61,7 @@ def arrow_table(table: Table, rows: list[dict]) -> pa.Table:
     """Rows in a table's schema: missing columns are null, and text is parsed to the column type."""
     assert all(row.keys() <= table.columns.keys() for row in rows)
     columns = table.columns.items()
-    return pa.table({name: _array([row.get(name) for row in rows], kind) for name, kind in columns})
+    return pa.table({name: _array([r.get(name) for r in rows], kind) for name, kind in columns})
 
 
 def frame(spark: SparkSession, table: Table, rows: list[dict]) -> DataFrame:
