@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.bands import MOVEMENT
@@ -16,6 +16,7 @@ from quotelake.operators.joins import join_as_of, join_lookup
 from quotelake.operators.ordered import OrderedGroups, numbered, previous_row
 from quotelake.operators.selection import stack, top
 from quotelake.sources.schemas import CAP, CHANGE, PRICE, TOTAL_TYPE, VOLUME
+from quotelake.sources.scratch import pin
 
 LIST_LENGTH = 10
 MOVERS_PER_SIDE = 5
@@ -158,9 +159,8 @@ def mover_follow_through(movers: DataFrame, ticks: DataFrame) -> DataFrame:
     probes = movers.where(matchable)
     next_two_days = F.array(*(F.date_add(day_of("analysis_date"), days) for days in (1, 2)))
     wanted = probes.select(*asset, F.explode(next_two_days).alias("day")).distinct()
-    candidates = join_lookup(
-        ticks.withColumn("day", day_of("observed_at")), wanted, [*asset, "day"], "left_semi"
-    )
+    prices = ticks.select(*asset, "seq", "observed_at", PRICE, day_of("observed_at").alias("day"))
+    candidates = pin(join_lookup(prices, wanted, [*asset, "day"], "left_semi"))
     matched = join_as_of(
         probes,
         candidates,

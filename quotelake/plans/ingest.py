@@ -68,6 +68,7 @@ ACCEPTED_QUOTES = Table(
 APPENDED_TABLES = (PRICE_HISTORY, TICKS, POLLS)
 
 _LAST_HISTORY_ID = "last_id.price_history"
+_WIDEST_SHIFTED_RANGE = 2**44
 _QUOTE_KEY = ("poll_id", "position")
 
 
@@ -134,8 +135,15 @@ def merge_ticks(store: Store, ticks: DataFrame) -> DataFrame:
     return with_merge_action(changes.read(ASSETS), before, updates)
 
 
-def append_ticks(store: Store, ticks: DataFrame) -> int:
-    """Add each archived tick to ``price_history`` unless it is there; count those added."""
+def append_ticks(store: Store, ticks: DataFrame) -> None:
+    """Add each archived tick to ``price_history``, unless it is already there.
+
+    Arrival numbers that lie close together are simply shifted into a free range of ids, which
+    spares the sort that numbering the rows would take.
+    """
+    first, last = ticks.agg(F.min("seq"), F.max("seq")).first()
+    if first is None:
+        return
     prices = ticks.select(
         *("id", "observed_at", PRICE, CAP, VOLUME),
         F.col("seq").alias("origin_id"),
@@ -144,12 +152,14 @@ def append_ticks(store: Store, ticks: DataFrame) -> int:
     with store.transaction() as changes:
         stored = changes.read_beside(PRICE_HISTORY, ticks, "observed_at")
         appended = stored.where(F.col("origin") == "tick")
-        new = pin(distinct_ticks(prices).join(appended, "origin_id", "left_anti"))
-        count = new.count()
-        rows = _with_history_id(changes, new, ["origin_id"], count)
+        new = distinct_ticks(prices).join(appended, "origin_id", "left_anti")
+        if last - first < _WIDEST_SHIFTED_RANGE:
+            place = F.col("origin_id") - first + 1
+            rows = new.withColumn("history_id", place + _reserve_ids(changes, last - first + 1))
+        else:
+            new = pin(new)
+            rows = _with_history_id(changes, new, ["origin_id"], new.count())
         changes.append(PRICE_HISTORY, _as_history(rows, "tick"))
-    log.info("%d ticks appended to the price history", count)
-    return count
 
 
 def assets_with_history_rows(tables: Snapshot) -> DataFrame:
@@ -200,12 +210,18 @@ def _record_quotes(changes: Transaction, accepted: DataFrame, count: int) -> Non
 def _with_history_id(
     changes: Transaction, rows: DataFrame, key: Sequence[str], count: int
 ) -> DataFrame:
-    """Give the rows the next ``count`` ids. Only a store's first load scans for the highest one."""
+    """Give ``count`` rows the next free ids, in the order of their key."""
+    taken = _reserve_ids(changes, count)
+    return numbered(rows, "history_id", key).withColumn("history_id", F.col("history_id") + taken)
+
+
+def _reserve_ids(changes: Transaction, count: int) -> int:
+    """Reserve the ``count`` history ids after the returned one. Only a first load scans for it."""
     last_id = changes.marks.get(_LAST_HISTORY_ID)
     if last_id is None:
         last_id = changes.read(PRICE_HISTORY).agg(F.max("id")).first()[0] or 0
     changes.marks[_LAST_HISTORY_ID] = last_id + count
-    return numbered(rows, "history_id", key).withColumn("history_id", F.col("history_id") + last_id)
+    return last_id
 
 
 def _as_history(rows: DataFrame, origin: str) -> DataFrame:

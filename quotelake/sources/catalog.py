@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotelake.functions.clock import Period
+from quotelake.sources.files import Files
 from quotelake.sources.layout import ANY_DAY, DAY_COLUMN, Folder
 from quotelake.sources.schemas import Table
 
@@ -49,11 +50,13 @@ class Catalog:
 
     def register(self, table: Table, folders: list[Folder]) -> None:
         """Declare the table with its schema and description if it is new, and set its folders."""
+        location = f"{self._location}/{table.name}"
+        Files(self.spark, location).make_folder(location)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({table.ddl}) USING parquet"
             f" PARTITIONED BY ({DAY_COLUMN} string, {_WRITE_COLUMN} string)"
             f" COMMENT {_quoted(table.description)}"
-            f" LOCATION {_quoted(f'{self._location}/{table.name}')}"
+            f" LOCATION {_quoted(location)}"
         )
         self.point_at(table, folders)
 

@@ -141,9 +141,11 @@ def unpack_polls(responses: DataFrame, known: DataFrame | None = None) -> DataFr
     )
 
 
-def list_quotes(responses: DataFrame) -> DataFrame:
-    """One row per quote of the list responses, numbered in feed order from 1."""
-    return unpack_polls(responses).where(F.col("position").isNotNull()).drop("status")
+def list_quotes(responses: DataFrame, limit: int | None = None) -> DataFrame:
+    """One row per quote, numbered in feed order from 1; ``limit`` keeps only each list's start."""
+    position = F.col("position")
+    wanted = position.isNotNull() if limit is None else position <= limit
+    return unpack_polls(responses).where(wanted).drop("status")
 
 
 def lookup_quotes(lookups: DataFrame) -> DataFrame:

@@ -36,6 +36,10 @@ class Files:
         entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
         return sorted(f"{folder}/{e.getPath().getName()}" for e in entries if e.isDirectory())
 
+    def make_folder(self, path: str) -> None:
+        """Create a folder and its parents, unless it is already there."""
+        self._system.mkdirs(self._path(path))
+
     def read_text(self, path: str) -> str:
         """The content of a UTF-8 file."""
         stream = self._system.open(self._path(path))

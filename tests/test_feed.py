@@ -43,6 +43,11 @@ def test_elements_that_are_not_objects_keep_their_place(spark):
     assert mapping(scanned, "position", "id") == dict.fromkeys(range(1, 7)) | {2: "a", 6: "a"}
 
 
+def test_a_limit_keeps_the_start_of_each_list(spark):
+    lists = responses(spark, [quote("c"), quote("b"), quote("a")], [quote("d")], [])
+    assert rows_of(feed.list_quotes(lists, limit=2), "id") == [("b",), ("c",), ("d",)]
+
+
 def test_values_count_as_their_json_text(spark):
     body = (
         '{"data":[{"id":"\\u00e9\\t ","rank":0,"symbol":true,"name":"say \\"rank\\":1.50,",'

@@ -110,10 +110,13 @@ def test_the_later_arrival_of_one_instant_wins_across_merges(spark, store):
         assert rows_of(store.read(ASSETS), "price_usd") == [(2,)]
 
 
-def test_replayed_ticks_are_appended_once(spark, store):
+@pytest.mark.parametrize("arrivals", [(1, 2, 3), (-(2**63), 1, 2**63 - 1)])
+def test_replayed_ticks_are_appended_once_under_new_ids(spark, store, arrivals):
     load(store, response(1, [quote("a")]))
-    ticks = [tick(seq, "a", "2025-03-31 12:00") for seq in (1, 1, 2, 3)]
-    parts = (ticks[:3], ticks, ticks)
-    assert [ingest.append_ticks(store, frame(spark, TICKS, part)) for part in parts] == [2, 1, 0]
-    origins = rows_of(store.read(PRICE_HISTORY), "id", "origin", "origin_id")
-    assert origins == [(1, "poll", 1), (2, "tick", 1), (3, "tick", 2), (4, "tick", 3)]
+    ticks = [tick(seq, "a", "2025-03-31 12:00") for seq in arrivals]
+    for part in (ticks[:2] * 2, ticks, ticks):
+        ingest.append_ticks(store, frame(spark, TICKS, part))
+    load(store, response(2, [quote("a")]))
+    history = store.read(PRICE_HISTORY).selectExpr("id", "struct(origin, origin_id) AS source")
+    in_id_order = list(mapping(history, "id", "source").values())
+    assert in_id_order == [("poll", 1), *(("tick", seq) for seq in arrivals), ("poll", 2)]
