@@ -105,8 +105,7 @@ def start_feed_health(
         F.when(status == "ok", F.size("quotes")).otherwise(0).alias("quotes"),
     )
     hours = (
-        runner.expiring(polls, "hour_start", HOUR, options)
-        .dropDuplicates(["poll_id", EXPIRY])
+        runner.first_arrivals(polls, "poll_id", "hour_start", HOUR, options)
         .groupBy("hour_start", EXPIRY)
         .agg(
             F.count("*").alias("polls"),

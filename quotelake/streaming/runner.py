@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from threading import Lock
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -73,6 +75,24 @@ def expiring(rows: DataFrame, start: str, length: timedelta, options: StreamOpti
     return keyed.withWatermark(EXPIRY, _seconds(options.lateness + length))
 
 
+def first_arrivals(
+    rows: DataFrame, key: str, start: str, length: timedelta, options: StreamOptions
+) -> DataFrame:
+    """Each row the first time that its numeric ``key`` is seen, with ``EXPIRY`` added.
+
+    A stream's ``dropDuplicates`` has no step before its shuffle, so a flood of copies would all
+    reach one task. Each block of rows therefore sheds its own copies first.
+    """
+
+    def shed_copies(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            _, first_places = np.unique(block[key].to_numpy(), return_index=True)
+            yield block.take(first_places)
+
+    thinned = rows.mapInArrow(shed_copies, rows.schema)
+    return expiring(thinned, start, length, options).dropDuplicates([key, EXPIRY])
+
+
 def start(
     store: Store,
     name: str,

@@ -33,13 +33,13 @@ from quotelake.streaming.runner import CONTINUOUS, EXPIRY, StreamOptions
 
 MAX_QUIET_TIME = clock.ANALYSIS_INTERVAL
 
-_BOARD_FIELDS = ("observed_at", "symbol", "name", PRICE, CAP, CHANGE)
+_BOARD_FIELDS = ("symbol", "name", PRICE, CAP, CHANGE)
 
 QUOTE_BOARD = Table(
     "quote_board",
     "Latest quote and direction of each asset",
     {
-        **{name: TICKS.columns[name] for name in ("id", *_BOARD_FIELDS)},
+        **{name: TICKS.columns[name] for name in ("id", "observed_at", *_BOARD_FIELDS)},
         "direction": "string",
         "tick_count": "bigint",
     },
@@ -101,17 +101,15 @@ QUOTED_SPELLS = Table(
 )
 
 
-def _slotted(store: Store, input_dir: str, slot: timedelta, options: StreamOptions) -> DataFrame:
-    """Landed ticks with the start of their ``slot`` and its ``EXPIRY``."""
+def _landed(store: Store, input_dir: str, options: StreamOptions, *fields: str) -> DataFrame:
     ticks = stream_files(store.spark, input_dir, TICKS, options.files_per_batch)
-    slotted = ticks.withColumn("slot", clock.slot_start("observed_at", slot))
-    return runner.expiring(slotted, "slot", slot, options)
+    return ticks.select("id", *TICK_ORDER, *fields)
 
 
-def _once(ticks: DataFrame, *fields: str) -> DataFrame:
-    """Each tick the first time it is seen, narrowed to the given fields before the shuffle."""
-    narrowed = ticks.select(*dict.fromkeys(("id", "slot", EXPIRY, *TICK_ORDER, *fields)))
-    return narrowed.dropDuplicates(["seq", EXPIRY])
+def _once(ticks: DataFrame, slot: timedelta, options: StreamOptions) -> DataFrame:
+    """Each tick the first time it is seen, with the start of its ``slot``."""
+    slotted = ticks.withColumn("slot", clock.slot_start("observed_at", slot))
+    return runner.first_arrivals(slotted, "seq", "slot", slot, options)
 
 
 def start_quote_board(
@@ -119,10 +117,10 @@ def start_quote_board(
 ) -> StreamingQuery:
     """Keep every asset's latest quote, direction and number of ticks."""
     board = (
-        _once(_slotted(store, input_dir, DAY, options), *_BOARD_FIELDS)
+        _once(_landed(store, input_dir, options, *_BOARD_FIELDS), DAY, options)
         .groupBy("id")
         .agg(
-            F.max_by(F.struct(*_BOARD_FIELDS), F.struct(*TICK_ORDER)).alias("latest"),
+            F.max(F.struct(*TICK_ORDER, *_BOARD_FIELDS)).alias("latest"),
             F.count("*").alias("tick_count"),
         )
         .select("id", "latest.*", "tick_count")
@@ -136,7 +134,7 @@ def start_hourly_candles(
 ) -> StreamingQuery:
     """Keep one price bar per asset and clock hour."""
     bars = (
-        _once(_slotted(store, input_dir, HOUR, options), PRICE)
+        _once(_landed(store, input_dir, options, PRICE), HOUR, options)
         .groupBy(F.col("slot").alias("hour_start"), "id", EXPIRY)
         .agg(*candle(F.struct(*TICK_ORDER)), F.count("*").alias("tick_count"))
     )
@@ -158,9 +156,11 @@ def start_daily_sentiment(
             touched_days = read_folders(store.spark, CLOSING_CHANGES, rewritten)
             changes.upsert(DAILY_SENTIMENT, sentiment(touched_days, ["trade_date"]), ["trade_date"])
 
+    ticks = _landed(store, input_dir, options, CHANGE)
+    dated = ticks.withColumn("trade_date", clock.day_of("observed_at"))
     closing = (
-        _slotted(store, input_dir, DAY, options)
-        .groupBy("id", clock.day_of("slot").alias("trade_date"), EXPIRY)
+        runner.expiring(dated, "trade_date", DAY, options)
+        .groupBy("id", "trade_date", EXPIRY)
         .agg(F.max_by(CHANGE, F.struct(*TICK_ORDER)).alias(CHANGE))
     )
     return runner.start(store, DAILY_SENTIMENT.name, closing, update, options)
@@ -171,10 +171,10 @@ def start_volatility_alerts(
 ) -> StreamingQuery:
     """Raise an alert at an asset's first highly volatile tick of a date, and amend it later."""
     size = F.abs(CHANGE)
-    high = _slotted(store, input_dir, DAY, options).where(VOLATILITY.label(size) == "high")
+    ticks = _landed(store, input_dir, options, "symbol", PRICE, CHANGE)
     first = F.struct(F.col("observed_at").alias("alert_at"), "symbol", PRICE, CHANGE)
     alerts = (
-        _once(high, "symbol", PRICE, CHANGE)
+        _once(ticks.where(VOLATILITY.label(size) == "high"), DAY, options)
         .groupBy("id", clock.day_of("slot").alias("trade_date"), EXPIRY)
         .agg(
             F.min_by(first, F.struct(*TICK_ORDER)).alias("first"),
@@ -200,7 +200,7 @@ def start_quoted_spells(
         spells = join_spells(changes.read(QUOTED_SPELLS, reach).unionByName(pieces))
         changes.replace(QUOTED_SPELLS, reach, spells)
 
-    new_ticks = _once(_slotted(store, input_dir, DAY, options))
+    new_ticks = _once(_landed(store, input_dir, options), DAY, options)
     write = runner.adding_once(store, QUOTED_SPELLS.name, spell_pieces, "first_at", extend)
     return runner.start(store, QUOTED_SPELLS.name, new_ticks, write, options)
 
