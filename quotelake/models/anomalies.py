@@ -54,7 +54,10 @@ def signals(history: DataFrame) -> DataFrame:
     move = F.ln(price) - F.ln(f"back1.{PRICE}")
     unchanged = reduce(and_, (price == F.col(f"{row}.{PRICE}") for row in _EARLIER))
     return rows.select(
-        *("id", ASSET, "timestamp", PRICE),
+        "id",
+        ASSET,
+        "timestamp",
+        PRICE,
         F.ln(price).alias("level"),
         (move / F.sqrt(F.greatest(hours_since("back1"), F.lit(1)))).alias("step"),
         F.ln(VOLUME).alias("volume"),

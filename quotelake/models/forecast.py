@@ -71,7 +71,10 @@ def backtest(history: DataFrame, first_test_day: date, coverage: float = COVERAG
     multiple = calibrate(known.where(~is_test), coverage)
     reach = F.exp(F.least(multiple * F.col("usual_move"), F.lit(_WIDEST_LOG_RANGE)))
     return known.where(is_test).select(
-        *(ASSET, "target_date", "actual_close", "forecast_close"),
+        ASSET,
+        "target_date",
+        "actual_close",
+        "forecast_close",
         (F.col("forecast_close") / reach).alias("lower_close"),
         (F.col("forecast_close") * reach).alias("upper_close"),
     )

@@ -291,7 +291,12 @@ def market_concentration(ticks: DataFrame) -> DataFrame:
             F.min(F.when(F.col("held") * 10 >= total * 9, place)).alias("assets_for_90"),
         )
         .select(
-            *("trade_date", "asset_count", "total_market_cap", "leader_id"),
-            *("leader_share", "top10_share", "assets_for_90"),
+            "trade_date",
+            "asset_count",
+            "total_market_cap",
+            "leader_id",
+            "leader_share",
+            "top10_share",
+            "assets_for_90",
         )
     )

@@ -130,7 +130,9 @@ def change_reconciliation(ticks: DataFrame, history: DataFrame) -> DataFrame:
     )
     base_price = F.col(f"match.{PRICE}")
     return based.select(
-        *("seq", "id", "observed_at"),
+        "seq",
+        "id",
+        "observed_at",
         F.col(CHANGE).alias("reported_change"),
         F.col("match.timestamp").alias("base_timestamp"),
         base_price.alias("base_price"),
@@ -166,7 +168,10 @@ def price_outliers(history: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFr
         .lags(F.struct(*HISTORY_ORDER, PRICE), back)
         .where(F.col("back4").isNotNull())
         .select(
-            *("back2.id", ASSET, "back2.timestamp", f"back2.{PRICE}"),
+            "back2.id",
+            ASSET,
+            "back2.timestamp",
+            f"back2.{PRICE}",
             computed_once(F.sort_array(five_prices)[2]).alias("local_median"),
         )
         .where((median > 0) & ((price > median * times) | (price * times < median)))

@@ -99,7 +99,16 @@ def daily_leaders(
         if section in sections
     ]
     return stack(*lists).select(
-        *("section", "position", "id", "rank", "symbol", "name", PRICE, CAP, CHANGE, VOLUME),
+        "section",
+        "position",
+        "id",
+        "rank",
+        "symbol",
+        "name",
+        PRICE,
+        CAP,
+        CHANGE,
+        VOLUME,
         timestamp(as_of).alias("report_time"),
     )
 
@@ -140,7 +149,10 @@ def rank_changes(rankings: DataFrame) -> DataFrame:
         OrderedGroups(snapshots, asset, ["snapshot_date"], sample_from=placed)
         .scan(earlier=previous_row("snapshot_date", "rank_position"))
         .select(
-            *("id", "snapshot_date", *asset, "rank_position"),
+            "id",
+            "snapshot_date",
+            *asset,
+            "rank_position",
             F.col("earlier.snapshot_date").alias("previous_date"),
             earlier_position.alias("previous_position"),
             (earlier_position.cast("bigint") - F.col("rank_position")).alias("places_gained"),
@@ -172,7 +184,10 @@ def mover_follow_through(movers: DataFrame, ticks: DataFrame) -> DataFrame:
     in_time = F.col("match.observed_at") < F.col("analysis_date") + interval(2 * DAY)
     later = F.when(in_time, F.col("match"))
     return stack(matched, movers.where(~matchable)).select(
-        *("id", "analysis_date", "symbol", "movement_type"),
+        "id",
+        "analysis_date",
+        "symbol",
+        "movement_type",
         later["observed_at"].alias("later_at"),
         later[PRICE].alias("later_price"),
         percent_move(F.col(PRICE), later[PRICE]).alias("return_percent"),

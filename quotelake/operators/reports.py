@@ -92,7 +92,9 @@ def _totals(stats: DataFrame) -> DataFrame:
         *_TOTALS,
         line(
             "%s priced assets, mean price %s, total market cap %s",
-            *("asset_count", dollars("avg_price", 4), dollars("total_market_cap")),
+            "asset_count",
+            dollars("avg_price", 4),
+            dollars("total_market_cap"),
         ),
     )
 
@@ -167,8 +169,14 @@ def asset_report(inputs: ReportInputs) -> DataFrame:
         F.lit("assets").alias("section"),
         line(
             "#%s %s (%s): price %s, market cap %s, 24h volume %s, 24h change %s %s",
-            *("rank", "name", "symbol", dollars(PRICE, 4), dollars(CAP), dollars("volume_24h")),
-            *(signed_percent(_CHANGE), "direction"),
+            "rank",
+            "name",
+            "symbol",
+            dollars(PRICE, 4),
+            dollars(CAP),
+            dollars("volume_24h"),
+            signed_percent(_CHANGE),
+            "direction",
         ),
     )
     figures = ("rank", "symbol", "name", PRICE, CAP, "volume_24h", _CHANGE, "direction")
@@ -182,7 +190,11 @@ def summary_report(inputs: ReportInputs) -> DataFrame:
         F.lit("assets").alias("section"),
         line(
             "#%s %s: %s, %s %s",
-            *("rank", "symbol", dollars(PRICE, 4), signed_percent(_CHANGE), "direction"),
+            "rank",
+            "symbol",
+            dollars(PRICE, 4),
+            signed_percent(_CHANGE),
+            "direction",
         ),
     )
     figures = ("rank", "symbol", PRICE, _CHANGE, "direction")
@@ -221,13 +233,20 @@ def volatility_report(inputs: ReportInputs) -> DataFrame:
         *_single("summary"),
         line(
             "%s assets, mean move %s, largest move %s",
-            *("asset_count", percent("avg_volatility"), percent("max_volatility")),
+            "asset_count",
+            percent("avg_volatility"),
+            percent("max_volatility"),
         ),
     )
     return _assemble(
         [entries, _counted(buckets, "low", "%s assets"), summary],
-        *("symbol", "name", _CHANGE, "direction"),
-        *("asset_count", "avg_volatility", "max_volatility"),
+        "symbol",
+        "name",
+        _CHANGE,
+        "direction",
+        "asset_count",
+        "avg_volatility",
+        "max_volatility",
     )
 
 
@@ -237,8 +256,12 @@ def movers_report(inputs: ReportInputs) -> DataFrame:
         "*",
         line(
             "%s. %s (%s): %s, market cap %s, 24h volume %s",
-            *("position", "symbol", "name", signed_percent(_CHANGE)),
-            *(dollars(CAP), dollars("volume_24h")),
+            "position",
+            "symbol",
+            "name",
+            signed_percent(_CHANGE),
+            dollars(CAP),
+            dollars("volume_24h"),
         ),
     )
     sentiment = movers_sentiment(inputs.leaders).select(
@@ -246,13 +269,25 @@ def movers_report(inputs: ReportInputs) -> DataFrame:
         *_single("sentiment"),
         line(
             "%s up (%s), %s down (%s): %s",
-            *("assets_up", percent("up_share"), "assets_down", percent("down_share"), "sentiment"),
+            "assets_up",
+            percent("up_share"),
+            "assets_down",
+            percent("down_share"),
+            "sentiment",
         ),
     )
     return _assemble(
         [entries, sentiment],
-        *("symbol", "name", _CHANGE, CAP, "volume_24h"),
-        *("assets_up", "assets_down", "up_share", "down_share", "sentiment"),
+        "symbol",
+        "name",
+        _CHANGE,
+        CAP,
+        "volume_24h",
+        "assets_up",
+        "assets_down",
+        "up_share",
+        "down_share",
+        "sentiment",
     )
 
 

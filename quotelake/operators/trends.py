@@ -70,7 +70,9 @@ def weekly_statistics(rankings: DataFrame, as_of: datetime) -> DataFrame:
 def weekly_labels(rankings: DataFrame, as_of: datetime) -> DataFrame:
     """Each asset's price, volatility and volume label for the week."""
     return weekly_statistics(rankings, as_of).select(
-        *("symbol", "name", "avg_price"),
+        "symbol",
+        "name",
+        "avg_price",
         bands.PRICE_TREND.label(F.col("price_move")).alias("price_trend"),
         bands.VOLATILITY_TREND.label(F.col("price_variation")).alias("volatility_trend"),
         bands.VOLUME_TREND.label(F.col("avg_volume")).alias("volume_trend"),
@@ -100,7 +102,9 @@ def market_trends(rankings: DataFrame, as_of: datetime) -> DataFrame:
     direction = TREND_DIRECTION.label(F.col("avg_change_7d"))
     return weekly_statistics(rankings, as_of).select(
         clock.timestamp(as_of).alias("analysis_date"),
-        *("symbol", "name", "avg_change_7d"),
+        "symbol",
+        "name",
+        "avg_change_7d",
         F.when(volatile, "volatile").otherwise(direction).alias("trend_direction"),
         PRICE_DIRECTION.label(F.col("price_move")).alias("price_trend"),
         "data_points",

@@ -84,7 +84,10 @@ def price_volatility_top(
     )
     known = with_price_spread(sums).join(assets.select("id", "symbol", "name"), "id")
     return top(known, count, [F.desc("price_deviation"), "id"]).select(
-        *("position", "id", "symbol", "name"),
+        "position",
+        "id",
+        "symbol",
+        "name",
         F.col("prices").alias("price_records"),
         F.round("price_deviation", 4).alias("price_volatility"),
         "avg_price",

@@ -157,7 +157,7 @@ def append_mover_records(store: Store, ticks: DataFrame) -> DataFrame:
 def _append_records(store: Store, table: Table, records: DataFrame) -> DataFrame:
     rows = records.withColumnRenamed("observed_at", table.time).select(*table.columns)
     with store.transaction() as changes:
-        recorded = changes.read_beside(table, rows, table.time)
+        recorded = changes.read_dated_like(table, rows, table.time)
         changes.append(table, assets.distinct_ticks(rows).join(recorded, "seq", "left_anti"))
     return changes.read(table)
 

@@ -92,7 +92,7 @@ def load_responses(store: Store, responses: DataFrame, expect_quotes: bool = Fal
     """
     with store.transaction() as changes:
         changes.create(ASSETS, PRICE_HISTORY)
-        seen = changes.read_beside(POLLS, responses, "observed_at")
+        seen = changes.read_dated_like(POLLS, responses, "observed_at")
         checked = pin(quotes.validate(unpack_polls(responses, known=seen)))
         polls = quotes.poll_summary(checked)
         totals = polls.agg(F.count("*"), F.sum("loaded"), F.sum("errors")).first()
@@ -145,12 +145,16 @@ def append_ticks(store: Store, ticks: DataFrame) -> None:
     if first is None:
         return
     prices = ticks.select(
-        *("id", "observed_at", PRICE, CAP, VOLUME),
+        "id",
+        "observed_at",
+        PRICE,
+        CAP,
+        VOLUME,
         F.col("seq").alias("origin_id"),
         DIRECTION.label(F.col(CHANGE)).alias("direction"),
     )
     with store.transaction() as changes:
-        stored = changes.read_beside(PRICE_HISTORY, ticks, "observed_at")
+        stored = changes.read_dated_like(PRICE_HISTORY, ticks, "observed_at")
         appended = stored.where(F.col("origin") == "tick")
         new = distinct_ticks(prices).join(appended, "origin_id", "left_anti")
         if last - first < _WIDEST_SHIFTED_RANGE:
@@ -184,7 +188,12 @@ def loaded_quotes(tables: Snapshot) -> DataFrame:
         .select(
             F.col("origin_id").alias("poll_id"),
             F.col("origin_position").alias("position"),
-            *("cryptocurrency_id", PRICE, CAP, VOLUME, "timestamp", "direction"),
+            "cryptocurrency_id",
+            PRICE,
+            CAP,
+            VOLUME,
+            "timestamp",
+            "direction",
             F.col("symbol").isNotNull().alias("is_current"),
         )
     )

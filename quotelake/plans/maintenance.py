@@ -113,7 +113,10 @@ def run_history_maintenance(store: Store, as_of: datetime, days: int = HISTORY_D
     refresh_statistics(store, [ASSETS, PRICE_HISTORY])
     current = store.snapshot()
     return quality.store_size(current.read(ASSETS), current.read(PRICE_HISTORY), as_of).select(
-        *("executed_at", "total_cryptocurrencies", "total_price_records", "records_last_24h"),
+        "executed_at",
+        "total_cryptocurrencies",
+        "total_price_records",
+        "records_last_24h",
         F.lit(deleted).cast("bigint").alias("deleted_records"),
         "oldest_kept",
     )

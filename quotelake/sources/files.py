@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+from contextlib import suppress
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -58,6 +60,12 @@ class Files:
 
     def create_text(self, path: str, text: str) -> bool:
         """Make a new file appear whole under its name; false if the name is already taken."""
-        draft = f"{path}.{uuid4().hex}.draft"
+        folder, _, name = path.rpartition("/")
+        draft = f"{folder}/_drafts/{name}.{uuid4().hex}"
         self.write_text(draft, text)
+        if self._system.getScheme() == "file":
+            # A local rename overwrites silently, while a hard link refuses a name that is taken.
+            with suppress(OSError):
+                os.link(*(self._path(each).toUri().getPath() for each in (draft, path)))
+                return True
         return not self.exists(path) and self._system.rename(self._path(draft), self._path(path))

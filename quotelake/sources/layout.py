@@ -33,6 +33,14 @@ class Folder(NamedTuple):
         """Whether all of its rows are known to be in the period."""
         return self.day != ANY_DAY and period.covers(date.fromisoformat(self.day))
 
+    def relative_to(self, root: str) -> Folder:
+        """The folder as a store records it: its own ones without the root, so that it can move."""
+        return self._replace(path=self.path.removeprefix(f"{root}/"))
+
+    def resolved(self, root: str) -> Folder:
+        """A recorded folder with its full path."""
+        return self if ":/" in self.path else self._replace(path=f"{root}/{self.path}")
+
 
 def day_label(time: str) -> Column:
     """The folder label of each row; rows without a usable date go to ``ANY_DAY``."""

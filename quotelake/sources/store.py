@@ -44,14 +44,17 @@ class Snapshot:
     handed out or the last micro-batch applied.
     """
 
-    def __init__(self, spark: SparkSession, version: int, listing: dict):
+    def __init__(
+        self,
+        spark: SparkSession,
+        version: int,
+        tables: dict[str, list[Folder]],
+        marks: dict[str, int],
+    ):
         self.spark = spark
         self.version = version
-        self.marks: dict[str, int] = dict(listing["marks"])
-        self.tables = {
-            name: [Folder(*entry) for entry in entries]
-            for name, entries in listing["tables"].items()
-        }
+        self.tables = dict(tables)
+        self.marks = dict(marks)
 
     def folders(self, table: Table) -> list[Folder]:
         """The folders that make up the table."""
@@ -64,7 +67,7 @@ class Snapshot:
         folders = [folder for folder in self.folders(table) if folder.may_hold(period)]
         return read_folders(self.spark, table, folders).where(period.holds(table.time))
 
-    def folders_beside(self, table: Table, rows: DataFrame, time: str) -> list[Folder]:
+    def folders_dated_like(self, table: Table, rows: DataFrame, time: str) -> list[Folder]:
         """The folders that can hold rows dated like any of ``rows``."""
         folders = self.folders(table)
         if all(folder.day == ANY_DAY for folder in folders):
@@ -72,16 +75,16 @@ class Snapshot:
         days = {day for (day,) in rows.select(day_label(time)).distinct().collect()}
         return [folder for folder in folders if folder.day in days or folder.day == ANY_DAY]
 
-    def read_beside(self, table: Table, rows: DataFrame, time: str) -> DataFrame:
+    def read_dated_like(self, table: Table, rows: DataFrame, time: str) -> DataFrame:
         """The part of the table in which earlier copies of ``rows`` would be."""
-        return read_folders(self.spark, table, self.folders_beside(table, rows, time))
+        return read_folders(self.spark, table, self.folders_dated_like(table, rows, time))
 
 
 class Transaction(Snapshot):
     """A snapshot plus unpublished changes. Threads may work on different tables at once."""
 
     def __init__(self, store: Store, base: Snapshot):
-        super().__init__(store.spark, base.version, {"marks": base.marks, "tables": base.tables})
+        super().__init__(store.spark, base.version, base.tables, base.marks)
         self._store = store
         self.changed: set[Table] = set()
 
@@ -95,7 +98,7 @@ class Transaction(Snapshot):
         """Start an empty table from existing files, which are neither copied nor changed."""
         if self.folders(table):
             raise ValueError(f"{table.name} already has rows")
-        self._swap(table, [], folders)
+        self._swap(table, [], list(folders))
 
     def absorb(self, table: Table) -> None:
         """Copy the table's attached files into the store."""
@@ -143,7 +146,7 @@ class Transaction(Snapshot):
         """
         if self.folders(table):
             rows = pin(rows)
-        old = self.folders_beside(table, rows, table.time)
+        old = self.folders_dated_like(table, rows, table.time)
         others = read_folders(self.spark, table, old)
         if old:
             others = others.join(rows, list(key), "left_anti")
@@ -202,9 +205,13 @@ class Store:
         """The newest published state; it stays readable whatever is published later."""
         version = self._newest_version()
         if version == 0:
-            return Snapshot(self.spark, 0, {"marks": {}, "tables": {}})
+            return Snapshot(self.spark, version, {}, {})
         listing = json.loads(self.files.read_text(self._version_path(version)))
-        return Snapshot(self.spark, version, listing)
+        tables = {
+            name: [Folder(*entry).resolved(self.root) for entry in entries]
+            for name, entries in listing["tables"].items()
+        }
+        return Snapshot(self.spark, version, tables, listing["marks"])
 
     def read(self, table: Table, period: Period | None = None) -> DataFrame:
         """The table's published rows, or only those of a period."""
@@ -240,19 +247,24 @@ class Store:
 
     def _publish(self, base: Snapshot, changes: Transaction) -> None:
         """Write the next version, on top of whatever other jobs have published meanwhile."""
-        while not self.files.create_text(
-            path := self._version_path(base.version + 1),
-            json.dumps({"marks": changes.marks, "tables": changes.tables}),
-        ):
+        while not self._create_version(base.version + 1, changes):
             newest = self.snapshot()
             if newest.version == base.version:
-                raise OSError(f"could not publish {path}")
+                raise OSError(f"could not publish version {base.version + 1} of {self.root}")
             changes.move_onto(base, newest)
             base = newest
         if self.catalog.exists():
             for table in filter(self.catalog.has, changes.changed):
                 self.catalog.point_at(table, changes.folders(table))
 
+    def _create_version(self, version: int, state: Snapshot) -> bool:
+        tables = {
+            name: [folder.relative_to(self.root) for folder in folders]
+            for name, folders in state.tables.items()
+        }
+        listing = json.dumps({"tables": tables, "marks": state.marks})
+        return self.files.create_text(self._version_path(version), listing)
+
     def _version_path(self, version: int) -> str:
         return f"{self.root}/versions/{version:012d}.json"
 

@@ -100,7 +100,9 @@ def start_feed_health(
     landed = stream_files(store.spark, input_dir, FEED_RESPONSES, options.files_per_batch)
     status = F.col("status")
     polls = parse_polls(landed).select(
-        *("poll_id", "observed_at", status),
+        "poll_id",
+        "observed_at",
+        status,
         slot_start("observed_at", HOUR).alias("hour_start"),
         F.when(status == "ok", F.size("quotes")).otherwise(0).alias("quotes"),
     )

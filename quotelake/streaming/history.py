@@ -69,7 +69,7 @@ def start_sliding_volatility(
 
     landed = stream_files(store.spark, input_dir, PRICE_HISTORY, options.files_per_batch)
     prices = placed_prices(landed).select(ASSET, "timestamp", PRICE)
-    write = runner.adding_once(store, SLIDING_VOLATILITY.name, slot_sums, "slot_end", add)
+    write = runner.adding_writer(store, SLIDING_VOLATILITY.name, slot_sums, "slot_end", add)
     return runner.start(store, SLIDING_VOLATILITY.name, prices, write, options)
 
 
@@ -94,7 +94,9 @@ def sliding_windows(slots: DataFrame, assets: DataFrame) -> DataFrame:
         with_price_spread(sums)
         .join(assets.select("id", "symbol"), "id")
         .select(
-            *("id", "window_end", "symbol"),
+            "id",
+            "window_end",
+            "symbol",
             F.col("prices").alias("price_records"),
             F.col("price_mean").alias("avg_price"),
             F.col("price_deviation").alias("price_volatility"),

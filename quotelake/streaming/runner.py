@@ -131,7 +131,7 @@ def start_upserts(
     return start(store, table.name, rows, upsert, options)
 
 
-def adding_once(
+def adding_writer(
     store: Store,
     name: str,
     summarise: Callable[[DataFrame], DataFrame],
@@ -149,7 +149,10 @@ def adding_once(
         summary = pin(summarise(batch))
         first, last = summary.agg(F.min(day_of(time)), F.max(day_of(time))).first()
         with store.transaction() as changes:
-            if first is not None and number > changes.marks.get(applied, -1):
+            done = changes.marks.get(applied, -1)
+            if number < done:
+                raise RuntimeError(f"the checkpoint of {name} is older than its tables")
+            if first is not None and number > done:
                 add(changes, summary, first, last)
                 changes.marks[applied] = number
 

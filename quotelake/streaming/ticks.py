@@ -201,7 +201,7 @@ def start_quoted_spells(
         changes.replace(QUOTED_SPELLS, reach, spells)
 
     new_ticks = _once(_landed(store, input_dir, options), DAY, options)
-    write = runner.adding_once(store, QUOTED_SPELLS.name, spell_pieces, "first_at", extend)
+    write = runner.adding_writer(store, QUOTED_SPELLS.name, spell_pieces, "first_at", extend)
     return runner.start(store, QUOTED_SPELLS.name, new_ticks, write, options)
 
 

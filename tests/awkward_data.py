@@ -24,6 +24,11 @@ NAMES = ["Coin", "coin", "", "Two\nlines", "100% 'sure'"]
 PRICES = ["0", "0.00000001", "0.9", "1", "1", "1.05", "1.1", "2", "2.00005", "4", "51234.56789012"]
 MONEY = [None, "0", "0.01", "100000", "100000", "1000000", "2500000.55", "999999999999999.99"]
 CHANGES = [None, "0", "0.004", "-0.004", "3", "-3", "5", "5.004", "-5", "10", "10.004", "-10.005"]
+EXTREMES = {
+    schemas.PRICE_TYPE: ["-3", "999999999999.99999999"],
+    schemas.MONEY_TYPE: ["-5", "999999999999999999.99"],
+    schemas.CHANGE_TYPE: ["-999999.9999", "999999.9999"],
+}
 NUMBER_TEXTS = ["", " 2.5 ", "+.5", "-7.", "1e3", "25E-3", "0.123456785", "-0.00001", 0, 12, None]
 BAD_TEXTS = ["NaN", "Infinity", "1,204.5", "4%", "1.0", "1e18", "999999999999.999999995", "x" * 256]
 BODIES = [None, "", "<html>", '{"data":[{"id"', "{}", '{"data":null}', '{"data":[]}', "[]", "7"]
@@ -65,6 +70,8 @@ class _Maker:
             schemas.CHANGE_TYPE: CHANGES,
         }
         options = by_name.get(name) or by_type.get(kind)
+        if kind in EXTREMES and self.chance(0.02):
+            options = EXTREMES[kind]
         return self.pick(options) if options else self.time()
 
     def row(self, table: Table, filled: tuple[str, ...], **given) -> dict:

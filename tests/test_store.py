@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date, datetime
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,6 +13,7 @@ import pytest
 from quotelake.functions.clock import before, whole_day
 from quotelake.plans import setup
 from quotelake.queries.inputs import read_table, working_store
+from quotelake.session import concurrently
 from quotelake.sources import scratch
 from quotelake.sources.layout import ANY_DAY, Folder
 from quotelake.sources.schemas import ASSETS, CORE_TABLES, PRICE_HISTORY
@@ -134,7 +137,7 @@ def test_attached_files_stay_as_they_are_and_large_ones_are_split_by_date(
     export = land(tmp_path / "export", PRICE_HISTORY, PRICES)
     files = files_below(Path(export))
     with store.transaction() as changes:
-        changes.attach(PRICE_HISTORY, [Folder(export)])
+        changes.attach(PRICE_HISTORY, [Folder(Path(export).as_uri())])
         changes.delete(PRICE_HISTORY, whole_day(date(2025, 3, 1)))
     assert ids(store.read(PRICE_HISTORY)) == [2, 3, 4, 5]
     assert [folder.day for folder in store.snapshot().folders(PRICE_HISTORY)] == [*days, ANY_DAY]
@@ -153,6 +156,23 @@ def test_the_newest_of_many_versions_is_found(store):
         assert (store.snapshot().version, store.snapshot().marks) == (number, {"count": number})
 
 
+def test_simultaneous_publications_lose_nothing(spark, store):
+    def publish(name: str) -> None:
+        for count in range(1, 11):
+            with store.transaction() as changes:
+                changes.marks[name] = count
+
+    concurrently(spark, [partial(publish, name) for name in "abcd"])
+    assert (store.snapshot().version, store.snapshot().marks) == (40, dict.fromkeys("abcd", 10))
+
+
+def test_a_copy_of_a_store_uses_its_own_files(spark, store, tmp_path):
+    fill(store, {PRICE_HISTORY: PRICES})
+    copy = Store(spark, shutil.copytree(tmp_path / "store", tmp_path / "copy"))
+    assert all("/copy/" in name for name in copy.read(PRICE_HISTORY).inputFiles())
+    assert (copy.read(PRICE_HISTORY).count(), copy.superseded_folders()) == (5, [])
+
+
 def test_setting_up_again_neither_drops_nor_doubles_rows(spark, store, awkward, awkward_dir):
     setup.set_up(store)
     setup.set_up(store, awkward_dir)

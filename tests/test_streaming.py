@@ -100,6 +100,14 @@ def test_a_running_stream_joins_two_spells_when_a_late_tick_lands(spark, store,
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+def test_a_checkpoint_older_than_its_tables_is_refused(store, tmp_path):
+    with store.transaction() as changes:
+        changes.marks["last_batch.quoted_spells"] = 5
+    landing = land(tmp_path / "in", TICKS, [tick(1, "a", "2025-03-01")])
+    with pytest.raises(StreamingQueryException, match="older than its tables"):
+        ticks.start_quoted_spells(store, landing, CATCH_UP).awaitTermination()
+
+
 def test_a_lateness_bound_releases_state_and_ignores_only_what_is_later(store, tmp_path):
     options = StreamOptions(interval=None, lateness=timedelta(days=3))
     early = [tick(1, "a", "2025-03-01 10:00"), tick(2, "a", "2025-03-20 10:30")]
