@@ -63,11 +63,15 @@ def signals(history: DataFrame) -> DataFrame:
         F.ln(VOLUME).alias("volume"),
         (F.ln(CAP) - F.ln(price)).alias("supply"),
         (unchanged & (hours_since(_EARLIER[-1]) > 0)).alias("repeats"),
+        (~time.eqNullSafe(F.col("back1.timestamp"))).alias("new_instant"),
     )
 
 
 def profiles(rows: DataFrame) -> DataFrame:
-    """Per asset with enough rows: the median and robust spread of each signal."""
+    """Per asset with enough rows: the median and robust spread of each signal.
+
+    Each instant counts once, so that a quote which was loaded many times does not become the norm.
+    """
 
     def median_and_spread(name: str) -> list[Column]:
         quartiles = F.percentile_approx(name, [0.25, 0.5, 0.75], _QUANTILE_ACCURACY)
@@ -78,7 +82,8 @@ def profiles(rows: DataFrame) -> DataFrame:
         ]
 
     return (
-        rows.groupBy(ASSET)
+        rows.where("new_instant")
+        .groupBy(ASSET)
         .agg(
             F.count("level").alias("priced_rows"),
             F.avg(F.col("repeats").cast("int")).alias("repeat_share"),

@@ -17,6 +17,8 @@ DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
 _FIELD_BYTES = 24
 
+Order = tuple[Column, Column]
+
 
 def join_skewed(
     facts: DataFrame,
@@ -30,6 +32,8 @@ def join_skewed(
     The few keys that would overfill a task are joined by broadcast, one lookup row each, so their
     facts are never shuffled. Spark picks the strategy for all other keys.
     """
+    if facts.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError(f"the keys {list(keys)} must have the same types on both sides")
     cuts = find_cuts(facts if sample_from is None else sample_from, keys)
     if cuts is None:
         return facts.join(lookup, list(keys), how)
@@ -64,8 +68,8 @@ def join_as_of(
     probes: DataFrame,
     facts: DataFrame,
     keys: Sequence[str],
-    probe_order: tuple[Column, Column],
-    fact_order: tuple[Column, Column],
+    probe_order: Order,
+    fact_order: Order,
     values: Sequence[str],
     sample_from: DataFrame | None = None,
 ) -> DataFrame:
@@ -76,7 +80,7 @@ def join_as_of(
     one fact. ``sample_from`` stands in for the probes when the timeline is sampled.
     """
 
-    def events(rows: DataFrame, order: tuple[Column, Column], payload: Column, is_probe: bool):
+    def events(rows: DataFrame, order: Order, payload: Column, is_probe: bool) -> DataFrame:
         time, number = order
         return rows.select(
             *keys, time.alias("_at"), F.lit(is_probe).alias("_probe"), number.alias("_tie"), payload

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions import clock
@@ -277,7 +277,7 @@ def market_concentration(ticks: DataFrame) -> DataFrame:
         caps.withColumn("smallness", -cap), ["trade_date"], ["smallness", "id"]
     ).scan(place=row_number(), held=running_sum(cap))
 
-    def share_of_first(count: int):
+    def share_of_first(count: int) -> Column:
         return 100 * F.sum(F.when(place <= count, cap)).cast("double") / total.cast("double")
 
     return (

@@ -81,6 +81,24 @@ def data_integrity(
     )
 
 
+def stale_assets(assets: DataFrame, as_of: datetime) -> DataFrame:
+    """The assets without an update for 24 hours, which top lists still show under their old rank.
+
+    ``rank_reassigned`` says whether the feed has since given that rank to a current asset.
+    """
+    is_current = F.coalesce(F.col("created_at") > clock.timestamp(as_of - clock.DAY), F.lit(False))
+    current_ranks = assets.where(is_current).select("rank", F.lit(True).alias("taken")).distinct()
+    return join_lookup(assets.where(~is_current), current_ranks, ["rank"], "left").select(
+        "id",
+        "symbol",
+        "rank",
+        CAP,
+        F.col("created_at").alias("last_update"),
+        F.datediff(clock.timestamp(as_of), "created_at").alias("days_stale"),
+        F.col("taken").isNotNull().alias("rank_reassigned"),
+    )
+
+
 def history_orphans(history: DataFrame, assets: DataFrame) -> DataFrame:
     """The history rows that name an asset which is not stored.
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.bands import DIRECTION
+from quotelake.functions.clock import day_of
 from quotelake.functions.evaluation import computed_once
 from quotelake.functions.parsing import parse_decimal, parse_integer, sign_of
-from quotelake.sources.feed import FEED_KEYS
+from quotelake.sources.feed import FEED_KEYS, LOOKUP_OUTCOMES
 from quotelake.sources.schemas import CHANGE, PRICE, QUOTE_COLUMNS
 
 # What the store demands of a quote beyond its column types.
@@ -71,3 +72,33 @@ def poll_summary(validated: DataFrame) -> DataFrame:
         .agg(F.count("position").alias("total"), F.count_if(_is_accepted()).alias("loaded"))
         .withColumn("errors", F.col("total") - F.col("loaded"))
     )
+
+
+def rejection_reasons(validated: DataFrame) -> DataFrame:
+    """Per date and feed key at fault: the quotes and assets it cost, and their share of the day.
+
+    Every quote is also counted under an empty key, which gives the day's total in the same pass.
+    """
+    field = F.col("field")
+    fields = F.array_union(F.split("bad_fields", ","), F.lit([""]))
+    quotes_of_day = F.max("rejected_quotes").over(Window.partitionBy("trade_date"))
+    return (
+        validated.withColumn("field", F.explode(fields))
+        .groupBy(day_of("observed_at").alias("trade_date"), field)
+        .agg(
+            F.count("*").alias("rejected_quotes"),
+            F.count_distinct(F.when(field != "", F.col("id"))).alias("assets"),
+        )
+        .withColumn("percent_of_quotes", 100 * F.col("rejected_quotes") / quotes_of_day)
+        .where(field != "")
+    )
+
+
+def lookup_summary(outcomes: DataFrame) -> DataFrame:
+    """Per requested asset: how its lookups turned out, and when one was last answered properly."""
+    outcome = F.col("outcome")
+    return outcomes.groupBy("requested_id").agg(
+        F.count("*").alias("lookups"),
+        *(F.count_if(outcome == name).alias(name) for name in LOOKUP_OUTCOMES),
+        F.max(F.when(outcome == "answered", F.col("observed_at"))).alias("last_answered_at"),
+    )

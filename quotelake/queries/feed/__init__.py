@@ -43,6 +43,16 @@ def ingest_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.poll_summary(quotes.validate(polls))
 
 
+def rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which feed fields get quotes rejected each day, to notice when the feed's format drifts."""
+    return quotes.rejection_reasons(quotes.validate(feed_scan(spark, data_dir)))
+
+
+def lookup_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per asset, how many lookups were answered, failed or came back with another asset."""
+    return quotes.lookup_summary(feed.lookup_outcomes(read_table(spark, data_dir, FEED_LOOKUPS)))
+
+
 def change_direction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each asset's direction by its stored change and by the change that reports print."""
     return assets.change_directions(read_table(spark, data_dir, ASSETS))

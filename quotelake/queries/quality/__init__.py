@@ -40,6 +40,11 @@ def maintenance_stats(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     return quality.store_size(*_read(spark, data_dir, ASSETS, PRICE_HISTORY), as_of)
 
 
+def stale_assets(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The assets that have left the feed but still count in totals and top lists."""
+    return quality.stale_assets(read_table(spark, data_dir, ASSETS), as_of)
+
+
 def history_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history rows whose asset is unknown."""
     return quality.history_orphans(*_read(spark, data_dir, PRICE_HISTORY, ASSETS))

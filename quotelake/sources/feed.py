@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from http import HTTPStatus
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.functions.evaluation import computed_once
+
 # The feed's key for each column of a quote.
 FEED_KEYS = {
     "id": "id",
@@ -22,8 +26,8 @@ FEED_KEYS = {
 }
 
 POLL_STATUSES = ("failed", "malformed", "empty", "ok")
+LOOKUP_OUTCOMES = ("unknown", "failed", "unreadable", "wrong_asset", "answered")
 
-_FIRST_HTTP_ERROR = 400
 _QUOTE = "struct<" + ", ".join(f"{key}: string" for key in FEED_KEYS.values()) + ">"
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -40,7 +44,7 @@ _TEXT_OPENING_WITH_BRACE = r'"(?:\{|\\u007[bB])'
 
 
 def _answered() -> Column:
-    return F.coalesce(F.col("http_status") < _FIRST_HTTP_ERROR, F.lit(False))
+    return F.coalesce(F.col("http_status") < HTTPStatus.BAD_REQUEST.value, F.lit(False))
 
 
 def _exact_body() -> Column:
@@ -148,10 +152,33 @@ def list_quotes(responses: DataFrame, limit: int | None = None) -> DataFrame:
     return unpack_polls(responses).where(wanted).drop("status")
 
 
+def parse_lookups(lookups: DataFrame) -> DataFrame:
+    """Each distinct single-asset request with the ``quote`` that it got back, null if none."""
+    return _with_data(lookups.dropDuplicates(["lookup_id"]), _QUOTE).select(
+        "lookup_id",
+        "observed_at",
+        "requested_id",
+        "http_status",
+        computed_once(F.col("data")).alias("quote"),
+    )
+
+
 def lookup_quotes(lookups: DataFrame) -> DataFrame:
-    """The quote that each distinct single-asset request got back, if it got one."""
+    """The fields of the quote that each single-asset request got back, if it got one."""
     return (
-        _with_data(lookups.where(_answered()).dropDuplicates(["lookup_id"]), _QUOTE)
-        .select("*", F.explode(F.array_compact(F.array("data"))).alias("quote"))
+        parse_lookups(lookups.where(_answered()))
+        .where(F.col("quote").isNotNull())
         .select("lookup_id", "observed_at", "requested_id", *_quote_fields())
     )
+
+
+def lookup_outcomes(lookups: DataFrame) -> DataFrame:
+    """Each single-asset request with the first of ``LOOKUP_OUTCOMES`` that applies to it."""
+    outcome = (
+        F.when(F.col("http_status") == HTTPStatus.NOT_FOUND.value, "unknown")
+        .when(~_answered(), "failed")
+        .when(F.isnull("quote"), "unreadable")
+        .when(~F.col("quote.id").eqNullSafe(F.col("requested_id")), "wrong_asset")
+        .otherwise("answered")
+    )
+    return parse_lookups(lookups).select("requested_id", "observed_at", outcome.alias("outcome"))

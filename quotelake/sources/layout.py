@@ -69,7 +69,7 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
 def write_folders(rows: DataFrame, table: Table, root: str, by_day: bool) -> list[Folder]:
     """Write rows to a place of their own below ``root``.
 
-    Rebalancing gives evenly sized files: small dates share a task and a busy one is split.
+    Rebalancing by date gives evenly sized files: small dates share a task and a busy one is split.
     """
     if missing := table.columns.keys() - set(rows.columns):
         raise ValueError(f"rows for {table.name} lack the columns {sorted(missing)}")
@@ -77,7 +77,7 @@ def write_folders(rows: DataFrame, table: Table, root: str, by_day: bool) -> lis
     path = f"{root}/{table.name}/{write}"
     rows = conform(rows, table)
     if not by_day:
-        rows.hint("rebalance").write.parquet(path)
+        rows.write.parquet(path)
         return [Folder(path, write)]
     labelled = rows.withColumn(DAY_COLUMN, day_label(table.time))
     labelled.hint("rebalance", DAY_COLUMN).write.partitionBy(DAY_COLUMN).parquet(path)

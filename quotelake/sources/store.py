@@ -37,6 +37,12 @@ class ConcurrentChange(RuntimeError):
     """Another job changed the same rows first. Nothing was published; run the job again."""
 
 
+def _combined(table: Table, stored: DataFrame, new: DataFrame) -> DataFrame:
+    """Stored and new rows, mixed so that a single-folder table does not gain a file per write."""
+    rows = stored.unionByName(new, allowMissingColumns=True)
+    return rows if table.by_day else rows.hint("rebalance")
+
+
 class Snapshot:
     """All tables as of one published version.
 
@@ -114,7 +120,7 @@ class Transaction(Snapshot):
         if table.by_day:
             self._swap(table, [], self._write(table, rows))
         else:
-            self.overwrite(table, self.read(table).unionByName(rows, allowMissingColumns=True))
+            self.overwrite(table, _combined(table, self.read(table), rows))
 
     def delete(self, table: Table, period: Period) -> None:
         """Remove the rows of a period. Whole dates are dropped without being read."""
@@ -137,7 +143,7 @@ class Transaction(Snapshot):
     def replace_where(self, table: Table, outdated: Column, rows: DataFrame) -> None:
         """Put ``rows`` in place of the rows that meet a condition, rewriting the table."""
         others = self.read(table).where(~outdated.eqNullSafe(True))
-        self.overwrite(table, others.unionByName(rows, allowMissingColumns=True))
+        self.overwrite(table, _combined(table, others, rows))
 
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> list[Folder]:
         """Insert rows or replace those with the same key, which must fix a row's date.
@@ -147,10 +153,10 @@ class Transaction(Snapshot):
         if self.folders(table):
             rows = pin(rows)
         old = self.folders_dated_like(table, rows, table.time)
-        others = read_folders(self.spark, table, old)
         if old:
-            others = others.join(rows, list(key), "left_anti")
-        new = self._write(table, others.unionByName(rows, allowMissingColumns=True))
+            others = read_folders(self.spark, table, old).join(rows, list(key), "left_anti")
+            rows = _combined(table, others, rows)
+        new = self._write(table, rows)
         self._swap(table, old, new)
         return new
 

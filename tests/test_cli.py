@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+from pathlib import Path
 
 import pytest
 
@@ -72,3 +73,9 @@ def test_every_query_option_can_be_given():
     arguments = cli.build_parser().parse_args(["query", "top_volume", "--data", "anywhere"])
     for query in all_queries().values():
         assert set(list(inspect.signature(query).parameters)[2:]) <= vars(arguments).keys()
+
+
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    for name, query in all_queries().items():
+        assert f"| `{name}` | {query.__doc__} |" in listing

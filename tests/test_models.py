@@ -207,6 +207,7 @@ def test_planted_anomalies_are_found_and_nothing_else(spark, oversized):
     rows["wild", 90][PRICE] = 0
     odd = [price(-1, None, "2025-03-01", 9), price(-2, "calm", None, 9)]
     odd += [price(-3, "seen once", "2025-03-01", 9)]
+    odd += [rows["wild", 150] | {"id": 1000 + copy} for copy in range(700)]
     found = anomalies.price_anomalies(frame(spark, PRICE_HISTORY, [*rows.values(), *odd]))
     planted = {
         ("calm", 50): "pump",

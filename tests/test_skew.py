@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quotelake.operators import ordered
 from quotelake.operators.components import connected_components
-from quotelake.operators.joins import join_as_of, join_lookup
+from quotelake.operators.joins import join_as_of, join_lookup, join_skewed
 from quotelake.operators.ordered import OrderedGroups
 from tests.helpers import mapping, plan_of, rows_of, settings
 
@@ -86,6 +86,11 @@ def test_a_lookup_join_equals_a_plain_join(spark, either_way, how):
     assert rows_of(joined) == rows_of(facts.join(lookup, "key", how))
 
 
+def test_keys_of_different_types_are_refused(spark):
+    with pytest.raises(TypeError, match="same types"):
+        join_skewed(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"])
+
+
 def test_an_as_of_join_finds_the_last_earlier_fact(spark, either_way):
     probes, facts = ([row for row in skewed_rows(seed, 150) if row[0]] for seed in (2, 3))
     order = (F.col("time"), F.col("id"))

@@ -197,6 +197,14 @@ def test_working_space_lies_in_the_configured_checkpoint_folder(spark):
     assert scratch.new_folder(spark, "work").startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_local_session_without_the_setting_gets_a_temporary_folder():
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append
+    )
+    assert [scratch.shared_folder(SimpleNamespace(conf={}, sparkContext=context))] == chosen
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
