@@ -11,7 +11,7 @@ from quotelake.operators.selection import stack
 from quotelake.session import concurrently
 from quotelake.sources.files import Files
 from quotelake.sources.landing import export_path
-from quotelake.sources.layout import Folder
+from quotelake.sources.layout import ATTACHED, Folder
 from quotelake.sources.schemas import CORE_TABLES, Table
 from quotelake.sources.store import Store, Transaction
 
@@ -24,24 +24,31 @@ def set_up(store: Store, import_dir: str | None = None) -> None:
     with store.transaction() as changes:
         changes.create(*CORE_TABLES)
         if import_dir is not None:
-            _attach_exports(changes, str(import_dir))
+            imports = [partial(_import, changes, table, import_dir) for table in CORE_TABLES]
+            concurrently(store.spark, imports)
     register(store, CORE_TABLES)
 
 
-def _attach_exports(changes: Transaction, import_dir: str) -> None:
-    files = Files(changes.spark, import_dir)
-    for table in CORE_TABLES:
-        path, imported = files.qualified(export_path(import_dir, table)), f"imported.{table.name}"
-        if not changes.folders(table) and imported not in changes.marks and files.exists(path):
-            changes.attach(table, [Folder(path)])
-            changes.marks[imported] = changes.version + 1
+def _import(changes: Transaction, table: Table, import_dir: str) -> None:
+    path, imported = export_path(import_dir, table), f"imported.{table.name}"
+    files = Files(changes.spark, path)
+    if not changes.folders(table) and imported not in changes.marks and files.exists(path):
+        changes.rewrite(table, [Folder(files.qualified(path))])
+        changes.marks[imported] = changes.version + 1
+
+
+def _make_registrable(changes: Transaction, table: Table) -> None:
+    """Copy in attached data that is not a flat folder, which a catalog partition must be."""
+    attached = [folder for folder in changes.folders(table) if folder.write == ATTACHED]
+    if unfit := [f for f in attached if not Files(changes.spark, f.path).is_flat_folder(f.path)]:
+        changes.rewrite(table, unfit)
 
 
 def register(store: Store, tables: Sequence[Table]) -> None:
     """Enter tables in the catalog, after which every published change shows there too."""
     with store.transaction() as changes:
         changes.create(*tables)
-        concurrently(store.spark, [partial(changes.absorb, table) for table in tables])
+        concurrently(store.spark, [partial(_make_registrable, changes, table) for table in tables])
     current = store.snapshot()
     store.catalog.create_database()
     entries = [partial(store.catalog.register, table, current.folders(table)) for table in tables]

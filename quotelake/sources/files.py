@@ -29,6 +29,10 @@ class Files:
         """Whether there is a file at the path."""
         return self._system.isFile(self._path(path))
 
+    def is_flat_folder(self, path: str) -> bool:
+        """Whether the path is a folder without folders in it."""
+        return self._system.getContentSummary(self._path(path)).getDirectoryCount() == 1
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()

@@ -18,14 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from quotelake.functions.clock import Period
 from quotelake.sources.catalog import Catalog
 from quotelake.sources.files import Files
-from quotelake.sources.layout import (
-    ANY_DAY,
-    ATTACHED,
-    Folder,
-    day_label,
-    read_folders,
-    write_folders,
-)
+from quotelake.sources.layout import ANY_DAY, Folder, day_label, read_folders, write_folders
 from quotelake.sources.schemas import Table
 from quotelake.sources.scratch import pin
 
@@ -106,11 +99,6 @@ class Transaction(Snapshot):
             raise ValueError(f"{table.name} already has rows")
         self._swap(table, [], list(folders))
 
-    def absorb(self, table: Table) -> None:
-        """Copy the table's attached files into the store."""
-        if attached := [folder for folder in self.folders(table) if folder.write == ATTACHED]:
-            self.rewrite(table, attached)
-
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self._swap(table, self.folders(table), self._write(table, rows))

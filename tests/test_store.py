@@ -184,6 +184,19 @@ def test_setting_up_again_neither_drops_nor_doubles_rows(spark, store, awkward,
         assert spark.catalog.getTable(name).description == table.description
 
 
+def test_an_attached_folder_is_registered_in_place_and_outlives_its_partition(store, tmp_path):
+    export = Path(land(tmp_path / "export", PRICE_HISTORY, PRICES))
+    files, attached = files_below(export), [Folder(export.as_uri())]
+    with store.transaction() as changes:
+        changes.attach(PRICE_HISTORY, attached)
+    setup.register(store, [PRICE_HISTORY])
+    assert store.snapshot().folders(PRICE_HISTORY) == attached
+    assert ids(store.catalog.read(PRICE_HISTORY)) == [1, 2, 3, 4, 5]
+    fill(store, {PRICE_HISTORY: PRICES[:1]})
+    assert ids(store.catalog.read(PRICE_HISTORY)) == [1]
+    assert files_below(export) == files
+
+
 def test_ready_made_queries_read_a_store_without_changing_it(spark, store):
     fill(store, {PRICE_HISTORY: PRICES})
     copy = working_store(spark, store.root, PRICE_HISTORY)
