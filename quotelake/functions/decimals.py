@@ -17,7 +17,7 @@ def rounded_ratio(
 ) -> Column:
     """``total / count`` rounded once, half away from zero or half to even; null if count is 0.
 
-    Spark's decimal division rounds by itself, so rounding its result would round twice. Here the
+    Spark's decimal quotient is already rounded, and rounding it again can be off by one. Here the
     division is exact and the remainder decides the last digit.
     """
     unit = F.lit(Decimal(1).scaleb(-scale))
@@ -50,7 +50,7 @@ def percentage(
 def units(value: Column, scale: int = PRICE_SCALE) -> Column:
     """A decimal as a whole number of its smallest unit, in a double.
 
-    Dividing two such numbers rounds once, so equal fractions compare equal afterwards.
+    The quotient of two such numbers is rounded only once, so equal fractions compare equal.
     """
     return (value * 10**scale).cast("decimal(38,0)").cast("double")
 

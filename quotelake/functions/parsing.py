@@ -11,7 +11,7 @@ _PLAIN = rf"\A *+{_DIGITS} *+\z"
 _SCIENTIFIC = rf"\A *+{_DIGITS}[eE][+-]?[0-9]++ *+\z"
 _NON_ZERO = r"\A[^eE1-9]*+[1-9]"
 
-# Anything smaller rounds to zero in every column.
+# Anything smaller becomes zero in every column.
 _NEGLIGIBLE = 1e-40
 
 

@@ -97,9 +97,8 @@ def load_responses(store: Store, responses: DataFrame, expect_quotes: bool = Fal
         polls = quotes.poll_summary(checked)
         totals = polls.agg(F.count("*"), F.sum("loaded"), F.sum("errors")).first()
         counts = LoadCounts(*(total or 0 for total in totals))
-        if expect_quotes and counts.loaded + counts.failed == 0:
-            if seen.where(F.col("total") > 0).join(responses, "poll_id", "left_semi").isEmpty():
-                raise NoQuotes("the feed responses hold no quotes")
+        if expect_quotes and not (counts.loaded or counts.failed or _had_quotes(responses, seen)):
+            raise NoQuotes("the feed responses hold no quotes")
         accepted, rejected = quotes.accepted(checked), quotes.rejected(checked)
         updates = as_updates(accepted, "poll_id", F.col("position"))
         steps = [
@@ -199,12 +198,17 @@ def loaded_quotes(tables: Snapshot) -> DataFrame:
     )
 
 
+def _had_quotes(responses: DataFrame, seen: DataFrame) -> bool:
+    """Whether any of the responses brought quotes to an earlier load."""
+    return not seen.where(F.col("total") > 0).join(responses, "poll_id", "left_semi").isEmpty()
+
+
 def _update_assets(changes: Transaction, updates: DataFrame) -> None:
     changes.overwrite(ASSETS, merge_updates(changes.read(ASSETS), updates))
 
 
 def _record_quotes(changes: Transaction, accepted: DataFrame, count: int) -> None:
-    rows = _with_history_id(changes, accepted, _QUOTE_KEY, count)
+    rows = pin(_with_history_id(changes, accepted, _QUOTE_KEY, count))
     ticks = rows.withColumnRenamed("history_id", "seq")
     prices = rows.withColumnsRenamed({"poll_id": "origin_id", "position": "origin_position"})
     concurrently(

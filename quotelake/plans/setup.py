@@ -11,7 +11,7 @@ from quotelake.operators.selection import stack
 from quotelake.session import concurrently
 from quotelake.sources.files import Files
 from quotelake.sources.landing import export_path
-from quotelake.sources.layout import ATTACHED, Folder
+from quotelake.sources.layout import ANY_DAY, Folder
 from quotelake.sources.schemas import CORE_TABLES, Table
 from quotelake.sources.store import Store, Transaction
 
@@ -39,8 +39,8 @@ def _import(changes: Transaction, table: Table, import_dir: str) -> None:
 
 def _make_registrable(changes: Transaction, table: Table) -> None:
     """Copy in attached data that is not a flat folder, which a catalog partition must be."""
-    attached = [folder for folder in changes.folders(table) if folder.write == ATTACHED]
-    if unfit := [f for f in attached if not Files(changes.spark, f.path).is_flat_folder(f.path)]:
+    undated = [folder for folder in changes.folders(table) if folder.day == ANY_DAY]
+    if unfit := [f for f in undated if not Files(changes.spark, f.path).is_flat_folder(f.path)]:
         changes.rewrite(table, unfit)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,16 +12,21 @@ from quotelake.sources.files import Files
 from quotelake.sources.layout import ANY_DAY, DAY_COLUMN, Folder
 from quotelake.sources.schemas import Table
 
-_WRITE_COLUMN = "_write"
-_ONLY_WRITE = "current"
+_FOLDER_COLUMN = "_folder"
+_ONLY_FOLDER = "current"
+
+
+def fingerprint(path: str) -> str:
+    """A short name for a path that is safe to use in the catalog."""
+    return hashlib.sha256(path.encode()).hexdigest()[:16]
 
 
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _partition(day: str, write: str) -> str:
-    return f"PARTITION ({DAY_COLUMN} = {_quoted(day)}, {_WRITE_COLUMN} = {_quoted(write)})"
+def _partition(day: str, folder: str) -> str:
+    return f"PARTITION ({DAY_COLUMN} = {_quoted(day)}, {_FOLDER_COLUMN} = {_quoted(folder)})"
 
 
 class Catalog:
@@ -54,17 +61,20 @@ class Catalog:
         Files(self.spark, location).make_folder(location)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name(table)} ({table.ddl}) USING parquet"
-            f" PARTITIONED BY ({DAY_COLUMN} string, {_WRITE_COLUMN} string)"
+            f" PARTITIONED BY ({DAY_COLUMN} string, {_FOLDER_COLUMN} string)"
             f" COMMENT {_quoted(table.description)}"
             f" LOCATION {_quoted(location)}"
         )
         self.point_at(table, folders)
 
     def point_at(self, table: Table, folders: list[Folder]) -> None:
-        """Make the table's partitions exactly these folders. No file is touched."""
-        name = self.name(table)
+        """Make the table's partitions exactly these folders. No file is touched.
+
+        A table that is always rewritten whole keeps one partition, which moves in a single step.
+        """
+        name, single = self.name(table), not table.by_day and len(folders) == 1
         wanted = {
-            (folder.day, folder.write if table.by_day else _ONLY_WRITE): _quoted(folder.path)
+            (folder.day, _ONLY_FOLDER if single else fingerprint(folder.path)): _quoted(folder.path)
             for folder in folders
         }
         present = {
@@ -75,7 +85,7 @@ class Catalog:
             self.spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(stale)}")
         if new := [f"{_partition(*key)} LOCATION {wanted[key]}" for key in wanted.keys() - present]:
             self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(new)}")
-        whole = (ANY_DAY, _ONLY_WRITE)
+        whole = (ANY_DAY, _ONLY_FOLDER)
         if whole in present and whole in wanted:
             self.spark.sql(f"ALTER TABLE {name} {_partition(*whole)} SET LOCATION {wanted[whole]}")
 

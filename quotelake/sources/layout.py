@@ -15,14 +15,12 @@ from quotelake.sources.schemas import Table
 
 DAY_COLUMN = "_day"
 ANY_DAY = "any"
-ATTACHED = "attached"
 
 
 class Folder(NamedTuple):
     """Parquet files of one write, holding rows of one ISO date or of ``ANY_DAY``."""
 
     path: str
-    write: str = ATTACHED
     day: str = ANY_DAY
 
     def may_hold(self, period: Period) -> bool:
@@ -73,13 +71,12 @@ def write_folders(rows: DataFrame, table: Table, root: str, by_day: bool) -> lis
     """
     if missing := table.columns.keys() - set(rows.columns):
         raise ValueError(f"rows for {table.name} lack the columns {sorted(missing)}")
-    write = uuid4().hex
-    path = f"{root}/{table.name}/{write}"
+    path = f"{root}/{table.name}/{uuid4().hex}"
     rows = conform(rows, table)
     if not by_day:
         rows.write.parquet(path)
-        return [Folder(path, write)]
+        return [Folder(path)]
     labelled = rows.withColumn(DAY_COLUMN, day_label(table.time))
     labelled.hint("rebalance", DAY_COLUMN).write.partitionBy(DAY_COLUMN).parquet(path)
     days = Files(rows.sparkSession, path).subfolders(path)
-    return [Folder(folder, write, folder.rpartition("=")[2]) for folder in days]
+    return [Folder(folder, folder.rpartition("=")[2]) for folder in days]

@@ -8,7 +8,6 @@ overwritten or deleted.
 
 from __future__ import annotations
 
-import hashlib
 import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -16,7 +15,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from quotelake.functions.clock import Period
-from quotelake.sources.catalog import Catalog
+from quotelake.sources.catalog import Catalog, fingerprint
 from quotelake.sources.files import Files
 from quotelake.sources.layout import ANY_DAY, Folder, day_label, read_folders, write_folders
 from quotelake.sources.schemas import Table
@@ -192,7 +191,7 @@ class Store:
         self.spark = spark
         self.files = Files(spark, str(root))
         self.root = self.files.qualified(str(root))
-        database = database or f"quotelake_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+        database = database or f"quotelake_{fingerprint(self.root)}"
         self.catalog = Catalog(spark, database, f"{self.root}/catalog")
 
     def snapshot(self) -> Snapshot:
