@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from quotelake.operators.ordered import OrderedGroups, find_cuts, last_known
 from quotelake.operators.selection import stack
@@ -16,6 +16,7 @@ BROADCAST_BYTES_SETTING = "spark.quotelake.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
 _FIELD_BYTES = 24
+_SLOT_BYTES = 8
 
 Order = tuple[Column, Column]
 
@@ -55,13 +56,25 @@ def join_lookup(
     return join_skewed(facts, lookup, keys, how)
 
 
-def _bytes(flat_rows: DataFrame) -> int:
-    fields = flat_rows.schema.fields
-    texts = [field.name for field in fields if isinstance(field.dataType, StringType)]
-    count, *text_bytes = flat_rows.agg(
-        F.count("*"), *(F.sum(F.octet_length(name)) for name in texts)
-    ).first()
-    return count * len(fields) * _FIELD_BYTES + sum(size or 0 for size in text_bytes)
+def _bytes(rows: DataFrame) -> int:
+    sizes = (_FIELD_BYTES + _content_bytes(rows[f.name], f.dataType) for f in rows.schema.fields)
+    return rows.agg(F.sum(sum(sizes))).first()[0] or 0
+
+
+def _content_bytes(value: Column, kind: DataType) -> Column:
+    """What a value takes beyond its own slot in a row."""
+    nothing = F.lit(0).cast("bigint")
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.coalesce(F.octet_length(value), nothing)
+    if isinstance(kind, StructType):
+        fields = (_SLOT_BYTES + _content_bytes(value[f.name], f.dataType) for f in kind.fields)
+        return sum(fields, nothing)
+    if isinstance(kind, ArrayType):
+        items = F.aggregate(
+            value, nothing, lambda size, item: size + _content_bytes(item, kind.elementType)
+        )
+        return F.coalesce(items + _SLOT_BYTES * F.array_size(value), nothing)
+    return nothing
 
 
 def join_as_of(

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import os
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -56,12 +57,26 @@ class Files:
 
     def write_text(self, path: str, text: str) -> None:
         """Write a UTF-8 file, replacing its earlier content."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Write a file, replacing its earlier content."""
         stream = self._system.create(self._path(path))
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    @contextmanager
+    def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """Make a folder under a new name, and remove it with its content when the block ends."""
+        folder = f"{parent}/{prefix}-{uuid4().hex}"
+        self.make_folder(folder)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
+
     def create_text(self, path: str, text: str) -> bool:
         """Make a new file appear whole under its name; false if the name is already taken."""
         folder, _, name = path.rpartition("/")
