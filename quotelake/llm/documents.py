@@ -57,3 +57,13 @@ def document_key() -> Column:
         F.col("doc_id"),
         F.xxhash64(text_or_empty()).alias("text_hash"),
     )
+
+
+def with_current_length(docs: DataFrame) -> DataFrame:
+    """After the text has changed, bring ``n_chars`` up to date if the table has that column."""
+    if "n_chars" not in docs.columns:
+        return docs
+    needed = ("text", "n_chars")
+    worked = set_aside(docs, needed)
+    length = F.length("text").cast(worked.schema["n_chars"].dataType)
+    return restore(worked.withColumn("n_chars", length), docs, needed)
