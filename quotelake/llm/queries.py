@@ -3,13 +3,121 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.llm import line_dedup, quality_rules, secret_scan
-from quotelake.llm.tables import read_table
-from quotelake.sources.scratch import pin
+from quotelake.llm import jaccard_join, line_dedup, packing, pii, quality_rules, secret_scan, warc
+from quotelake.llm.documents import only
+from quotelake.llm.piece_codec import PieceCodec
+from quotelake.llm.quality_classifier import QualityClassifier
+from quotelake.llm.shingle_sets import ShingleSimilarity
+from quotelake.llm.tables import read_table, tokenizer_file
+from quotelake.llm.top_k import quantised, top_k
+from quotelake.operators.selection import stack
+from quotelake.sources.files import Files
+from quotelake.sources.scratch import pin, shared_folder
+
+BYTE_BPE = "byte_bpe_50k.json"
+PIECE_BPE = "piece_bpe_32k.model"
+
+_ARCHIVE_BYTES = 16 * 2**20
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The best matches, by inner product of quantised embeddings, of every fiftieth vector."""
+    embeddings = only(read_table(spark, data_dir, "embeddings"), ("vec_id", "embedding"))
+    vectors = embeddings.select("vec_id", quantised("embedding").alias("vector"))
+    return top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, and describe each page's payload as the archives give it back."""
+    records = warc.page_records(read_table(spark, data_dir, "pages"), datetime.now(UTC))
+    shared = shared_folder(spark)
+    with Files(spark, shared).temporary_folder(shared, "archives") as folder:
+        warc.write_warc(records, folder, fileBytes=_ARCHIVE_BYTES)
+
+        def read(record_type: str, *columns: Column | str) -> DataFrame:
+            wanted = F.col("record_type") == record_type
+            found = warc.read_warc(spark, folder, wanted, partitionBytes=_ARCHIVE_BYTES)
+            return pin(found.select(warc.page_id(), *columns, "record_type"))
+
+        responses = read(
+            "response",
+            F.length("payload").cast("bigint").alias("payload_bytes"),
+            F.sha1("payload").alias("payload_digest"),
+            "record_id",
+        )
+        revisits = warc.resolve_revisits(read("revisit", "refers_to"), responses).select(
+            "page_id",
+            "original.payload_bytes",
+            "original.payload_digest",
+            "record_type",
+            F.col("original.page_id").alias("refers_to"),
+        )
+    return stack(responses.drop("record_id"), revisits)
+
+
+def sampled_pieces(
+    spark: SparkSession,
+    data_dir: str,
+    dropout: float = 0.1,
+    seed: int = 0,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Each document's SentencePiece ids under merge-dropout, and whether they decode to its text."""
+    codec = PieceCodec(spark, tokenizer_file(PIECE_BPE, tokenizer_dir))
+    return codec.encode(read_table(spark, data_dir, "documents"), dropout, seed).select(
+        "doc_id",
+        "ids",
+        F.array_size("ids").cast("bigint").alias("n_tokens"),
+        codec.decode("ids").eqNullSafe(F.col("text")).alias("lossless"),
+    )
+
+
+def near_duplicate_classes(
+    spark: SparkSession, data_dir: str, words: int = 3, percent: int = 90
+) -> DataFrame:
+    """Each document's class of near duplicates, and its number of links."""
+    docs = read_table(spark, data_dir, "documents")
+    return jaccard_join.similarity_classes(docs, ShingleSimilarity(words, percent))
+
+
+def is_held_out() -> Column:
+    """Whether a document belongs to the third whose labels no model learns from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def fit_classifier(spark: SparkSession, data_dir: str) -> QualityClassifier:
+    """A quality classifier fitted on a folder's labelled documents, except the held-out ones."""
+    labels = only(read_table(spark, data_dir, "labels"), ("doc_id", "quality"))
+    docs = read_table(spark, data_dir, "documents")
+    return QualityClassifier.fit(docs, labels.where(~is_held_out()))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, the class that follows, and whether it was held out."""
+    scores = fit_classifier(spark, data_dir).score(read_table(spark, data_dir, "documents"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's identifiers: counts and a digest of the undisguised ones, and all spans."""
+    found = pii.find_pii(read_table(spark, data_dir, "documents"))
+    return _span_report(found, pii.KINDS, lambda span: ~span["disguised"])
+
+
+def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document lies when all are packed into sequences of 1,024 tokens."""
+    docs = read_table(spark, data_dir, "documents")
+    examples = packing.tokenize_documents(docs, tokenizer_file(BYTE_BPE, tokenizer_dir))
+    return packing.pack(packing.cut(examples).drop("ids")).select(
+        *("doc_id", "start", "length", "ids_crc32", "doc_tokens"),
+        *("sequence_id", "offset", "loss_tokens"),
+    )
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
