@@ -27,30 +27,44 @@ class SparseRows(NamedTuple):
         cells = ranges(self.offsets[rows], lengths)
         return SparseRows(offsets_of(lengths), self.features[cells], self.values[cells])
 
+    def centred(self, centres: tuple[float, ...]) -> SparseRows:
+        """The rows with these values taken off their first features."""
+        shifts = np.array([*centres, 0], np.float32)
+        return self._replace(values=self.values - shifts.take(self.features, mode="clip"))
+
 
 @dataclass(frozen=True)
 class Training:
-    """Settings of mini-batch Adagrad on the logistic loss."""
+    """Settings of mini-batch Adagrad on the logistic loss.
+
+    Factors decay faster than weights, so that a pair interacts only where no single weight will do.
+    """
 
     rank: int = 8
     steps: int = 400
     batch_rows: int = 64
-    learning_rate: float = 0.05
+    learning_rate: float = 0.2
     weight_decay: float = 1e-3
+    factor_decay: float = 1e-2
     seed: int = 0
 
 
 @dataclass
 class FactorisationMachine:
-    """A bias, and one weight and one row of factors per feature."""
+    """A bias, and one weight and one row of factors per feature.
+
+    The first features may be ones that every row has. They are measured from their ``centres``;
+    otherwise they would stand in for the bias, and mislead on values outside the training range.
+    """
 
     bias: float
     weights: np.ndarray
     factors: np.ndarray
+    centres: tuple[float, ...] = ()
 
     def probabilities(self, rows: SparseRows) -> np.ndarray:
         """The chance of class 1 for each row."""
-        return self._forward(rows)[0]
+        return self._forward(rows.centred(self.centres))[0]
 
     def _forward(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         scaled = self.factors.take(rows.features, axis=0) * rows.values[:, None]
@@ -61,9 +75,20 @@ class FactorisationMachine:
 
     @classmethod
     def fit(
-        cls, rows: SparseRows, labels: np.ndarray, width: int, training: Training = Training()
+        cls,
+        rows: SparseRows,
+        labels: np.ndarray,
+        width: int,
+        dense: int = 0,
+        training: Training = Training(),
     ) -> FactorisationMachine:
-        """Learn from rows of ``width`` features. Unseen features have no effect on any score."""
+        """Learn from rows of ``width`` features, the first ``dense`` of which are centred.
+
+        Features that no row has do not affect any score.
+        """
+        totals = np.bincount(rows.features, rows.values, width)[:dense]
+        centres = tuple(totals / max(len(labels), 1))
+        rows = rows.centred(centres)
         chance = np.random.default_rng(training.seed)
         parameters = np.zeros((width, 1 + training.rank), np.float32)
         seen = np.flatnonzero(np.bincount(rows.features, minlength=width))
@@ -71,16 +96,17 @@ class FactorisationMachine:
         model = cls(0.0, parameters[:, 0], parameters[:, 1:].copy())
         # Starting above zero keeps the first step on a rare feature from being a full-sized one.
         squares, bias_squares = np.full_like(parameters, 1e-3), 1e-3
+        decay = np.array([training.weight_decay, *[training.factor_decay] * training.rank])
         for _ in range(training.steps if len(labels) else 0):
             picked = chance.integers(len(labels), size=training.batch_rows)
             bias_slope, touched, slopes = model._gradient(rows.take(picked), labels[picked])
-            slopes += training.weight_decay * parameters[touched]
+            slopes += decay * parameters[touched]
             squares[touched] += slopes**2
             parameters[touched] -= training.learning_rate * slopes / np.sqrt(squares[touched])
             model.factors[touched] = parameters[touched, 1:]
             bias_squares += bias_slope**2
             model.bias -= training.learning_rate * bias_slope / bias_squares**0.5
-        return cls(model.bias, model.weights.copy(), model.factors)
+        return cls(model.bias, model.weights.copy(), model.factors, centres)
 
     def _gradient(
         self, rows: SparseRows, labels: np.ndarray

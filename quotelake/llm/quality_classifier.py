@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from quotelake.llm.arrays import offsets_of
 from quotelake.llm.documents import DOCUMENT_COLUMNS, only, restore, set_aside, text_or_empty
 from quotelake.llm.factorisation_machine import FactorisationMachine, SparseRows, Training
-from quotelake.llm.quality_features import WIDTH, featurise
+from quotelake.llm.quality_features import STATISTIC_SLOTS, WIDTH, featurise
 from quotelake.llm.workers import prepare_workers
 from quotelake.sources.scratch import pin
 
@@ -87,7 +87,8 @@ class QualityClassifier:
             offsets_of(pc.list_value_length(table["values"]).to_numpy()),
             *(pc.list_flatten(table[name]).to_numpy() for name in ("features", "values")),
         )
-        model = FactorisationMachine.fit(rows, table["label"].to_numpy(), WIDTH, training)
+        classes = table["label"].to_numpy()
+        model = FactorisationMachine.fit(rows, classes, WIDTH, STATISTIC_SLOTS, training)
         return cls(model, tuple(metadata))
 
     def score(self, docs: DataFrame) -> DataFrame:

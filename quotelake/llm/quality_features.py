@@ -12,12 +12,15 @@ from quotelake.llm.arrays import hashed, hashed_words, mix, offsets_of, owners,
 from quotelake.llm.factorisation_machine import SparseRows
 
 # Feature numbers: first the statistics, then hashed metadata, then hashed words.
-_STATISTIC_SLOTS = 16
+STATISTIC_SLOTS = 16
 _METADATA_BITS = 10
 _WORD_BITS = 17
-_FIRST_WORD = _STATISTIC_SLOTS + 2**_METADATA_BITS
+_FIRST_WORD = STATISTIC_SLOTS + 2**_METADATA_BITS
 WIDTH = _FIRST_WORD + 2**_WORD_BITS
 
+# Word values have unit length, and at most this sum, so that sheer size is no evidence.
+_MOST_WORD_MASS = 8
+
 _CHARACTER_CLASSES = {
     "capitals": string.ascii_uppercase,
     "digits": string.digits,
@@ -33,11 +36,12 @@ def featurise(texts: pa.Array, metadata: Sequence[pa.Array] = ()) -> SparseRows:
     offsets, words = hashed_words(texts)
     word_row, bucket, counts = _counted(owners(offsets), words, _WORD_BITS)
     weights = 1 + np.log(counts.astype(np.float32))
-    weights /= np.sqrt(np.bincount(word_row, weights**2))[word_row]
+    lengths = np.sqrt(np.bincount(word_row, weights**2))
+    weights /= np.maximum(lengths, np.bincount(word_row, weights) / _MOST_WORD_MASS)[word_row]
 
     statistics = _statistics(texts, offsets, words)
     fixed = [np.full(len(texts), slot) for slot in range(len(statistics))] + [
-        _STATISTIC_SLOTS + (mix(hashed(values.fill_null("")) + at) >> (64 - _METADATA_BITS))
+        STATISTIC_SLOTS + (mix(hashed(values.fill_null("")) + at) >> (64 - _METADATA_BITS))
         for at, values in enumerate(metadata)
     ]
     ones = [np.ones(len(texts))] * len(metadata)
