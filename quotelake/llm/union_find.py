@@ -7,11 +7,16 @@ at least halve every two rounds, and no step needs all neighbours of a node in o
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.llm.workspace import Workspace
 
+# The links dwindle from round to round, and the number of tasks and files with them.
+_LINKS_PER_TASK = 1_000_000
+
 
 def union_find(links: DataFrame, space: Workspace) -> DataFrame:
     """From links ``(a, b)``: ``(node, root)`` for each node that is linked to another one.
@@ -20,13 +25,16 @@ def union_find(links: DataFrame, space: Workspace) -> DataFrame:
     """
     forest = links.select(F.col("a").alias("node"), F.col("b").alias("root")).limit(0)
     links = space.table(_between_different(links))
-    while not links.isEmpty():
+    most_tasks = 1
+    while tasks := math.ceil(links.count() / _LINKS_PER_TASK):
+        most_tasks = max(most_tasks, tasks)
         hooks = links.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root"))
-        hooks = _compress(space.table(hooks), space)
+        hooks = _compress(space.table(hooks.coalesce(tasks)), tasks, space)
         forest = _follow(forest, "root", hooks).unionByName(hooks)
-        links = space.table(_between_different(_follow(_follow(links, "a", hooks), "b", hooks)))
+        remaining = _between_different(_follow(_follow(links, "a", hooks), "b", hooks))
+        links = space.table(remaining.coalesce(tasks))
     roots = forest.select("root").distinct().withColumn("node", F.col("root"))
-    return space.table(forest.unionByName(roots))
+    return space.table(forest.unionByName(roots).coalesce(most_tasks))
 
 
 def _between_different(links: DataFrame) -> DataFrame:
@@ -44,10 +52,11 @@ def _follow(rows: DataFrame, column: str, hooks: DataFrame) -> DataFrame:
     return moved.select(*rows.columns)
 
 
-def _compress(hooks: DataFrame, space: Workspace) -> DataFrame:
+def _compress(hooks: DataFrame, tasks: int, space: Workspace) -> DataFrame:
     """Point every node straight at the top of its tree."""
     while True:
-        jumped = space.table(_follow(hooks.withColumn("before", F.col("root")), "root", hooks))
+        followed = _follow(hooks.withColumn("before", F.col("root")), "root", hooks)
+        jumped = space.table(followed.coalesce(tasks))
         if jumped.where(F.col("root") != F.col("before")).isEmpty():
             return hooks
         hooks = jumped.drop("before")
