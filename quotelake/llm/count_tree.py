@@ -34,7 +34,7 @@ class _Boxes(NamedTuple):
 
 
 class CountTree:
-    """A bulk-loaded tree over the rows of a matrix of counts, of which there must be at least one."""
+    """A bulk-loaded tree over the rows of a non-empty matrix of counts."""
 
     def __init__(self, counts: np.ndarray):
         sizes = counts.sum(axis=1, dtype=np.int64)

@@ -1,7 +1,7 @@
 """A second-order factorisation machine for two classes (Rendle, "Factorization Machines", 2010).
 
 Every pair of features interacts through the inner product of two short factor vectors. The sum over
-all pairs equals half of ``|sum x v|^2 - sum x^2 |v|^2``, so a row costs time linear in its features.
+all pairs equals half of ``|sum x v|^2 - sum x^2 |v|^2``, so scoring a row takes linear time.
 """
 
 from __future__ import annotations

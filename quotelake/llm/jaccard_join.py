@@ -4,7 +4,7 @@ Shingles are hashed into groups, each set's group counts are indexed as a point
 tree bounds overlaps by summed coordinate minima, and the pairs that survive are verified exactly.
 
 One tree cannot hold a corpus, so the sets are first dealt into regions with one tree each, such
-that every linked pair meets in some region. That rests on the pigeonhole principle: sets that differ
+that every linked pair meets in some region. That is the pigeonhole principle: sets that differ
 in at most h shingles differ in at most h groups, so they agree on the whole content of the others.
 A set goes to the regions of its rarest shared groups. Frequent groups, such as those of a passage
 that many documents quote, decide nothing, and a set that shares too few goes nowhere.
@@ -13,7 +13,7 @@ Equal sets are merged beforehand. A region that is still too large, because very
 texts are nearly alike, is cut into tiles of bounded size; the work there follows its pairs.
 
 Words are split at ASCII white space with A-Z folded. A text with fewer words than a shingle is one
-shingle; a null or wordless text has none and links with nothing. Texts of any length are read whole,
+shingle; a null or wordless text has none and links with nothing. Long texts are read whole,
 and a pair exactly on the threshold links. Repeated rows are copies of each other, and a null id
 counts as the greatest. Further columns play no part, and an empty table gives no rows.
 """
@@ -59,7 +59,7 @@ _PROFILE = pa.struct({"size": pa.int64(), "fingerprint": pa.binary(), "routes":
 class Links(NamedTuple):
     """A join result in which copies are not multiplied out.
 
-    ``members`` has ``doc_id, set_id, n_shingles`` for each input row; equal sets share a ``set_id``.
+    ``members`` has ``doc_id, set_id, n_shingles`` per input row; equal sets share a ``set_id``.
     ``pairs`` has ``set_a < set_b, shared, similarity`` for each link between different sets.
     """
 

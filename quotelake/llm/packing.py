@@ -77,8 +77,8 @@ def _count(ids: Column) -> Column:
 def cut(examples: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """Cut each example into as few pieces as fit the limits; one that fits stays whole.
 
-    Columns: ``doc_id, start, length, loss_tokens, doc_tokens, ids, ids_crc32``. The tokens that bear
-    loss are the last ones of their piece.
+    Columns: ``doc_id, start, length, loss_tokens, doc_tokens, ids, ids_crc32``. The tokens that
+    bear loss are the last ones of their piece.
     """
     prompt, total, start = F.col("prompt_tokens"), F.col("doc_tokens"), F.col("start")
 

@@ -107,7 +107,7 @@ def _redacted(text: str) -> str:
 
 
 def _detect(text: str) -> Iterator[Span]:
-    """Each kind's matches from the left without overlap; one that fails its check is not retried."""
+    """Each kind's matches from the left without overlap; an invalid one is not retried."""
     yield from _emails(text)
     checks = (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
     for kind, pattern, is_valid in checks:

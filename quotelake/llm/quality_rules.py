@@ -220,7 +220,7 @@ def ablations(
 
 
 def compare_policies(ledger: DataFrame, before: Policy, after: Policy) -> DataFrame:
-    """The ``documents`` and ``words`` for each combination of ``kept_before`` and ``kept_after``."""
+    """The ``documents`` and ``words`` by ``kept_before`` and ``kept_after``."""
     failures = F.col("failures")
     return (
         _failure_patterns(ledger)

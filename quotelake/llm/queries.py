@@ -67,7 +67,7 @@ def sampled_pieces(
     seed: int = 0,
     tokenizer_dir: str | None = None,
 ) -> DataFrame:
-    """Each document's SentencePiece ids under merge-dropout, and whether they decode to its text."""
+    """Each document's SentencePiece ids under merge-dropout, and whether they decode to it."""
     codec = PieceCodec(spark, tokenizer_file(PIECE_BPE, tokenizer_dir))
     return codec.encode(read_table(spark, data_dir, "documents"), dropout, seed).select(
         "doc_id",

@@ -13,7 +13,7 @@ from quotelake.llm.arrays import ALL_BITS, GOLDEN, hashed_words, mix, offsets_of
 
 @dataclass(frozen=True)
 class ShingleSimilarity:
-    """Two documents link if their sets of ``words``-word shingles share ``percent`` of their union."""
+    """Documents link if their sets of ``words``-word shingles share ``percent`` of their union."""
 
     words: int = 5
     percent: int = 80

@@ -239,7 +239,8 @@ def _count_bins(
         if tied_at is not None:
             eligible, keys = eligible & (keys == tied_at[:, None]), _least_first(ids)
         above_low = keys - low[:, None]
-        cells = (first_cell + (above_low >> shift[:, None]))[eligible & (above_low <= span[:, None])]
+        inside = eligible & (above_low <= span[:, None])
+        cells = (first_cell + (above_low >> shift[:, None]))[inside]
         counts += np.bincount(cells.view(np.int64), minlength=counts.size).reshape(counts.shape)
     # A bin behind this task's own first k keys cannot hold the global kth.
     cells = np.flatnonzero((counts > 0) & (counts.cumsum(axis=1) - counts < k))

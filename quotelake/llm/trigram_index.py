@@ -35,7 +35,7 @@ class TrigramIndex:
 
     @classmethod
     def build(cls, docs: DataFrame, path: str) -> TrigramIndex:
-        """Index every three bytes of every lower-cased text, in a folder that holds no index yet."""
+        """Index every three bytes of every lower-cased text, in a folder without an index."""
         spark = docs.sparkSession
         only(docs).select(
             F.monotonically_increasing_id().alias("slot"), "doc_id", text_or_empty().alias("text")

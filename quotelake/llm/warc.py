@@ -78,7 +78,7 @@ def page_records(
         .where(F.col("copies") > 1)
     )
     is_revisit = F.coalesce(F.col("record_id") != F.col("original.record_id"), F.lit(False))
-    other_headers = {
+    headers = {
         PAGE_ID_HEADER: F.col("page_id").cast("string"),
         "WARC-Profile": F.when(is_revisit, _REVISIT_PROFILE),
         "WARC-Refers-To-Target-URI": F.when(is_revisit, F.col("original.url")),
@@ -91,7 +91,7 @@ def page_records(
         F.concat(F.lit("sha1:"), "sha1").alias("payload_digest"),
         F.when(is_revisit, F.col("original.record_id")).alias("refers_to"),
         F.lit("application/http; msgtype=response").alias("content_type"),
-        F.map_from_arrays(F.lit([*other_headers]), F.array(*other_headers.values())).alias("headers"),
+        F.map_from_arrays(F.lit([*headers]), F.array(*headers.values())).alias("headers"),
         F.concat(F.lit(_HTTP_HEAD), F.length("payload").cast("string")).alias("http_head"),
         F.when(~is_revisit, F.col("payload")).alias("payload"),
     )
@@ -100,7 +100,8 @@ def page_records(
 def _record_id(content: Column, captured_at: datetime) -> Column:
     """A name-based UUID, so that a retried task gives its records the same ids."""
     digits = F.md5(F.concat(F.to_json(content), F.lit(captured_at.isoformat())))
-    return F.regexp_replace(digits, "(.{8})(.{4}).(...).(...)(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(...).(...)(.{12})"
+    return F.regexp_replace(digits, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
 
 
 def page_id() -> Column:

@@ -46,7 +46,7 @@ class Record(NamedTuple):
 
 
 def serialise(headers: Iterable[tuple[str, str]], block: bytes) -> bytes:
-    """One record. Control characters in a header are percent-encoded, so that they break no line."""
+    """One record. Control characters in a header are percent-encoded, so they break no line."""
     fields = [f"{name}: {value}" for name, value in (*headers, ("Content-Length", len(block)))]
     lines = (_CONTROL.sub(lambda found: f"%{ord(found[0]):02X}", field) for field in fields)
     return "\r\n".join(["WARC/1.1", *lines, "", ""]).encode() + block + _RECORD_END

@@ -70,7 +70,7 @@ class WarcDataSource(source.DataSource):
     ``headers`` holds the fields without a column of their own, by lower-case name. An HTTP message
     is split into ``http_head`` and ``payload``; any other block is the payload as a whole.
 
-    Reading takes the options ``payloads`` (false leaves those two columns null, which is faster) and
+    Reading takes the options ``payloads`` (false leaves those two columns null and is faster) and
     ``partitionBytes``. Writing appends, and takes ``fileBytes`` and ``level`` (0 for plain files).
 
     Filters are taken over only under the option ``pushdown``. Spark keeps a single planned reader
@@ -103,7 +103,8 @@ class WarcDataSource(source.DataSource):
 
 
 def _locate(location: str) -> tuple[fs.FileSystem, str]:
-    system, path = fs.FileSystem.from_uri(location if ":/" in location else os.path.abspath(location))
+    uri = location if ":/" in location else os.path.abspath(location)
+    system, path = fs.FileSystem.from_uri(uri)
     return system, path.rstrip("/")
 
 

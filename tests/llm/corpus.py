@@ -25,7 +25,8 @@ def prose(words: int, seed: int) -> str:
     """One line of invented words."""
     chance = random.Random(seed)
     syllables = [consonant + vowel for consonant in "bdfgklmnprstvz" for vowel in "aeiouéü"]
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(2, 3))) for _ in range(words))
+    made_up = ("".join(chance.choices(syllables, k=chance.randint(2, 3))) for _ in range(words))
+    return " ".join(made_up)
 
 
 def edited(text: str, edits: int, seed: int) -> str:

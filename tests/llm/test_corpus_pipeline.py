@@ -1,4 +1,4 @@
-"""Each stage's decision on planted documents. The texts and the address are made up for the test."""
+"""Each stage's decision on planted documents. The texts and the address are made up."""
 
 from __future__ import annotations
 

@@ -65,7 +65,7 @@ def rows() -> list[tuple]:
         # Prefixes of one text form chains through every level, with pairs exactly on the threshold.
         *(" ".join(growing[:size]) for size in (*range(1, 70), *range(70, 400, 7))),
         *(long, edited(long, 300, 5), edited(long, 9000, 6)),
-        *(None, "", " \t\n", "One two", "one\x0bTWO ", "É", "é", "a b", "ha " * 50, "ha " * 9),
+        *(None, "", " \t\n", "One two", "one\x0bTWO ", "É", "é", "a\u00a0b", "ha " * 50, "ha " * 9),
     ]
     numbered = list(enumerate(reversed(texts), -5))
     return [*numbered, (None, crowd), (None, "alone"), *[(900, passage.upper())] * 2, (900, "x")]
@@ -73,7 +73,8 @@ def rows() -> list[tuple]:
 
 @pytest.mark.parametrize("width, percent, tree_bytes", [(3, 90, 2**22), (5, 80, 2**16)])
 def test_classes_equal_those_of_all_pairs(spark, rows, width, percent, tree_bytes):
-    found = similarity_classes(documents(spark, rows), ShingleSimilarity(width, percent), tree_bytes)
+    similarity = ShingleSimilarity(width, percent)
+    found = similarity_classes(documents(spark, rows), similarity, tree_bytes)
     assert in_order(found.collect()) == expected_classes(rows, width, percent)
 
 

@@ -12,7 +12,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -29,7 +28,7 @@ TOKENIZER = Tokenizer.from_file(TOKENIZER_FILE)
 WORDWISE = WordwiseTokenizer(Path(TOKENIZER_FILE).read_text(encoding="utf-8"))
 END = bytes(4)
 FRAGMENTS = [" ", " ", "  ", "\n", "\t", "the", "'s", "é", "ß", "7", ".", "\x00", "\x1c", "\x85"]
-FRAGMENTS += [" ", " ", "東", "😀", "<|endoftext|>"]
+FRAGMENTS += ["\u00a0", "\u2003", "東", "😀", "<|endoftext|>"]
 
 
 def ids_of(text: str | None, tokenizer: Tokenizer = TOKENIZER) -> bytes:
@@ -86,7 +85,8 @@ def test_every_id_of_odd_rows_lies_in_exactly_one_piece(spark):
 
 def test_instructions_keep_all_three_limits_and_their_loss_tokens(spark):
     limits = Limits(tokens=64, segments=3, loss_tokens=24)
-    rows = [(at, prose(at % 40, at), prose(at % 17, -at)) for at in range(120)] + [(120, None, None)]
+    rows = [(at, prose(at % 40, at), prose(at % 17, -at)) for at in range(120)]
+    rows.append((120, None, None))
     instructions = spark.createDataFrame(rows, "doc_id long, prompt string, response string")
     examples = packing.tokenize_instructions(instructions.coalesce(2), TOKENIZER_FILE)
     placed = packing.pack(packing.cut(examples, limits), limits)
@@ -96,7 +96,8 @@ def test_instructions_keep_all_three_limits_and_their_loss_tokens(spark):
         assert len(sequence.ids) == 4 * limits.tokens
         for segment in sequence.segments:
             end = 4 * (segment.offset + segment.length)
-            parts.append((segment.doc_id, segment.start, sequence.ids[end - 4 * segment.loss_tokens : end]))
+            with_loss = sequence.ids[end - 4 * segment.loss_tokens : end]
+            parts.append((segment.doc_id, segment.start, with_loss))
     learned = b"".join(ids for _, _, ids in sorted(parts))
     assert learned == b"".join(ids_of(response) + END for _, _, response in rows)
 

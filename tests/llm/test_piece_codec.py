@@ -79,7 +79,7 @@ def test_ids_that_stand_for_no_text(model, library):
     word, half_a_character = library.piece_to_id("▁the"), library.piece_to_id("<0xE2>")
     lists = [None, [], [1, word, 2], [0, -1, 10**6, None], [word, half_a_character]]
     decoded = model.decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist()
-    assert decoded == [None, "", "the", "�" * 4, "the�"]
+    assert decoded == [None, "", "the", "\ufffd" * 4, "the\ufffd"]
 
 
 def test_odd_rows_round_trip_and_depend_only_on_seed_id_and_text(spark):

@@ -21,8 +21,8 @@ DISGUISED = [
     ("email", "jo(AT)mail.example.org"),
     ("email", "jo at example dot com"),
     ("email", "jo DOT doe AT example DOT co DOT uk"),
-    ("email", "jо＠еxample．com"),
-    ("email", "jo​&#64;exam­ple.com"),
+    ("email", "j\u043e＠\u0435xample．com"),
+    ("email", "jo\u200b&#64;exam\u00adple.com"),
     ("ip", "one nine two dot zero dot two dot one"),
     ("ip", "192[.]0[.]2[.]1"),
     ("card", "４１１１ １１１１ １１１１ １１１１"),
@@ -61,7 +61,8 @@ def plain_spans(text: str) -> list[tuple]:
     return [(KINDS[kind], start, end) for start, kind, end in found]
 
 
-FRAGMENTS = [*"a@._-+ (é1", "b.c", "@x.y", "0.0", "255.", "256.", "0007", "4111111111111111", "+1 555"]
+FRAGMENTS = [*"a@._-+ (é1", "b.c", "@x.y", "0.0", "255.", "256.", "0007"]
+FRAGMENTS += ["4111111111111111", "+1 555"]
 
 
 @settings(max_examples=1000, deadline=None, derandomize=True, database=None)
@@ -72,7 +73,7 @@ def test_open_spans_are_those_of_the_plain_patterns(text):
 
 @pytest.mark.parametrize("kind, disguise", DISGUISED)
 def test_a_disguise_is_traced_to_its_source_characters(kind, disguise):
-    before = "😀 ​Two, three words (dot) first: "
+    before = "😀 \u200bTwo, three words (dot) first: "
     span = (kind, len(before), len(before) + len(disguise), True)
     assert spans_in(f"{before}{disguise}; that is all") == [span]
 
@@ -97,12 +98,15 @@ def test_redaction_changes_only_the_spans(spark):
         None: None,
         "": "",
         HARMLESS[0]: HARMLESS[0],
-        "é jo@10.0.0.1, +1 (555) 010-0199.\njоann@example.com!": "é [EMAIL], [PHONE].\n[EMAIL]!",
+        "é jo@10.0.0.1, +1 (555) 010-0199.\nj\u043eann@example.com!": (
+            "é [EMAIL], [PHONE].\n[EMAIL]!"
+        ),
     }
     docs = documents(spark, enumerate(cases))
     redacted, passengers = redact_pii(docs), docs.first()[2:]
     assert redacted.columns == docs.columns
-    assert in_order(redacted.collect()) == [(*row, *passengers) for row in enumerate(cases.values())]
+    expected = [(*row, *passengers) for row in enumerate(cases.values())]
+    assert in_order(redacted.collect()) == expected
 
 
 def test_an_empty_table_gives_no_rows(spark):
@@ -113,7 +117,8 @@ def test_an_empty_table_gives_no_rows(spark):
 def test_the_query_reports_the_spans_of_the_sample(spark, sample_dir):
     def report(doc_id: int, text: str) -> tuple:
         listed = ",".join("{}:{}:{}".format(*span) for span in plain_spans(text))
-        return doc_id, *map(listed.count, KINDS), hashlib.sha256(listed.encode()).hexdigest(), listed
+        digest = hashlib.sha256(listed.encode()).hexdigest()
+        return doc_id, *map(listed.count, KINDS), digest, listed
 
     expected = [report(*row) for row in sample_rows(sample_dir, "documents", "doc_id", "text")]
     assert in_order(personal_data_spans(spark, sample_dir).collect()) == in_order(expected)

@@ -44,7 +44,8 @@ def test_odd_rows_are_scored_and_filtered_with_their_columns(spark):
     marks = [(at, int(at < 40)) for at in range(80)] + [(0, 0), (1, None), (None, 1), (777, 0)]
     classifier = QualityClassifier.fit(documents(spark, good + junk + good), labels(spark, marks))
     fresh = prose(90, 99)
-    rows = [(1, None), (2, ""), (3, prose(200_000, 98)), *[(None, fresh)] * 2, (4, "$$$ buy$$$ " * 30)]
+    rows = [(1, None), (2, ""), (3, prose(200_000, 98)), *[(None, fresh)] * 2]
+    rows.append((4, "$$$ buy$$$ " * 30))
     docs = documents(spark, rows)
     scores = in_order(classifier.score(docs).collect())
     assert all(0 <= score <= 1 for _, score in scores)

@@ -28,8 +28,10 @@ def counts(text: str | None) -> tuple[int, ...]:
 
 def test_measurements_of_odd_texts(spark):
     texts = [
-        *(None, "", " \t\n\x0b\x0c\r", "a", "a a", "a a a", "a a a a", "a b c x a b c", "a B c a b c"),
-        *("😀 é x y\x1c\x85z\x00", "<a>|#*$%&", "x\nx\n\n\n \n \nx \nx\r\nx", "ab c d a bc d"),
+        *(None, "", " \t\n\x0b\x0c\r", "a", "a a", "a a a", "a a a a"),
+        *("a b c x a b c", "a B c a b c"),
+        *("😀 é\u00a0x\u2028y\x1c\x85z\x00", "<a>|#*$%&"),
+        *("x\nx\n\n\n \n \nx \nx\r\nx", "ab c d a bc d"),
         prose(120_000, 1) + " la" * 50_000,
     ]
     rows = [*enumerate(texts), (None, "a b"), (3, "a")]
@@ -83,7 +85,8 @@ def test_ablations_equal_the_policy_without_each_rule(ledger):
     assert found["bullet_list"].failed == 2 and found["bullet_list"].always_with == 0
     assert found["cut_off_lines"].always_with == rules.mask_of(["bullet_list"])
     moves = rules.compare_policies(ledger, rules.BASE_POLICY, policy).collect()
-    assert sorted(row[:3] for row in moves) == [(False, False, 2), (True, False, 3), (True, True, 3)]
+    expected = [(False, False, 2), (True, False, 3), (True, True, 3)]
+    assert sorted(row[:3] for row in moves) == expected
 
 
 def test_an_empty_table_gives_an_empty_ledger(spark):

@@ -47,12 +47,13 @@ def test_queries_derived_from_patterns(pattern, query):
     assert trigram_query(pattern) == query
 
 
+REPEATS = st.sampled_from(["?", "*", "+", "{2}", "{2,5}", "{4}"])
 PATTERNS = st.recursive(
     st.sampled_from(["a", "bA", "abb", "[ab]", "[^a]", ".", "é", r"\b", "(?=a)"]),
     lambda inner: st.one_of(
         st.lists(inner, min_size=2, max_size=4).map("".join),
         st.builds("({}|{})".format, inner, inner),
-        st.builds("(?:{}){}".format, inner, st.sampled_from(["?", "*", "+", "{2}", "{2,5}", "{4}"])),
+        st.builds("(?:{}){}".format, inner, REPEATS),
     ),
     max_leaves=7,
 )
@@ -68,7 +69,8 @@ def test_no_query_rules_out_a_match(pattern):
 
 def test_odd_texts_give_the_spans_of_a_full_scan(spark):
     texts = [
-        *(None, "", "ab", "token:token:abcdefg", "Api_Key' : \"abc12\" apikey=abc123", "secret\t=abcdefg"),
+        *(None, "", "ab", "token:token:abcdefg"),
+        *("Api_Key' : \"abc12\" apikey=abc123", "secret\t=abcdefg"),
         *("😀İß PASSWD=hunter22", "toKen=abcdef toKen=abcdef", "f" * 23, "AKIA" + "A" * 15),
         "AKIA" + "0" * 30 + " ghp_" + "x" * 36 + " xoxb-" + "1" * 12 + " sk_live_" + "y" * 20,
         "-----BEGIN RSA PRIVATE KEY----- AIza" + "z" * 35 + " eyJa.eyJb.c ftp://me:sesame@host",

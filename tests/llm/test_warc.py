@@ -15,7 +15,13 @@ import pytest
 from quotelake.llm import warc
 from quotelake.llm.plain_sql import ARCHIVED_PAGES
 from quotelake.llm.queries import archived_pages
-from quotelake.llm.warc_format import DamagedArchive, gzip_member, read_records, serialise, split_http
+from quotelake.llm.warc_format import (
+    DamagedArchive,
+    gzip_member,
+    read_records,
+    serialise,
+    split_http,
+)
 from quotelake.llm.warc_source import WarcReader
 from tests.llm.corpus import in_order, prose, with_clashing_columns
 
@@ -58,7 +64,8 @@ def test_chunked_bodies_are_joined():
 
 
 def test_files_are_packed_into_partitions_by_size(tmp_path):
-    for name, size in {"a.warc": 90, "b.warc.gz": 50, "c.warc": 40, ".d.warc": 1, "e.txt": 1}.items():
+    sizes = {"a.warc": 90, "b.warc.gz": 50, "c.warc": 40, ".d.warc": 1, "e.txt": 1}
+    for name, size in sizes.items():
         (tmp_path / name).write_bytes(bytes(size))
     groups = WarcReader(str(tmp_path), True, False, 100).partitions()
     names = [[path.rpartition("/")[2] for path in group.paths] for group in groups]
@@ -79,7 +86,8 @@ def test_pushed_filters_never_inflate_an_unwanted_payload(spark, tmp_path):
 
 def test_odd_pages_come_back_and_pushed_filters_agree_with_spark(spark, tmp_path):
     big = "é" * 500
-    rows = [(1, "http://a.example/\r\nX: y", big), (None, "b", big), *[(2, None, big)] * 2, (3, "c", None)]
+    rows = [(1, "http://a.example/\r\nX: y", big), (None, "b", big), *[(2, None, big)] * 2]
+    rows.append((3, "c", None))
     pages = with_clashing_columns(spark.createDataFrame(rows, PAGE_SCHEMA).coalesce(2))
     warc.write_warc(warc.page_records(pages, CAPTURED_AT), str(tmp_path), fileBytes=1, level=0)
     assert len(list(tmp_path.glob("part-*.warc"))) == 5
@@ -96,7 +104,8 @@ def test_odd_pages_come_back_and_pushed_filters_agree_with_spark(spark, tmp_path
         "NOT target_uri <=> 'c' AND record_type LIKE 'res%' AND offset = 0",
     ):
         pushed = warc.read_warc(spark, str(tmp_path), condition, payloads=False).collect()
-        assert sorted(r.path for r in pushed) == sorted(r.path for r in records.where(condition).collect())
+        expected = records.where(condition).collect()
+        assert sorted(row.path for row in pushed) == sorted(row.path for row in expected)
         assert [row.payload for row in pushed] == [None, None]
 
 
