@@ -18,6 +18,7 @@ from quotelake.plans import (
     analysis,
     backfill,
     ingest,
+    lifecycle,
     maintenance,
     reporting,
     scheduled,
@@ -62,6 +63,7 @@ STREAMS = {
 TICK_LOADS = {
     "assets": ingest.merge_ticks,
     "price_history": ingest.append_ticks,
+    "ticks": ingest.archive_ticks,
     "volatility_records": backfill.append_volatility_records,
     "mover_records": backfill.append_mover_records,
 }
@@ -132,6 +134,13 @@ def run_deduplicate(store: Store, args: Arguments) -> None:
     maintenance.deduplicate_history(store)
 
 
+def run_lifecycle(store: Store, args: Arguments) -> None:
+    """Take in feed and ticks, remove copies, store the daily bars and prune the history."""
+    lifecycle.run_round(store, args.feed, args.ticks, args.as_of, args.days)
+    if args.reclaim:
+        log.info("deleted %d folders that this run wrote and replaced", len(store.reclaim()))
+
+
 def run_superseded(store: Store, args: Arguments) -> None:
     """Print the store's folders that its newest version no longer uses."""
     for path in store.superseded_folders():
@@ -147,7 +156,7 @@ def run_backfill(store: Store, args: Arguments) -> None:
     else:
         rows = read_files(store.spark, args.input, source)
     if target:
-        backfill.rebuild(store, target, rows, args.first, args.last)
+        backfill.rebuild(store, target, rows, args.first, args.last, args.input is not None)
     else:
         backfill.rebuild_performance(store, rows, args.as_of, args.first, args.last)
 
@@ -168,12 +177,12 @@ def run_check(store: Store, args: Arguments) -> None:
         raise ChecksFailed(f"failed checks: {', '.join(failed)}")
 
 
-def run_sql(store: Store, args: Arguments) -> DataFrame:
+def run_sql(store: Store, args: Arguments) -> DataFrame | None:
     """Run a statement over the store's tables, views and table functions."""
     setup.register(store, schemas.CORE_TABLES)
     sql_objects.publish_all(store, args.as_of)
     store.spark.catalog.setCurrentDatabase(store.catalog.database)
-    return store.spark.sql(args.statement)
+    return _saved_or_shown(store.spark.sql(args.statement), args.output)
 
 
 def run_stream(store: Store, args: Arguments) -> None:
@@ -182,6 +191,7 @@ def run_stream(store: Store, args: Arguments) -> None:
         interval=None if args.catch_up else timedelta(minutes=args.interval_minutes),
         files_per_batch=args.files_per_batch,
         lateness=None if args.lateness_hours is None else timedelta(hours=args.lateness_hours),
+        reclaim_after=None if args.reclaim_hours is None else timedelta(hours=args.reclaim_hours),
     )
     STREAMS[args.name](store, args.input, options).awaitTermination()
 
@@ -191,10 +201,13 @@ def run_query(spark: SparkSession, args: Arguments) -> DataFrame | None:
     query = all_queries()[args.name]
     options = list(inspect.signature(query).parameters)[2:]
     given = {name: value for name in options if (value := getattr(args, name)) is not None}
-    result = query(spark, args.data, **given)
-    if args.output is None:
+    return _saved_or_shown(query(spark, args.data, **given), args.output)
+
+
+def _saved_or_shown(result: DataFrame, output: str | None) -> DataFrame | None:
+    if output is None:
         return result
-    result.write.parquet(args.output)
+    result.write.parquet(output)
     return None
 
 
@@ -233,7 +246,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add = command("load-ticks", run_load_ticks)
     add("--input", required=True, help="tick files")
-    add("--into", nargs="+", choices=TICK_LOADS, default=["assets", "price_history"])
+    add("--into", nargs="+", choices=TICK_LOADS, default=["assets", "price_history", "ticks"])
 
     add = command("analyze", run_analyze)
     daily = [name for name, step in ANALYSIS_STEPS.items() if step in analysis.DAILY_STEPS]
@@ -251,6 +264,12 @@ def build_parser() -> argparse.ArgumentParser:
     add = command("prune-history", run_prune_history)
     add("--days", type=int, default=maintenance.HISTORY_DAYS, help="days to keep")
 
+    add = command("lifecycle", run_lifecycle)
+    add("--feed", required=True, help="landed response files")
+    add("--ticks", required=True, help="tick files")
+    add("--days", type=int, default=maintenance.HISTORY_DAYS, help="days of prices to keep")
+    add("--reclaim", action="store_true", help="delete what this run wrote and then replaced")
+
     command("deduplicate", run_deduplicate)
     command("superseded", run_superseded)
     command("check", run_check)
@@ -263,6 +282,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add = command("sql", run_sql)
     add("statement")
+    add("--output", help="new folder for the whole result as Parquet")
 
     add = command("stream", run_stream)
     add("name", choices=STREAMS)
@@ -271,13 +291,16 @@ def build_parser() -> argparse.ArgumentParser:
     add("--catch-up", action="store_true", help="process what has landed, then stop")
     add("--files-per-batch", type=int)
     add("--lateness-hours", type=float, help="bound the state; later rows may be ignored")
+    add("--reclaim-hours", type=float, help="delete this run's own folders once unused so long")
 
     add = command("query", run_query, on_store=False)
     add("name", choices=sorted(all_queries()), metavar="name", help="one of: %(choices)s")
     add("--data", required=True, help="a store, or a folder of <table>.parquet")
     add("--output", help="new folder for the whole result as Parquet")
     add("--symbol")
+    add("--ids", nargs="+")
     add("--moment", type=_utc_time)
+    add("--moments", nargs="+", type=_utc_time)
     add("--day", type=date.fromisoformat)
     add("--first-test-day", type=date.fromisoformat)
     add("--listed", type=int)

@@ -6,6 +6,7 @@ and no job reads the wall clock: each takes the moment it runs for as ``as_of``.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
@@ -40,6 +41,11 @@ def day_of(column: str) -> Column:
     return F.col(column).cast("date")
 
 
+def on_dates(column: str, days: Iterable[date]) -> Column:
+    """Whether a time column falls on one of the dates."""
+    return day_of(column).isin(sorted(days))
+
+
 def micros_of_day(column: str) -> Column:
     """Microseconds since the time's own midnight."""
     seconds = (F.hour(column) * 60 + F.minute(column)).cast("bigint") * 60

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,3 +30,8 @@ def line(template: str, *values: Column | str) -> Column:
     columns = [F.col(value) if isinstance(value, str) else value for value in values]
     printed = [F.coalesce(column.cast("string"), F.lit(MISSING)) for column in columns]
     return F.regexp_replace(F.format_string(template, *printed), r"\R|\p{Cntrl}", " ").alias("line")
+
+
+def is_one_of(column: str, wanted: str | Sequence[str]) -> Column:
+    """Whether a column is exactly the one given text, or one of several."""
+    return F.col(column).isin([wanted] if isinstance(wanted, str) else list(wanted))

@@ -27,7 +27,7 @@ def updated_today(assets: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def as_updates(quotes: DataFrame, origin_id: str, origin_position: Column) -> DataFrame:
-    """Shape typed quotes like asset rows; the origin orders quotes of the same instant."""
+    """Shape typed quotes like asset rows; the origin's numbers order quotes of the same instant."""
     return quotes.select(
         *QUOTE_COLUMNS,
         F.col("observed_at").alias("created_at"),
@@ -36,14 +36,17 @@ def as_updates(quotes: DataFrame, origin_id: str, origin_position: Column) -> Da
     )
 
 
-def merge_updates(assets: DataFrame, updates: DataFrame) -> DataFrame:
+def merge_updates(assets: DataFrame, updates: DataFrame, origin: str) -> DataFrame:
     """Keep each asset's newest row, so that a late quote never replaces a newer one.
 
     Stored rows remember their origin, which makes the result the same however the updates are
-    split into loads. A row without an origin gives way to an update of the same instant.
+    split into loads. Numbers compare only within one kind of ``origin``: at the same instant, a row
+    of another kind, or of none, gives way to the update.
     """
-    order = ["created_at", "origin_id", "origin_position"]
-    return newest(stack(assets, updates), ["id"], order).select(*ASSETS.stored_columns)
+    offered = stack(assets, updates.withColumn("origin", F.lit(origin)))
+    rivals = offered.withColumn("same_kind", F.col("origin").eqNullSafe(origin))
+    order = ["created_at", "same_kind", "origin_id", "origin_position"]
+    return newest(rivals, ["id"], order).select(*ASSETS.stored_columns)
 
 
 def with_merge_action(merged: DataFrame, before: DataFrame, updates: DataFrame) -> DataFrame:

@@ -292,3 +292,22 @@ def numbered(
     }
     groups = OrderedGroups(rows.withColumns(sort), by, list(sort))
     return groups.scan(**{name: row_number()}).drop(*sort)
+
+
+def numbered_in_buckets(
+    rows: DataFrame, name: str, order: Sequence[Column | str], bucket: Column
+) -> DataFrame:
+    """Like ``numbered``, with a plan that does not depend on the rows, as a stored view needs.
+
+    ``bucket`` is never null, rises with the order, and has a small, fixed number of values, which
+    bounds the one window over all buckets and its broadcast.
+    """
+    rows = rows.withColumn("_bucket", bucket)
+    through = F.sum("count").over(Window.orderBy("_bucket"))
+    offsets = rows.groupBy("_bucket").count().withColumn("_before", through - F.col("count"))
+    place = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
+    return (
+        rows.join(F.broadcast(offsets.drop("count")), "_bucket")
+        .withColumn(name, F.col("_before") + place)
+        .drop("_bucket", "_before")
+    )

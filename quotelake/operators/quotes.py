@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,10 +52,10 @@ def _is_accepted() -> Column:
     return F.col("bad_fields") == ""
 
 
-def accepted(validated: DataFrame) -> DataFrame:
+def accepted(validated: DataFrame, place: Sequence[str] = PLACE) -> DataFrame:
     """The typed quotes that can be loaded, with the ``direction`` of their unrounded change."""
     return validated.where(_is_accepted()).select(
-        *PLACE,
+        *place,
         *(_typed(name).alias(name) for name in QUOTE_COLUMNS),
         DIRECTION.label(sign_of(F.col(CHANGE))).alias("direction"),
     )

@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions import bands, clock
 from quotelake.functions.decimals import CHANGE_SCALE, MONEY_SCALE, mean, percent_move, rounded_mean
 from quotelake.functions.moments import power_sums, with_price_spread
 from quotelake.operators.assets import TICK_ORDER, closing_ticks
-from quotelake.operators.joins import join_skewed
-from quotelake.operators.ordered import numbered
+from quotelake.operators.ordered import numbered, numbered_in_buckets
 from quotelake.operators.selection import top
 from quotelake.sources.schemas import CHANGE, PRICE
 from quotelake.sources.scratch import pin
@@ -21,6 +20,9 @@ WEEK_DAYS = 7
 MIN_SNAPSHOTS = 3
 TOP_PERFORMERS = 20
 
+# On a scale of natural logarithms; all prices together then fill fewer than 10,000 buckets.
+_PRICE_BUCKETS_PER_UNIT = 100
+
 # Bands of the market_trends table: over the mean 24-hour change, and over the week's price move.
 TREND_DIRECTION = bands.Bands(above={"bullish": 1}, below={"bearish": -1}, otherwise="neutral")
 PRICE_DIRECTION = bands.Bands(above={"up": 5}, below={"down": -5}, otherwise="stable")
@@ -44,27 +46,31 @@ def top_performers(rankings: DataFrame, as_of: datetime, count: int = TOP_PERFOR
 
 
 def weekly_statistics(rankings: DataFrame, as_of: datetime) -> DataFrame:
-    """The week's figures per symbol and name; ``price_move`` spans all rows of the symbol."""
-    week = rankings.where(snapshot_week(as_of).holds("snapshot_date"))
+    """The week's figures per symbol and name; ``price_move`` spans all rows of the symbol.
+
+    The snapshots are read once. The window over a symbol sees one row for each of its names.
+    """
+    snapshot = F.struct("snapshot_date", F.isnull("rank_position"), "rank_position", "id", PRICE)
+    names = Window.partitionBy("symbol")
+    move = percent_move(F.min("first").over(names)[PRICE], F.max("last").over(names)[PRICE])
     sums = (
-        week.groupBy("symbol", "name")
+        rankings.where(snapshot_week(as_of).holds("snapshot_date"))
+        .groupBy("symbol", "name")
         .agg(
             F.count("*").alias("data_points"),
             rounded_mean(PRICE, 20, 8).alias("avg_price"),
             rounded_mean(CHANGE, 10, 4).alias("avg_change_7d"),
             mean("volume_24hr", MONEY_SCALE).alias("avg_volume"),
+            F.min(snapshot).alias("first"),
+            F.max(snapshot).alias("last"),
             *power_sums(F.col(PRICE)),
         )
+        .withColumn("price_move", move)
         .where(F.col("data_points") >= MIN_SNAPSHOTS)
     )
     # Without its last, noisy digits, a ratio that is exactly on a band's limit cannot pass it.
     variation = F.round(F.try_divide("price_deviation", "price_mean"), 14)
-    groups = with_price_spread(sums).withColumn("price_variation", variation)
-    order = F.struct("snapshot_date", F.isnull("rank_position"), "rank_position", "id")
-    moves = week.groupBy("symbol").agg(
-        percent_move(F.min_by(PRICE, order), F.max_by(PRICE, order)).alias("price_move")
-    )
-    return join_skewed(groups, moves, ["symbol"], sample_from=week)
+    return with_price_spread(sums).withColumn("price_variation", variation)
 
 
 def weekly_labels(rankings: DataFrame, as_of: datetime) -> DataFrame:
@@ -80,17 +86,26 @@ def weekly_labels(rankings: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def positioned_by_price(labels: DataFrame) -> DataFrame:
-    """Number all assets from the highest mean price down, those without one first."""
-    order = [-F.col("avg_price"), "symbol", F.isnull("name"), "name"]
-    return numbered(labels, "position", order).select(
-        F.col("position").cast("int"), *labels.columns
-    )
+def _price_order() -> list[Column | str]:
+    """From the highest mean price down, assets without one first."""
+    return [-F.col("avg_price"), "symbol", F.isnull("name"), "name"]
 
 
 def weekly_trends(rankings: DataFrame, as_of: datetime) -> DataFrame:
     """The weekly labels of all assets, in order of their mean price."""
-    return positioned_by_price(pin(weekly_labels(rankings, as_of)))
+    labels = pin(weekly_labels(rankings, as_of))
+    positioned = numbered(labels, "position", _price_order())
+    return positioned.select(F.col("position").cast("int"), *labels.columns)
+
+
+def weekly_trends_definition(rankings: DataFrame, as_of: datetime) -> DataFrame:
+    """``weekly_trends`` as a plan that reads nothing until it is run, for a table function."""
+    labels, price = weekly_labels(rankings, as_of), F.col("avg_price").cast("double") * 1e8
+    magnitude = F.floor(-F.signum(price) * F.log1p(F.abs(price)) * _PRICE_BUCKETS_PER_UNIT)
+    initial = F.when(F.zeroifnull(price) == 0, F.least(F.ascii("symbol"), F.lit(128)))
+    bucket = F.struct(magnitude, initial)
+    positioned = numbered_in_buckets(labels, "position", _price_order(), bucket)
+    return positioned.select(F.col("position").cast("int"), *labels.columns)
 
 
 def market_trends(rankings: DataFrame, as_of: datetime) -> DataFrame:

@@ -111,8 +111,9 @@ def rolling_price_volatility(history: DataFrame) -> DataFrame:
         name: running_sum(term)
         for name, term in power_terms(F.col(PRICE), taken_out=~enters).items()
     }
+    entries = placed_prices(history).withColumn("enters", F.lit(True))
     instants = (
-        OrderedGroups(events, [ASSET], ["timestamp", "enters", "id"])
+        OrderedGroups(events, [ASSET], ["timestamp", "enters", "id"], sample_from=entries)
         .scan(**sums, next_time=next_value(time))
         .where(enters & (F.col("next_time") > time))
     )

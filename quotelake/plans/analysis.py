@@ -21,6 +21,7 @@ from quotelake.operators.assets import updated_today
 from quotelake.operators.ordered import numbered
 from quotelake.operators.selection import stack
 from quotelake.session import concurrently
+from quotelake.sources.layout import read_folders
 from quotelake.sources.schemas import (
     ANALYSIS_TABLES,
     ASSETS,
@@ -40,10 +41,10 @@ log = logging.getLogger(__name__)
 
 
 class Refreshed(NamedTuple):
-    """What a step did: the table, the condition that selects its rows, and how many it removed."""
+    """What a step did: the table, the rows it wrote as read back, and how many it removed."""
 
     table: Table
-    scope: Column
+    written: DataFrame
     removed: int
 
 
@@ -83,7 +84,7 @@ def refresh_performance(
     scope = whole_day(day).holds("report_date")
     removed = changes.read(DAILY_PERFORMANCE).where(scope).count()
     upsert_performance(changes, market.performance_on(changes.read(ASSETS), day), as_of)
-    return Refreshed(DAILY_PERFORMANCE, scope, removed)
+    return Refreshed(DAILY_PERFORMANCE, changes.read(DAILY_PERFORMANCE).where(scope), removed)
 
 
 def append_ranking(changes: Transaction, as_of: datetime) -> Refreshed:
@@ -120,8 +121,7 @@ DAILY_STEPS = (
 def run_step(store: Store, step: Step, as_of: datetime) -> DataFrame:
     """Run one step and return the rows that it wrote, as read back."""
     with store.transaction() as changes:
-        done = step(changes, as_of)
-    return changes.read(done.table).where(done.scope)
+        return step(changes, as_of).written
 
 
 def run_analysis(store: Store, as_of: datetime, steps: Sequence[Step] = DAILY_STEPS) -> DataFrame:
@@ -130,17 +130,18 @@ def run_analysis(store: Store, as_of: datetime, steps: Sequence[Step] = DAILY_ST
         changes.create(*ANALYSIS_TABLES)
         results = concurrently(store.spark, [partial(step, changes, as_of) for step in steps])
     log.info("analysis as of %s refreshed %s", as_of, ", ".join(r.table.name for r in results))
-    return stack(
-        *(
-            changes.read(done.table).agg(
-                F.lit(done.table.name).alias("table_name"),
-                F.lit(done.removed).cast("bigint").alias("rows_removed"),
-                F.count_if(done.scope).alias("rows_written"),
-                F.count("*").alias("rows_after"),
-            )
-            for done in results
+
+    def account(done: Refreshed) -> DataFrame:
+        written = done.written.select(F.lit(True).alias("written"))
+        stored = changes.read(done.table).select(F.lit(False).alias("written"))
+        return stack(written, stored).agg(
+            F.lit(done.table.name).alias("table_name"),
+            F.lit(done.removed).cast("bigint").alias("rows_removed"),
+            F.count_if("written").alias("rows_written"),
+            F.count_if(~F.col("written")).alias("rows_after"),
         )
-    )
+
+    return stack(*map(account, results))
 
 
 def save_report(
@@ -175,17 +176,22 @@ def upsert_performance(changes: Transaction, figures: DataFrame, as_of: datetime
 def _refresh(
     changes: Transaction, table: Table, outdated: Period | Column, rows: DataFrame, as_of: datetime
 ) -> Refreshed:
-    """Replace the outdated rows; new ids come from the positive, distinct ``number`` column."""
+    """Replace the outdated rows; new ids come from the positive, distinct ``number`` column.
+
+    The folders of other dates are not opened, as their highest ids are on record.
+    """
     by_period = isinstance(outdated, Period)
-    scope = outdated.holds(table.time) if by_period else outdated
-    removed, last_id = (
-        changes.read(table).agg(F.count_if(scope), F.max(F.when(~scope, F.col("id")))).first()
-    )
+    period, scope = (outdated, outdated.holds(table.time)) if by_period else (Period(), outdated)
+    folders = changes.folders(table)
+    settled = {f for f in folders if f.last_id is not None and not f.may_hold(period)}
+    opened = read_folders(changes.spark, table, [f for f in folders if f not in settled])
+    removed, last_id = opened.agg(F.count_if(scope), F.max(F.when(~scope, F.col("id")))).first()
+    last_id = max([last_id or 0, *(folder.last_id for folder in settled)])
     rows = rows.withColumns(
-        {"id": F.col("number").cast("bigint") + (last_id or 0), "created_at": timestamp(as_of)}
+        {"id": F.col("number").cast("bigint") + last_id, "created_at": timestamp(as_of)}
     )
     if by_period:
-        changes.replace(table, outdated, rows)
+        changes.replace(table, period, rows)
     else:
         changes.replace_where(table, scope, rows)
-    return Refreshed(table, scope, removed)
+    return Refreshed(table, changes.read(table, period).where(scope), removed)

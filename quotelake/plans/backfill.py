@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quotelake.functions.clock import dates, day_of
 from quotelake.operators import assets, market, prices, rankings, volatility
 from quotelake.plans.analysis import upsert_performance
+from quotelake.plans.maintenance import first_intact_date
 from quotelake.sources import schemas
 from quotelake.sources.schemas import MONEY_TYPE, PRICE_HISTORY, PRICE_TYPE, TICKS, TIME_TYPE, Table
 from quotelake.sources.scratch import pin
@@ -118,9 +119,15 @@ def rebuild(
     source: DataFrame,
     first: date | None = None,
     last: date | None = None,
+    unpruned: bool = False,
 ) -> DataFrame:
-    """Replace a range of dates, also those that now have no rows, and return the whole table."""
-    if span := _span(source, target.source.time, first, last):
+    """Replace a range of dates, also those that now have no rows, and return the whole table.
+
+    Dates that retention has cut from the store's source table keep the rows that they have, unless
+    the caller says that ``source`` is an ``unpruned`` copy.
+    """
+    intact = date.min if unpruned else first_intact_date(store.snapshot(), target.source)
+    if span := _span(source, target.source.time, first, last, intact):
         period = dates(*span)
         rows = target.rows(source.where(period.holds(target.source.time)), _days(store, *span))
         with store.transaction() as changes:
@@ -163,12 +170,13 @@ def _append_records(store: Store, table: Table, records: DataFrame) -> DataFrame
 
 
 def _span(
-    source: DataFrame, time: str, first: date | None, last: date | None
+    source: DataFrame, time: str, first: date | None, last: date | None, floor: date = date.min
 ) -> tuple[date, date] | None:
     """The dates to rebuild, with open ends taken from the source; ``None`` if there are none."""
     if first is None or last is None:
         earliest, latest = source.agg(F.min(day_of(time)), F.max(day_of(time))).first()
         first, last = first or earliest, last or latest
+    first = first and max(first, floor)
     return (first, last) if first and last and first <= last else None
 
 

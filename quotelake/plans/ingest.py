@@ -10,15 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.bands import DIRECTION
+from quotelake.functions.clock import Period
 from quotelake.operators import quotes
 from quotelake.operators.assets import as_updates, distinct_ticks, merge_updates, with_merge_action
 from quotelake.operators.ordered import numbered
 from quotelake.session import concurrently
 from quotelake.sources.feed import unpack_polls
+from quotelake.sources.landing import read_landed
 from quotelake.sources.schemas import (
     ASSETS,
     CAP,
     CHANGE,
+    FEED_RESPONSES,
     PRICE,
     PRICE_HISTORY,
     QUOTE_COLUMNS,
@@ -65,10 +68,20 @@ ACCEPTED_QUOTES = Table(
     by_day=True,
 )
 
-APPENDED_TABLES = (PRICE_HISTORY, TICKS, POLLS)
+APPENDED_TICKS = Table(
+    "appended_ticks",
+    "Archived ticks that have entered the price history, even if they have left it since",
+    {"seq": "bigint", "observed_at": TIME_TYPE},
+    time="observed_at",
+    by_day=True,
+)
+
+APPENDED_TABLES = (PRICE_HISTORY, TICKS, POLLS, APPENDED_TICKS)
+
+# The ticks made from loaded quotes are numbered in this range, apart from any archive's own.
+FEED_SEQS = range(-(2**62), -(2**61))
 
 _LAST_HISTORY_ID = "last_id.price_history"
-_WIDEST_SHIFTED_RANGE = 2**44
 _QUOTE_KEY = ("poll_id", "position")
 
 
@@ -84,7 +97,25 @@ class LoadCounts(NamedTuple):
     failed: int
 
 
-def load_responses(store: Store, responses: DataFrame, expect_quotes: bool = False) -> LoadCounts:
+def load_landed(
+    store: Store, input_dir: str, period: Period = Period(), expect_quotes: bool = False
+) -> LoadCounts:
+    """Load a landing folder's new polls of a period, without reading the bodies of older files.
+
+    The key columns alone show when the first new poll landed.
+    """
+    landed = read_landed(store.spark, input_dir, FEED_RESPONSES).where(period.holds("observed_at"))
+    seen = store.snapshot().read_dated_like(POLLS, landed, "observed_at")
+    (since,) = landed.join(seen, "poll_id", "left_anti").agg(F.min("landed_at")).first()
+    counts = LoadCounts(0, 0, 0)
+    if since is not None:
+        counts = load_responses(store, landed.where(F.col("landed_at") >= since))
+    if expect_quotes and not (counts.loaded or counts.failed or _had_quotes(landed, seen)):
+        raise NoQuotes("the feed responses hold no quotes")
+    return counts
+
+
+def load_responses(store: Store, responses: DataFrame) -> LoadCounts:
     """Load the polls that the store has not seen yet.
 
     Accepted quotes update ``assets`` and extend ``price_history`` and the ``ticks`` archive;
@@ -97,15 +128,13 @@ def load_responses(store: Store, responses: DataFrame, expect_quotes: bool = Fal
         polls = quotes.poll_summary(checked)
         totals = polls.agg(F.count("*"), F.sum("loaded"), F.sum("errors")).first()
         counts = LoadCounts(*(total or 0 for total in totals))
-        if expect_quotes and not (counts.loaded or counts.failed or _had_quotes(responses, seen)):
-            raise NoQuotes("the feed responses hold no quotes")
         accepted, rejected = quotes.accepted(checked), quotes.rejected(checked)
         updates = as_updates(accepted, "poll_id", F.col("position"))
         steps = [
             (counts.polls, lambda: changes.append(POLLS, polls)),
             (counts.failed, lambda: changes.upsert(REJECTED_QUOTES, rejected, _QUOTE_KEY)),
             (counts.loaded, lambda: _record_quotes(changes, accepted, counts.loaded)),
-            (counts.loaded, lambda: _update_assets(changes, updates)),
+            (counts.loaded, lambda: _update_assets(changes, updates, "poll")),
         ]
         concurrently(store.spark, [step for rows, step in steps if rows])
     log.info("%d new polls: %d quotes loaded, %d failed", *counts)
@@ -130,39 +159,36 @@ def merge_ticks(store: Store, ticks: DataFrame) -> DataFrame:
     updates = as_updates(ticks, "seq", F.lit(0))
     with store.transaction() as changes:
         before = changes.read(ASSETS)
-        _update_assets(changes, updates)
+        _update_assets(changes, updates, "tick")
     return with_merge_action(changes.read(ASSETS), before, updates)
 
 
 def append_ticks(store: Store, ticks: DataFrame) -> None:
-    """Add each archived tick to ``price_history``, unless it is already there.
-
-    Arrival numbers that lie close together are simply shifted into a free range of ids, which
-    spares the sort that numbering the rows would take.
-    """
-    first, last = ticks.agg(F.min("seq"), F.max("seq")).first()
-    if first is None:
-        return
-    prices = ticks.select(
-        "id",
-        "observed_at",
-        PRICE,
-        CAP,
-        VOLUME,
-        F.col("seq").alias("origin_id"),
-        DIRECTION.label(F.col(CHANGE)).alias("direction"),
-    )
+    """Add each archived tick to ``price_history`` once, whatever has been removed from it since."""
+    direction = DIRECTION.label(F.col(CHANGE)).alias("direction")
+    prices = ticks.select("seq", "id", "observed_at", PRICE, CAP, VOLUME, direction)
+    with store.transaction() as changes:
+        appended = changes.read_dated_like(APPENDED_TICKS, ticks, "observed_at")
+        new = pin(distinct_ticks(prices).join(appended, "seq", "left_anti"))
+        if count := new.count():
+            rows = _with_history_id(changes, new, ["seq"], count)
+            history = _as_history(rows.withColumnRenamed("seq", "origin_id"), "tick")
+            concurrently(
+                store.spark,
+                [
+                    lambda: changes.append(PRICE_HISTORY, history),
+                    lambda: changes.append(APPENDED_TICKS, new),
+                ],
+            )
+
+
+def archive_ticks(store: Store, ticks: DataFrame) -> None:
+    """Add each tick once to the store's own ``ticks``, on which the tick queries run."""
+    if not ticks.where(F.col("seq").between(FEED_SEQS[0], FEED_SEQS[-1])).isEmpty():
+        raise ValueError(f"the tick numbers in {FEED_SEQS} are reserved for loaded quotes")
     with store.transaction() as changes:
-        stored = changes.read_dated_like(PRICE_HISTORY, ticks, "observed_at")
-        appended = stored.where(F.col("origin") == "tick")
-        new = distinct_ticks(prices).join(appended, "origin_id", "left_anti")
-        if last - first < _WIDEST_SHIFTED_RANGE:
-            place = F.col("origin_id") - first + 1
-            rows = new.withColumn("history_id", place + _reserve_ids(changes, last - first + 1))
-        else:
-            new = pin(new)
-            rows = _with_history_id(changes, new, ["origin_id"], new.count())
-        changes.append(PRICE_HISTORY, _as_history(rows, "tick"))
+        stored = changes.read_dated_like(TICKS, ticks, "observed_at")
+        changes.append(TICKS, distinct_ticks(ticks).join(stored, "seq", "left_anti"))
 
 
 def assets_with_history_rows(tables: Snapshot) -> DataFrame:
@@ -177,13 +203,12 @@ def assets_with_history_rows(tables: Snapshot) -> DataFrame:
 
 def loaded_quotes(tables: Snapshot) -> DataFrame:
     """The history rows that came from the feed; ``is_current`` marks each asset's latest quote."""
-    current = tables.read(ASSETS).select(
-        F.col("id").alias("cryptocurrency_id"), "origin_id", "origin_position", "symbol"
-    )
+    origin = ["origin", "origin_id", "origin_position"]
+    current = tables.read(ASSETS).select(F.col("id").alias("cryptocurrency_id"), *origin, "symbol")
     return (
         tables.read(PRICE_HISTORY)
         .where(F.col("origin") == "poll")
-        .join(current, ["cryptocurrency_id", "origin_id", "origin_position"], "left")
+        .join(current, ["cryptocurrency_id", *origin], "left")
         .select(
             F.col("origin_id").alias("poll_id"),
             F.col("origin_position").alias("position"),
@@ -203,21 +228,17 @@ def _had_quotes(responses: DataFrame, seen: DataFrame) -> bool:
     return not seen.where(F.col("total") > 0).join(responses, "poll_id", "left_semi").isEmpty()
 
 
-def _update_assets(changes: Transaction, updates: DataFrame) -> None:
-    changes.overwrite(ASSETS, merge_updates(changes.read(ASSETS), updates))
+def _update_assets(changes: Transaction, updates: DataFrame, origin: str) -> None:
+    changes.overwrite(ASSETS, merge_updates(changes.read(ASSETS), updates, origin))
 
 
 def _record_quotes(changes: Transaction, accepted: DataFrame, count: int) -> None:
-    rows = pin(_with_history_id(changes, accepted, _QUOTE_KEY, count))
-    ticks = rows.withColumnRenamed("history_id", "seq")
-    prices = rows.withColumnsRenamed({"poll_id": "origin_id", "position": "origin_position"})
-    concurrently(
-        changes.spark,
-        [
-            lambda: changes.append(TICKS, ticks),
-            lambda: changes.append(PRICE_HISTORY, _as_history(prices, "poll")),
-        ],
-    )
+    """Write the quotes as ticks, and derive their history rows from what was written."""
+    rows = _with_history_id(changes, accepted, _QUOTE_KEY, count)
+    ticks = changes.append(TICKS, rows.withColumn("seq", F.col("history_id") + FEED_SEQS.start))
+    prices = ticks.withColumn("history_id", F.col("seq") - FEED_SEQS.start)
+    names = {"poll_id": "origin_id", "position": "origin_position"}
+    changes.append(PRICE_HISTORY, _as_history(prices.withColumnsRenamed(names), "poll"))
 
 
 def _with_history_id(
@@ -232,7 +253,7 @@ def _reserve_ids(changes: Transaction, count: int) -> int:
     """Reserve the ``count`` history ids after the returned one. Only a first load scans for it."""
     last_id = changes.marks.get(_LAST_HISTORY_ID)
     if last_id is None:
-        last_id = changes.read(PRICE_HISTORY).agg(F.max("id")).first()[0] or 0
+        last_id = max(changes.read(PRICE_HISTORY).agg(F.max("id")).first()[0] or 0, 0)
     changes.marks[_LAST_HISTORY_ID] = last_id + count
     return last_id
 

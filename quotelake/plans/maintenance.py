@@ -5,13 +5,13 @@ from __future__ import annotations
 import logging
 from collections import Counter
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotelake.functions.clock import DAY, before, midnight, timestamp
+from quotelake.functions.clock import DAY, MICROSECOND, before, midnight, timestamp
 from quotelake.operators import quality
 from quotelake.operators.selection import stack
 from quotelake.plans.ingest import APPENDED_TABLES
@@ -28,7 +28,7 @@ from quotelake.sources.schemas import (
     VOLATILITY_ANALYSIS,
     Table,
 )
-from quotelake.sources.store import Store
+from quotelake.sources.store import Snapshot, Store
 
 log = logging.getLogger(__name__)
 
@@ -67,6 +67,9 @@ def expire(store: Store, cutoffs: dict[Table, datetime]) -> DataFrame:
         stored = {table: changes.read(table) for table in cutoffs}
         deletions = [partial(changes.delete, table, before(at)) for table, at in cutoffs.items()]
         concurrently(store.spark, deletions)
+        for table, cutoff in cutoffs.items():
+            intact = max((cutoff - MICROSECOND).date() + DAY, first_intact_date(changes, table))
+            changes.marks[_intact_mark(table)] = intact.toordinal()
 
     def account(table: Table) -> DataFrame:
         log.info("%s no longer holds rows before %s", table.name, cutoffs[table])
@@ -83,6 +86,15 @@ def expire(store: Store, cutoffs: dict[Table, datetime]) -> DataFrame:
     return stack(*map(account, cutoffs))
 
 
+def first_intact_date(tables: Snapshot, table: Table) -> date:
+    """The first date of a table that no retention has cut into."""
+    return date.fromordinal(tables.marks.get(_intact_mark(table), 1))
+
+
+def _intact_mark(table: Table) -> str:
+    return f"first_intact_date.{table.name}"
+
+
 def compact(store: Store, tables: Sequence[Table], as_of: datetime) -> None:
     """Merge the many small folders that frequent loads leave for each date before today."""
     with store.transaction() as changes:

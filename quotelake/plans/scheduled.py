@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame
 from quotelake.functions.clock import since_midnight, up_to
 from quotelake.operators.volatility import current_volatility
 from quotelake.plans.analysis import run_analysis
-from quotelake.plans.ingest import LoadCounts, load_responses
+from quotelake.plans.ingest import LoadCounts, load_landed
 from quotelake.plans.reporting import publish_all_reports, publish_load_reports
 from quotelake.plans.sql_objects import publish_views
 from quotelake.session import concurrently
-from quotelake.sources.landing import read_files
-from quotelake.sources.schemas import ASSETS, FEED_RESPONSES, VOLATILITY_ANALYSIS
+from quotelake.sources.schemas import ASSETS, VOLATILITY_ANALYSIS
 from quotelake.sources.store import Store
 
 
@@ -27,8 +26,7 @@ def run_batch_ingest(
     store: Store, input_dir: str, as_of: datetime, output_dir: str | None = None
 ) -> LoadCounts:
     """Load the landed responses and report on the result; input without any quote is an error."""
-    responses = read_files(store.spark, input_dir, FEED_RESPONSES)
-    counts = load_responses(store, responses, expect_quotes=True)
+    counts = load_landed(store, input_dir, expect_quotes=True)
     publish_load_reports(store, output_dir or default_output_dir(store), as_of)
     return counts
 
@@ -48,7 +46,6 @@ def run_report_suite(store: Store, output_dir: str, as_of: datetime) -> DataFram
 
 def run_load_and_analysis(store: Store, input_dir: str, as_of: datetime) -> DataFrame:
     """Load the responses up to ``as_of``, analyse the result and return today's volatility."""
-    responses = read_files(store.spark, input_dir, FEED_RESPONSES)
-    load_responses(store, responses.where(up_to(as_of).holds("observed_at")))
+    load_landed(store, input_dir, up_to(as_of))
     run_analysis(store, as_of)
     return current_volatility(store.read(VOLATILITY_ANALYSIS, since_midnight(as_of)), as_of)

@@ -12,19 +12,22 @@ from quotelake.session import concurrently
 from quotelake.sources.files import Files
 from quotelake.sources.landing import export_path
 from quotelake.sources.layout import ANY_DAY, Folder
-from quotelake.sources.schemas import CORE_TABLES, Table
+from quotelake.sources.schemas import CORE_TABLES, TICKS, Table
 from quotelake.sources.store import Store, Transaction
 
 
-def set_up(store: Store, import_dir: str | None = None) -> None:
+def set_up(
+    store: Store, import_dir: str | None = None, imported: Sequence[Table] = (*CORE_TABLES, TICKS)
+) -> None:
     """Create and register the nine core tables, leaving those that already have rows alone.
 
-    Empty tables are loaded, once, from the ``<table>.parquet`` exports found in ``import_dir``.
+    The ``imported`` tables that are empty are loaded, once, from the ``<table>.parquet`` exports
+    found in ``import_dir``.
     """
     with store.transaction() as changes:
         changes.create(*CORE_TABLES)
         if import_dir is not None:
-            imports = [partial(_import, changes, table, import_dir) for table in CORE_TABLES]
+            imports = [partial(_import, changes, table, import_dir) for table in imported]
             concurrently(store.spark, imports)
     register(store, CORE_TABLES)
 

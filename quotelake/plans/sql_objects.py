@@ -1,16 +1,19 @@
-"""Views and table functions that let SQL users query the store's analyses by name."""
+"""Views and table functions that let SQL users query the store's analyses by name.
+
+The views follow the session's clock: the current time, unless the variable ``as_of`` is set. They
+are defined in SQL text, because Spark reads a variable afresh only in such a view.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.functions.clock import whole_day
-from quotelake.operators import market, quality, trends, volatility
+from quotelake.operators import market, quality, trends
 from quotelake.plans.setup import register
-from quotelake.session import concurrently
+from quotelake.sources.layout import ANY_DAY, DAY_COLUMN
 from quotelake.sources.schemas import (
     ASSETS,
     DAILY_PERFORMANCE,
@@ -18,15 +21,24 @@ from quotelake.sources.schemas import (
     RANKING_HISTORY,
     REPORTS,
     VOLATILITY_ANALYSIS,
+    Table,
 )
 from quotelake.sources.store import Store
 
 VIEW_TABLES = (REPORTS, VOLATILITY_ANALYSIS, MARKET_SENTIMENT, RANKING_HISTORY)
 SOURCE_TABLES = (*VIEW_TABLES, ASSETS, DAILY_PERFORMANCE)
 
+_CLOCK = "coalesce(session.as_of, convert_timezone('UTC', localtimestamp()))"
+
+
+def set_clock(spark: SparkSession, as_of: datetime | None) -> None:
+    """Fix the moment that the session's views answer for, or let them follow the current time."""
+    moment = "NULL" if as_of is None else f"TIMESTAMP_NTZ '{as_of.isoformat(sep=' ')}'"
+    spark.sql(f"DECLARE OR REPLACE VARIABLE as_of TIMESTAMP_NTZ DEFAULT {moment}")
 
-def publish_views(store: Store, as_of: datetime) -> list[str]:
-    """Define or replace the four views in the session and return their names.
+
+def publish_views(store: Store, as_of: datetime | None = None) -> list[str]:
+    """Set the clock, define or replace the four views in the session, and return their names.
 
     They read the catalog's tables, so they show whatever has been published when they are queried.
     """
@@ -35,34 +47,78 @@ def publish_views(store: Store, as_of: datetime) -> list[str]:
 
 
 def publish_all(store: Store, as_of: datetime) -> list[list[str]]:
-    """Define or replace the four views and the three table functions; return the names of each."""
+    """Define or replace the four views and the three table functions; return the names of each.
+
+    The table functions keep answering for ``as_of`` when the clock is moved.
+    """
     register(store, SOURCE_TABLES)
-    definitions = [partial(define, store, as_of) for define in (_define_views, _define_functions)]
-    return concurrently(store.spark, definitions)
+    return [_define_views(store, as_of), _define_functions(store, as_of)]
 
 
-def _define_views(store: Store, as_of: datetime) -> list[str]:
-    read = store.catalog.read
-    analysed_today = read(VOLATILITY_ANALYSIS, whole_day(as_of))
-    week = read(RANKING_HISTORY, trends.snapshot_week(as_of))
+def _since_midnight(store: Store, table: Table, days_back: int) -> str:
+    """A table's rows from an earlier midnight through the clock, without opening other dates."""
+    first = f"date_sub(date({_CLOCK}), {days_back})"
+    return f"""
+        {store.catalog.name(table)}
+        WHERE {table.time} BETWEEN CAST({first} AS TIMESTAMP_NTZ) AND {_CLOCK}
+        AND ({DAY_COLUMN} = '{ANY_DAY}' OR {DAY_COLUMN} >= string({first}))
+    """
+
+
+def _mean_change(column: str) -> str:
+    return f"try_divide(double(sum({column}) * 10000), count({column})) / 10000"
+
+
+def _define_views(store: Store, as_of: datetime | None) -> list[str]:
+    best_first = "avg_change_7d DESC NULLS FIRST, symbol, name NULLS LAST"
     views = {
-        "latest_reports": market.latest_reports(read(REPORTS)),
-        "current_volatility": volatility.current_volatility(analysed_today, as_of),
-        "current_market_sentiment": market.current_market_sentiment(read(MARKET_SENTIMENT), as_of),
-        "top_performers_7d": trends.top_performers(week, as_of),
+        "latest_reports": f"""
+            SELECT report_type, report_date, total_cryptos, avg_price, total_market_cap
+            FROM (
+                SELECT *, row_number() OVER (
+                    PARTITION BY report_type ORDER BY report_date DESC NULLS FIRST, id DESC
+                ) AS age
+                FROM {store.catalog.name(REPORTS)}
+            )
+            WHERE age = 1
+        """,
+        "current_volatility": f"""
+            SELECT volatility_category, count(*) AS row_count,
+                {_mean_change("abs_change")} AS avg_change, max(abs_change) AS max_change
+            FROM {_since_midnight(store, VOLATILITY_ANALYSIS, 0)}
+            GROUP BY volatility_category
+        """,
+        "current_market_sentiment": f"""
+            SELECT analysis_date, sentiment_score, positive_ratio, total_analyzed, avg_volatility
+            FROM {_since_midnight(store, MARKET_SENTIMENT, 1)}
+            ORDER BY analysis_date DESC, id DESC
+            LIMIT 1
+        """,
+        "top_performers_7d": f"""
+            SELECT row_number() OVER (ORDER BY {best_first}) AS position, *
+            FROM (
+                SELECT symbol, name, {_mean_change("change_percent_24hr")} AS avg_change_7d,
+                    count(*) AS data_points
+                FROM {_since_midnight(store, RANKING_HISTORY, trends.WEEK_DAYS)}
+                GROUP BY symbol, name
+                HAVING data_points >= {trends.MIN_SNAPSHOTS}
+                ORDER BY {best_first}
+                LIMIT {trends.TOP_PERFORMERS}
+            )
+        """,
     }
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
+    set_clock(store.spark, as_of)
+    for name, query in views.items():
+        store.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
     return list(views)
 
 
 def _define_functions(store: Store, as_of: datetime) -> list[str]:
     read = store.catalog.read
     assets, week = read(ASSETS), read(RANKING_HISTORY, trends.snapshot_week(as_of))
-    labels = trends.weekly_labels(week, as_of)
     series = market.market_series(assets, "created_at", as_of)
     functions = {
-        "generate_weekly_trends_report": trends.positioned_by_price(labels),
+        "generate_weekly_trends_report": trends.weekly_trends_definition(week, as_of),
         "analyze_market_correlations": market.series_correlations(series),
         "check_data_integrity": quality.data_integrity(
             assets,
@@ -92,3 +148,25 @@ def count_rows(spark: SparkSession, views: list[str], functions: list[str]) -> D
             for name, kind, source in objects
         )
     )
+
+
+def read_clocked_views(spark: SparkSession, as_of: datetime) -> DataFrame:
+    """Move the clock and query the three views that depend on it, in one common shape."""
+    set_clock(spark, as_of)
+    return spark.sql(
+        """
+        SELECT session.as_of AS as_of, *
+        FROM (
+            SELECT 'current_volatility' AS view_name, volatility_category AS label,
+                CAST(NULL AS STRING) AS name, row_count AS data_points, avg_change AS value
+            FROM current_volatility
+            UNION ALL
+            SELECT 'current_market_sentiment', sentiment_score, NULL, total_analyzed,
+                double(positive_ratio)
+            FROM current_market_sentiment
+            UNION ALL
+            SELECT 'top_performers_7d', symbol, name, data_points, avg_change_7d
+            FROM top_performers_7d
+        )
+        """
+    )

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from http import HTTPStatus
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.functions.evaluation import computed_once
+from quotelake.functions.text import is_one_of
 
 # The feed's key for each column of a quote.
 FEED_KEYS = {
@@ -163,8 +165,13 @@ def parse_lookups(lookups: DataFrame) -> DataFrame:
     )
 
 
-def lookup_quotes(lookups: DataFrame) -> DataFrame:
-    """The fields of the quote that each single-asset request got back, if it got one."""
+def lookup_quotes(lookups: DataFrame, ids: str | Sequence[str] | None = None) -> DataFrame:
+    """The fields of the quote that each single-asset request got back, if it got one.
+
+    With ``ids``, only the requests for those assets are parsed.
+    """
+    if ids is not None:
+        lookups = lookups.where(is_one_of("requested_id", ids))
     return (
         parse_lookups(lookups.where(_answered()))
         .where(F.col("quote").isNotNull())

@@ -17,6 +17,7 @@ class Files:
         context = spark.sparkContext
         self._path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(context._jsc.hadoopConfiguration())
+        self._own: set[str] = set()
 
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
@@ -67,15 +68,29 @@ class Files:
         finally:
             stream.close()
 
+    def new_path(self, parent: str, prefix: str = "") -> str:
+        """A name for a folder that nothing else uses; only such folders can be removed again."""
+        path = f"{parent}/{prefix}{uuid4().hex}"
+        self._own.add(path)
+        return path
+
+    def remove_own(self, path: str) -> None:
+        """Remove a folder that this object named with ``new_path``, or one of its subfolders."""
+        parent, _, name = path.rpartition("/")
+        if path not in self._own and (parent not in self._own or name in ("", ".", "..")):
+            raise PermissionError(f"{path} was not made by this run")
+        self._system.delete(self._path(path), True)
+        self._own.discard(path)
+
     @contextmanager
     def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
         """Make a folder under a new name, and remove it with its content when the block ends."""
-        folder = f"{parent}/{prefix}-{uuid4().hex}"
+        folder = self.new_path(parent, f"{prefix}-")
         self.make_folder(folder)
         try:
             yield folder
         finally:
-            self._system.delete(self._path(folder), True)
+            self.remove_own(folder)
 
     def create_text(self, path: str, text: str) -> bool:
         """Make a new file appear whole under its name; false if the name is already taken."""

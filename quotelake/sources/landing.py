@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotelake.sources.files import Files
 from quotelake.sources.schemas import Table
@@ -20,6 +21,12 @@ def read_files(spark: SparkSession, path: str, table: Table) -> DataFrame:
     return spark.read.schema(table.ddl).parquet(path).select(*table.columns)
 
 
+def read_landed(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Like ``read_files``, with each file's time as ``landed_at``; a filter on it skips files."""
+    landed_at = F.unix_millis("_metadata.file_modification_time").alias("landed_at")
+    return spark.read.schema(table.ddl).parquet(path).select(*table.columns, landed_at)
+
+
 def stream_files(
     spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from datetime import date
 from typing import NamedTuple
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +17,14 @@ ANY_DAY = "any"
 
 
 class Folder(NamedTuple):
-    """Parquet files of one write, holding rows of one ISO date or of ``ANY_DAY``."""
+    """Parquet files of one write, holding rows of one ISO date or of ``ANY_DAY``.
+
+    ``last_id`` is their highest row id, where the table asks for it to be noted.
+    """
 
     path: str
     day: str = ANY_DAY
+    last_id: int | None = None
 
     def may_hold(self, period: Period) -> bool:
         """Whether some of its rows can be in the period."""
@@ -64,19 +67,22 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def write_folders(rows: DataFrame, table: Table, root: str, by_day: bool) -> list[Folder]:
-    """Write rows to a place of their own below ``root``.
+def write_folders(rows: DataFrame, table: Table, path: str) -> list[Folder]:
+    """Write rows to a path that does not exist yet.
 
     Rebalancing by date gives evenly sized files: small dates share a task and a busy one is split.
     """
     if missing := table.columns.keys() - set(rows.columns):
         raise ValueError(f"rows for {table.name} lack the columns {sorted(missing)}")
-    path = f"{root}/{table.name}/{uuid4().hex}"
-    rows = conform(rows, table)
-    if not by_day:
+    spark, rows = rows.sparkSession, conform(rows, table)
+    if not table.by_day:
         rows.write.parquet(path)
         return [Folder(path)]
     labelled = rows.withColumn(DAY_COLUMN, day_label(table.time))
     labelled.hint("rebalance", DAY_COLUMN).write.partitionBy(DAY_COLUMN).parquet(path)
-    days = Files(rows.sparkSession, path).subfolders(path)
-    return [Folder(folder, folder.rpartition("=")[2]) for folder in days]
+    days = {folder.rpartition("=")[2]: folder for folder in Files(spark, path).subfolders(path)}
+    last_ids = {}
+    if days and table.notes_last_id:
+        ids = spark.read.schema(f"id bigint, {DAY_COLUMN} string").parquet(path)
+        last_ids = dict(ids.groupBy(DAY_COLUMN).max("id").collect())
+    return [Folder(folder, day, last_ids.get(day)) for day, folder in days.items()]

@@ -23,6 +23,7 @@ class Table:
     ``time`` names the column that dates a row. Tables that grow with the data are stored
     ``by_day`` of that column, so that a job reads and replaces only the dates it needs.
     ``lineage`` columns record where a row came from; they are null on rows imported from elsewhere.
+    A table that ``notes_last_id`` can number new rows without opening its other dates.
     """
 
     name: str
@@ -31,6 +32,7 @@ class Table:
     time: str | None = None
     by_day: bool = False
     lineage: dict[str, str] = field(default_factory=dict)
+    notes_last_id: bool = False
 
     @property
     def stored_columns(self) -> dict[str, str]:
@@ -139,7 +141,7 @@ TICKS = Table(
     {"seq": "bigint", "observed_at": TIME_TYPE, **QUOTE_COLUMNS},
     time="observed_at",
     by_day=True,
-    lineage={"poll_id": "bigint", "position": "int"},
+    lineage={"poll_id": "bigint", "position": "int", "direction": "string"},
 )
 
 ASSETS = Table(
@@ -147,7 +149,7 @@ ASSETS = Table(
     "Latest quote of each asset; created_at is the time of its last update",
     {**QUOTE_COLUMNS, "created_at": TIME_TYPE},
     time="created_at",
-    lineage={"origin_id": "bigint", "origin_position": "int"},
+    lineage={"origin": "string", "origin_id": "bigint", "origin_position": "int"},
 )
 
 PRICE_HISTORY = Table(
@@ -172,6 +174,14 @@ PRICE_HISTORY = Table(
     },
 )
 
+WATCH_HISTORY = Table(
+    "watch_history",
+    "Prices of a closely polled watchlist, from a second feed",
+    PRICE_HISTORY.columns,
+    time="timestamp",
+    by_day=True,
+)
+
 VOLATILITY_ANALYSIS = Table(
     "volatility_analysis",
     "Volatility class of each asset at an analysis run",
@@ -179,6 +189,7 @@ VOLATILITY_ANALYSIS = Table(
     time="analysis_date",
     by_day=True,
     lineage={"asset_id": "string"},
+    notes_last_id=True,
 )
 
 TOP_MOVERS = Table(
@@ -205,6 +216,7 @@ MARKET_TRENDS = Table(
     ),
     time="analysis_date",
     by_day=True,
+    notes_last_id=True,
 )
 
 MARKET_SENTIMENT = Table(
@@ -241,6 +253,7 @@ RANKING_HISTORY = Table(
     time="snapshot_date",
     by_day=True,
     lineage={"asset_id": "string"},
+    notes_last_id=True,
 )
 
 REPORTS = Table(

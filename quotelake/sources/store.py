@@ -3,27 +3,26 @@
 Plain Parquet cannot be updated in place safely. A job therefore writes its rows to new folders
 and then publishes one small version file that lists the folders of every table. Readers see all
 of a job's changes or none, a job that stops halfway has changed nothing, and no file is ever
-overwritten or deleted.
+overwritten. Files are deleted only by ``Store.reclaim``, and only by the run that wrote them.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import date, timedelta
+from time import monotonic
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from quotelake.functions.clock import Period
+from quotelake.functions.clock import Period, on_dates, whole_day
 from quotelake.sources.catalog import Catalog, fingerprint
 from quotelake.sources.files import Files
 from quotelake.sources.layout import ANY_DAY, Folder, day_label, read_folders, write_folders
 from quotelake.sources.schemas import Table
 from quotelake.sources.scratch import pin
 
-# Below this size, splitting imported rows by date would only make tiny files.
-SMALL_TABLE_BYTES = 32 * 2**20
-
 
 class ConcurrentChange(RuntimeError):
     """Another job changed the same rows first. Nothing was published; run the job again."""
@@ -65,6 +64,12 @@ class Snapshot:
         folders = [folder for folder in self.folders(table) if folder.may_hold(period)]
         return read_folders(self.spark, table, folders).where(period.holds(table.time))
 
+    def read_dates(self, table: Table, days: Collection[date]) -> DataFrame:
+        """The rows of some dates; the folders of the dates between them are not opened."""
+        labels = {ANY_DAY, *(day.isoformat() for day in days)}
+        folders = [folder for folder in self.folders(table) if folder.day in labels]
+        return read_folders(self.spark, table, folders).where(on_dates(table.time, days))
+
     def folders_dated_like(self, table: Table, rows: DataFrame, time: str) -> list[Folder]:
         """The folders that can hold rows dated like any of ``rows``."""
         folders = self.folders(table)
@@ -85,6 +90,7 @@ class Transaction(Snapshot):
         super().__init__(store.spark, base.version, base.tables, base.marks)
         self._store = store
         self.changed: set[Table] = set()
+        self.written: list[Folder] = []
 
     def create(self, *tables: Table) -> None:
         """Add empty tables, leaving existing ones alone."""
@@ -102,12 +108,15 @@ class Transaction(Snapshot):
         """Make ``rows`` the whole table."""
         self._swap(table, self.folders(table), self._write(table, rows))
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows. A table that is not stored by day stays a single folder."""
-        if table.by_day:
-            self._swap(table, [], self._write(table, rows))
-        else:
-            self.overwrite(table, _combined(table, self.read(table), rows))
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows, and return those of the folders that this wrote.
+
+        A table that is not stored by day stays a single folder.
+        """
+        old = [] if table.by_day else self.folders(table)
+        new = self._write(table, rows if table.by_day else _combined(table, self.read(table), rows))
+        self._swap(table, old, new)
+        return read_folders(self.spark, table, new)
 
     def delete(self, table: Table, period: Period) -> None:
         """Remove the rows of a period. Whole dates are dropped without being read."""
@@ -127,6 +136,12 @@ class Transaction(Snapshot):
         else:
             self.replace_where(table, period.holds(table.time), rows)
 
+    def replace_dates(self, table: Table, days: Collection[date], rows: DataFrame) -> None:
+        """Put ``rows`` in place of the rows of some dates, leaving the dates between them alone."""
+        for day in days:
+            self.delete(table, whole_day(day))
+        self.append(table, rows)
+
     def replace_where(self, table: Table, outdated: Column, rows: DataFrame) -> None:
         """Put ``rows`` in place of the rows that meet a condition, rewriting the table."""
         others = self.read(table).where(~outdated.eqNullSafe(True))
@@ -152,11 +167,7 @@ class Transaction(Snapshot):
         rows = read_folders(self.spark, table, folders)
         if keep is not None:
             rows = rows.where(keep)
-        by_day = table.by_day and (
-            any(folder.day != ANY_DAY for folder in folders)
-            or sum(Files(self.spark, f.path).size(f.path) for f in folders) > SMALL_TABLE_BYTES
-        )
-        self._swap(table, folders, write_folders(rows, table, self._store.root, by_day))
+        self._swap(table, folders, self._write(table, rows))
 
     def move_onto(self, base: Snapshot, newer: Snapshot) -> None:
         """Carry the changes over to a newer version, unless it changed the same dates or marks."""
@@ -174,7 +185,10 @@ class Transaction(Snapshot):
         self.marks, self.tables = newer.marks | marks, newer.tables | tables
 
     def _write(self, table: Table, rows: DataFrame) -> list[Folder]:
-        return write_folders(rows, table, self._store.root, table.by_day)
+        path = self._store.files.new_path(f"{self._store.root}/{table.name}")
+        folders = write_folders(rows, table, path)
+        self.written.extend(folders)
+        return folders
 
     def _swap(self, table: Table, old: list[Folder], new: list[Folder]) -> None:
         gone = set(old)
@@ -193,6 +207,8 @@ class Store:
         self.root = self.files.qualified(str(root))
         database = database or f"quotelake_{fingerprint(self.root)}"
         self.catalog = Catalog(spark, database, f"{self.root}/catalog")
+        self._written: set[str] = set()
+        self._unused_since: dict[str, float] = {}
 
     def snapshot(self) -> Snapshot:
         """The newest published state; it stays readable whatever is published later."""
@@ -218,6 +234,27 @@ class Store:
         yield changes
         if changes.changed or changes.marks != base.marks:
             self._publish(base, changes)
+        self._written.update(folder.path for folder in changes.written)
+
+    def reclaim(self, grace: timedelta = timedelta(0)) -> list[str]:
+        """Delete the folders that this object wrote and that are no longer in use; return them.
+
+        A folder goes once it has been found unused for ``grace``, which must outlast any reader of
+        an older version. Attached input and the folders of other runs are never touched; see
+        ``superseded_folders`` for the latter.
+        """
+        written, now = set(self._written), monotonic()
+        used = {folder.path for folders in self.snapshot().tables.values() for folder in folders}
+        due = [
+            path
+            for path in sorted(written - used)
+            if now - self._unused_since.setdefault(path, now) >= grace.total_seconds()
+        ]
+        for path in due:
+            self.files.remove_own(path)
+            self._written.remove(path)
+            del self._unused_since[path]
+        return due
 
     def superseded_folders(self) -> list[str]:
         """Folders of this store that the newest version does not use.

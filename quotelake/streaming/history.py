@@ -54,16 +54,18 @@ def start_sliding_volatility(
     depend on the order of arrival.
     """
 
-    def add(changes: Transaction, added: DataFrame, first: date, last: date) -> None:
-        touched, affected = clock.dates(first, last), clock.dates(first, last + DAY)
-        slots = changes.read(SLOT_SUMS, clock.dates(first - DAY, last + DAY)).unionByName(added)
-        totals = _added_up(slots.where(touched.holds("slot_end")), "slot_end")
-        windows = sliding_windows(slots, changes.read(ASSETS)).where(affected.holds("window_end"))
+    def add(changes: Transaction, added: DataFrame, touched: set[date]) -> None:
+        affected = touched | {day + DAY for day in touched}
+        stored = changes.read_dates(SLOT_SUMS, affected | {day - DAY for day in touched})
+        slots = stored.unionByName(added)
+        totals = _added_up(slots.where(clock.on_dates("slot_end", touched)), "slot_end")
+        windows = sliding_windows(slots, changes.read(ASSETS))
+        windows = windows.where(clock.on_dates("window_end", affected))
         concurrently(
             store.spark,
             [
-                lambda: changes.replace(SLOT_SUMS, touched, totals),
-                lambda: changes.replace(SLIDING_VOLATILITY, affected, windows),
+                lambda: changes.replace_dates(SLOT_SUMS, touched, totals),
+                lambda: changes.replace_dates(SLIDING_VOLATILITY, affected, windows),
             ],
         )
 

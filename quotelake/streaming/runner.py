@@ -51,11 +51,13 @@ class StreamOptions:
     ``interval`` is the time between micro-batches; ``None`` processes what has landed and stops.
     Without ``lateness`` no row is ever dropped and state is kept for good. With it, state is let
     go that long after its time, and rows that arrive later than that may be ignored.
+    With ``reclaim_after``, the stream deletes its own folders once they have been unused that long.
     """
 
     interval: timedelta | None = timedelta(minutes=5)
     files_per_batch: int | None = None
     lateness: timedelta | None = None
+    reclaim_after: timedelta | None = None
 
 
 CONTINUOUS = StreamOptions()
@@ -101,10 +103,16 @@ def start(
     options: StreamOptions,
 ) -> StreamingQuery:
     """Start or resume a stream whose checkpoint is kept in the store, beside its tables."""
+
+    def process(batch: DataFrame, number: int) -> None:
+        write_batch(_in_session(store.spark, batch), number)
+        if options.reclaim_after is not None:
+            store.reclaim(options.reclaim_after)
+
     writer = (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{store.root}/checkpoints/{name}")
-        .foreachBatch(lambda batch, number: write_batch(_in_session(store.spark, batch), number))
+        .foreachBatch(process)
     )
     if options.interval is None:
         writer = writer.trigger(availableNow=True)
@@ -136,29 +144,34 @@ def adding_writer(
     name: str,
     summarise: Callable[[DataFrame], DataFrame],
     time: str,
-    add: Callable[[Transaction, DataFrame, date, date], None],
+    add: Callable[[Transaction, DataFrame, set[date]], None],
 ) -> Callable[[DataFrame, int], None]:
     """A batch writer that adds each batch's summary to stored totals exactly once.
 
-    ``add`` also gets the first and last date of the summary's ``time`` column. The batch number is
-    published together with the totals, so a batch that is replayed after a stop is skipped.
+    ``add`` also gets the dates in the summary's ``time`` column. The batch number is published
+    together with the totals, so a batch that is replayed after a stop is skipped.
     """
     applied = f"last_batch.{name}"
 
     def write(batch: DataFrame, number: int) -> None:
         summary = pin(summarise(batch))
-        first, last = summary.agg(F.min(day_of(time)), F.max(day_of(time))).first()
+        days = dates_in(summary, time)
         with store.transaction() as changes:
             done = changes.marks.get(applied, -1)
             if number < done:
                 raise RuntimeError(f"the checkpoint of {name} is older than its tables")
-            if first is not None and number > done:
-                add(changes, summary, first, last)
+            if days and number > done:
+                add(changes, summary, days)
                 changes.marks[applied] = number
 
     return write
 
 
+def dates_in(rows: DataFrame, time: str) -> set[date]:
+    """The dates that a time column falls on."""
+    return {day for (day,) in rows.select(day_of(time)).distinct().collect()}
+
+
 def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
     """Continue a micro-batch in the job's session; a stream's own has adaptive execution off."""
     return spark.range(0).select().limit(0).unionByName(batch, allowMissingColumns=True)

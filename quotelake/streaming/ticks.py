@@ -27,6 +27,7 @@ from quotelake.sources.schemas import (
     TIME_TYPE,
     Table,
 )
+from quotelake.sources.scratch import pin
 from quotelake.sources.store import Store, Transaction
 from quotelake.streaming import runner
 from quotelake.streaming.runner import CONTINUOUS, EXPIRY, StreamOptions
@@ -192,13 +193,18 @@ def start_quoted_spells(
 ) -> StreamingQuery:
     """Keep the spells in which each asset was quoted without a gap of more than six hours.
 
-    Spells are stored by the date they end, so a batch reopens only those that it can reach.
+    Spells are stored by the date they end, so a batch reopens only those that it can reach, and
+    rewrites only the dates on which a spell changes.
     """
 
-    def extend(changes: Transaction, pieces: DataFrame, first: date, last: date) -> None:
-        reach = clock.dates(first - DAY, None)
-        spells = join_spells(changes.read(QUOTED_SPELLS, reach).unionByName(pieces))
-        changes.replace(QUOTED_SPELLS, reach, spells)
+    def extend(changes: Transaction, pieces: DataFrame, days: set[date]) -> None:
+        reachable = changes.read(QUOTED_SPELLS, clock.dates(min(days) - DAY, None))
+        before = reachable.join(pieces, "id", "left_semi")
+        after = pin(join_spells(before.unionByName(pieces)))
+        changed = runner.dates_in(before.subtract(after).union(after.subtract(before)), "last_at")
+        others = changes.read_dates(QUOTED_SPELLS, changed).join(pieces, "id", "left_anti")
+        rows = others.unionByName(after.where(clock.on_dates("last_at", changed)))
+        changes.replace_dates(QUOTED_SPELLS, changed, rows)
 
     new_ticks = _once(_landed(store, input_dir, options), DAY, options)
     write = runner.adding_writer(store, QUOTED_SPELLS.name, spell_pieces, "first_at", extend)
