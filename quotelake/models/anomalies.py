@@ -1,15 +1,18 @@
 """Finding history rows that are unusual for their own asset.
 
-An asset's normal behaviour is the median and spread of four signals: its price level, its price
-step per root hour, its volume, and the supply that cap and price imply. Medians and quartiles are
-not pulled along by the anomalies themselves. A row's signals, in units of those spreads, give its
-score, and their pattern gives its kind:
+An asset's normal behaviour is the median and spread of five signals: its price level, its price
+step per root hour, its volume, the surge of that volume, and the supply that cap and price imply.
+Medians and quartiles are not pulled along by the anomalies themselves. The fewer quotes an asset
+has, the more its spreads lean on those of the whole market. Every row with an asset and a time is
+scored. Its signals, in units of the spreads, give its score, and their pattern gives its kind:
 
 - ``zero_price``: a price of zero or less;
 - ``bad_print``: the price left the level that the market cap implies;
-- ``lost_peg``: an asset that holds one price is well away from it;
-- ``pump`` and ``dump``: a jump up or down on unusually high volume;
-- ``frozen``: an asset that normally moves repeats one price over several quotes.
+- ``cap_slip``: the market cap left the level that the price implies;
+- ``lost_peg``: an asset that holds at one dollar is well away from it;
+- ``pump`` and ``dump``: a jump up or down on unusually high or surging volume;
+- ``frozen``: an asset that normally moves repeats one price over several quotes;
+- ``unusual``: none of these, but several signals are far out at once.
 """
 
 from __future__ import annotations
@@ -20,104 +23,152 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotelake.functions.moments import varies
 from quotelake.operators.joins import join_lookup
 from quotelake.operators.ordered import OrderedGroups
 from quotelake.operators.prices import ASSET, HISTORY_ORDER, placed_prices
 from quotelake.sources.schemas import CAP, PRICE, VOLUME
 from quotelake.sources.scratch import pin
 
-MIN_ROWS_TO_LEARN = 12
 JUMP_SPREADS = 6.0
 VOLUME_SPREADS = 2.0
+# No signal adds more than JUMP_SPREADS to the joint score, so none reaches this alone.
+JOINT_SPREADS = 7.0
 PEG_SPREAD = 0.005
 PEG_BREAK = 0.03
 MAX_USUAL_REPEAT_SHARE = 0.5
+# The market's spread of a signal weighs as much as this many of the asset's own quotes.
+PRIOR_QUOTES = 8
 
 # The least spread of each signal, so that a quiet asset's rounding noise is not an event.
-LEAST_SPREAD = {"level": 0.001, "step": 0.002, "volume": 0.1, "supply": 0.05}
+LEAST_SPREAD = {"step": 0.002, "volume": 0.1, "surge": 0.1, "supply": 0.05}
 
+_SHORTEST_STEP_HOURS = 1 / 12
 _QUARTILE_RANGE_OF_NORMAL = 1.349
 _QUANTILE_ACCURACY = 200
 _EARLIER = ("back1", "back2", "back3")
+_QUOTE = (ASSET, "timestamp", PRICE, CAP, VOLUME)
 
 
 def signals(history: DataFrame) -> DataFrame:
-    """Each placed history row with its signals, and whether it repeats the prices before it."""
-    price, time = F.col(PRICE), F.col("timestamp")
-    rows = OrderedGroups(placed_prices(history), [ASSET], HISTORY_ORDER).lags(
-        F.struct("timestamp", PRICE), _EARLIER
+    """Each distinct quote with its signals, and whether it repeats the prices before it.
+
+    A quote that was loaded several times counts once, under its lowest id.
+    """
+    placed, price = placed_prices(history), F.col(PRICE)
+    quotes = placed.groupBy(*_QUOTE).agg(F.min("id").alias("id"))
+    rows = OrderedGroups(quotes, [ASSET], HISTORY_ORDER, sample_from=placed).lags(
+        F.struct(*_QUOTE[1:]), _EARLIER
     )
 
     def hours_since(row: str) -> Column:
-        return (time - F.col(f"{row}.timestamp")).cast("bigint") / 3600
+        return (F.col("timestamp") - F.col(f"{row}.timestamp")).cast("bigint") / 3600
 
-    move = F.ln(price) - F.ln(f"back1.{PRICE}")
+    def growth(name: str) -> Column:
+        return F.ln(name) - F.ln(f"back1.{name}")
+
+    # A real move shows in both price and cap; a bad print, and the return from it, only in one.
+    move = F.when(F.abs(growth(CAP)) < F.abs(growth(PRICE)), growth(CAP)).otherwise(growth(PRICE))
+    root_hours = F.sqrt(F.greatest(hours_since("back1"), F.lit(_SHORTEST_STEP_HOURS)))
     unchanged = reduce(and_, (price == F.col(f"{row}.{PRICE}") for row in _EARLIER))
     return rows.select(
-        "id",
-        ASSET,
-        "timestamp",
-        PRICE,
+        *_QUOTE,
         F.ln(price).alias("level"),
-        (move / F.sqrt(F.greatest(hours_since("back1"), F.lit(1)))).alias("step"),
+        growth(PRICE).alias("price_growth"),
+        F.when(hours_since("back1") > 0, move / root_hours).alias("step"),
         F.ln(VOLUME).alias("volume"),
+        growth(VOLUME).alias("surge"),
         (F.ln(CAP) - F.ln(price)).alias("supply"),
         (unchanged & (hours_since(_EARLIER[-1]) > 0)).alias("repeats"),
-        (~time.eqNullSafe(F.col("back1.timestamp"))).alias("new_instant"),
     )
 
 
 def profiles(rows: DataFrame) -> DataFrame:
-    """Per asset with enough rows: the median and robust spread of each signal.
-
-    Each instant counts once, so that a quote which was loaded many times does not become the norm.
-    """
-
-    def median_and_spread(name: str) -> list[Column]:
-        quartiles = F.percentile_approx(name, [0.25, 0.5, 0.75], _QUANTILE_ACCURACY)
-        spread = (quartiles[2] - quartiles[0]) / _QUARTILE_RANGE_OF_NORMAL
-        return [
-            quartiles[1].alias(f"{name}_median"),
-            F.greatest(spread, F.lit(LEAST_SPREAD[name])).alias(f"{name}_spread"),
-        ]
-
-    return (
-        rows.where("new_instant")
-        .groupBy(ASSET)
-        .agg(
-            F.count("level").alias("priced_rows"),
-            F.avg(F.col("repeats").cast("int")).alias("repeat_share"),
-            *(column for name in LEAST_SPREAD for column in median_and_spread(name)),
-        )
-        .where(F.col("priced_rows") >= MIN_ROWS_TO_LEARN)
+    """Per asset: each signal's median and spread, its share of repeats, and any peg."""
+    summaries = [
+        F.struct(
+            F.count(name).alias("quotes"),
+            F.percentile_approx(name, [0.25, 0.5, 0.75], _QUANTILE_ACCURACY).alias("quartiles"),
+        ).alias(name)
+        for name in ("level", *LEAST_SPREAD)
+    ]
+    repeat_share = F.count_if("repeats") / (F.count("repeats") + PRIOR_QUOTES)
+    habits = [repeat_share.alias("repeat_share"), varies(F.col("level")).alias("moves")]
+    own = pin(rows.groupBy(ASSET).agg(*habits, *summaries))
+
+    def quartile(name: str, which: int) -> Column:
+        return F.col(f"{name}.quartiles")[which - 1]
+
+    def own_spread(name: str) -> Column:
+        return (quartile(name, 3) - quartile(name, 1)) / _QUARTILE_RANGE_OF_NORMAL
+
+    def market_spread(name: str) -> Column:
+        weight = F.greatest(F.least(f"{name}.quotes", F.lit(4 * PRIOR_QUOTES)) - 1, F.lit(0))
+        return F.try_divide(F.sum(weight * own_spread(name)), F.sum(weight)).alias(name)
+
+    market = own.agg(*map(market_spread, LEAST_SPREAD)).first()
+
+    def spread(name: str) -> Column:
+        quotes = F.col(f"{name}.quotes")
+        pooled = quotes * F.zeroifnull(own_spread(name)) + PRIOR_QUOTES * (market[name] or 0.0)
+        return F.greatest(pooled / (quotes + PRIOR_QUOTES), F.lit(LEAST_SPREAD[name]))
+
+    # One tight side is enough, as a lost peg can fill a quarter of a short series.
+    low, level, high = (quartile("level", which) for which in (1, 2, 3))
+    pegged = (F.abs(level) < PEG_SPREAD) & (F.least(level - low, high - level) < PEG_SPREAD / 2)
+    return own.select(
+        ASSET,
+        "repeat_share",
+        F.coalesce(pegged, F.lit(False)).alias("pegged"),
+        "moves",
+        *(quartile(name, 2).alias(f"{name}_median") for name in LEAST_SPREAD),
+        *(spread(name).alias(f"{name}_spread") for name in LEAST_SPREAD),
     )
 
 
-def price_anomalies(history: DataFrame) -> DataFrame:
-    """The anomalous history rows, each with its ``kind``, joint ``score`` and single scores."""
+def scored_quotes(history: DataFrame) -> DataFrame:
+    """Every distinct quote with its single scores, its joint ``score`` and its ``kind`` or null."""
 
     def distance(name: str) -> Column:
         return F.col(name) - F.col(f"{name}_median")
 
+    def spreads(name: str) -> Column:
+        return distance(name) / F.col(f"{name}_spread")
+
     scores = {
-        f"{name}_score": distance(name) / F.col(f"{name}_spread")
-        for name in ("step", "volume", "supply")
+        "step_score": F.col("step") / F.col("step_spread"),
+        "volume_score": F.greatest(spreads("volume"), F.col("surge") / F.col("surge_spread")),
+        "supply_score": spreads("supply"),
     }
-    step, heavy = F.col("step_score"), F.col("volume_score") > VOLUME_SPREADS
-    pegged = F.col("level_spread") < PEG_SPREAD
+    capped = (F.least(F.abs(F.zeroifnull(name)), F.lit(JUMP_SPREADS)) for name in scores)
+    step, pegged = F.col("step_score"), F.col("pegged")
+    heavy = F.col("volume_score") > VOLUME_SPREADS
+    inconsistent = F.abs("supply_score") > JUMP_SPREADS
+    price_held = F.abs("price_growth") < F.abs(distance("supply")) / 2
+    usually_moves = F.col("moves") & (F.col("repeat_share") < MAX_USUAL_REPEAT_SHARE)
     kind = (
         F.when(F.col(PRICE) <= 0, "zero_price")
-        .when(F.abs("supply_score") > JUMP_SPREADS, "bad_print")
-        .when(pegged & (F.abs(distance("level")) > PEG_BREAK), "lost_peg")
+        .when(inconsistent & price_held, "cap_slip")
+        .when(inconsistent, "bad_print")
+        .when(pegged & (F.abs("level") > PEG_BREAK), "lost_peg")
         .when(~pegged & heavy & (step > JUMP_SPREADS), "pump")
         .when(~pegged & heavy & (step < -JUMP_SPREADS), "dump")
-        .when(F.col("repeats") & (F.col("repeat_share") < MAX_USUAL_REPEAT_SHARE), "frozen")
+        .when(F.col("repeats") & usually_moves, "frozen")
+        .when(F.col("score") > JOINT_SPREADS, "unusual")
     )
-    joint = F.sqrt(sum(F.coalesce(F.pow(name, 2), F.lit(0.0)) for name in scores))
     rows = pin(signals(history))
     return (
-        join_lookup(rows, profiles(rows), [ASSET])
+        join_lookup(rows, profiles(rows), [ASSET], "left")
         .withColumns(scores)
-        .select("id", ASSET, "timestamp", PRICE, kind.alias("kind"), joint.alias("score"), *scores)
-        .where(F.col("kind").isNotNull())
+        .withColumn("score", F.sqrt(sum(F.pow(score, 2) for score in capped)))
+        .select(*_QUOTE, kind.alias("kind"), "score", *scores)
     )
+
+
+def price_anomalies(history: DataFrame) -> DataFrame:
+    """The history rows that carry an anomalous quote, each with its kind and scores."""
+    quote = F.struct(*_QUOTE).alias("quote")
+    flagged = scored_quotes(history).where(F.col("kind").isNotNull())
+    verdicts = flagged.select(quote, *flagged.columns[len(_QUOTE) :])
+    rows = history.select("id", ASSET, "timestamp", PRICE, quote)
+    return join_lookup(rows, verdicts, ["quote"]).drop("quote")

@@ -23,7 +23,7 @@ MIN_EARLIER_CLOSES = 10
 
 _RECENT_CLOSES = 30
 _PRIOR_MOVE = 0.02
-_MIN_CALIBRATION_CASES = 30
+_PRIOR_CASES = 30
 _LARGEST_MULTIPLE = 20.0
 _WIDEST_LOG_RANGE = 50.0
 
@@ -53,15 +53,17 @@ def cases(history: DataFrame) -> DataFrame:
 
 
 def calibrate(training: DataFrame, coverage: float = COVERAGE) -> float:
-    """The multiple of the usual move that covers the wanted share of the training moves."""
+    """The multiple of the usual move that covers the wanted share of the training moves.
+
+    What normally distributed moves would need counts as a few more cases, so that the multiple
+    passes smoothly from theory to experience as the history grows.
+    """
     # On a fixed grid the exact percentile needs little memory and does not depend on row order.
     surprise = F.least(F.abs("log_return") / F.col("usual_move"), F.lit(_LARGEST_MULTIPLE))
     gridded = F.ceil(surprise * 100) / 100
     count, multiple = training.agg(F.count("*"), F.percentile(gridded, coverage)).first()
-    if count < _MIN_CALIBRATION_CASES:
-        normal = NormalDist()
-        return normal.inv_cdf((1 + coverage) / 2) / normal.inv_cdf(0.75)
-    return multiple
+    prior = NormalDist().inv_cdf((1 + coverage) / 2) / NormalDist().inv_cdf(0.75)
+    return (count * (multiple or 0.0) + _PRIOR_CASES * prior) / (count + _PRIOR_CASES)
 
 
 def backtest(history: DataFrame, first_test_day: date, coverage: float = COVERAGE) -> DataFrame:
