@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotelake.functions.bands import SIGNIFICANCE
@@ -40,8 +40,14 @@ def daily_returns(history: DataFrame) -> DataFrame:
     )
 
 
-def smoothed_volatility(returns: DataFrame, decay: float = DAILY_DECAY) -> DataFrame:
-    """Add ``volatility``: the root of the exponentially weighted mean of the squared returns.
+def with_period(daily: DataFrame) -> DataFrame:
+    """Add ``period``: the number of earlier rows that the asset has, by ``trade_date``."""
+    by_date = Window.partitionBy(ASSET).orderBy("trade_date")
+    return daily.withColumn("period", F.row_number().over(by_date) - 1)
+
+
+def with_decayed_sum(periods: DataFrame, name: str, added: Column, decay: float) -> DataFrame:
+    """Add a column that is, in each of an asset's periods, ``decay`` times itself plus ``added``.
 
     The recurrence is unrolled into a running sum of terms scaled by ``decay ** -step``. To keep
     that power finite, steps restart in blocks so long that only the previous block still matters.
@@ -49,21 +55,31 @@ def smoothed_volatility(returns: DataFrame, decay: float = DAILY_DECAY) -> DataF
     if not 0 < decay < 1:
         raise ValueError("decay must lie between 0 and 1")
     block_length = math.ceil(math.log(_NEGLIGIBLE_WEIGHT, decay))
-    asset = Window.partitionBy(ASSET)
-    index, step = F.col("_index"), F.col("_index") % block_length
-    weight = F.when(index == 0, 1.0).otherwise(1 - decay)
-    this_block = F.sum("_term").over(Window.partitionBy(ASSET, "_block").orderBy("_index"))
-    last_block = F.sum("_term").over(asset.orderBy("_block").rangeBetween(-1, -1))
+    step = F.col("period") % block_length
+    blocks = Window.partitionBy(ASSET).orderBy("_block")
+    this_block = F.sum("_term").over(Window.partitionBy(ASSET, "_block").orderBy("period"))
+    last_block = F.sum("_term").over(blocks.rangeBetween(-1, -1))
     carried = F.coalesce(last_block, F.lit(0.0)) * decay**block_length
     return (
-        returns.withColumn("_index", F.row_number().over(asset.orderBy("trade_date")) - 1)
-        .withColumn("_block", F.floor(index / block_length))
-        .withColumn("_term", weight * F.pow("log_return", 2) * F.pow(decay, -step))
-        .withColumn("volatility", F.sqrt(F.pow(decay, step) * (this_block + carried)))
-        .drop("_index", "_block", "_term")
+        periods.withColumn("_block", F.floor(F.col("period") / block_length))
+        .withColumn("_term", added * F.pow(decay, -step))
+        .withColumn(name, F.pow(decay, step) * (this_block + carried))
+        .drop("_block", "_term")
     )
 
 
+def with_exponential_mean(periods: DataFrame, name: str, value: Column, decay: float) -> DataFrame:
+    """Add a mean that starts at the first value and moves ``1 - decay`` towards each next one."""
+    weight = F.when(F.col("period") == 0, 1.0).otherwise(1 - decay)
+    return with_decayed_sum(periods, name, weight * value, decay)
+
+
+def smoothed_volatility(returns: DataFrame, decay: float = DAILY_DECAY) -> DataFrame:
+    """Add ``volatility``: the root of the exponentially weighted mean of the squared returns."""
+    squares = with_exponential_mean(with_period(returns), "variance", F.pow("log_return", 2), decay)
+    return squares.select(*returns.columns, F.sqrt("variance").alias("volatility"))
+
+
 def return_correlations(
     history: DataFrame, assets: DataFrame, count: int = MATRIX_ASSETS
 ) -> DataFrame:

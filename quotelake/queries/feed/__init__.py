@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.operators import assets, quotes
+from quotelake.operators import assets, directory, quotes
 from quotelake.plans import ingest, scheduled
 from quotelake.queries.inputs import AS_OF, read_table, working_store
 from quotelake.sources import feed
@@ -20,9 +21,22 @@ def feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.list_quotes(read_table(spark, data_dir, FEED_RESPONSES))
 
 
-def feed_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_lookup(
+    spark: SparkSession, data_dir: str, ids: str | Sequence[str] | None = None
+) -> DataFrame:
     """The raw quote that each single-asset request got back."""
-    return feed.lookup_quotes(read_table(spark, data_dir, FEED_LOOKUPS))
+    return feed.lookup_quotes(read_table(spark, data_dir, FEED_LOOKUPS), ids)
+
+
+def asset_directory(
+    spark: SparkSession,
+    data_dir: str,
+    ids: str | Sequence[str] | None = None,
+    listed: int | None = None,
+) -> DataFrame:
+    """Each asset's freshest valid quote from lookups and the store, by id or as a rank list."""
+    stored, lookups = (read_table(spark, data_dir, table) for table in (ASSETS, FEED_LOOKUPS))
+    return directory.asset_directory(stored, lookups, ids, listed)
 
 
 def normalize_ticks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.functions.clock import last_24_hours, up_to
-from quotelake.operators import assets, prices, returns, sketches
+from quotelake.operators import assets, indicators, prices, returns, sketches
 from quotelake.plans import backfill
 from quotelake.queries.inputs import AS_OF, read_table, working_store
 from quotelake.sources.schemas import ASSETS, PRICE_HISTORY, TICKS
@@ -61,6 +61,11 @@ def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.market_beta(read_table(spark, data_dir, PRICE_HISTORY))
 
 
+def technical_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moving averages, Bollinger bands and the relative strength index of every asset and day."""
+    return indicators.technical_indicators(read_table(spark, data_dir, PRICE_HISTORY))
+
+
 def approx_active_assets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated number of distinct assets quoted each day and trailing week."""
     return sketches.active_assets(read_table(spark, data_dir, PRICE_HISTORY))

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotelake.plans import analysis, maintenance, scheduled, setup, sql_objects
+from quotelake.functions.clock import DAY, midnight
+from quotelake.operators.selection import stack
+from quotelake.plans import analysis, lifecycle, maintenance, scheduled, setup, sql_objects
 from quotelake.queries.inputs import AS_OF, working_store
 from quotelake.sources.landing import export_path
 from quotelake.sources.schemas import (
     ANALYSIS_TABLES,
     ASSETS,
+    CORE_TABLES,
     DAILY_PERFORMANCE,
     FEED_RESPONSES,
     MARKET_SENTIMENT,
@@ -23,16 +27,20 @@ from quotelake.sources.schemas import (
     RANKING_HISTORY,
     REPORTS,
     SENTIMENT_COLUMNS,
+    TICKS,
     TOP_MOVERS,
     VOLATILITY_ANALYSIS,
     VOLATILITY_COLUMNS,
 )
+from quotelake.sources.scratch import pin
+
+SESSION_MOMENTS = (AS_OF - DAY, midnight(AS_OF), AS_OF, midnight(AS_OF) + 2 * DAY)
 
 
 def typed_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the nine tables, load the given rows, and describe every column as read back."""
     store = working_store(spark, data_dir)
-    setup.set_up(store, import_dir=data_dir)
+    setup.set_up(store, data_dir, CORE_TABLES)
     return setup.describe(store)
 
 
@@ -110,6 +118,26 @@ def sql_surface(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) ->
     return sql_objects.count_rows(spark, *sql_objects.publish_all(store, as_of))
 
 
+def live_views(
+    spark: SparkSession, data_dir: str, moments: Sequence[datetime] = SESSION_MOMENTS
+) -> DataFrame:
+    """Publish the views once, then move the session's clock and query them at each moment."""
+    tables = (VOLATILITY_ANALYSIS, MARKET_SENTIMENT, RANKING_HISTORY)
+    sql_objects.publish_views(working_store(spark, data_dir, *tables))
+    return stack(*(sql_objects.read_clocked_views(spark, moment) for moment in moments))
+
+
+def store_lifecycle(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Take a store through loading, clean-up, retention and a replay; account for every asset."""
+    store = working_store(spark, data_dir, ASSETS, PRICE_HISTORY)
+    inputs = [export_path(data_dir, table) for table in (FEED_RESPONSES, TICKS)]
+    states = lifecycle.run_round(store, *inputs, as_of)
+    lifecycle.take_in(store, *inputs)
+    accounts = pin(lifecycle.asset_accounts(states, store.snapshot()))
+    store.reclaim()
+    return accounts
+
+
 def maintenance_run(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Prune the analysis tables and saved reports, refresh statistics and log the deletions."""
     store = working_store(spark, data_dir, ASSETS, *ANALYSIS_TABLES)

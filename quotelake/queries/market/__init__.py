@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotelake.functions.clock import since_midnight
 from quotelake.operators import market
 from quotelake.operators.selection import stack
 from quotelake.plans import backfill
@@ -65,7 +66,8 @@ def current_market_sentiment(
 def _on_both_bases(
     spark: SparkSession, data_dir: str, as_of: datetime, result: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    assets, ticks = read_table(spark, data_dir, ASSETS), read_table(spark, data_dir, TICKS)
+    assets = read_table(spark, data_dir, ASSETS)
+    ticks = read_table(spark, data_dir, TICKS, since_midnight(as_of, market.SERIES_DAYS))
     return stack(
         *(
             result(series).select(F.lit(basis).alias("basis"), "*")

@@ -6,10 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotelake.models import anomalies, factor, forecast, next_day, segments, volume
+from quotelake.models import anomalies, factor, forecast, next_day, peers, segments, volume
 from quotelake.operators.returns import daily_returns
 from quotelake.queries.inputs import FIRST_TEST_DAY, read_table
-from quotelake.sources.schemas import ASSETS, PRICE_HISTORY, TICKS
+from quotelake.sources.schemas import ASSETS, PRICE_HISTORY, TICKS, WATCH_HISTORY
 
 
 def market_factor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,3 +46,13 @@ def price_forecast(
 def price_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pumps, bad prints, frozen quotes and lost pegs, judged by each asset's own behaviour."""
     return anomalies.price_anomalies(read_table(spark, data_dir, PRICE_HISTORY))
+
+
+def watch_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pumps, frozen quotes, lost pegs and slips of the cap on the closely polled watchlist."""
+    return anomalies.price_anomalies(read_table(spark, data_dir, WATCH_HISTORY))
+
+
+def similar_assets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each asset's five closest peers by the cosine of their daily returns."""
+    return peers.similar_assets(daily_returns(read_table(spark, data_dir, PRICE_HISTORY)))

@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotelake.functions.clock import whole_day
 from quotelake.operators import identity, quality
 from quotelake.plans import maintenance
 from quotelake.queries.inputs import AS_OF, read_table, working_store
@@ -27,7 +28,8 @@ def _read(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]
 def data_integrity(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The five daily checks on fresh assets, missing prices and today's analysis rows."""
     tables = (ASSETS, VOLATILITY_ANALYSIS, MARKET_SENTIMENT, DAILY_PERFORMANCE)
-    return quality.data_integrity(*_read(spark, data_dir, *tables), as_of)
+    today = (read_table(spark, data_dir, table, whole_day(as_of)) for table in tables)
+    return quality.data_integrity(*today, as_of)
 
 
 def store_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,11 @@ from quotelake.queries.inputs import AS_OF, read_table, working_store
 from quotelake.sources.schemas import ASSETS, MOVER_COLUMNS, RANKING_HISTORY, TICKS, TOP_MOVERS
 
 
-def top_by_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_by_rank(
+    spark: SparkSession, data_dir: str, listed: int = rankings.LIST_LENGTH
+) -> DataFrame:
     """The top ten assets by the feed's rank, with rounded figures and their last update."""
-    return rankings.top_by_rank(read_table(spark, data_dir, ASSETS))
+    return rankings.top_by_rank(read_table(spark, data_dir, ASSETS), listed)
 
 
 def top_volume(spark: SparkSession, data_dir: str) -> DataFrame:

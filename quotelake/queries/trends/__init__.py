@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from quotelake.functions.clock import last_days
-from quotelake.operators import trends
+from quotelake.operators import momentum, trends
 from quotelake.queries.inputs import AS_OF, read_table
 from quotelake.sources.schemas import RANKING_HISTORY, TICKS
 
@@ -28,3 +28,8 @@ def symbol_trends_7d(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
     """Every symbol's mean change and trend over the week's end-of-day ticks."""
     week = read_table(spark, data_dir, TICKS, last_days(as_of, trends.WEEK_DAYS))
     return trends.tick_symbol_trends(week, as_of)
+
+
+def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How ten portfolios, sorted daily by the week's mean change, fared over the whole archive."""
+    return momentum.momentum_backtest(read_table(spark, data_dir, TICKS))
