@@ -28,6 +28,7 @@ INPUT_TABLES = (
     schemas.TICKS,
     schemas.ASSETS,
     schemas.PRICE_HISTORY,
+    schemas.WATCH_HISTORY,
     *schemas.ANALYSIS_TABLES,
 )
 
@@ -139,6 +140,16 @@ def response(poll_id: int, body: list | str | None, at="2025-03-31 12:00", statu
     }
 
 
+def lookup(lookup_id: int, requested_id: str, body: dict | str | None, status=200) -> dict:
+    return {
+        "lookup_id": lookup_id,
+        "observed_at": "2025-03-31 12:00",
+        "requested_id": requested_id,
+        "http_status": status,
+        "body": json.dumps({"data": body}) if isinstance(body, dict) else body,
+    }
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if value is not None and not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
@@ -183,6 +194,10 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     assert_same_rows(result.collect(), connection.sql(statement(name)).fetchall())
 
 
+def files_below(folder: Path) -> dict[Path, bytes]:
+    return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
 def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 

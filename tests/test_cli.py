@@ -49,6 +49,8 @@ def test_load_report_query_and_maintain(spark, store, run, tmp_path):
     assert len(list(tmp_path.glob("out/2025-03-31_180000/*.txt"))) == 6
     joined = "SELECT symbol FROM volatility_analysis NATURAL JOIN current_volatility"
     assert "AAA" in run("sql", joined)
+    run("sql", "SELECT * FROM range(500)", "--output", tmp_path / "answer")
+    assert spark.read.parquet(str(tmp_path / "answer")).count() == 500
 
     result = str(tmp_path / "result")
     query = ["query", "symbol_history", "--symbol", "AAA", "--data", store.root, "--output", result]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -58,7 +60,8 @@ def test_newer_quotes_replace_every_field_and_late_or_bad_ones_none(store):
     assert rows_of(store.read(ingest.REJECTED_QUOTES), "id", "bad_fields") == [("bad", "priceUsd")]
     recorded = [(1, "newer"), (2, "new"), (3, "late")]
     assert rows_of(store.read(PRICE_HISTORY), "id", "cryptocurrency_id") == recorded
-    assert rows_of(store.read(TICKS), "seq", "id") == recorded
+    archived = [(ingest.FEED_SEQS[number], name) for number, name in recorded]
+    assert rows_of(store.read(TICKS), "seq", "id") == archived
 
 
 def test_a_retry_after_a_stop_leaves_assets_and_history_in_step(store):
@@ -120,3 +123,36 @@ def test_replayed_ticks_are_appended_once_under_new_ids(spark, store, arrivals):
     history = store.read(PRICE_HISTORY).selectExpr("id", "struct(origin, origin_id) AS source")
     in_id_order = list(mapping(history, "id", "source").values())
     assert in_id_order == [("poll", 1), *(("tick", seq) for seq in arrivals), ("poll", 2)]
+
+
+def test_a_replay_of_ticks_publishes_nothing_and_takes_no_ids(spark, store):
+    ticks = frame(spark, TICKS, [tick(seq, "a", AS_OF) for seq in (1, 1000)])
+    ingest.append_ticks(store, ticks)
+    version = store.snapshot().version
+    ingest.append_ticks(store, ticks)
+    assert store.snapshot().version == version
+    load(store, response(1, [quote("a")]))
+    assert rows_of(store.read(PRICE_HISTORY), "id") == [(1,), (2,), (3,)]
+
+
+def test_at_one_instant_a_tick_replaces_a_poll_and_a_poll_a_tick(spark, store):
+    load(store, response(1000, [quote("a", priceUsd="1")], AS_OF))
+    for seq in (5, 9000):
+        ticks = frame(spark, TICKS, [tick(seq, "a", AS_OF, price_usd=seq)])
+        merged = ingest.merge_ticks(store, ticks)
+        assert rows_of(merged, "action", "price_usd") == [("updated", seq)]
+    load(store, response(1001, [quote("a", priceUsd="3")], AS_OF))
+    assert rows_of(store.read(ASSETS), "price_usd") == [(3,)]
+    current = mapping(ingest.loaded_quotes(store.snapshot()), "poll_id", "is_current")
+    assert current == {1000: False, 1001: True}
+
+
+def test_a_later_load_gets_only_the_bodies_of_new_files(store, tmp_path, oversized):
+    landing = land(tmp_path / "in", FEED_RESPONSES, [response(1, [quote("old")])])
+    os.utime(tmp_path / "in/0.parquet", (1e9, 1e9))
+    ingest.load_landed(store, landing)
+    land(Path(landing), FEED_RESPONSES, [response(2, [quote("new")])])
+    with mock.patch.object(ingest, "load_responses", wraps=ingest.load_responses) as loading:
+        assert [ingest.load_landed(store, landing) for _ in range(2)] == [(1, 1, 0), (0, 0, 0)]
+    (call,) = loading.call_args_list
+    assert rows_of(call.args[1], "poll_id") == [(2,)]

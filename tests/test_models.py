@@ -11,12 +11,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from quotelake.models import anomalies, forecast, next_day, segments, volume
-from quotelake.operators.returns import smoothed_volatility
+from quotelake.models import anomalies, forecast, next_day, peers, segments, volume
+from quotelake.operators.returns import daily_returns, smoothed_volatility
 from quotelake.queries import models
 from quotelake.queries.inputs import FIRST_TEST_DAY, read_table
 from quotelake.queries.plain_sql import statement
-from quotelake.sources.schemas import ASSETS, CHANGE, PRICE, PRICE_HISTORY, TICKS, VOLUME
+from quotelake.sources.schemas import ASSETS, CAP, CHANGE, PRICE, PRICE_HISTORY, TICKS, VOLUME
 from tests.helpers import assert_same_rows, asset, connect, frame, mapping, price, rows_of, tick
 
 
@@ -218,3 +218,87 @@ def test_planted_anomalies_are_found_and_nothing_else(spark, oversized):
         ("pegged", 70): "lost_peg",
     }
     assert mapping(found, "id", "kind") == {rows[key]["id"]: kind for key, kind in planted.items()}
+
+
+def test_thin_assets_copies_and_jointly_odd_rows(spark):
+    # Made-up hourly prices. At hour 60 neither the step nor the volume is an event by itself.
+    rng, value, rows = random.Random(2), 50.0, []
+    for hour in range(100):
+        value *= 1.025 if hour == 60 else 1 if hour == 30 else 1 + rng.choice([-0.0035, 0.0035])
+        cap = round(value * (5e5 if hour == 80 else 1e6))
+        figures = {CAP: cap, VOLUME: 3000 if hour == 60 else 1000}
+        at = datetime(2025, 3, 1) + timedelta(hours=hour)
+        rows.append(price(hour, "steady", at, round(value, 8), **figures))
+    rows += [rows[hour] | {"id": 1000 + hour} for hour in (29, 30)]
+    rows += [price(-1, "seen once", "2025-03-01", 0)]
+    thin = [(7, 10), (7.01, 10), (7, 11), (7.02, 10), (7.01, 10), (11, 90)]
+    rows += [
+        price(-2 - hour, "thin", f"2025-03-01 0{hour}:00", value, **{VOLUME: volume})
+        for hour, (value, volume) in enumerate(thin)
+    ]
+    found = mapping(anomalies.price_anomalies(frame(spark, PRICE_HISTORY, rows)), "id", "kind")
+    assert found == {60: "unusual", 80: "cap_slip", -1: "zero_price", -7: "pump"}
+
+
+def test_every_zero_price_is_reported_and_few_other_rows(spark, large_dir):
+    found = mapping(models.price_anomalies(spark, large_dir), "id", "kind")
+    placed = connect(large_dir).sql(f"SELECT id, price_usd FROM ({statement('placed_prices')})")
+    prices = dict(placed.fetchall())
+    zeros = {row for row, value in prices.items() if value <= 0}
+    assert zeros == {row for row, kind in found.items() if kind == "zero_price"}
+    assert len(zeros) < len(found) < 0.02 * len(prices)
+
+
+def test_the_watchlists_events_are_found_and_not_their_look_alikes(spark, large_dir):
+    found = mapping(models.watch_anomalies(spark, large_dir), "id", "kind")
+    plain_signs = """
+        WITH quotes AS (
+            SELECT min(id) AS id, cryptocurrency_id, timestamp, price_usd, market_cap_usd AS cap,
+                nullif(volume_usd_24hr, 0) AS volume
+            FROM watch_history
+            WHERE cryptocurrency_id IS NOT NULL AND timestamp IS NOT NULL AND price_usd > 0
+            GROUP BY ALL
+        )
+        SELECT id, CASE
+            WHEN NOT abs(cap / price_usd / median(cap / price_usd) OVER asset - 1) < 0.01 THEN NULL
+            WHEN price_usd = lag(price_usd, 3) OVER ordered THEN 'frozen'
+            WHEN abs(median(price_usd) OVER asset - 1) < 0.002 AND price_usd BETWEEN 0.8 AND 0.96
+                THEN 'lost_peg'
+            WHEN cap / lag(cap) OVER ordered BETWEEN 1.03 AND 1.3
+                AND volume / lag(volume) OVER ordered > 1.7 THEN 'pump'
+            WHEN price_usd = lag(price_usd) OVER ordered THEN 'served twice'
+            WHEN volume / lag(volume) OVER ordered > 1.5
+                AND abs(cap / lag(cap) OVER ordered - 1) < 0.002 THEN 'busy hour'
+        END AS sign
+        FROM quotes
+        WINDOW asset AS (PARTITION BY cryptocurrency_id), ordered AS (asset ORDER BY timestamp, id)
+        QUALIFY sign IS NOT NULL
+    """
+    signs = connect(large_dir).sql(plain_signs).fetchall()
+    for sign in ("frozen", "lost_peg", "pump", "served twice", "busy hour"):
+        expected = None if " " in sign else sign
+        assert np.mean([found.get(row) == expected for row, s in signs if s == sign]) >= 0.9, sign
+
+
+@pytest.mark.parametrize("folder, tile_assets", [("large_dir", 2000), ("awkward_dir", 3)])
+def test_peers_are_nearly_always_the_true_ones(spark, request, folder, tile_assets):
+    data_dir = request.getfixturevalue(folder)
+    table = connect(data_dir).sql(statement("daily_returns")).df()
+    table.columns = ["asset", "day", "value"]
+    vectors = table.pivot(index="asset", columns="day", values="value")
+    vectors = vectors[(vectors.count(axis=1) >= 10) & (vectors.abs().sum(axis=1) > 0)].fillna(0)
+    unit = vectors.div(np.linalg.norm(vectors, axis=1), axis=0)
+    cosines, count = unit @ unit.T, min(5, len(unit) - 1)
+    least = dict(zip(unit.index, np.sort(cosines.to_numpy())[:, -1 - count]))
+    returns = daily_returns(read_table(spark, data_dir, PRICE_HISTORY))
+    found = rows_of(peers.similar_assets(returns, tile_assets=tile_assets))
+    assert [row[:2] for row in found] == [(a, p + 1) for a in sorted(least) for p in range(count)]
+    assert len({(own, peer) for own, _, peer, _ in found if own != peer}) == len(found) > 0
+    assert [row[3] for row in found] == pytest.approx([cosines.at[r[0], r[2]] for r in found])
+    assert np.mean([similarity >= least[own] - 0.02 for own, _, _, similarity in found]) >= 0.93
+
+
+def test_the_forecast_multiple_moves_smoothly_from_its_prior(spark):
+    cases = spark.range(31).selectExpr("id", "0.05 AS log_return", "0.01 AS usual_move")
+    multiples = [forecast.calibrate(cases.where(f"id < {count}")) for count in (0, 29, 30, 31)]
+    assert multiples == sorted(set(multiples)) and multiples[3] - multiples[1] < 0.1

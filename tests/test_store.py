@@ -1,9 +1,9 @@
-"""The store publishes whole changes only, reads only what it needs, and never removes a file."""
+"""The store publishes whole changes only, reads only what it needs, and removes only its own."""
 
 from __future__ import annotations
 
 import shutil
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
@@ -16,9 +16,9 @@ from quotelake.queries.inputs import read_table, working_store
 from quotelake.session import concurrently
 from quotelake.sources import scratch
 from quotelake.sources.layout import ANY_DAY, Folder
-from quotelake.sources.schemas import ASSETS, CORE_TABLES, PRICE_HISTORY
+from quotelake.sources.schemas import ASSETS, CORE_TABLES, PRICE_HISTORY, TICKS
 from quotelake.sources.store import ConcurrentChange, Store
-from tests.helpers import Stopped, asset, fill, frame, land, mapping, price, rows_of
+from tests.helpers import Stopped, asset, files_below, fill, frame, land, mapping, price, rows_of
 
 PRICES = [
     price(1, "a", "2025-03-01 10:00", 1),
@@ -33,10 +33,6 @@ def ids(rows) -> list:
     return [row_id for (row_id,) in rows_of(rows, "id")]
 
 
-def files_below(folder: Path) -> dict[Path, bytes]:
-    return {path: path.read_bytes() for path in folder.rglob("*") if path.is_file()}
-
-
 def test_a_table_that_was_never_written_is_empty_and_typed(store):
     assert store.read(ASSETS).dtypes == list(ASSETS.stored_columns.items())
     assert store.read(ASSETS).isEmpty()
@@ -118,6 +114,20 @@ def test_deleting_rewrites_only_the_date_that_is_cut_and_removes_no_file(store,
     assert store.superseded_folders() == [folders["2025-03-01"].path, folders["2025-03-02"].path]
 
 
+def test_reclaiming_waits_and_spares_what_other_runs_wrote(spark, store):
+    fill(Store(spark, store.root), {ASSETS: [asset("from an earlier run")]})
+    (foreign,) = store.snapshot().folders(ASSETS)
+    fill(store, {ASSETS: [asset("replaced")]})
+    (own,) = store.snapshot().folders(ASSETS)
+    fill(store, {ASSETS: [asset("current")]})
+    assert store.reclaim(timedelta(hours=1)) == []
+    assert store.reclaim() == [own.path]
+    assert store.superseded_folders() == [foreign.path]
+    assert ids(store.read(ASSETS)) == ["current"]
+    with pytest.raises(PermissionError):
+        store.files.remove_own(foreign.path)
+
+
 def test_an_upsert_replaces_by_key_and_leaves_other_dates_alone(spark, store):
     fill(store, {PRICE_HISTORY: PRICES})
     first_day = store.snapshot().folders(PRICE_HISTORY)[0]
@@ -129,11 +139,8 @@ def test_an_upsert_replaces_by_key_and_leaves_other_dates_alone(spark, store):
     assert first_day in store.snapshot().folders(PRICE_HISTORY)
 
 
-@pytest.mark.parametrize("small_bytes, days", [(10**9, []), (0, ["2025-03-02", "2025-03-03"])])
-def test_attached_files_stay_as_they_are_and_large_ones_are_split_by_date(
-    store, tmp_path, monkeypatch, small_bytes, days
-):
-    monkeypatch.setattr("quotelake.sources.store.SMALL_TABLE_BYTES", small_bytes)
+def test_attached_files_stay_as_they_are_and_their_rows_are_split_by_date(store, tmp_path):
+    days = ["2025-03-02", "2025-03-03"]
     export = land(tmp_path / "export", PRICE_HISTORY, PRICES)
     files = files_below(Path(export))
     with store.transaction() as changes:
@@ -182,6 +189,7 @@ def test_setting_up_again_neither_drops_nor_doubles_rows(spark, store, awkward,
         name = store.catalog.name(table)
         assert spark.table(name).count() == (1 if table is ASSETS else len(awkward.get(table, [])))
         assert spark.catalog.getTable(name).description == table.description
+    assert store.read(TICKS).count() == len(awkward[TICKS])
 
 
 def test_an_attached_folder_is_registered_in_place_and_outlives_its_partition(store, tmp_path):

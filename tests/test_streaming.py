@@ -18,6 +18,8 @@ from quotelake.streaming.runner import CATCH_UP, STATE_SETTINGS, StreamOptions
 from tests.helpers import (
     Stopped,
     assert_matches_sql,
+    asset,
+    fill,
     frame,
     land,
     price,
@@ -146,3 +148,20 @@ def test_repeated_health_checks_follow_loads_and_rewrites(spark, store):
             change(changes, PRICE_HISTORY, frame(spark, PRICE_HISTORY, [price(1, "a", None, 1)]))
         counts.append(check.measure()["history_count"])
     assert counts == [1, 2, 1]
+
+
+@pytest.mark.parametrize("name", ["stream_sliding_volatility", "stream_collection_sessions"])
+def test_a_late_row_leaves_the_dates_after_it_alone(store, tmp_path, name):
+    start, source, table = STREAMS[name]
+    fill(store, {ASSETS: [asset("a")]})
+
+    def run(first_number: int, times: list[datetime]) -> set:
+        numbered = enumerate(times, first_number)
+        rows = [(tick if source is TICKS else price)(n, "a", at, 1) for n, at in numbered]
+        start(store, land(tmp_path / "in", source, rows), CATCH_UP).awaitTermination()
+        return set(store.snapshot().folders(table))
+
+    before = run(0, [datetime(2025, 3, day, 12, m) for day in range(1, 9) for m in range(1, 7)])
+    after = run(100, [datetime(2025, 3, 1, 13), datetime(2025, 3, 8, 13)])
+    rewritten = {folder.day[-2:] for folder in before ^ after}
+    assert {"01", "08"} <= rewritten <= {"01", "02", "08", "09"}
