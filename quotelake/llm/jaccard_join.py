@@ -10,7 +10,9 @@ A set goes to the regions of its rarest shared groups. Frequent groups, such as
 that many documents quote, decide nothing, and a set that shares too few goes nowhere.
 
 Equal sets are merged beforehand. A region that is still too large, because very many different
-texts are nearly alike, is cut into tiles of bounded size; the work there follows its pairs.
+texts are nearly alike, is cut into tiles of bounded size. Listing or counting links visits all its
+tiles. Dropping duplicates needs only components, so it first searches a chain of tiles, and then
+only the tiles of those sets that the chain left outside the region's main component.
 
 Words are split at ASCII white space with A-Z folded. A text with fewer words than a shingle is one
 shingle; a null or wordless text has none and links with nothing. Long texts are read whole,
@@ -67,6 +69,14 @@ class Links(NamedTuple):
     pairs: DataFrame
 
 
+class _Dealt(NamedTuple):
+    """Each row with the ``node`` that stands for its set, each region's nodes, and their texts."""
+
+    rows: DataFrame
+    members: DataFrame
+    texts: DataFrame
+
+
 def similar_pairs(
     docs: DataFrame,
     similarity: ShingleSimilarity = ShingleSimilarity(),
@@ -74,13 +84,13 @@ def similar_pairs(
 ) -> Links:
     """Every link between different shingle sets, and which documents have which set."""
     with workspace(docs.sparkSession, "jaccard-join") as space:
-        rows, tiles = _deal(only(docs), similarity, tree_bytes, space)
-        pairs = tiles.applyInArrow(
+        rows, members, texts = _deal(only(docs), similarity, tree_bytes, space)
+        pairs = _tiles(members, texts, tree_bytes).applyInArrow(
             lambda tile: _list_links(tile, similarity),
             "set_a long, set_b long, shared long, similarity double",
         )
-        members = rows.select("key.doc_id", F.col("node").alias("set_id"), "n_shingles")
-        return Links(pin(members), pin(pairs))
+        holders = rows.select("key.doc_id", F.col("node").alias("set_id"), "n_shingles")
+        return Links(pin(holders), pin(pairs))
 
 
 def similarity_classes(
@@ -93,7 +103,7 @@ def similarity_classes(
     ``component_id`` is the least ``doc_id`` that links lead to, the row's own included, and
     ``n_links`` counts the rows that it links with directly.
     """
-    return _classes(only(docs), similarity, tree_bytes).select(
+    return _classes(only(docs), similarity, tree_bytes, every_link=True).select(
         "key.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "n_links"
     )
 
@@ -105,7 +115,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row, with all its columns, of each component: that with the least ``doc_id``."""
     fates = (
-        _classes(only(docs), similarity, tree_bytes)
+        _classes(only(docs), similarity, tree_bytes, every_link=False)
         .where(F.col("n_links") > 0)
         .groupBy("key")
         .agg(F.count_if(F.col("key") == F.col("first")).alias("survivors"))
@@ -121,17 +131,32 @@ def drop_near_duplicates(
     return restore(kept, docs)
 
 
-def _classes(docs: DataFrame, similarity: ShingleSimilarity, tree_bytes: int) -> DataFrame:
-    """Each row's ``key``, ``n_shingles``, ``n_links`` and the ``first`` key of its component."""
+def _classes(
+    docs: DataFrame, similarity: ShingleSimilarity, tree_bytes: int, every_link: bool
+) -> DataFrame:
+    """Each row's ``key``, ``n_shingles``, ``n_links`` and the ``first`` key of its component.
+
+    Without ``every_link``, links that cannot change a component may go uncounted.
+    """
     with workspace(docs.sparkSession, "jaccard-join") as space:
-        rows, tiles = _deal(docs, similarity, tree_bytes, space)
-        forests = space.table(
-            tiles.applyInArrow(
-                lambda tile: _sum_up_links(tile, similarity), "a long, b long, links long"
+        rows, members, texts = _deal(docs, similarity, tree_bytes, space)
+
+        def search(members: DataFrame, chain_only: bool) -> DataFrame:
+            return space.table(
+                _tiles(members, texts, tree_bytes, chain_only).applyInArrow(
+                    lambda tile: _sum_up_links(tile, similarity), "a long, b long, links long"
+                )
             )
-        )
+
+        forests = search(members, chain_only=not every_link)
+        roots = union_find(forests, space)
+        if not every_link:
+            unfinished = space.table(_unfinished(members, roots, tree_bytes))
+            if not unfinished.isEmpty():
+                forests = forests.unionByName(search(unfinished, chain_only=False))
+                roots = union_find(forests, space)
         degrees = forests.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
-        linked = degrees.join(union_find(forests, space), "node")
+        linked = degrees.join(roots, "node")
         labelled = join_lookup(rows, linked, ["node"], "left").select(
             "key",
             "n_shingles",
@@ -145,8 +170,7 @@ def _classes(docs: DataFrame, similarity: ShingleSimilarity, tree_bytes: int) ->
 
 def _deal(
     docs: DataFrame, similarity: ShingleSimilarity, tree_bytes: int, space: Workspace
-) -> tuple[DataFrame, GroupedData]:
-    """Every row with the ``node`` that stands for its set, and the nodes grouped into tiles."""
+) -> _Dealt:
     prepare_workers(docs.sparkSession)
     texts = docs.select(document_key().alias("key"), text_or_empty().alias("text"))
     profile = F.arrow_udf(lambda batch: _profile(batch, similarity), from_arrow_type(_PROFILE))
@@ -163,7 +187,7 @@ def _deal(
     travellers = space.table(_leaders(distinct).join(rows.where(~is_copy), "node"))
     wanted = travellers.select("key", "node").distinct()
     needed = join_lookup(texts, wanted, ["key"]).select("node", "text").dropDuplicates(["node"])
-    return rows, _tiles(_with_regions(travellers, tree_bytes), needed, tree_bytes)
+    return _Dealt(rows, _region_members(travellers, tree_bytes), needed)
 
 
 def _merge_copies(profiles: DataFrame) -> DataFrame:
@@ -246,7 +270,7 @@ def _leaders(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _with_regions(travellers: DataFrame, tree_bytes: int) -> DataFrame:
+def _region_members(travellers: DataFrame, tree_bytes: int) -> DataFrame:
     """Hash the leaders into as many regions per level as leave the trees half full."""
     weights = dict(travellers.groupBy("level").agg(F.sum("weight")).collect())
     counts = [math.ceil(2 * weights.get(level, 1) / tree_bytes) for level in range(64)]
@@ -255,21 +279,59 @@ def _with_regions(travellers: DataFrame, tree_bytes: int) -> DataFrame:
         return F.pmod(F.xxhash64(leader), F.lit(counts)[F.col("level")])
 
     regions = F.array_distinct(F.transform("leaders", region)).alias("regions")
-    return travellers.select("node", "level", "home", "copies", "weight", regions)
+    placed = travellers.select("node", "level", "home", "copies", "weight", regions)
+    return placed.withColumns({"region": F.explode("regions"), "settled": F.lit(False)})
+
+
+def _unfinished(members: DataFrame, roots: DataFrame, tree_bytes: int) -> DataFrame:
+    """The members of regions that a chain of tiles has not searched whole and has not united.
+
+    Those in a region's heaviest component are ``settled``: they need not meet each other again.
+    """
+    placed = join_lookup(members, roots, ["node"], "left")
+    placed = placed.withColumn("root", F.coalesce("root", "node"))
+    divided = (
+        placed.groupBy("level", "region", "root")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("level", "region")
+        .agg(
+            F.max(F.struct("weight", "root"))["root"].alias("main"),
+            ((F.count("*") > 1) & (F.sum("weight") > 2 * tree_bytes)).alias("open"),
+        )
+        .where("open")
+    )
+    unfinished = join_lookup(placed, divided, ["level", "region"])
+    return unfinished.withColumn("settled", F.col("root") == F.col("main")).select(*members.columns)
+
+
+def _tiles(
+    members: DataFrame, texts: DataFrame, tree_bytes: int, chain_only: bool = False
+) -> GroupedData:
+    """Cut each region into chunks that fit a tree, and group the members of each two chunks.
+
+    Settled members fill the last chunks, which are not paired with each other. A chain pairs each
+    chunk only with itself and the next one.
+    """
+    settled, chunk, unsettled = F.col("settled"), F.col("chunk"), F.col("open_chunks")
 
+    def chunks(which: Column) -> Column:
+        weight = F.sum(F.when(which, F.col("weight")))
+        return F.least(F.ceil(weight / tree_bytes), F.count_if(which))
 
-def _tiles(travellers: DataFrame, texts: DataFrame, tree_bytes: int) -> GroupedData:
-    """Cut each region into chunks that fit a tree, and group the members of each two chunks."""
-    members = travellers.withColumn("region", F.explode("regions"))
     sizes = members.groupBy("level", "region").agg(
-        F.least(F.ceil(F.sum("weight") / tree_bytes), F.count("*")).alias("chunks")
+        chunks(~settled).alias("open_chunks"), chunks(settled).alias("settled_chunks")
     )
-    every_chunk = F.sequence(F.lit(0).cast("bigint"), F.col("chunks") - 1)
+    lot = F.xxhash64("node", "region")
+    behind = unsettled + F.pmod(lot, "settled_chunks")
+    own = F.when(settled, behind).otherwise(F.pmod(lot, unsettled))
+    first, last = F.lit(0), unsettled + F.when(settled, 0).otherwise(F.col("settled_chunks")) - 1
+    if chain_only:
+        first, last = F.greatest(first, chunk - 1), F.least(last, chunk + 1)
     return (
         join_lookup(members, sizes, ["level", "region"])
         .join(texts, "node")
-        .withColumn("chunk", F.pmod(F.xxhash64("node", "region"), "chunks"))
-        .withColumn("other", F.explode(every_chunk))
+        .withColumn("chunk", own)
+        .withColumn("other", F.explode(F.sequence(first, last)))
         .select(
             *("level", "region", "node", "home", "copies", "text"),
             F.sort_array(F.array("chunk", "other")).alias("tile"),

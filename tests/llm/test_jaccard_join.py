@@ -96,6 +96,13 @@ def test_one_row_of_each_component_stays_with_its_columns(spark):
     assert kept.first()[2:] == docs.first()[2:]
 
 
+def test_skipping_tiles_inside_a_component_changes_no_survivor(spark, rows):
+    kept = drop_near_duplicates(documents(spark, rows), ShingleSimilarity(3, 90), 2**15)
+    named = {component for _, _, component, _ in expected_classes(rows, 3, 90)}
+    # Two unrelated texts have the id 900.
+    assert Counter(row[0] for row in kept.collect()) == Counter([*named, 900])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
 
