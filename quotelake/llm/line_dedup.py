@@ -1,7 +1,8 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus. No Python runs in a task.
 
 1. Equal lines are merged, so a line that fills a third of the corpus is signed once.
-2. Each distinct line gets a MinHash signature of all its character shingles, cut into bands.
+2. Each distinct line gets a one-permutation MinHash signature (Li, Owen and Zhang, 2012) of all its
+   character shingles, cut into bands.
 3. Lines that share a band are candidates, and are linked if their exact Jaccard similarity is high
    enough. A crowded bucket is first checked against its most central line only; after that, only
    pairs that still lie in different components are checked. No link that matters is skipped.
@@ -15,12 +16,12 @@ and rows that agree in id and text are one document and come out alike.
 
 from __future__ import annotations
 
-import random
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotelake.functions.evaluation import computed_once
 from quotelake.llm.documents import (
     WHITESPACE,
     document_key,
@@ -32,6 +33,7 @@ from quotelake.llm.documents import (
 from quotelake.llm.union_find import union_find
 from quotelake.llm.workspace import Workspace, workspace
 from quotelake.operators.joins import join_lookup
+from quotelake.operators.selection import stack
 from quotelake.sources.scratch import pin
 
 # Shingles are cut from UTF-16, where any offset is reached in one step. A character beyond the
@@ -39,8 +41,8 @@ from quotelake.sources.scratch import pin
 _ENCODING = "UTF-16LE"
 _CHAR_BYTES = 2
 
-# Signing updates its running minima once for this many shingles.
-_SHINGLES_PER_ROW = 8
+# Shingles are hashed in generated code, many to a row, as each row costs an aggregate's update.
+_SHINGLES = [f"shingle{at}" for at in range(16)]
 # A crowded bucket is spread over tasks in slices of about this many lines.
 _SLICE_LINES = 128
 
@@ -49,7 +51,8 @@ _SLICE_LINES = 128
 class LineSimilarity:
     """When two lines are alike, and how they are found.
 
-    The default bands find 99.1% of the pairs that lie exactly on the threshold, and 99.9% at 0.85.
+    The default bands find 99% of the pairs that lie exactly on the threshold, and 99.9% at 0.85.
+    Lines with fewer shingles than the signature has rows fare a little worse: 98% at 30, 91% at 15.
     """
 
     shingle_chars: int = 8
@@ -123,105 +126,101 @@ def _rewritten(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
 
 def _removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The ``place`` of every line that is not the ``keeper`` of its component."""
+    """The ``place`` of every line that is not the ``keeper`` of its component.
+
+    A line's ``node`` is a 64-bit hash. Before a line is removed, a second hash must agree as well.
+    """
     occurrences = _occurrences(docs, similarity)
     with workspace(docs.sparkSession, "line-dedup") as space:
-        distinct = occurrences.groupBy("key", "check").agg(
-            F.count("*").alias("copies"),
-            F.min("place").alias("first"),
-            F.first("line").alias("line"),
+        distinct = occurrences.groupBy("node").agg(
+            (F.count("*") > 1).alias("repeated"), F.first("line").alias("line")
         )
-        lines = space.table(_signed(distinct, similarity))
-        roots = _components(lines, occurrences, similarity, space)
-        repeated = space.table(
-            join_lookup(lines.drop("bands"), roots, ["node"], "left")
-            .where((F.col("copies") > 1) | F.col("root").isNotNull())
-            .select("key", "check", "first", F.coalesce("root", "node").alias("root"))
+        banded = space.table(_banded(distinct, similarity))
+        pairs, crowds = _candidates(banded.drop("repeated"), space)
+        suspects = space.table(_suspects(occurrences, pairs, banded.where("repeated")))
+        texts = space.table(
+            suspects.drop("place").where(F.col("line").isNotNull()).dropDuplicates(["node"])
         )
-        keepers = repeated.groupBy("root").agg(F.min("first").alias("keeper"))
-        verdicts = join_lookup(repeated.drop("first"), keepers, ["root"])
-        # Both sides are shuffled afresh, so adaptive execution splits the places of a hot line.
-        judged = occurrences.drop("line").join(verdicts, ["key", "check"])
+        roots = union_find(_verified(pairs, texts.drop("check"), similarity), space)
+        bridges = space.table(_bridges(crowds, roots, texts.drop("check"), similarity, space))
+        if not bridges.isEmpty():
+            roots = union_find(roots.toDF("a", "b").unionByName(bridges), space)
+        linked = roots.join(texts.drop("line"), "node")
+        unlinked = F.when(F.col("root").isNull(), F.struct("node", "check")).alias("line")
+        places = join_lookup(suspects, linked, ["node", "check"], "left").select(
+            "place", F.struct("root", unlinked).alias("component")
+        )
+        keepers = places.groupBy("component").agg(F.min("place").alias("keeper"))
+        judged = join_lookup(places, keepers, ["component"])
         return pin(judged.where(F.col("place") != F.col("keeper")).select("place", "keeper"))
 
 
 def _occurrences(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each ``line`` that has a shingle, with its ``place`` and a 128-bit hash in two halves."""
+    """Each ``line`` that has a shingle, with its ``place`` and ``node``."""
     numbered = docs.select(document_key().alias("document"), text_or_empty().alias("text")).select(
         "document", F.posexplode(F.split("text", "\n")).alias("line_no", "raw")
     )
     trimmed = numbered.select(
         F.struct("document", "line_no").alias("place"),
-        F.btrim("raw", F.lit(WHITESPACE)).alias("line"),
-    )
-    return trimmed.where(F.substring("line", similarity.shingle_chars, 1) != "").withColumns(
-        {"key": F.xxhash64("line"), "check": F.xxhash64(F.lit(1), "line")}
+        computed_once(F.btrim("raw", F.lit(WHITESPACE))).alias("line"),
     )
+    long_enough = F.substring("line", similarity.shingle_chars, 1) != ""
+    return trimmed.where(long_enough).withColumn("node", F.xxhash64("line"))
 
 
-def _last_start(encoded: Column, similarity: LineSimilarity) -> Column:
-    return F.length(encoded) - _CHAR_BYTES * similarity.shingle_chars + 1
-
-
-def _shingle(encoded: Column, start: Column, similarity: LineSimilarity) -> Column:
-    return F.xxhash64(F.substring(encoded, start, _CHAR_BYTES * similarity.shingle_chars))
+def _shingled(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Swap each ``line`` for rows of shingle hashes; the last row is filled up with repeats."""
+    width, stride = _CHAR_BYTES * similarity.shingle_chars, _CHAR_BYTES * len(_SHINGLES)
+    hashes = (
+        F.expr(f"xxhash64(substring(encoded, least(start + {step}, last), {width}))")
+        for step in range(0, stride, _CHAR_BYTES)
+    )
+    return (
+        lines.withColumn("encoded", F.encode("line", _ENCODING))
+        .withColumn("last", F.length("encoded") - width + 1)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(stride))))
+        .withColumns(dict(zip(_SHINGLES, hashes)))
+        .drop("line", "encoded", "last", "start")
+    )
 
 
-def _masks(similarity: LineSimilarity) -> list[int]:
-    """One permutation of the shingle hashes per signature row, as a mask to XOR them with.
+def _banded(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Swap each line for one ``bucket`` per band, within the present partitions.
 
-    The masks are spread evenly over the hash space, so that the rows pick different shingles.
+    A hash's leading bits name its bin, and each bin keeps its least hash. The bins form a ring, and
+    each band takes the next bins that are not empty from its own place on that ring.
     """
-    count = similarity.bands * similarity.rows_per_band
-    chance, width = random.Random(similarity.seed), 2**64 // count
-    masks = [row * width + chance.randrange(width) - 2**63 for row in range(count)]
-    return [mask for band in range(similarity.bands) for mask in masks[band :: similarity.bands]]
-
-
-def _signed(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Swap each line for its ``bands`` and a ``node`` number, within the present partitions."""
     carried = [name for name in distinct.columns if name != "line"]
-    encoded, last = F.col("encoded"), F.col("last")
-    stride = _CHAR_BYTES * _SHINGLES_PER_ROW
-    starts = [F.least(F.col("start") + step, last) for step in range(0, stride, _CHAR_BYTES)]
-    shingles = {f"shingle{at}": _shingle(encoded, s, similarity) for at, s in enumerate(starts)}
-    minima = {
-        f"minimum{row}": F.expr(f"min(least({', '.join(f'{s} ^ {mask}L' for s in shingles)}))")
-        for row, mask in enumerate(_masks(similarity))
-    }
-    rows, names = similarity.rows_per_band, list(minima)
-    bands = [F.xxhash64(F.lit(at), *names[at : at + rows]) for at in range(0, len(names), rows)]
+    shift = 64 - max((similarity.bands * similarity.rows_per_band - 1).bit_length(), 1)
+    bins, ceiling = 2 ** (64 - shift), 2**shift - 2**63
+
+    def minimum(number: int) -> Column:
+        # The mask moves this bin's hashes, and no others, below the ceiling. Skipping absent bins,
+        # and comparing with the ceiling first, spares the processor most wrongly guessed branches.
+        masked = ", ".join(f"{name} ^ {(number << shift) - 2**63}L" for name in _SHINGLES)
+        absent = f"occupied & shiftleft(1L, {number}) = 0"
+        return F.expr(f"min(if({absent}, {ceiling}L, least({ceiling}L, {masked})))")
+
+    occupied = " | ".join(f"shiftleft(1L, int({name} >>> {shift}))" for name in _SHINGLES)
+    places = [band * bins // similarity.bands + 1 for band in range(similarity.bands)]
+    onwards = F.array_remove(F.slice("ring", F.col("band"), bins), ceiling)
+    bucket = F.xxhash64("band", F.slice(onwards, 1, similarity.rows_per_band))
     return (
-        distinct.select(*carried, F.encode("line", _ENCODING).alias("encoded"))
-        .withColumn("last", _last_start(encoded, similarity))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(stride))))
-        .withColumns(shingles)
+        _shingled(distinct, similarity)
+        .withColumn("occupied", F.expr(occupied))
         .groupBy(*carried)
-        .agg(*(minimum.alias(name) for name, minimum in minima.items()))
-        .select(*carried, F.array(*bands).alias("bands"))
-        .withColumn("node", F.monotonically_increasing_id())
+        .agg(F.array(*map(minimum, range(bins))).alias("minima"))
+        .select(*carried, computed_once(F.concat("minima", "minima")).alias("ring"))
+        .withColumn("band", F.explode(F.lit(places)))
+        .select(*carried, bucket.alias("bucket"))
     )
 
 
-def _shingle_set(line: str, similarity: LineSimilarity) -> Column:
-    def shingles(encoded: Column) -> Column:
-        starts = F.sequence(F.lit(1), _last_start(encoded, similarity), F.lit(_CHAR_BYTES))
-        return F.transform(starts, lambda start: _shingle(encoded, start, similarity))
-
-    return F.array_distinct(F.transform(F.array(F.encode(line, _ENCODING)), shingles)[0])
+def _candidates(banded: DataFrame, space: Workspace) -> tuple[DataFrame, DataFrame]:
+    """The pairs to check first, and the members of crowded buckets other than their hubs.
 
-
-def _alike(ours: Column, theirs: Column, similarity: LineSimilarity) -> Column:
-    """Whether two shingle sets reach the threshold, in whole numbers."""
-    shared, percent = F.size(F.array_intersect(ours, theirs)).cast("bigint"), similarity.percent
-    return shared * (100 + percent) >= (F.size(ours).cast("bigint") + F.size(theirs)) * percent
-
-
-def _components(
-    lines: DataFrame, occurrences: DataFrame, similarity: LineSimilarity, space: Workspace
-) -> DataFrame:
-    """``(node, root)`` for each distinct line that is linked to another one."""
-    banded = lines.select("node", F.explode("bands").alias("bucket"))
+    A bucket's hub is the member that has most company in all its buckets together.
+    """
     buckets = space.table(
         banded.groupBy("bucket")
         .agg(F.min("node").alias("a"), F.max("node").alias("b"), F.count("*").alias("size"))
@@ -229,7 +228,7 @@ def _components(
     )
     crowded = buckets.where(F.col("size") > 2).select("bucket", "size")
     own_buckets = Window.partitionBy("node")
-    crowds = space.table(
+    members = space.table(
         join_lookup(banded, crowded, ["bucket"]).withColumns(
             {
                 "company": F.sum("size").over(own_buckets),
@@ -237,39 +236,42 @@ def _components(
             }
         )
     )
+    hubs = members.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("hub"))
+    crowds = join_lookup(members, hubs, ["bucket"]).where(F.col("node") != F.col("hub"))
+    spokes = crowds.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
     couples = buckets.where(F.col("size") == 2).select("a", "b")
-    pairs = space.table(couples.unionByName(_spokes(crowds)).distinct())
-    texts = space.table(_texts_of(pairs, lines, occurrences))
-    roots = union_find(_verified(pairs, texts, similarity), space)
-    bridges = space.table(_bridges(crowds, roots, texts, similarity, space))
-    if bridges.isEmpty():
-        return roots
-    return union_find(roots.toDF("a", "b").unionByName(bridges), space)
-
-
-def _spokes(crowds: DataFrame) -> DataFrame:
-    """Pair each line of a crowded bucket with the one that has most company in all its buckets."""
-    hubs = crowds.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("hub"))
-    return (
-        join_lookup(crowds, hubs, ["bucket"])
-        .where(F.col("node") != F.col("hub"))
-        .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b"))
+    return space.table(couples.unionByName(spokes).distinct()), crowds
+
+
+def _suspects(occurrences: DataFrame, pairs: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The occurrences of repeated lines and of candidates; only the latter keep their text."""
+    candidates = pairs.selectExpr("explode(array(a, b)) AS node", "true AS paired")
+    nodes = stack(candidates, repeated.select("node")).groupBy("node")
+    wanted = nodes.agg(F.bool_or("paired").alias("paired"))
+    return join_lookup(occurrences, wanted, ["node"]).select(
+        "node",
+        F.xxhash64(F.lit(1), "line").alias("check"),
+        "place",
+        F.when(F.col("paired"), F.col("line")).alias("line"),
     )
 
 
-def _texts_of(pairs: DataFrame, lines: DataFrame, occurrences: DataFrame) -> DataFrame:
-    """``(node, line)`` for the candidates; only their text is needed again."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    keys = join_lookup(lines.select("node", "key", "check"), wanted, ["node"], "left_semi")
-    found = join_lookup(occurrences.drop("place"), keys, ["key", "check"])
-    return found.select("node", "line").dropDuplicates(["node"])
+def _shingle_set(rows: Column) -> Column:
+    """Aggregate: the distinct hashes in those rows of ``_shingled`` that meet a condition."""
+    return F.array_distinct(F.flatten(F.collect_list(F.when(rows, F.array(*_SHINGLES)))))
+
+
+def _alike(ours: str, theirs: str, similarity: LineSimilarity) -> Column:
+    """Whether two shingle sets reach the threshold, in whole numbers."""
+    shared, percent = F.size(F.array_intersect(ours, theirs)).cast("bigint"), similarity.percent
+    return shared * (100 + percent) >= (F.size(ours).cast("bigint") + F.size(theirs)) * percent
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    both = pairs.join(texts.toDF("a", "ours"), "a").join(texts.toDF("b", "theirs"), "b")
-    sets = F.struct(*(_shingle_set(side, similarity).alias(side) for side in ("ours", "theirs")))
-    alike = F.exists(F.array(sets), lambda pair: _alike(pair["ours"], pair["theirs"], similarity))
-    return both.where(alike).select("a", "b")
+    ends = pairs.withColumn("node", F.explode(F.array("a", "b"))).join(texts, "node")
+    sets = (_shingle_set(F.col("node") == F.col(end)).alias(f"set_{end}") for end in "ab")
+    both = _shingled(ends.repartition("a", "b"), similarity).groupBy("a", "b").agg(*sets)
+    return both.where(_alike("set_a", "set_b", similarity)).select("a", "b")
 
 
 def _bridges(
@@ -293,25 +295,26 @@ def _bridges(
         .agg(F.max(F.struct("count", "root"))["root"].alias("main"), F.count("*").alias("parts"))
         .where(F.col("parts") > 1)
     )
-    members = space.table(join_lookup(placed, divided, ["bucket"]).join(texts, "node")).select(
-        "bucket",
-        "node",
-        "root",
-        (F.col("root") != F.col("main")).alias("stray"),
-        F.ceil(F.col("size") / _SLICE_LINES).alias("slices"),
-        F.filter("buckets", lambda other: other < F.col("bucket")).alias("earlier"),
-        _shingle_set("line", similarity).alias("shingles"),
+    members = space.table(
+        join_lookup(placed, divided, ["bucket"]).select(
+            *("bucket", "node", "root"),
+            (F.col("root") != F.col("main")).alias("stray"),
+            F.ceil(F.col("size") / _SLICE_LINES).alias("slices"),
+            F.filter("buckets", lambda other: other < F.col("bucket")).alias("earlier"),
+        )
     )
+    needed = _shingled(texts.join(members, "node", "left_semi").repartition("node"), similarity)
+    sets = pin(needed.groupBy("node").agg(_shingle_set(F.lit(True)).alias("shingles")))
+    members = members.join(sets.hint("merge"), "node")
     every_slice = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slices") - 1))
     seekers = members.where("stray").withColumn("slice", every_slice).alias("seeker")
     hosts = members.withColumn("slice", F.pmod(F.xxhash64("node"), "slices")).alias("host")
     undecided = (~F.col("host.stray") | (F.col("host.root") > F.col("seeker.root"))) & ~(
         F.arrays_overlap("seeker.earlier", "host.earlier")
     )
-    alike = _alike(F.col("seeker.shingles"), F.col("host.shingles"), similarity)
     return (
         seekers.join(hosts.hint("merge"), ["bucket", "slice"])
-        .where(F.when(undecided, alike))
+        .where(F.when(undecided, _alike("seeker.shingles", "host.shingles", similarity)))
         .select(F.col("seeker.root").alias("a"), F.col("host.root").alias("b"))
         .distinct()
     )
