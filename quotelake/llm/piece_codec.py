@@ -13,7 +13,7 @@ from quotelake.llm.workers import prepare_workers
 
 
 class PieceCodec:
-    """A lossless BPE model, read on the driver and broadcast; its vocabulary bounds its size.
+    """A lossless BPE model, read once and broadcast; its vocabulary bounds its size.
 
     Both directions work row by row without a shuffle. Null stays null, and the empty text has no
     ids. Texts of any length are encoded whole, and of two merges with one score the left is first.

@@ -51,7 +51,7 @@ class QualityClassifier:
         """Learn from ``labels`` of ``(doc_id, quality)``, where 1 is good and 0 is bad.
 
         The sample is the first ``max_rows`` labelled documents by a hash of their id, or as many of
-        them as have ``max_values`` feature values together; this bounds the driver's memory.
+        them as have ``max_values`` feature values together; this bounds what is collected.
         Null and contradictory labels are ignored. With no label left, every score is 0.5.
         """
         prepare_workers(docs.sparkSession)

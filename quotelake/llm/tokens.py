@@ -26,7 +26,7 @@ _LONGEST_REMEMBERED = 64
 def token_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[Column], Column]:
     """A function from a column of texts to their ids, without added special tokens.
 
-    The file is read on the driver and broadcast. Null counts as empty.
+    The file is read once and broadcast. Null counts as empty.
     """
     prepare_workers(spark)
     definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))

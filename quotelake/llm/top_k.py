@@ -95,7 +95,7 @@ def _norm() -> Column:
 
 
 def _blocks(queries: DataFrame, size: int, width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The queries' ids and vectors. The driver holds about one block at a time."""
+    """The queries' ids and vectors. Only about one block is fetched at a time."""
     rows = queries.repartition(max(1, math.ceil(queries.count() / size))).toLocalIterator()
     while block := list(islice(rows, size)):
         ids, vectors = zip(*block)
