@@ -28,7 +28,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
@@ -45,6 +45,7 @@ from quotelake.llm.union_find import union_find
 from quotelake.llm.workers import prepare_workers
 from quotelake.llm.workspace import Workspace, workspace
 from quotelake.operators.joins import join_lookup
+from quotelake.operators.ordered import find_cuts
 from quotelake.operators.selection import top
 from quotelake.sources.scratch import pin
 
@@ -184,7 +185,8 @@ def _deal(
     rows = space.table(_merge_copies(profiles))
     is_copy = F.col("row") != F.col("node")
     distinct = join_lookup(profiles, rows.where(is_copy).select("row"), ["row"], "left_anti")
-    travellers = space.table(_leaders(distinct).join(rows.where(~is_copy), "node"))
+    leaders = _fewer_leaders(space.table(_leaders(distinct)))
+    travellers = space.table(leaders.join(rows.where(~is_copy), "node"))
     wanted = travellers.select("key", "node").distinct()
     needed = join_lookup(texts, wanted, ["key"]).select("node", "text").dropDuplicates(["node"])
     return _Dealt(rows, _region_members(travellers, tree_bytes), needed)
@@ -254,15 +256,11 @@ def _leaders(profiles: DataFrame) -> DataFrame:
         .withColumn("group", F.explode("groups"))
         .drop("groups")
     )
-    shared = (
-        listed.groupBy("group")
-        .agg(F.count("*").alias("holders"), F.min("node").alias("leader"))
-        .where(F.col("holders") > 1)
-    )
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "group", "leader")))
     useful = F.size("leaders") - F.col("spare") + 1
     return (
-        join_lookup(listed, shared, ["group"])
+        _with_holders(listed)
+        .where(F.col("holders") > 1)
         .groupBy("node", "level", "home", "spare")
         .agg(rarest_first["leader"].alias("leaders"))
         .where(useful > 0)
@@ -270,6 +268,35 @@ def _leaders(profiles: DataFrame) -> DataFrame:
     )
 
 
+def _with_holders(listed: DataFrame) -> DataFrame:
+    """Add each group's number of ``holders`` and the least of them, its ``leader``, in one shuffle.
+
+    The few groups that would overfill a task are summed up in place and broadcast instead.
+    """
+    figures = {"holders": F.count("*"), "leader": F.min("node")}
+    windowed = {name: figure.over(Window.partitionBy("group")) for name, figure in figures.items()}
+    cuts = find_cuts(listed, ["group"])
+    if cuts is None:
+        return listed.withColumns(windowed)
+    hot = listed.where(cuts.oversized)
+    totals = hot.groupBy("group").agg(*(figure.alias(name) for name, figure in figures.items()))
+    others = listed.where(~cuts.oversized).withColumns(windowed)
+    return others.unionByName(hot.join(F.broadcast(totals), "group"))
+
+
+def _fewer_leaders(travellers: DataFrame) -> DataFrame:
+    """Let each leader hand over to its own least leader, so that a cluster meets in few regions."""
+    seniors = travellers.select(
+        F.col("node").alias("leader"), "level", F.array_min("leaders").alias("senior")
+    )
+    following = travellers.withColumn("leader", F.explode("leaders"))
+    return (
+        join_lookup(following, seniors, ["leader", "level"], "left")
+        .groupBy("node", "level", "home")
+        .agg(F.collect_set(F.coalesce("senior", "leader")).alias("leaders"))
+    )
+
+
 def _region_members(travellers: DataFrame, tree_bytes: int) -> DataFrame:
     """Hash the leaders into as many regions per level as leave the trees half full."""
     weights = dict(travellers.groupBy("level").agg(F.sum("weight")).collect())
