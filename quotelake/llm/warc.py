@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,10 +23,19 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "
 
 
-def _register(spark: SparkSession) -> None:
+@contextmanager
+def _registered(spark: SparkSession) -> Iterator[str]:
+    """The format's name, usable meanwhile: Spark looks it up in the thread's active session."""
     prepare_workers(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
-    spark.dataSource.register(WarcDataSource)
+    sessions = getattr(spark._jvm, "org.apache.spark.sql.SparkSession")
+    earlier = sessions.getActiveSession()
+    sessions.setActiveSession(spark._jsparkSession)
+    try:
+        spark.dataSource.register(WarcDataSource)
+        yield WarcDataSource.name()
+    finally:
+        sessions.setActiveSession(earlier.get() if earlier.isDefined() else None)
 
 
 def read_warc(
@@ -36,18 +47,18 @@ def read_warc(
     Spark, which makes the result safe to use any number of times.
     A folder without archives gives no rows, and a damaged archive is an error that names it.
     """
-    _register(spark)
-    reader = spark.read.format(WarcDataSource.name()).options(**options)
-    if where is None:
-        return reader.load(path)
-    records = reader.load(path, pushdown=True).where(where)
+    with _registered(spark) as source:
+        reader = spark.read.format(source).options(**options)
+        if where is None:
+            return reader.load(path)
+        records = reader.load(path, pushdown=True).where(where)
     return records.select(computed_once(F.struct("*")).alias("record")).select("record.*")
 
 
 def write_warc(records: DataFrame, folder: str, **options: int) -> None:
     """Add the records to a folder of archives. A retried or failed task leaves no record behind."""
-    _register(records.sparkSession)
-    records.write.format(WarcDataSource.name()).options(**options).mode("append").save(folder)
+    with _registered(records.sparkSession) as source:
+        records.write.format(source).options(**options).mode("append").save(folder)
 
 
 def page_records(

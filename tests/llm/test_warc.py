@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import duckdb
@@ -118,7 +119,9 @@ def test_the_query_equals_its_sql(spark, tmp_path, count):
     pq.write_table(pa.table(columns, schema), tmp_path / "pages.parquet")
     connection = duckdb.connect()
     connection.sql(f"CREATE VIEW pages AS FROM '{tmp_path}/pages.parquet'")
-    found = archived_pages(spark, str(tmp_path)).collect()
+    with ThreadPoolExecutor() as other_thread:
+        found = other_thread.submit(archived_pages, spark.newSession(), str(tmp_path))
+    found = found.result().collect()
     assert in_order(found) == in_order(connection.sql(ARCHIVED_PAGES).fetchall())
     for row in found:
         assert row.payload_digest == hashlib.sha1((html[row.page_id] or "").encode()).hexdigest()
