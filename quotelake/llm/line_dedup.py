@@ -43,6 +43,7 @@ _CHAR_BYTES = 2
 
 # Shingles are hashed in generated code, many to a row, as each row costs an aggregate's update.
 _SHINGLES = [f"shingle{at}" for at in range(16)]
+_BITMAP = [f"word{at}" for at in range(32)]
 # A crowded bucket is spread over tasks in slices of about this many lines.
 _SLICE_LINES = 128
 
@@ -184,6 +185,11 @@ def _shingled(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     )
 
 
+def _occupied(shift: int) -> Column:
+    """One bit, modulo 64, for each value that the leading bits of a row's hashes take."""
+    return F.expr(" | ".join(f"shiftleft(1L, int({name} >>> {shift}))" for name in _SHINGLES))
+
+
 def _banded(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Swap each line for one ``bucket`` per band, within the present partitions.
 
@@ -201,18 +207,19 @@ def _banded(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:
         absent = f"occupied & shiftleft(1L, {number}) = 0"
         return F.expr(f"min(if({absent}, {ceiling}L, least({ceiling}L, {masked})))")
 
-    occupied = " | ".join(f"shiftleft(1L, int({name} >>> {shift}))" for name in _SHINGLES)
     places = [band * bins // similarity.bands + 1 for band in range(similarity.bands)]
     onwards = F.array_remove(F.slice("ring", F.col("band"), bins), ceiling)
-    bucket = F.xxhash64("band", F.slice(onwards, 1, similarity.rows_per_band))
+    skipping = F.slice(onwards, 1, similarity.rows_per_band)
+    rows = F.when(F.array_contains("adjacent", ceiling), skipping).otherwise(F.col("adjacent"))
     return (
         _shingled(distinct, similarity)
-        .withColumn("occupied", F.expr(occupied))
+        .withColumn("occupied", _occupied(shift))
         .groupBy(*carried)
         .agg(F.array(*map(minimum, range(bins))).alias("minima"))
         .select(*carried, computed_once(F.concat("minima", "minima")).alias("ring"))
         .withColumn("band", F.explode(F.lit(places)))
-        .select(*carried, bucket.alias("bucket"))
+        .withColumn("adjacent", F.slice("ring", F.col("band"), similarity.rows_per_band))
+        .select(*carried, F.xxhash64("band", rows).alias("bucket"))
     )
 
 
@@ -267,6 +274,33 @@ def _alike(ours: str, theirs: str, similarity: LineSimilarity) -> Column:
     return shared * (100 + percent) >= (F.size(ours).cast("bigint") + F.size(theirs)) * percent
 
 
+def _sets_with_bitmaps(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Each node's ``shingles``, and the words of a bitmap in which each of them sets one bit."""
+    shift = 64 - (len(_BITMAP) - 1).bit_length()
+
+    def word(number: int) -> Column:
+        bits = (f"if({s} >>> {shift} = {number}, shiftleft(1L, {s}_bit), 0L)" for s in _SHINGLES)
+        in_row = f"if(occupied & shiftleft(1L, {number}) = 0, 0L, {' | '.join(bits)})"
+        return F.expr(f"coalesce(bit_or({in_row}), 0L)").alias(_BITMAP[number])
+
+    rows = _shingled(texts.repartition("node"), similarity)
+    bitmaps = (
+        rows.withColumns({f"{s}_bit": F.expr(f"int({s} & 63)") for s in _SHINGLES})
+        .withColumn("occupied", _occupied(shift))
+        .groupBy("node")
+        .agg(*map(word, range(len(_BITMAP))))
+    )
+    sets = rows.groupBy("node").agg(_shingle_set(F.lit(True)).alias("shingles"))
+    return sets.join(bitmaps, "node")
+
+
+def _may_be_alike(ours: str, theirs: str, similarity: LineSimilarity) -> Column:
+    """A cheap bound that loses no link: each bit that differs stands for an unshared shingle."""
+    unshared = F.expr(" + ".join(f"bit_count({ours}.{w} ^ {theirs}.{w})" for w in _BITMAP))
+    total = F.size(f"{ours}.shingles").cast("bigint") + F.size(f"{theirs}.shingles")
+    return unshared * (100 + similarity.percent) <= total * (100 - similarity.percent)
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     ends = pairs.withColumn("node", F.explode(F.array("a", "b"))).join(texts, "node")
     sets = (_shingle_set(F.col("node") == F.col(end)).alias(f"set_{end}") for end in "ab")
@@ -303,8 +337,7 @@ def _bridges(
             F.filter("buckets", lambda other: other < F.col("bucket")).alias("earlier"),
         )
     )
-    needed = _shingled(texts.join(members, "node", "left_semi").repartition("node"), similarity)
-    sets = pin(needed.groupBy("node").agg(_shingle_set(F.lit(True)).alias("shingles")))
+    sets = pin(_sets_with_bitmaps(texts.join(members, "node", "left_semi"), similarity))
     members = members.join(sets.hint("merge"), "node")
     every_slice = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slices") - 1))
     seekers = members.where("stray").withColumn("slice", every_slice).alias("seeker")
@@ -312,9 +345,10 @@ def _bridges(
     undecided = (~F.col("host.stray") | (F.col("host.root") > F.col("seeker.root"))) & ~(
         F.arrays_overlap("seeker.earlier", "host.earlier")
     )
+    promising = undecided & _may_be_alike("seeker", "host", similarity)
     return (
         seekers.join(hosts.hint("merge"), ["bucket", "slice"])
-        .where(F.when(undecided, _alike("seeker.shingles", "host.shingles", similarity)))
+        .where(F.when(promising, _alike("seeker.shingles", "host.shingles", similarity)))
         .select(F.col("seeker.root").alias("a"), F.col("host.root").alias("b"))
         .distinct()
     )
