@@ -86,20 +86,22 @@ class FactorisationMachine:
 
         Features that no row has do not affect any score.
         """
-        totals = np.bincount(rows.features, rows.values, width)[:dense]
+        is_dense = rows.features < dense
+        totals = np.bincount(rows.features[is_dense], rows.values[is_dense], dense)
         centres = tuple(totals / max(len(labels), 1))
-        rows = rows.centred(centres)
         chance = np.random.default_rng(training.seed)
         parameters = np.zeros((width, 1 + training.rank), np.float32)
-        seen = np.flatnonzero(np.bincount(rows.features, minlength=width))
-        parameters[seen, 1:] = chance.normal(0, 0.01, (len(seen), training.rank))
+        seen = np.zeros(width, bool)
+        seen[rows.features] = True
+        parameters[seen, 1:] = chance.normal(0, 0.01, (seen.sum(), training.rank))
         model = cls(0.0, parameters[:, 0], parameters[:, 1:].copy())
         # Starting above zero keeps the first step on a rare feature from being a full-sized one.
         squares, bias_squares = np.full_like(parameters, 1e-3), 1e-3
         decay = np.array([training.weight_decay, *[training.factor_decay] * training.rank])
         for _ in range(training.steps if len(labels) else 0):
             picked = chance.integers(len(labels), size=training.batch_rows)
-            bias_slope, touched, slopes = model._gradient(rows.take(picked), labels[picked])
+            batch = rows.take(picked).centred(centres)
+            bias_slope, touched, slopes = model._gradient(batch, labels[picked])
             slopes += decay * parameters[touched]
             squares[touched] += slopes**2
             parameters[touched] -= training.learning_rate * slopes / np.sqrt(squares[touched])

@@ -77,18 +77,10 @@ class QualityClassifier:
         )
         so_far = F.sum(F.size("row.values")).over(Window.orderBy(order))
         affordable = sample.select("doc_id", so_far.alias("total")).where(f"total <= {max_values}")
-        table = (
-            sample.join(F.broadcast(affordable), "doc_id")
-            .select("total", "label", "row.*")
-            .toArrow()
-            .sort_by("total")
-        )
-        rows = SparseRows(
-            offsets_of(pc.list_value_length(table["values"]).to_numpy()),
-            *(pc.list_flatten(table[name]).to_numpy() for name in ("features", "values")),
-        )
-        classes = table["label"].to_numpy()
-        model = FactorisationMachine.fit(rows, classes, WIDTH, STATISTIC_SLOTS, training)
+        numbered = sample.join(F.broadcast(affordable), "doc_id").select("total", "label", "row.*")
+        model = _fitted(numbered, training)
+        # Arrow would keep the sample's memory for the rest of what may be a long job.
+        pa.default_memory_pool().release_unused()
         return cls(model, tuple(metadata))
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -116,6 +108,16 @@ class QualityClassifier:
         return set_aside(docs, self._needed).withColumn("_score", scored)
 
 
+def _fitted(sample: DataFrame, training: Training) -> FactorisationMachine:
+    table = sample.toArrow().sort_by("total")
+    rows = SparseRows(
+        offsets_of(pc.list_value_length(table["values"]).to_numpy()),
+        *(pc.list_flatten(table[name]).to_numpy() for name in ("features", "values")),
+    )
+    classes = table["label"].to_numpy()
+    return FactorisationMachine.fit(rows, classes, WIDTH, STATISTIC_SLOTS, training)
+
+
 def _inputs(metadata: Sequence[str]) -> list[Column]:
     size_class = F.floor(F.log2(F.octet_length(text_or_empty()) + 1))
     columns = [text_or_empty(), size_class, *map(F.col, metadata)]
