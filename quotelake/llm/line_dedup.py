@@ -17,6 +17,8 @@ and rows that agree in id and text are one document and come out alike.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -163,12 +165,18 @@ def _occurrences(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     )
     trimmed = numbered.select(
         F.struct("document", "line_no").alias("place"),
-        computed_once(F.btrim("raw", F.lit(WHITESPACE))).alias("line"),
+        computed_once(_trimmed(F.col("raw"))).alias("line"),
     )
     long_enough = F.substring("line", similarity.shingle_chars, 1) != ""
     return trimmed.where(long_enough).withColumn("node", F.xxhash64("line"))
 
 
+def _trimmed(line: Column) -> Column:
+    """The line without outer white space. Trimming reads all of a line, so it is done on need."""
+    padded = (line.startswith(blank) | line.endswith(blank) for blank in WHITESPACE)
+    return F.when(reduce(or_, padded), F.btrim(line, F.lit(WHITESPACE))).otherwise(line)
+
+
 def _shingled(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Swap each ``line`` for rows of shingle hashes; the last row is filled up with repeats."""
     width, stride = _CHAR_BYTES * similarity.shingle_chars, _CHAR_BYTES * len(_SHINGLES)
