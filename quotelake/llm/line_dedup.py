@@ -16,6 +16,7 @@ and rows that agree in id and text are one document and come out alike.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -271,35 +272,45 @@ def _suspects(occurrences: DataFrame, pairs: DataFrame, repeated: DataFrame) ->
     )
 
 
-def _shingle_set(rows: Column) -> Column:
-    """Aggregate: the distinct hashes in those rows of ``_shingled`` that meet a condition."""
-    return F.array_distinct(F.flatten(F.collect_list(F.when(rows, F.array(*_SHINGLES)))))
+def _with_sets(lines: DataFrame, names: Sequence[str], similarity: LineSimilarity) -> DataFrame:
+    """Swap the lines in these columns for the distinct hashes of their shingles."""
+    width = _CHAR_BYTES * similarity.shingle_chars
+
+    def hashes(encoded: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(encoded) - width + 1, F.lit(_CHAR_BYTES))
+        return F.transform(starts, lambda start: F.xxhash64(F.substring(encoded, start, width)))
+
+    for name in names:
+        # As a lambda argument the line is read in place; a column would be copied for each shingle.
+        every = F.transform(F.array(F.encode(name, _ENCODING)), hashes)[0]
+        lines = lines.withColumn(name, computed_once(F.array_distinct(every)))
+    return lines
 
 
 def _alike(ours: str, theirs: str, similarity: LineSimilarity) -> Column:
     """Whether two shingle sets reach the threshold, in whole numbers."""
-    shared, percent = F.size(F.array_intersect(ours, theirs)).cast("bigint"), similarity.percent
-    return shared * (100 + percent) >= (F.size(ours).cast("bigint") + F.size(theirs)) * percent
+    total = F.size(ours).cast("bigint") + F.size(theirs)
+    union = F.size(F.array_union(ours, theirs)).cast("bigint")
+    return total * 100 >= union * (100 + similarity.percent)
 
 
 def _sets_with_bitmaps(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each node's ``shingles``, and the words of a bitmap in which each of them sets one bit."""
-    shift = 64 - (len(_BITMAP) - 1).bit_length()
+    """Each node's ``shingles``, and the words of a bitmap in which each of them flips one bit.
 
-    def word(number: int) -> Column:
-        bits = (f"if({s} >>> {shift} = {number}, shiftleft(1L, {s}_bit), 0L)" for s in _SHINGLES)
-        in_row = f"if(occupied & shiftleft(1L, {number}) = 0, 0L, {' | '.join(bits)})"
-        return F.expr(f"coalesce(bit_or({in_row}), 0L)").alias(_BITMAP[number])
-
-    rows = _shingled(texts.repartition("node"), similarity)
-    bitmaps = (
-        rows.withColumns({f"{s}_bit": F.expr(f"int({s} & 63)") for s in _SHINGLES})
-        .withColumn("occupied", _occupied(shift))
-        .groupBy("node")
-        .agg(*map(word, range(len(_BITMAP))))
+    Shared shingles cancel out between two such bitmaps, so long lines do not fill them up.
+    """
+    lines = texts.repartition("node").withColumnRenamed("line", "shingles")
+    sets = pin(_with_sets(lines, ["shingles"], similarity))
+    flips = sets.select("node", F.explode("shingles").alias("hash")).select(
+        "node",
+        F.shiftrightunsigned("hash", 64 - (len(_BITMAP) - 1).bit_length()).alias("word"),
+        F.expr("shiftleft(1L, int(hash & 63))").alias("bit"),
+    )
+    words = (
+        F.expr(f"coalesce(bit_xor(if(word = {number}, bit, 0L)), 0L)").alias(name)
+        for number, name in enumerate(_BITMAP)
     )
-    sets = rows.groupBy("node").agg(_shingle_set(F.lit(True)).alias("shingles"))
-    return sets.join(bitmaps, "node")
+    return sets.join(pin(flips.groupBy("node").agg(*words)).hint("merge"), "node")
 
 
 def _may_be_alike(ours: str, theirs: str, similarity: LineSimilarity) -> Column:
@@ -310,9 +321,10 @@ def _may_be_alike(ours: str, theirs: str, similarity: LineSimilarity) -> Column:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    ends = pairs.withColumn("node", F.explode(F.array("a", "b"))).join(texts, "node")
-    sets = (_shingle_set(F.col("node") == F.col(end)).alias(f"set_{end}") for end in "ab")
-    both = _shingled(ends.repartition("a", "b"), similarity).groupBy("a", "b").agg(*sets)
+    """The pairs that link. Lines travel as text, and a hub's many pairs are dealt out evenly."""
+    for end in "ab":
+        pairs = pairs.join(texts.selectExpr(f"node AS {end}", f"line AS set_{end}"), end)
+    both = _with_sets(pairs.repartition("a", "b"), ["set_a", "set_b"], similarity)
     return both.where(_alike("set_a", "set_b", similarity)).select("a", "b")
 
 
@@ -345,7 +357,7 @@ def _bridges(
             F.filter("buckets", lambda other: other < F.col("bucket")).alias("earlier"),
         )
     )
-    sets = pin(_sets_with_bitmaps(texts.join(members, "node", "left_semi"), similarity))
+    sets = _sets_with_bitmaps(texts.join(members, "node", "left_semi"), similarity)
     members = members.join(sets.hint("merge"), "node")
     every_slice = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slices") - 1))
     seekers = members.where("stray").withColumn("slice", every_slice).alias("seeker")
