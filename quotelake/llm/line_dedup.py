@@ -1,4 +1,4 @@
-"""Removing lines that repeat, exactly or nearly, anywhere in a corpus. No Python runs in a task.
+"""Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
 1. Equal lines are merged, so a line that fills a third of the corpus is signed once.
 2. Each distinct line gets a one-permutation MinHash signature (Li, Owen and Zhang, 2012) of all its
@@ -12,6 +12,9 @@ Lines end at ``\\n`` and are compared without their outer white space. A line sh
 shingle, such as a blank one, always stays. First means least ``doc_id`` (missing ids last), then
 least line number. Null and empty texts have nothing to remove, texts of any length are read whole,
 and rows that agree in id and text are one document and come out alike.
+
+By default no Python runs in a task. ``LineSimilarity(vectorised=True)`` signs the lines and checks
+the candidates with NumPy instead, which takes much less CPU; the joins and shuffles stay the same.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +37,9 @@ from quotelake.llm.documents import (
     set_aside,
     text_or_empty,
 )
+from quotelake.llm.line_shingles import band_buckets, reach_threshold
 from quotelake.llm.union_find import union_find
+from quotelake.llm.workers import prepare_workers
 from quotelake.llm.workspace import Workspace, workspace
 from quotelake.operators.joins import join_lookup
 from quotelake.operators.selection import stack
@@ -57,13 +63,14 @@ class LineSimilarity:
 
     The default bands find 99% of the pairs that lie exactly on the threshold, and 99.9% at 0.85.
     Lines with fewer shingles than the signature has rows fare a little worse: 98% at 30, 91% at 15.
+    The ``vectorised`` form has a hash of its own, so the few pairs that it misses are other ones.
     """
 
     shingle_chars: int = 8
     percent: int = 80
     bands: int = 12
     rows_per_band: int = 5
-    seed: int = 1
+    vectorised: bool = False
 
     def __post_init__(self) -> None:
         if min(self.shingle_chars, self.bands, self.rows_per_band) < 1:
@@ -71,6 +78,16 @@ class LineSimilarity:
         if not 0 < self.percent <= 100:
             raise ValueError("percent must lie between 1 and 100")
 
+    @property
+    def bin_bits(self) -> int:
+        """How many leading bits of a shingle's hash name its bin in the signature."""
+        return max((self.bands * self.rows_per_band - 1).bit_length(), 1)
+
+    @property
+    def band_starts(self) -> list[int]:
+        """The bin, counted from 0, at which each band begins."""
+        return [band * 2**self.bin_bits // self.bands for band in range(self.bands)]
+
     def recall(self, similarity: float) -> float:
         """The chance that two lines of this Jaccard similarity share a band."""
         return 1 - (1 - similarity**self.rows_per_band) ** self.bands
@@ -135,11 +152,12 @@ def _removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     A line's ``node`` is a 64-bit hash. Before a line is removed, a second hash must agree as well.
     """
     occurrences = _occurrences(docs, similarity)
+    sign = _banded_in_batches if similarity.vectorised else _banded
     with workspace(docs.sparkSession, "line-dedup") as space:
         distinct = occurrences.groupBy("node").agg(
             (F.count("*") > 1).alias("repeated"), F.first("line").alias("line")
         )
-        banded = space.table(_banded(distinct, similarity))
+        banded = space.table(sign(distinct, similarity))
         pairs, crowds = _candidates(banded.drop("repeated"), space)
         suspects = space.table(_suspects(occurrences, pairs, banded.where("repeated")))
         texts = space.table(
@@ -206,7 +224,7 @@ def _banded(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:
     each band takes the next bins that are not empty from its own place on that ring.
     """
     carried = [name for name in distinct.columns if name != "line"]
-    shift = 64 - max((similarity.bands * similarity.rows_per_band - 1).bit_length(), 1)
+    shift = 64 - similarity.bin_bits
     bins, ceiling = 2 ** (64 - shift), 2**shift - 2**63
 
     def minimum(number: int) -> Column:
@@ -216,7 +234,7 @@ def _banded(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:
         absent = f"occupied & shiftleft(1L, {number}) = 0"
         return F.expr(f"min(if({absent}, {ceiling}L, least({ceiling}L, {masked})))")
 
-    places = [band * bins // similarity.bands + 1 for band in range(similarity.bands)]
+    places = [start + 1 for start in similarity.band_starts]
     onwards = F.array_remove(F.slice("ring", F.col("band"), bins), ceiling)
     skipping = F.slice(onwards, 1, similarity.rows_per_band)
     rows = F.when(F.array_contains("adjacent", ceiling), skipping).otherwise(F.col("adjacent"))
@@ -232,6 +250,18 @@ def _banded(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:
     )
 
 
+def _banded_in_batches(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """Like ``_banded``, over Arrow batches."""
+    prepare_workers(distinct.sparkSession)
+    layout = similarity.bin_bits, similarity.band_starts, similarity.rows_per_band
+
+    @F.arrow_udf("array<bigint>")
+    def buckets(lines: pa.Array) -> pa.Array:
+        return band_buckets(lines, similarity.shingle_chars, *layout)
+
+    return distinct.withColumn("bucket", F.explode(buckets("line"))).drop("line")
+
+
 def _candidates(banded: DataFrame, space: Workspace) -> tuple[DataFrame, DataFrame]:
     """The pairs to check first, and the members of crowded buckets other than their hubs.
 
@@ -323,9 +353,18 @@ def _may_be_alike(ours: str, theirs: str, similarity: LineSimilarity) -> Column:
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The pairs that link. Lines travel as text, and a hub's many pairs are dealt out evenly."""
     for end in "ab":
-        pairs = pairs.join(texts.selectExpr(f"node AS {end}", f"line AS set_{end}"), end)
-    both = _with_sets(pairs.repartition("a", "b"), ["set_a", "set_b"], similarity)
-    return both.where(_alike("set_a", "set_b", similarity)).select("a", "b")
+        pairs = pairs.join(texts.selectExpr(f"node AS {end}", f"line AS line_{end}"), end)
+    pairs = pairs.repartition("a", "b")
+    if not similarity.vectorised:
+        both = _with_sets(pairs, ["line_a", "line_b"], similarity)
+        return both.where(_alike("line_a", "line_b", similarity)).select("a", "b")
+
+    @F.arrow_udf("boolean")
+    def alike(ours: pa.Array, theirs: pa.Array) -> pa.Array:
+        return reach_threshold(ours, theirs, similarity.shingle_chars, similarity.percent)
+
+    # Marked as not repeatable only so that the check stays behind the repartitioning.
+    return pairs.where(alike.asNondeterministic()("line_a", "line_b")).select("a", "b")
 
 
 def _bridges(

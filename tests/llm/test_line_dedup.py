@@ -5,16 +5,22 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import pyarrow as pa
+import pytest
+
 from quotelake.llm.line_dedup import (
     LineSimilarity,
     dedup_lines,
     drop_repeated_lines,
     repeated_lines,
 )
+from quotelake.llm.line_shingles import band_buckets, reach_threshold
 from quotelake.llm.union_find import union_find
 from quotelake.llm.workspace import workspace
 from tests.llm.corpus import documents, edited, in_order, least_of_component, prose
 
+both_forms = pytest.mark.parametrize("vectorised", [False, True])
+
 
 def expected_removals(rows: list[tuple]) -> list[tuple]:
     sets = {
@@ -32,7 +38,8 @@ def expected_removals(rows: list[tuple]) -> list[tuple]:
     return in_order((*place, *kept) for place, kept in keepers.items() if place != kept)
 
 
-def test_components_equal_those_of_all_pairs(spark):
+@both_forms
+def test_components_equal_those_of_all_pairs(spark, vectorised):
     crowd, long = prose(60, 1), prose(30_000, 2)
     chain = [prose(50, 3)]
     for step in range(25):
@@ -47,21 +54,24 @@ def test_components_equal_those_of_all_pairs(spark):
     random.Random(0).shuffle(lines)
     rows = [(at, "\n".join(lines[at : at + 5])) for at in range(0, len(lines), 5)]
     # So many bands that no pair on the threshold is missed, and crowded buckets are the rule.
-    thorough = LineSimilarity(bands=20, rows_per_band=3)
+    thorough = LineSimilarity(bands=20, rows_per_band=3, vectorised=vectorised)
     found = repeated_lines(documents(spark, rows), thorough)
     assert in_order(found.collect()) == expected_removals(rows)
 
 
-def test_the_default_bands_find_pairs_close_to_the_threshold(spark):
+@both_forms
+def test_the_default_bands_find_pairs_close_to_the_threshold(spark, vectorised):
     originals = [prose(60, seed) for seed in range(300)]
     rows = [(at, f"{line}\n{edited(line, 3, at)}") for at, line in enumerate(originals)]
     expected = {removal for row in rows for removal in expected_removals([row])}
-    found = set(map(tuple, repeated_lines(documents(spark, rows)).collect()))
+    similarity = LineSimilarity(vectorised=vectorised)
+    found = set(map(tuple, repeated_lines(documents(spark, rows), similarity).collect()))
     assert found <= expected and len(found) >= 0.98 * len(expected) > 200
     assert LineSimilarity().recall(0.8) > 0.99
 
 
-def test_odd_rows_keep_their_other_lines_and_columns(spark, oversized):
+@both_forms
+def test_odd_rows_keep_their_other_lines_and_columns(spark, oversized, vectorised):
     footer, own = "All rights reserved by the made-up press, 2024", prose(9, 1)
     rows = [
         (None, f"{footer}\nanonymous text"),
@@ -72,7 +82,7 @@ def test_odd_rows_keep_their_other_lines_and_columns(spark, oversized):
         (5, ""),
     ]
     docs = documents(spark, rows)
-    kept = drop_repeated_lines(docs)
+    kept = drop_repeated_lines(docs, LineSimilarity(vectorised=vectorised))
     assert kept.columns == docs.columns
     found = kept.collect()
     assert in_order(row[:2] for row in found) == in_order(
@@ -81,8 +91,34 @@ def test_odd_rows_keep_their_other_lines_and_columns(spark, oversized):
     assert {row[2:] for row in found} == {docs.first()[2:]}
 
 
-def test_an_empty_table_gives_no_rows(spark):
-    assert dedup_lines(documents(spark, [])).collect() == []
+@both_forms
+def test_an_empty_table_gives_no_rows(spark, vectorised):
+    assert dedup_lines(documents(spark, []), LineSimilarity(vectorised=vectorised)).collect() == []
+
+
+@pytest.mark.parametrize("chars", [1, 3, 8, 9])
+def test_batched_checks_equal_plain_sets_for_any_shingle_length(chars):
+    def shingles(line: str) -> set[bytes]:
+        units = line.encode("utf-16-le")
+        return {units[at : at + 2 * chars] for at in range(0, len(units) - 2 * chars + 1, 2)}
+
+    chance = random.Random(chars)
+    ours = ["".join(chance.choices("ab\0é語\U0001f600", k=9 + at % 40)) for at in range(400)]
+    theirs = [line + "xyz"[: at % 4] * (1 + at % 3) for at, line in enumerate(ours)]
+    sets = zip(map(shingles, ours), map(shingles, theirs))
+    expected = [100 * len(a & b) >= 80 * len(a | b) for a, b in sets]
+    assert reach_threshold(pa.array(ours), pa.array(theirs), chars, 80).to_pylist() == expected
+    assert set(expected) == {False, True}
+
+
+def test_the_buckets_of_a_line_do_not_depend_on_its_batch():
+    def buckets(lines: list[str]) -> list[list[int]]:
+        starts = LineSimilarity().band_starts
+        return band_buckets(pa.array(lines, pa.string()), 8, 6, starts, 5).to_pylist()
+
+    lines = ["12345678", *(prose(5 + at % 50, at) for at in range(300))]
+    assert buckets(lines) == [buckets([line])[0] for line in lines]
+    assert buckets([]) == []
 
 
 def test_union_find_joins_long_paths_and_stars(spark):
