@@ -75,7 +75,7 @@ def _hashed_blocks(lines: pa.Array, chars: int) -> Iterator[tuple[np.ndarray, np
         joined = b"".join([*encoded, bytes(2 * (chars + _WORD_CHARS))])
         hashes = np.full(offsets[-1], GOLDEN, np.uint64)
         for at in range(0, chars, _WORD_CHARS):
-            # Overlapping 64-bit words, one from each character on; a shift drops surplus characters.
+            # Overlapping 64-bit words, one from each character on; a shift drops the surplus.
             words = np.ndarray(len(hashes), "<u8", joined, offset=2 * at, strides=2)
             hashes ^= words << 16 * max(at + _WORD_CHARS - chars, 0)
             hashes *= GOLDEN

@@ -144,7 +144,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(found, kinds, lambda span: span["kind"].isin(kinds))
 
 
-def deduplicated_lines(spark: SparkSession, data_dir: str, vectorised: bool = True) -> DataFrame:
+def deduplicated_lines(spark: SparkSession, data_dir: str, vectorised: bool = False) -> DataFrame:
     """Each document's text without the lines that repeat an earlier one, exactly or nearly."""
     similarity = line_dedup.LineSimilarity(vectorised=vectorised)
     cleaned = line_dedup.dedup_lines(read_table(spark, data_dir, "documents"), similarity)
