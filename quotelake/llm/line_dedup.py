@@ -8,10 +8,11 @@
    pairs that still lie in different components are checked. No link that matters is skipped.
 4. Union-find turns the links into components, and the first line of each component stays.
 
-Lines end at ``\\n`` and are compared without their outer white space. A line shorter than one
-shingle, such as a blank one, always stays. First means least ``doc_id`` (missing ids last), then
-least line number. Null and empty texts have nothing to remove, texts of any length are read whole,
-and rows that agree in id and text are one document and come out alike.
+Lines end at ``\\n`` and are compared without their outer white space. Only blank lines always
+stay. A line shorter than one shingle is its own single shingle, so it is alike to its exact copies.
+First means least ``doc_id`` (missing ids last), then least line number. Null and empty texts have
+nothing to remove, texts of any length are read whole, and rows that agree in id and text are one
+document and come out alike.
 
 By default no Python runs in a task. ``LineSimilarity(vectorised=True)`` signs the lines and checks
 the candidates with NumPy instead, which takes much less CPU; the joins and shuffles stay the same.
@@ -151,7 +152,7 @@ def _removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
 
     A line's ``node`` is a 64-bit hash. Before a line is removed, a second hash must agree as well.
     """
-    occurrences = _occurrences(docs, similarity)
+    occurrences = _occurrences(docs)
     sign = _banded_in_batches if similarity.vectorised else _banded
     with workspace(docs.sparkSession, "line-dedup") as space:
         distinct = occurrences.groupBy("node").agg(
@@ -177,8 +178,8 @@ def _removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
         return pin(judged.where(F.col("place") != F.col("keeper")).select("place", "keeper"))
 
 
-def _occurrences(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each ``line`` that has a shingle, with its ``place`` and ``node``."""
+def _occurrences(docs: DataFrame) -> DataFrame:
+    """Each ``line`` that is not blank, with its ``place`` and ``node``."""
     numbered = docs.select(document_key().alias("document"), text_or_empty().alias("text")).select(
         "document", F.posexplode(F.split("text", "\n")).alias("line_no", "raw")
     )
@@ -186,8 +187,7 @@ def _occurrences(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
         F.struct("document", "line_no").alias("place"),
         computed_once(_trimmed(F.col("raw"))).alias("line"),
     )
-    long_enough = F.substring("line", similarity.shingle_chars, 1) != ""
-    return trimmed.where(long_enough).withColumn("node", F.xxhash64("line"))
+    return trimmed.where(F.col("line") != "").withColumn("node", F.xxhash64("line"))
 
 
 def _trimmed(line: Column) -> Column:
@@ -196,6 +196,11 @@ def _trimmed(line: Column) -> Column:
     return F.when(reduce(or_, padded), F.btrim(line, F.lit(WHITESPACE))).otherwise(line)
 
 
+def _last_start(encoded: Column, width: int) -> Column:
+    """The byte at which a line's last shingle begins; a short line is one shingle as a whole."""
+    return F.greatest(F.length(encoded) - width + 1, F.lit(1))
+
+
 def _shingled(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Swap each ``line`` for rows of shingle hashes; the last row is filled up with repeats."""
     width, stride = _CHAR_BYTES * similarity.shingle_chars, _CHAR_BYTES * len(_SHINGLES)
@@ -205,7 +210,7 @@ def _shingled(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     )
     return (
         lines.withColumn("encoded", F.encode("line", _ENCODING))
-        .withColumn("last", F.length("encoded") - width + 1)
+        .withColumn("last", _last_start(F.col("encoded"), width))
         .withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(stride))))
         .withColumns(dict(zip(_SHINGLES, hashes)))
         .drop("line", "encoded", "last", "start")
@@ -307,7 +312,7 @@ def _with_sets(lines: DataFrame, names: Sequence[str], similarity: LineSimilarit
     width = _CHAR_BYTES * similarity.shingle_chars
 
     def hashes(encoded: Column) -> Column:
-        starts = F.sequence(F.lit(1), F.length(encoded) - width + 1, F.lit(_CHAR_BYTES))
+        starts = F.sequence(F.lit(1), _last_start(encoded, width), F.lit(_CHAR_BYTES))
         return F.transform(starts, lambda start: F.xxhash64(F.substring(encoded, start, width)))
 
     for name in names:

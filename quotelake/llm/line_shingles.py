@@ -1,6 +1,6 @@
 """MinHash bands and exact Jaccard checks of an Arrow batch of lines, on their character shingles.
 
-Characters are UTF-16 code units, and every line must be at least one shingle long.
+Characters are UTF-16 code units, and a line shorter than one shingle is one shingle as a whole.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from quotelake.llm.arrays import ALL_BITS, GOLDEN, mix, offsets_of, owners
 # So few lines are hashed at a time that their hashes stay in the processor's cache.
 _BLOCK_LINES = 128
 _WORD_CHARS = 4
+# Short lines are filled up to one shingle with lone surrogates, which no decoded text holds.
+_FILLER = b"\xdc"
 
 
 def band_buckets(
@@ -71,6 +73,7 @@ def _hashed_blocks(lines: pa.Array, chars: int) -> Iterator[tuple[np.ndarray, np
     for first in range(0, len(texts), _BLOCK_LINES):
         block = texts[first : first + _BLOCK_LINES]
         encoded = [text.decode(errors="replace").encode("utf-16-le") for text in block]
+        encoded = [units.ljust(2 * chars, _FILLER) for units in encoded]
         offsets = offsets_of(np.fromiter(map(len, encoded), np.int64) // 2)
         joined = b"".join([*encoded, bytes(2 * (chars + _WORD_CHARS))])
         hashes = np.full(offsets[-1], GOLDEN, np.uint64)

@@ -24,10 +24,10 @@ both_forms = pytest.mark.parametrize("vectorised", [False, True])
 
 def expected_removals(rows: list[tuple]) -> list[tuple]:
     sets = {
-        (doc_id, number): {line[at : at + 8] for at in range(len(line) - 7)}
+        (doc_id, number): {line[at : at + 8] for at in range(max(len(line) - 7, 1))}
         for doc_id, text in rows
         for number, raw in enumerate((text or "").split("\n"))
-        if len(line := raw.strip(" \t\v\f\r")) >= 8
+        if (line := raw.strip(" \t\v\f\r"))
     }
     links = [
         (ours, theirs)
@@ -70,6 +70,20 @@ def test_the_default_bands_find_pairs_close_to_the_threshold(spark, vectorised):
     assert LineSimilarity().recall(0.8) > 0.99
 
 
+@both_forms
+def test_short_lines_lose_their_copies_and_blank_lines_stay(spark, vectorised):
+    # Page menus made up for the test.
+    rows = [
+        (1, "Home\n\nSign in\n|\n語\n|"),
+        (2, " Home\r\n\n \t\nSign in\nhome\nHome\0\nSign in!\n語\n \t"),
+    ]
+    found = dedup_lines(documents(spark, rows), LineSimilarity(vectorised=vectorised))
+    assert sorted(map(tuple, found.collect())) == [
+        (1, "Home\n\nSign in\n|\n語", [5]),
+        (2, "\n \t\nhome\nHome\0\nSign in!\n \t", [0, 3, 7]),
+    ]
+
+
 @both_forms
 def test_odd_rows_keep_their_other_lines_and_columns(spark, oversized, vectorised):
     footer, own = "All rights reserved by the made-up press, 2024", prose(9, 1)
@@ -86,7 +100,7 @@ def test_odd_rows_keep_their_other_lines_and_columns(spark, oversized, vectorise
     assert kept.columns == docs.columns
     found = kept.collect()
     assert in_order(row[:2] for row in found) == in_order(
-        [(None, "anonymous text"), (2, f"{own}\n\nend\n"), *rows[2:4], (4, None), (5, "")]
+        [(None, "anonymous text"), (2, f"{own}\n\n"), *rows[2:4], (4, None), (5, "")]
     )
     assert {row[2:] for row in found} == {docs.first()[2:]}
 
