@@ -2,7 +2,7 @@
 
 1. Equal lines are merged, so a line that fills a third of the corpus is signed once.
 2. Each distinct line gets a one-permutation MinHash signature (Li, Owen and Zhang, 2012) of all its
-   character shingles, cut into bands.
+   character shingles, with empty bins filled independently (Shrivastava, 2017), cut into bands.
 3. Lines that share a band are candidates, and are linked if their exact Jaccard similarity is high
    enough. A crowded bucket is first checked against its most central line only; after that, only
    pairs that still lie in different components are checked. No link that matters is skipped.
@@ -20,9 +20,10 @@ the candidates with NumPy instead, which takes much less CPU; the joins and shuf
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product
 from operator import or_
 
 import pyarrow as pa
@@ -38,7 +39,7 @@ from quotelake.llm.documents import (
     set_aside,
     text_or_empty,
 )
-from quotelake.llm.line_shingles import band_buckets, reach_threshold
+from quotelake.llm.line_shingles import band_buckets, bin_orders, reach_threshold
 from quotelake.llm.union_find import union_find
 from quotelake.llm.workers import prepare_workers
 from quotelake.llm.workspace import Workspace, workspace
@@ -63,7 +64,7 @@ class LineSimilarity:
     """When two lines are alike, and how they are found.
 
     The default bands find 99% of the pairs that lie exactly on the threshold, and 99.9% at 0.85.
-    Lines with fewer shingles than the signature has rows fare a little worse: 98% at 30, 91% at 15.
+    That holds to within one point for lines of any length.
     The ``vectorised`` form has a hash of its own, so the few pairs that it misses are other ones.
     """
 
@@ -90,7 +91,7 @@ class LineSimilarity:
         return [band * 2**self.bin_bits // self.bands for band in range(self.bands)]
 
     def recall(self, similarity: float) -> float:
-        """The chance that two lines of this Jaccard similarity share a band."""
+        """The chance that two lines of this Jaccard similarity share a band of independent rows."""
         return 1 - (1 - similarity**self.rows_per_band) ** self.bands
 
 
@@ -217,42 +218,86 @@ def _shingled(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     )
 
 
-def _occupied(shift: int) -> Column:
-    """One bit, modulo 64, for each value that the leading bits of a row's hashes take."""
-    return F.expr(" | ".join(f"shiftleft(1L, int({name} >>> {shift}))" for name in _SHINGLES))
+def _occupied(shift: int, word: int) -> Column:
+    """One bit for each of this word's 64 bins that the leading bits of a row's hashes name."""
+    numbers = (f"({name} >>> {shift})" for name in _SHINGLES)
+    return F.expr(" | ".join(f"shiftleft(bigint({at} >>> 6 = {word}), int{at})" for at in numbers))
 
 
 def _banded(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Swap each line for one ``bucket`` per band, within the present partitions.
 
-    A hash's leading bits name its bin, and each bin keeps its least hash. The bins form a ring, and
-    each band takes the next bins that are not empty from its own place on that ring.
+    A hash's leading bits name its bin, and each bin keeps its least hash. Each row of a band takes
+    the first bin that is not empty in an order of its own, so the rows draw their shingles
+    independently however few a line has.
     """
     carried = [name for name in distinct.columns if name != "line"]
     shift = 64 - similarity.bin_bits
     bins, ceiling = 2 ** (64 - shift), 2**shift - 2**63
+    words = [f"occupied{word}" for word in range((bins + 63) // 64)]
 
     def minimum(number: int) -> Column:
         # The mask moves this bin's hashes, and no others, below the ceiling. Skipping absent bins,
         # and comparing with the ceiling first, spares the processor most wrongly guessed branches.
         masked = ", ".join(f"{name} ^ {(number << shift) - 2**63}L" for name in _SHINGLES)
-        absent = f"occupied & shiftleft(1L, {number}) = 0"
+        absent = f"{words[number // 64]} & shiftleft(1L, {number}) = 0"
         return F.expr(f"min(if({absent}, {ceiling}L, least({ceiling}L, {masked})))")
 
-    places = [start + 1 for start in similarity.band_starts]
-    onwards = F.array_remove(F.slice("ring", F.col("band"), bins), ceiling)
-    skipping = F.slice(onwards, 1, similarity.rows_per_band)
-    rows = F.when(F.array_contains("adjacent", ceiling), skipping).otherwise(F.col("adjacent"))
-    return (
+    binned = (
         _shingled(distinct, similarity)
-        .withColumn("occupied", _occupied(shift))
+        .withColumns({name: _occupied(shift, word) for word, name in enumerate(words)})
         .groupBy(*carried)
-        .agg(F.array(*map(minimum, range(bins))).alias("minima"))
-        .select(*carried, computed_once(F.concat("minima", "minima")).alias("ring"))
-        .withColumn("band", F.explode(F.lit(places)))
-        .withColumn("adjacent", F.slice("ring", F.col("band"), similarity.rows_per_band))
-        .select(*carried, F.xxhash64("band", rows).alias("bucket"))
+        .agg(
+            F.array(*map(minimum, range(bins))).alias("minima"),
+            *(F.bit_or(name).alias(name) for name in words),
+        )
+        .withColumn("minima", computed_once(F.col("minima")))
+    )
+    rows = (F.expr(f"minima[bin{row}]") for row in range(similarity.rows_per_band))
+    bucket = F.xxhash64("band", *rows).alias("bucket")
+    return _with_first_bins(binned, words, similarity).select(*carried, bucket)
+
+
+def _with_first_bins(
+    binned: DataFrame, words: Sequence[str], similarity: LineSimilarity
+) -> DataFrame:
+    """One row per ``band``, with ``bin0``, ``bin1`` and so on: the bin that each of its rows takes.
+
+    The ``words`` have a bit for each occupied bin. To find the first in an order without walking
+    it, each binary digit of the ranks in turn keeps the bins where it is 0, if any are left.
+    """
+    rows, digits = range(similarity.rows_per_band), range(similarity.bin_bits)
+    orders = bin_orders(similarity.bin_bits, similarity.band_starts, similarity.rows_per_band)
+
+    def masks(band: int) -> Iterator[str]:
+        for row, digit in product(rows, digits):
+            order = orders[band, row].tolist()
+            half = sum(1 << number for rank, number in enumerate(order) if not rank >> digit & 1)
+            for at, word in enumerate(words):
+                signed = ((half >> 64 * at) + 2**63) % 2**64 - 2**63
+                yield f"{signed}L AS {word}_{row}_{digit}"
+
+    bands = (f"struct({at} AS band, {', '.join(masks(at))})" for at in range(similarity.bands))
+    left = [[f"{word}_{row}" for word in words] for row in rows]
+    search = binned.selectExpr("*", f"inline(array({', '.join(bands)}))").withColumns(
+        {name: F.col(word) for names in left for name, word in zip(names, words)}
     )
+    for digit in reversed(digits):
+        narrowed = {}
+        for names in left:
+            found = " OR ".join(f"{name} & {name}_{digit} != 0" for name in names)
+            for name in names:
+                narrowed[name] = F.expr(f"if({found}, {name} & {name}_{digit}, {name})")
+        search = search.withColumns(narrowed)
+
+    def only_bit(names: Sequence[str]) -> Column:
+        cases = (
+            f"WHEN {name} != 0 THEN {64 * at} + if({name} < 0, 63, bit_count({name} - 1))"
+            for at, name in enumerate(names)
+        )
+        return F.expr(f"CASE {' '.join(cases)} END")
+
+    return search.withColumns({f"bin{row}": only_bit(left[row]) for row in rows})
 
 
 def _banded_in_batches(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:

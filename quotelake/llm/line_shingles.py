@@ -20,13 +20,24 @@ _WORD_CHARS = 4
 _FILLER = b"\xdc"
 
 
+def bin_orders(bin_bits: int, starts: Sequence[int], rows_per_band: int) -> np.ndarray:
+    """By band and row, the order in which bins are tried: the row's own, then a fixed shuffle."""
+    own = np.add.outer(starts, np.arange(rows_per_band))
+    numbers = np.arange(1, (own.size << bin_bits) + 1, dtype=np.uint64)
+    lots = mix(numbers * GOLDEN).reshape(*own.shape, -1)
+    np.put_along_axis(lots, own[..., None], 0, axis=-1)
+    return lots.argsort()
+
+
 def band_buckets(
     lines: pa.Array, chars: int, bin_bits: int, starts: Sequence[int], rows_per_band: int
 ) -> pa.Array:
     """For each line, one hash per band of its one-permutation MinHash signature.
 
-    The bins form a ring, and each band takes the next bins that are not empty from its start.
+    Each row of a band takes the first bin that is not empty in its own order of the bins.
     """
+    orders = bin_orders(bin_bits, starts, rows_per_band)
+    ranks = orders.argsort().astype(np.min_scalar_type(2**bin_bits))
     blocks = [np.empty(0, np.uint64)]
     for offsets, hashes in _hashed_blocks(lines, chars):
         minima = np.full((len(offsets) - 1, 2**bin_bits), ALL_BITS, np.uint64)
@@ -34,11 +45,13 @@ def band_buckets(
         cells |= (hashes >> (64 - bin_bits)).view(np.int64)
         np.minimum.at(minima.ravel(), cells, hashes)
         filled = minima != ALL_BITS
-        counts, before = filled.sum(axis=1), (filled.cumsum(axis=1) - filled)[:, starts]
-        values, firsts = minima[filled], offsets_of(counts)[:-1, None]
+        values = minima[:, orders[..., 0]]
+        line, band, row = empty = np.nonzero(values == ALL_BITS)
+        donors = np.where(filled[line], ranks[band, row], 2**bin_bits).argmin(axis=1)
+        values[empty] = minima[line, donors]
         buckets = np.array(starts, np.uint64)
         for row in range(rows_per_band):
-            buckets = buckets * GOLDEN + values[firsts + (before + row) % counts[:, None]]
+            buckets = buckets * GOLDEN + values[..., row]
         blocks.append(buckets.ravel())
     every = mix(np.concatenate(blocks)).view(np.int64)
     return pa.ListArray.from_arrays(np.arange(len(lines) + 1, dtype=np.int32) * len(starts), every)

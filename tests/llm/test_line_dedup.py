@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import combinations
+from string import ascii_letters
 
 import pyarrow as pa
 import pytest
@@ -70,6 +72,23 @@ def test_the_default_bands_find_pairs_close_to_the_threshold(spark, vectorised):
     assert LineSimilarity().recall(0.8) > 0.99
 
 
+@both_forms
+@pytest.mark.parametrize("bands", [12, 20])
+def test_the_bands_find_short_lines_close_to_the_threshold(spark, vectorised, bands):
+    chance, lengths, each = random.Random(0), range(11, 26), 400
+    lines = ["".join(chance.choices(ascii_letters, k=n)) for n in lengths for _ in range(each)]
+    # Each copy gains as many characters as a similarity of 0.8 allows.
+    copies = [line + "1234"[: (len(line) - 7) // 4] for line in lines]
+    rows = list(enumerate(map("\n".join, zip(lines, copies))))
+    expected = {removal for row in rows for removal in expected_removals([row])}
+    similarity = LineSimilarity(bands=bands, vectorised=vectorised)
+    found = set(map(tuple, repeated_lines(documents(spark, rows), similarity).collect()))
+    assert found <= expected and len(expected) == len(rows)
+    assert len(found) >= (similarity.recall(0.8) - 0.01) * len(expected)
+    by_length = Counter(len(lines[doc_id]) for doc_id, *_ in found)
+    assert min(by_length[length] for length in lengths) >= 0.96 * each
+
+
 @both_forms
 def test_short_lines_lose_their_copies_and_blank_lines_stay(spark, vectorised):
     # Page menus made up for the test.
