@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from quotelake.functions.evaluation import computed_once
+from quotelake.sources.scratch import pin
 
 MIN_SLICE_ROWS_SETTING = "spark.quotelake.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 50_000
 MAX_SLICES = 20_000
 MAX_CUTS = 2 * MAX_SLICES
 
+# So many rows can be sorted in a task's memory.
+_RANGE_ROWS = 500_000
 _SLICES_PER_TASK = 6
 _SAMPLES_PER_SLICE = 20
 _SLICE = "_slice"
@@ -62,7 +65,10 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -
     There are never more than ``MAX_CUTS``, which bounds all that is broadcast per cut. They become
     literals of the plan, so a retried task slices its rows the same way.
     """
-    total = rows.count()
+    return _cuts(rows, rows.count(), keys, order)
+
+
+def _cuts(rows: DataFrame, total: int, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
     size = _slice_rows(rows, total)
     if total <= size:
         return None
@@ -294,6 +300,42 @@ def numbered(
     return groups.scan(**{name: row_number()}).drop(*sort)
 
 
+def merged_in_ranges(
+    rows: DataFrame,
+    keys: Sequence[str],
+    merge: Callable[[DataFrame], DataFrame],
+    ties: Sequence[str] = (),
+) -> DataFrame:
+    """Apply ``merge``, which groups by at least the ``keys``, and give each task a range of them.
+
+    One shuffle serves both ends. Only where a key would overfill a task are the rows merged first,
+    so that a large group of copies shrinks before it travels; ``ties`` then divide what is left.
+    """
+    total = rows.count()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(total / _RANGE_ROWS), min(total // DEFAULT_MIN_SLICE_ROWS + 1, cores))
+    if _cuts(rows, total, keys, ()) is None:
+        return merge(rows.repartitionByRange(tasks, *keys))
+    return merge(rows).repartitionByRange(tasks, *keys, *ties)
+
+
+def numbered_in_place(ranges: DataFrame, name: str, order: Sequence[str]) -> tuple[DataFrame, int]:
+    """Number rows from 1 that lie in ranges of ``order``, without a shuffle; also count them.
+
+    The rows are pinned with their places, so a retried task numbers them the same way.
+    """
+    places = {"_task": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    placed = pin(ranges.sortWithinPartitions(*order).withColumns(places))
+    sizes = placed.groupBy("_task").agg(F.min(name), F.count("*")).collect()
+    shifts, total = {}, 0
+    for task, first, count in sorted(sizes):
+        shifts[task] = total + 1 - first
+        total += count
+    by_task = ", ".join(f"{shifts.get(task, 0)}L" for task in range(max(shifts, default=0) + 1))
+    number = F.col(name) + F.expr(f"array({by_task})[_task]")
+    return placed.withColumn(name, number).drop("_task"), total
+
+
 def numbered_in_buckets(
     rows: DataFrame, name: str, order: Sequence[Column | str], bucket: Column
 ) -> DataFrame:

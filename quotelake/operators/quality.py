@@ -13,7 +13,7 @@ from quotelake.functions.decimals import percent_move
 from quotelake.functions.evaluation import computed_once
 from quotelake.operators.assets import distinct_ticks, updated_today
 from quotelake.operators.joins import join_as_of, join_lookup
-from quotelake.operators.ordered import OrderedGroups
+from quotelake.operators.ordered import OrderedGroups, merged_in_ranges
 from quotelake.operators.prices import ASSET, HISTORY_ORDER, placed_prices
 from quotelake.operators.selection import stack
 from quotelake.sources.schemas import CAP, CHANGE, PRICE, PRICE_HISTORY, VOLUME
@@ -159,18 +159,26 @@ def change_reconciliation(ticks: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def deduplicate_history(history: DataFrame) -> DataFrame:
-    """Keep the lowest id of each set of equal quotes; a row without asset or time has no copies."""
+    """Keep the lowest id of each set of equal quotes; a row without asset or time has no copies.
+
+    Each task is left with a range of dates and assets, ready to be stored by date.
+    """
     unplaced = F.isnull(ASSET) | F.isnull("timestamp")
     others = [n for n in history.columns if n not in (*PRICE_HISTORY.columns, "copies_removed")]
-    return (
-        history.groupBy("timestamp", ASSET, PRICE, CAP, VOLUME, F.when(unplaced, F.col("id")))
-        .agg(
+    keys = ["_date", ASSET, "timestamp"]
+
+    def merged(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys, PRICE, CAP, VOLUME, "_own_id").agg(
             F.min("id").alias("id"),
             (F.count("*") - 1).alias("copies_removed"),
             *(F.min_by(name, "id").alias(name) for name in others),
         )
-        .select(*PRICE_HISTORY.columns, "copies_removed", *others)
+
+    keyed = history.withColumns(
+        {"_date": clock.day_of("timestamp"), "_own_id": F.when(unplaced, F.col("id"))}
     )
+    kept = merged_in_ranges(keyed, keys, merged, ties=["id"])
+    return kept.select(*PRICE_HISTORY.columns, "copies_removed", *others)
 
 
 def price_outliers(history: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFrame:

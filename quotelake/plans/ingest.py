@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -13,10 +12,12 @@ from quotelake.functions.bands import DIRECTION
 from quotelake.functions.clock import Period
 from quotelake.operators import quotes
 from quotelake.operators.assets import as_updates, distinct_ticks, merge_updates, with_merge_action
-from quotelake.operators.ordered import numbered
+from quotelake.operators.ordered import merged_in_ranges, numbered, numbered_in_place
+from quotelake.operators.selection import stack
 from quotelake.session import concurrently
 from quotelake.sources.feed import unpack_polls
 from quotelake.sources.landing import read_landed
+from quotelake.sources.layout import day_label
 from quotelake.sources.schemas import (
     ASSETS,
     CAP,
@@ -168,10 +169,10 @@ def append_ticks(store: Store, ticks: DataFrame) -> None:
     direction = DIRECTION.label(F.col(CHANGE)).alias("direction")
     prices = ticks.select("seq", "id", "observed_at", PRICE, CAP, VOLUME, direction)
     with store.transaction() as changes:
-        appended = changes.read_dated_like(APPENDED_TICKS, ticks, "observed_at")
-        new = pin(distinct_ticks(prices).join(appended, "seq", "left_anti"))
-        if count := new.count():
-            rows = _with_history_id(changes, new, ["seq"], count)
+        new = merged_in_ranges(_unseen(changes, APPENDED_TICKS, prices), ["seq"], distinct_ticks)
+        new, count = numbered_in_place(new, "history_id", ["seq"])
+        if count:
+            rows = _with_free_ids(changes, new, count)
             history = _as_history(rows.withColumnRenamed("seq", "origin_id"), "tick")
             concurrently(
                 store.spark,
@@ -187,8 +188,9 @@ def archive_ticks(store: Store, ticks: DataFrame) -> None:
     if not ticks.where(F.col("seq").between(FEED_SEQS[0], FEED_SEQS[-1])).isEmpty():
         raise ValueError(f"the tick numbers in {FEED_SEQS} are reserved for loaded quotes")
     with store.transaction() as changes:
-        stored = changes.read_dated_like(TICKS, ticks, "observed_at")
-        changes.append(TICKS, distinct_ticks(ticks).join(stored, "seq", "left_anti"))
+        unseen = _unseen(changes, TICKS, ticks)
+        new = merged_in_ranges(unseen, ["observed_at", "seq"], distinct_ticks)
+        changes.append(TICKS, new, dated=True)
 
 
 def assets_with_history_rows(tables: Snapshot) -> DataFrame:
@@ -228,25 +230,41 @@ def _had_quotes(responses: DataFrame, seen: DataFrame) -> bool:
     return not seen.where(F.col("total") > 0).join(responses, "poll_id", "left_semi").isEmpty()
 
 
+def _unseen(tables: Snapshot, table: Table, ticks: DataFrame) -> DataFrame:
+    """The ticks whose ``seq`` is not in the table yet.
+
+    The keys alone show which dates are all new or all known. Whole ticks are joined only on dates
+    that have both kinds.
+    """
+    if not tables.folders(table):
+        return ticks
+    seen = tables.read_dated_like(table, ticks, "observed_at").selectExpr("seq", "true AS seen")
+    day = day_label("observed_at")
+    keys = ticks.select("seq", day.alias("day")).join(seen, "seq", "left")
+    days = keys.groupBy("day").agg(F.count("seen"), F.count("*")).collect()
+    new = [label for label, known, _ in days if not known]
+    mixed = [label for label, known, offered in days if 0 < known < offered]
+    return stack(
+        ticks.where(day.isin(new)), ticks.where(day.isin(mixed)).join(seen, "seq", "left_anti")
+    )
+
+
 def _update_assets(changes: Transaction, updates: DataFrame, origin: str) -> None:
     changes.overwrite(ASSETS, merge_updates(changes.read(ASSETS), updates, origin))
 
 
 def _record_quotes(changes: Transaction, accepted: DataFrame, count: int) -> None:
     """Write the quotes as ticks, and derive their history rows from what was written."""
-    rows = _with_history_id(changes, accepted, _QUOTE_KEY, count)
+    rows = _with_free_ids(changes, numbered(accepted, "history_id", _QUOTE_KEY), count)
     ticks = changes.append(TICKS, rows.withColumn("seq", F.col("history_id") + FEED_SEQS.start))
     prices = ticks.withColumn("history_id", F.col("seq") - FEED_SEQS.start)
     names = {"poll_id": "origin_id", "position": "origin_position"}
-    changes.append(PRICE_HISTORY, _as_history(prices.withColumnsRenamed(names), "poll"))
+    changes.append(PRICE_HISTORY, _as_history(prices.withColumnsRenamed(names), "poll"), dated=True)
 
 
-def _with_history_id(
-    changes: Transaction, rows: DataFrame, key: Sequence[str], count: int
-) -> DataFrame:
-    """Give ``count`` rows the next free ids, in the order of their key."""
-    taken = _reserve_ids(changes, count)
-    return numbered(rows, "history_id", key).withColumn("history_id", F.col("history_id") + taken)
+def _with_free_ids(changes: Transaction, rows: DataFrame, count: int) -> DataFrame:
+    """Move a ``history_id`` that runs from 1 to ``count`` onto the next free ids."""
+    return rows.withColumn("history_id", F.col("history_id") + _reserve_ids(changes, count))
 
 
 def _reserve_ids(changes: Transaction, count: int) -> int:

@@ -137,7 +137,8 @@ def run_history_maintenance(store: Store, as_of: datetime, days: int = HISTORY_D
 def deduplicate_history(store: Store) -> DataFrame:
     """Rewrite the price history without repeated quotes; return it with the copies each row had."""
     with store.transaction() as changes:
-        changes.overwrite(PRICE_HISTORY, quality.deduplicate_history(changes.read(PRICE_HISTORY)))
+        kept = quality.deduplicate_history(changes.read(PRICE_HISTORY))
+        changes.overwrite(PRICE_HISTORY, kept, dated=True)
     return changes.read(PRICE_HISTORY).select(*PRICE_HISTORY.columns, "copies_removed")
 
 

@@ -15,6 +15,8 @@ from quotelake.sources.schemas import Table
 DAY_COLUMN = "_day"
 ANY_DAY = "any"
 
+_COMPRESSION = "zstd"
+
 
 class Folder(NamedTuple):
     """Parquet files of one write, holding rows of one ISO date or of ``ANY_DAY``.
@@ -67,19 +69,22 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     )
 
 
-def write_folders(rows: DataFrame, table: Table, path: str) -> list[Folder]:
+def write_folders(rows: DataFrame, table: Table, path: str, dated: bool = False) -> list[Folder]:
     """Write rows to a path that does not exist yet.
 
     Rebalancing by date gives evenly sized files: small dates share a task and a busy one is split.
+    Rows that are ``dated``, already dealt out to their tasks by date, are not shuffled again.
     """
     if missing := table.columns.keys() - set(rows.columns):
         raise ValueError(f"rows for {table.name} lack the columns {sorted(missing)}")
     spark, rows = rows.sparkSession, conform(rows, table)
     if not table.by_day:
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=_COMPRESSION)
         return [Folder(path)]
     labelled = rows.withColumn(DAY_COLUMN, day_label(table.time))
-    labelled.hint("rebalance", DAY_COLUMN).write.partitionBy(DAY_COLUMN).parquet(path)
+    if not dated:
+        labelled = labelled.hint("rebalance", DAY_COLUMN)
+    labelled.write.partitionBy(DAY_COLUMN).parquet(path, compression=_COMPRESSION)
     days = {folder.rpartition("=")[2]: folder for folder in Files(spark, path).subfolders(path)}
     last_ids = {}
     if days and table.notes_last_id:

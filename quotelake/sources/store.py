@@ -104,17 +104,18 @@ class Transaction(Snapshot):
             raise ValueError(f"{table.name} already has rows")
         self._swap(table, [], list(folders))
 
-    def overwrite(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._swap(table, self.folders(table), self._write(table, rows))
+    def overwrite(self, table: Table, rows: DataFrame, dated: bool = False) -> None:
+        """Make ``rows`` the whole table; see ``write_folders`` for ``dated``."""
+        self._swap(table, self.folders(table), self._write(table, rows, dated))
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+    def append(self, table: Table, rows: DataFrame, dated: bool = False) -> DataFrame:
         """Add rows, and return those of the folders that this wrote.
 
         A table that is not stored by day stays a single folder.
         """
         old = [] if table.by_day else self.folders(table)
-        new = self._write(table, rows if table.by_day else _combined(table, self.read(table), rows))
+        rows = rows if table.by_day else _combined(table, self.read(table), rows)
+        new = self._write(table, rows, dated)
         self._swap(table, old, new)
         return read_folders(self.spark, table, new)
 
@@ -184,9 +185,9 @@ class Transaction(Snapshot):
             raise ConcurrentChange(f"another job changed {', '.join(sorted(clashes))}")
         self.marks, self.tables = newer.marks | marks, newer.tables | tables
 
-    def _write(self, table: Table, rows: DataFrame) -> list[Folder]:
+    def _write(self, table: Table, rows: DataFrame, dated: bool = False) -> list[Folder]:
         path = self._store.files.new_path(f"{self._store.root}/{table.name}")
-        folders = write_folders(rows, table, path)
+        folders = write_folders(rows, table, path, dated)
         self.written.extend(folders)
         return folders
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
 
 from quotelake.functions.clock import DAY
-from quotelake.plans import lifecycle, setup
+from quotelake.plans import ingest, lifecycle, maintenance, setup
 from quotelake.plans.backfill import DAILY_CANDLES
 from quotelake.queries.history import assets_as_of
 from quotelake.sources.schemas import ASSETS, FEED_RESPONSES, PRICE_HISTORY, TICKS
@@ -16,10 +17,14 @@ from tests.helpers import (
     Stopped,
     asset,
     files_below,
+    fill,
+    frame,
     price,
     quote,
     response,
     rows_of,
+    settings,
+    shuffled_by,
     stop_at_write_of,
     tick,
     write_data_dir,
@@ -56,3 +61,37 @@ def test_daily_rounds_keep_the_bars_and_bring_no_row_back(spark, store, tmp_path
     assert rows_of(assets_as_of(spark, store.root, as_of), "price_usd") == [(6,)]
     assert store.read(PRICE_HISTORY).count() == 3
     assert files_below(inputs) == given
+
+
+def minute(number: int) -> datetime:
+    return datetime(2025, 3, 1) + timedelta(minutes=number)
+
+
+def test_copies_are_removed_and_stored_by_date_in_one_shuffle(spark, store):
+    prices = [price(n, "a", minute(n % 3000), 1) for n in range(3100)]
+    fill(store, {PRICE_HISTORY: prices})
+    rows, _ = shuffled_by(spark, lambda: maintenance.deduplicate_history(store))
+    assert 3000 <= rows < 1.1 * len(prices)
+    kept = rows_of(store.read(PRICE_HISTORY), "id", "copies_removed")
+    assert kept == [(n, int(n < 100)) for n in range(3000)]
+    assert len(store.read(PRICE_HISTORY).inputFiles()) == 3
+
+
+@pytest.mark.parametrize(
+    "load, table, shuffles",
+    [(ingest.archive_ticks, TICKS, 1), (ingest.append_ticks, PRICE_HISTORY, 3)],
+)
+def test_new_ticks_are_seldom_shuffled_and_replayed_ones_only_as_keys(
+    spark, store, load, table, shuffles
+):
+    chance, count = random.Random(0), 3000
+    ticks = [tick(n, chance.randbytes(100).hex(), minute(n)) for n in range(count)]
+    offered = frame(spark, TICKS, ticks + ticks[:10])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows, _ = shuffled_by(spark, lambda: load(store, offered))
+        _, replay_bytes = shuffled_by(spark, lambda: load(store, offered))
+    assert count <= rows < (shuffles + 0.1) * count
+    assert replay_bytes < 80 * count
+    late = [tick(count, "a", minute(0)), tick(count + 1, "a", minute(9000))]
+    load(store, frame(spark, TICKS, ticks + late))
+    assert store.read(table).count() == count + len(late)

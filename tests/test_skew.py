@@ -78,6 +78,16 @@ def test_all_rows_are_numbered_without_a_single_task(spark, oversized):
     assert mapping(numbers, "id", "number") == {n: 500 - n for n in range(500)}
 
 
+def test_merged_rows_are_numbered_in_order_across_tasks(spark):
+    for copies in (0, 200_000):
+        rows = spark.range(-copies, 150_000).selectExpr("-greatest(id, 0) AS key")
+        ranges = ordered.merged_in_ranges(rows, ["key"], lambda some: some.distinct())
+        numbers, count = ordered.numbered_in_place(ranges, "number", ["key"])
+        assert count == numbers.where("number = key + 150000").count() == 150_000
+        sizes = [row["count"] for row in numbers.groupBy(F.spark_partition_id()).count().collect()]
+        assert len(sizes) >= min(4, spark.sparkContext.defaultParallelism)
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_join_equals_a_plain_join(spark, either_way, how):
     facts = as_frame(spark, skewed_rows(1))
