@@ -53,7 +53,10 @@ _ENCODING = "UTF-16LE"
 _CHAR_BYTES = 2
 
 # Shingles are hashed in generated code, many to a row, as each row costs an aggregate's update.
-_SHINGLES = [f"shingle{at}" for at in range(16)]
+_SHINGLES = [f"shingle{at}" for at in range(32)]
+_INDEX_DIGITS = range((len(_SHINGLES) - 1).bit_length())
+# The JVM does not compile very long methods, so the generated ones place only so many hashes each.
+_STEP_HASHES = 16
 _BITMAP = [f"word{at}" for at in range(32)]
 # A crowded bucket is spread over tasks in slices of about this many lines.
 _SLICE_LINES = 128
@@ -170,12 +173,13 @@ def _removals(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
         if not bridges.isEmpty():
             roots = union_find(roots.toDF("a", "b").unionByName(bridges), space)
         linked = roots.join(texts.drop("line"), "node")
-        unlinked = F.when(F.col("root").isNull(), F.struct("node", "check")).alias("line")
-        places = join_lookup(suspects, linked, ["node", "check"], "left").select(
-            "place", F.struct("root", unlinked).alias("component")
-        )
-        keepers = places.groupBy("component").agg(F.min("place").alias("keeper"))
-        judged = join_lookup(places, keepers, ["component"])
+        component = {
+            "head": F.coalesce("root", "node"),
+            "own_check": F.when(F.isnull("root"), F.col("check")).otherwise(0),
+        }
+        places = join_lookup(suspects, linked, ["node", "check"], "left").withColumns(component)
+        keepers = places.groupBy(*component).agg(F.min("place").alias("keeper"))
+        judged = join_lookup(places, keepers, list(component))
         return pin(judged.where(F.col("place") != F.col("keeper")).select("place", "keeper"))
 
 
@@ -203,7 +207,7 @@ def _last_start(encoded: Column, width: int) -> Column:
 
 
 def _shingled(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Swap each ``line`` for rows of shingle hashes; the last row is filled up with repeats."""
+    """Swap each ``line`` for rows of sorted ``hashes``; the last row is filled up with repeats."""
     width, stride = _CHAR_BYTES * similarity.shingle_chars, _CHAR_BYTES * len(_SHINGLES)
     hashes = (
         F.expr(f"xxhash64(substring(encoded, least(start + {step}, last), {width}))")
@@ -214,14 +218,39 @@ def _shingled(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
         .withColumn("last", _last_start(F.col("encoded"), width))
         .withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(stride))))
         .withColumns(dict(zip(_SHINGLES, hashes)))
-        .drop("line", "encoded", "last", "start")
+        .withColumn("hashes", F.sort_array(F.array(*_SHINGLES)))
+        .drop("line", "encoded", "last", "start", *_SHINGLES)
     )
 
 
-def _occupied(shift: int, word: int) -> Column:
-    """One bit for each of this word's 64 bins that the leading bits of a row's hashes name."""
-    numbers = (f"({name} >>> {shift})" for name in _SHINGLES)
-    return F.expr(" | ".join(f"shiftleft(bigint({at} >>> 6 = {word}), int{at})" for at in numbers))
+def _with_bin_starts(rows: DataFrame, words: Sequence[str], shift: int) -> DataFrame:
+    """Add the ``words``, with a bit for each occupied bin, and where in ``hashes`` each bin starts.
+
+    The binary digits of that index are the bin's bits in ``<word>_start0``, ``<word>_start1``, ...
+    """
+
+    def bit(at: int, word: int) -> Column:
+        number = f"(hashes[{at}] >>> {shift})"
+        in_word = f"bigint({number} >>> 6 = {word})" if len(words) > 1 else "1L"
+        return F.expr(f"shiftleft({in_word}, int{number})")
+
+    for number, word in enumerate(words):
+        starts = [f"{word}_start{digit}" for digit in _INDEX_DIGITS]
+        rows = rows.withColumns(dict.fromkeys([word, *starts], F.expr("0L")))
+        for begin in range(0, len(_SHINGLES), _STEP_HASHES):
+            bits = {at: f"bit{at}" for at in range(begin, begin + _STEP_HASHES)}
+            firsts = {at: f"{name} & ~{bits.get(at - 1, word)}" for at, name in bits.items()}
+            added = {word: bits.values()} | {
+                name: [first for at, first in firsts.items() if at >> digit & 1]
+                for digit, name in enumerate(starts)
+            }
+            merged = {name: F.expr(" | ".join([name, *more])) for name, more in added.items()}
+            rows = (
+                rows.withColumn("hashes", computed_once(F.col("hashes")))
+                .withColumns({name: bit(at, number) for at, name in bits.items()})
+                .withColumns(merged)
+            )
+    return rows.withColumn("hashes", computed_once(F.col("hashes")))
 
 
 def _banded(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -233,19 +262,18 @@ def _banded(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """
     carried = [name for name in distinct.columns if name != "line"]
     shift = 64 - similarity.bin_bits
-    bins, ceiling = 2 ** (64 - shift), 2**shift - 2**63
+    bins = 2**similarity.bin_bits
     words = [f"occupied{word}" for word in range((bins + 63) // 64)]
 
     def minimum(number: int) -> Column:
-        # The mask moves this bin's hashes, and no others, below the ceiling. Skipping absent bins,
-        # and comparing with the ceiling first, spares the processor most wrongly guessed branches.
-        masked = ", ".join(f"{name} ^ {(number << shift) - 2**63}L" for name in _SHINGLES)
-        absent = f"{words[number // 64]} & shiftleft(1L, {number}) = 0"
-        return F.expr(f"min(if({absent}, {ceiling}L, least({ceiling}L, {masked})))")
+        word, bit = words[number // 64], number % 64
+        digits = (f"shiftleft(({word}_start{at} >>> {bit}) & 1L, {at})" for at in _INDEX_DIGITS)
+        # A row without this bin offers another bin's hash, but the mask moves this bin's below all
+        # others. That spares the processor a branch which it would often guess wrongly.
+        return F.expr(f"min(hashes[int({' | '.join(digits)})] ^ {(number << shift) - 2**63}L)")
 
     binned = (
-        _shingled(distinct, similarity)
-        .withColumns({name: _occupied(shift, word) for word, name in enumerate(words)})
+        _with_bin_starts(_shingled(distinct, similarity), words, shift)
         .groupBy(*carried)
         .agg(
             F.array(*map(minimum, range(bins))).alias("minima"),
@@ -352,8 +380,8 @@ def _suspects(occurrences: DataFrame, pairs: DataFrame, repeated: DataFrame) ->
     )
 
 
-def _with_sets(lines: DataFrame, names: Sequence[str], similarity: LineSimilarity) -> DataFrame:
-    """Swap the lines in these columns for the distinct hashes of their shingles."""
+def _with_hashes(lines: DataFrame, names: Sequence[str], similarity: LineSimilarity) -> DataFrame:
+    """Swap the lines in these columns for the hashes of their shingles, repeats included."""
     width = _CHAR_BYTES * similarity.shingle_chars
 
     def hashes(encoded: Column) -> Column:
@@ -362,41 +390,50 @@ def _with_sets(lines: DataFrame, names: Sequence[str], similarity: LineSimilarit
 
     for name in names:
         # As a lambda argument the line is read in place; a column would be copied for each shingle.
-        every = F.transform(F.array(F.encode(name, _ENCODING)), hashes)[0]
-        lines = lines.withColumn(name, computed_once(F.array_distinct(every)))
+        lines = lines.withColumn(name, F.transform(F.array(F.encode(name, _ENCODING)), hashes)[0])
+    # Lambdas are interpreted. Set apart from them, the steps that follow run in generated code.
+    for name in names:
+        lines = lines.withColumn(name, computed_once(F.col(name)))
     return lines
 
 
-def _alike(ours: str, theirs: str, similarity: LineSimilarity) -> Column:
-    """Whether two shingle sets reach the threshold, in whole numbers."""
+def _sets(texts: DataFrame, wanted: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The distinct ``shingles`` of each node that is among the ``wanted``."""
+    lines = texts.join(wanted, "node", "left_semi").repartition("node")
+    hashed = _with_hashes(lines, ["line"], similarity)
+    return hashed.select("node", computed_once(F.array_distinct("line")).alias("shingles"))
+
+
+def _alike(ours: Column, theirs: Column, union: Column, similarity: LineSimilarity) -> Column:
+    """Whether two shingle sets with a union of this size reach the threshold, in whole numbers."""
     total = F.size(ours).cast("bigint") + F.size(theirs)
-    union = F.size(F.array_union(ours, theirs)).cast("bigint")
-    return total * 100 >= union * (100 + similarity.percent)
+    return total * 100 >= union.cast("bigint") * (100 + similarity.percent)
 
 
-def _sets_with_bitmaps(texts: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """Each node's ``shingles``, and the words of a bitmap in which each of them flips one bit.
+def _bitmaps(sets: DataFrame) -> DataFrame:
+    """Each node's ``set_size``, and the words of a bitmap in which each shingle flips one bit.
 
     Shared shingles cancel out between two such bitmaps, so long lines do not fill them up.
     """
-    lines = texts.repartition("node").withColumnRenamed("line", "shingles")
-    sets = pin(_with_sets(lines, ["shingles"], similarity))
-    flips = sets.select("node", F.explode("shingles").alias("hash")).select(
-        "node",
-        F.shiftrightunsigned("hash", 64 - (len(_BITMAP) - 1).bit_length()).alias("word"),
-        F.expr("shiftleft(1L, int(hash & 63))").alias("bit"),
-    )
+    word = F.shiftrightunsigned("hash", 64 - (len(_BITMAP) - 1).bit_length()).alias("word")
+    # Words that could be null would make the code that compares them too long to be compiled.
     words = (
-        F.expr(f"coalesce(bit_xor(if(word = {number}, bit, 0L)), 0L)").alias(name)
+        F.expr(f"coalesce(bit_or(if(word = {number}, bits, 0L)), 0L)").alias(name)
         for number, name in enumerate(_BITMAP)
     )
-    return sets.join(pin(flips.groupBy("node").agg(*words)).hint("merge"), "node")
+    return (
+        sets.select("node", F.explode("shingles").alias("hash"))
+        .groupBy("node", word)
+        .agg(F.expr("bit_xor(shiftleft(1L, int(hash & 63))) AS bits"), F.count("*").alias("flips"))
+        .groupBy("node")
+        .agg(F.sum("flips").alias("set_size"), *words)
+    )
 
 
 def _may_be_alike(ours: str, theirs: str, similarity: LineSimilarity) -> Column:
     """A cheap bound that loses no link: each bit that differs stands for an unshared shingle."""
     unshared = F.expr(" + ".join(f"bit_count({ours}.{w} ^ {theirs}.{w})" for w in _BITMAP))
-    total = F.size(f"{ours}.shingles").cast("bigint") + F.size(f"{theirs}.shingles")
+    total = F.col(f"{ours}.set_size") + F.col(f"{theirs}.set_size")
     return unshared * (100 + similarity.percent) <= total * (100 - similarity.percent)
 
 
@@ -406,8 +443,12 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: LineSimilarity) ->
         pairs = pairs.join(texts.selectExpr(f"node AS {end}", f"line AS line_{end}"), end)
     pairs = pairs.repartition("a", "b")
     if not similarity.vectorised:
-        both = _with_sets(pairs, ["line_a", "line_b"], similarity)
-        return both.where(_alike("line_a", "line_b", similarity)).select("a", "b")
+        ends, union = [F.col("line_a"), F.col("line_b")], F.col("union")
+        both = _with_hashes(pairs, ["line_a", "line_b"], similarity)
+        both = both.withColumn("union", computed_once(F.size(F.array_union(*ends))))
+        # Repeated shingles only flatter a pair, so one that fails with them needs no sets.
+        exact = _alike(*map(F.array_distinct, ends), union, similarity)
+        return both.where(F.when(_alike(*ends, union, similarity), exact)).select("a", "b")
 
     @F.arrow_udf("boolean")
     def alike(ours: pa.Array, theirs: pa.Array) -> pa.Array:
@@ -426,8 +467,8 @@ def _bridges(
 ) -> DataFrame:
     """Links between components that meet in a crowded bucket but were not joined by its hub.
 
-    Only strays, the lines outside a bucket's main component, look for partners. Two lines are
-    compared in the least bucket that they share, and only if they link does a row come out.
+    The lines first meet as bitmaps. Their shingles, which are many times larger, travel only to
+    the buckets where they may have a partner, and only if two lines link does a pair come out.
     """
     placed = join_lookup(crowds, roots, ["node"], "left")
     placed = placed.withColumn("root", F.coalesce("root", "node"))
@@ -446,18 +487,37 @@ def _bridges(
             F.filter("buckets", lambda other: other < F.col("bucket")).alias("earlier"),
         )
     )
-    sets = _sets_with_bitmaps(texts.join(members, "node", "left_semi"), similarity)
-    members = members.join(sets.hint("merge"), "node")
-    every_slice = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slices") - 1))
-    seekers = members.where("stray").withColumn("slice", every_slice).alias("seeker")
-    hosts = members.withColumn("slice", F.pmod(F.xxhash64("node"), "slices")).alias("host")
-    undecided = (~F.col("host.stray") | (F.col("host.root") > F.col("seeker.root"))) & ~(
-        F.arrays_overlap("seeker.earlier", "host.earlier")
+    bitmaps = pin(_bitmaps(_sets(texts, members, similarity))).hint("merge")
+    hopeful = space.table(
+        _meetings(members.join(bitmaps, "node"), similarity, F.lit(True))
+        .select("bucket", F.explode(F.array("seeker.node", "host.node")).alias("node"))
+        .distinct()
     )
-    promising = undecided & _may_be_alike("seeker", "host", similarity)
+    finalists = (
+        members.join(hopeful, ["bucket", "node"], "left_semi")
+        .join(bitmaps, "node")
+        .join(_sets(texts, hopeful, similarity).hint("merge"), "node")
+    )
+    ends = F.col("seeker.shingles"), F.col("host.shingles")
     return (
-        seekers.join(hosts.hint("merge"), ["bucket", "slice"])
-        .where(F.when(promising, _alike("seeker.shingles", "host.shingles", similarity)))
+        _meetings(finalists, similarity, _alike(*ends, F.size(F.array_union(*ends)), similarity))
         .select(F.col("seeker.root").alias("a"), F.col("host.root").alias("b"))
         .distinct()
     )
+
+
+def _meetings(members: DataFrame, similarity: LineSimilarity, test: Column) -> DataFrame:
+    """Each ``seeker`` with each ``host`` whose bitmap is close, if they then pass the ``test``.
+
+    Only strays, the lines outside a bucket's main component, look for partners. Two lines are
+    compared in the least bucket that they share.
+    """
+    every_slice = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slices") - 1))
+    seekers = members.where("stray").withColumn("slice", every_slice).alias("seeker")
+    hosts = members.withColumn("slice", F.pmod(F.xxhash64("node"), "slices")).alias("host")
+    promising = (
+        (~F.col("host.stray") | (F.col("host.root") > F.col("seeker.root")))
+        & _may_be_alike("seeker", "host", similarity)
+        & ~F.arrays_overlap("seeker.earlier", "host.earlier")
+    )
+    return seekers.join(hosts.hint("merge"), ["bucket", "slice"]).where(F.when(promising, test))

@@ -19,6 +19,7 @@ from quotelake.llm.line_dedup import (
 from quotelake.llm.line_shingles import band_buckets, reach_threshold
 from quotelake.llm.union_find import union_find
 from quotelake.llm.workspace import workspace
+from tests.helpers import shuffled_by
 from tests.llm.corpus import documents, edited, in_order, least_of_component, prose
 
 both_forms = pytest.mark.parametrize("vectorised", [False, True])
@@ -61,6 +62,24 @@ def test_components_equal_those_of_all_pairs(spark, vectorised):
     assert in_order(found.collect()) == expected_removals(rows)
 
 
+def test_crowded_lines_that_are_not_alike_do_not_travel_as_shingle_sets(spark):
+    passage = prose(300, 0)
+    rows = [(seed, f"{passage} {prose(80, seed)}") for seed in range(1, 201)]
+    docs, found = documents(spark, rows), []
+    _, shuffled = shuffled_by(spark, lambda: found.extend(repeated_lines(docs).collect()))
+    assert found == expected_removals(rows) == []
+    assert 0 < shuffled < 8 * sum(len(text.encode()) for _, text in rows)
+
+
+@both_forms
+def test_a_shingle_counts_once_however_often_a_line_repeats_it(spark, vectorised):
+    refrain = f"{prose(12, 0)} " * 20
+    rows = [(seed, refrain + prose(1 + seed % 4, seed)) for seed in range(1, 41)]
+    thorough = LineSimilarity(bands=20, rows_per_band=3, vectorised=vectorised)
+    found = in_order(repeated_lines(documents(spark, rows), thorough).collect())
+    assert found == expected_removals(rows) and 0 < len(found) < len(rows) - 1
+
+
 @both_forms
 def test_the_default_bands_find_pairs_close_to_the_threshold(spark, vectorised):
     originals = [prose(60, seed) for seed in range(300)]
