@@ -511,6 +511,10 @@ def _meetings(members: DataFrame, similarity: LineSimilarity, test: Column) -> D
 
     Only strays, the lines outside a bucket's main component, look for partners. Two lines are
     compared in the least bucket that they share.
+
+    The slices already spread a bucket over tasks, so both sides are partitioned explicitly.
+    Adaptive execution would otherwise split both again and run a task for every pair of pieces,
+    and Spark's records of so many tasks would fill the application's heap.
     """
     every_slice = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slices") - 1))
     seekers = members.where("stray").withColumn("slice", every_slice).alias("seeker")
@@ -520,4 +524,6 @@ def _meetings(members: DataFrame, similarity: LineSimilarity, test: Column) -> D
         & _may_be_alike("seeker", "host", similarity)
         & ~F.arrays_overlap("seeker.earlier", "host.earlier")
     )
-    return seekers.join(hosts.hint("merge"), ["bucket", "slice"]).where(F.when(promising, test))
+    keys = ["bucket", "slice"]
+    met = seekers.repartition(*keys).join(hosts.repartition(*keys).hint("merge"), keys)
+    return met.where(F.when(promising, test))

@@ -21,6 +21,8 @@ ID_BYTES = ID_TYPE.itemsize
 
 _REMEMBERED_WORDS = 400_000
 _LONGEST_REMEMBERED = 64
+# The tokenizer holds a full encoding of every word of a call at once.
+_WORDS_PER_CALL = 2048
 
 
 def token_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[Column], Column]:
@@ -71,8 +73,9 @@ class WordwiseTokenizer:
 
     def _ids_of(self, words: list[str]) -> list[bytes]:
         found = list(map(self._known.get, words))
-        new = [at for at, ids in enumerate(found) if ids is None]
-        if new:
+        unknown = [at for at, ids in enumerate(found) if ids is None]
+        for start in range(0, len(unknown), _WORDS_PER_CALL):
+            new = unknown[start : start + _WORDS_PER_CALL]
             encoded = self._tokenizer.encode(
                 [words[at] for at in new], is_pretokenized=True, add_special_tokens=False
             )

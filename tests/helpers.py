@@ -204,8 +204,8 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def shuffled_by(spark: SparkSession, job: Callable[[], object]) -> tuple[int, int]:
-    """The rows and the bytes that a job writes to shuffles."""
+def stages_of(spark: SparkSession, job: Callable[[], object]) -> list:
+    """Spark's record of each stage of a job."""
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -216,7 +216,12 @@ def shuffled_by(spark: SparkSession, job: Callable[[], object]) -> tuple[int, in
     tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
     numbers = filter(tracker.getStageInfo, {number for each in jobs for number in each.stageIds})
-    stages = [status.lastStageAttempt(number) for number in numbers]
+    return [status.lastStageAttempt(number) for number in numbers]
+
+
+def shuffled_by(spark: SparkSession, job: Callable[[], object]) -> tuple[int, int]:
+    """The rows and the bytes that a job writes to shuffles."""
+    stages = stages_of(spark, job)
     return sum(s.shuffleWriteRecords() for s in stages), sum(s.shuffleWriteBytes() for s in stages)
 
 

@@ -19,7 +19,7 @@ from quotelake.llm.line_dedup import (
 from quotelake.llm.line_shingles import band_buckets, reach_threshold
 from quotelake.llm.union_find import union_find
 from quotelake.llm.workspace import workspace
-from tests.helpers import shuffled_by
+from tests.helpers import settings, shuffled_by, stages_of
 from tests.llm.corpus import documents, edited, in_order, least_of_component, prose
 
 both_forms = pytest.mark.parametrize("vectorised", [False, True])
@@ -71,6 +71,23 @@ def test_crowded_lines_that_are_not_alike_do_not_travel_as_shingle_sets(spark):
     assert 0 < shuffled < 8 * sum(len(text.encode()) for _, text in rows)
 
 
+def test_crowded_buckets_do_not_multiply_the_tasks(spark):
+    passage, partitions = prose(300, 0), 32
+    lines = [f"{passage} {prose(50, seed)}" for seed in range(1, 61)]
+    rows = list(enumerate([*lines, *(f"{line}!" for line in lines[:10])]))
+    eager_to_split = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    docs, found = documents(spark, rows), []
+    with settings(spark, eager_to_split):
+        stages = stages_of(spark, lambda: found.extend(repeated_lines(docs).collect()))
+    assert in_order(found) == expected_removals(rows) and len(found) == 10
+    assert max(stage.numTasks() for stage in stages) <= 2 * partitions
+
+
 @both_forms
 def test_a_shingle_counts_once_however_often_a_line_repeats_it(spark, vectorised):
     refrain = f"{prose(12, 0)} " * 20

@@ -9,6 +9,7 @@ import zlib
 from collections import defaultdict
 from itertools import accumulate
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -123,3 +124,12 @@ def test_the_query_packs_the_sample_with_little_padding(spark, sample_dir):
     tokens = sum(piece.length for piece in pieces)
     assert tokens == sum(map(len, ids.values())) // 4
     assert tokens > 0.99 * 1024 * len(sequences_of(pieces, Limits()))
+
+
+def test_many_new_words_reach_the_tokenizer_in_small_calls():
+    texts = [" ".join(f"word{at}" for at in range(first, 20_000, 2)) for first in (0, 1)]
+    wordwise = WordwiseTokenizer(TOKENIZER.to_str())
+    watched = wordwise._tokenizer = Mock(wraps=TOKENIZER)
+    assert wordwise.encode(pa.array(texts)).to_pylist() == list(map(ids_of, texts))
+    sizes = [len(call.args[0]) for call in watched.encode.call_args_list]
+    assert sum(sizes) == 20_000 and max(sizes) <= 2048
