@@ -305,18 +305,39 @@ def merged_in_ranges(
     keys: Sequence[str],
     merge: Callable[[DataFrame], DataFrame],
     ties: Sequence[str] = (),
+    total: int | None = None,
 ) -> DataFrame:
     """Apply ``merge``, which groups by at least the ``keys``, and give each task a range of them.
 
-    One shuffle serves both ends. Only where a key would overfill a task are the rows merged first,
-    so that a large group of copies shrinks before it travels; ``ties`` then divide what is left.
+    One shuffle serves both ends, provided that ``merge`` also groups by any column added here.
+    Only where a key would overfill a task are the rows merged first, so that a large group of
+    copies shrinks before it travels; ``ties`` then divide what is left. The rows are counted
+    unless the caller knows their ``total``.
     """
-    total = rows.count()
+    total = rows.count() if total is None else total
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(math.ceil(total / _RANGE_ROWS), min(total // DEFAULT_MIN_SLICE_ROWS + 1, cores))
-    if _cuts(rows, total, keys, ()) is None:
-        return merge(rows.repartitionByRange(tasks, *keys))
-    return merge(rows).repartitionByRange(tasks, *keys, *ties)
+    ranges = _in_ranges(rows, total, keys, tasks)
+    if ranges is None:
+        return merge(rows).repartitionByRange(tasks, *keys, *ties)
+    return merge(ranges).drop(_SLICE)
+
+
+def _in_ranges(rows: DataFrame, total: int, keys: Sequence[str], tasks: int) -> DataFrame | None:
+    """The rows in ranges of keys, for ``tasks`` or more; ``None`` if one key fills a slice.
+
+    Spark finds the bounds of ranges by reading every column once more. Where the slices are fine
+    enough, their cuts serve as bounds instead. They are rougher, so ranges are made half as long.
+    """
+    step = total // _slice_rows(rows, total) // (2 * tasks)
+    if not step:
+        return None if _cuts(rows, total, keys, ()) else rows.repartitionByRange(tasks, *keys)
+    cuts = _cuts(rows, total, (), keys)
+    if cuts is None or len(set(cuts.points)) < len(cuts.points):
+        return None
+    bounds = cuts.points[step - 1 :: step]
+    ranged = _with_slice(rows, cuts._replace(points=bounds), _point((), keys))
+    return ranged.repartitionById(len(bounds) + 1, _SLICE)
 
 
 def numbered_in_place(ranges: DataFrame, name: str, order: Sequence[str]) -> tuple[DataFrame, int]:

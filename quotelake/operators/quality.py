@@ -168,7 +168,8 @@ def deduplicate_history(history: DataFrame) -> DataFrame:
     keys = ["_date", ASSET, "timestamp"]
 
     def merged(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys, PRICE, CAP, VOLUME, "_own_id").agg(
+        added = [name for name in rows.columns if name not in (*history.columns, *keys)]
+        return rows.groupBy(*keys, PRICE, CAP, VOLUME, *added).agg(
             F.min("id").alias("id"),
             (F.count("*") - 1).alias("copies_removed"),
             *(F.min_by(name, "id").alias(name) for name in others),

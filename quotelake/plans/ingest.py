@@ -169,7 +169,8 @@ def append_ticks(store: Store, ticks: DataFrame) -> None:
     direction = DIRECTION.label(F.col(CHANGE)).alias("direction")
     prices = ticks.select("seq", "id", "observed_at", PRICE, CAP, VOLUME, direction)
     with store.transaction() as changes:
-        new = merged_in_ranges(_unseen(changes, APPENDED_TICKS, prices), ["seq"], distinct_ticks)
+        unseen, total = _unseen(changes, APPENDED_TICKS, prices)
+        new = merged_in_ranges(unseen, ["seq"], distinct_ticks, total=total)
         new, count = numbered_in_place(new, "history_id", ["seq"])
         if count:
             rows = _with_free_ids(changes, new, count)
@@ -188,8 +189,8 @@ def archive_ticks(store: Store, ticks: DataFrame) -> None:
     if not ticks.where(F.col("seq").between(FEED_SEQS[0], FEED_SEQS[-1])).isEmpty():
         raise ValueError(f"the tick numbers in {FEED_SEQS} are reserved for loaded quotes")
     with store.transaction() as changes:
-        unseen = _unseen(changes, TICKS, ticks)
-        new = merged_in_ranges(unseen, ["observed_at", "seq"], distinct_ticks)
+        unseen, total = _unseen(changes, TICKS, ticks)
+        new = merged_in_ranges(unseen, ["observed_at", "seq"], distinct_ticks, total=total)
         changes.append(TICKS, new, dated=True)
 
 
@@ -230,23 +231,24 @@ def _had_quotes(responses: DataFrame, seen: DataFrame) -> bool:
     return not seen.where(F.col("total") > 0).join(responses, "poll_id", "left_semi").isEmpty()
 
 
-def _unseen(tables: Snapshot, table: Table, ticks: DataFrame) -> DataFrame:
-    """The ticks whose ``seq`` is not in the table yet.
+def _unseen(tables: Snapshot, table: Table, ticks: DataFrame) -> tuple[DataFrame, int]:
+    """The ticks whose ``seq`` is not in the table yet, and their number.
 
     The keys alone show which dates are all new or all known. Whole ticks are joined only on dates
     that have both kinds.
     """
     if not tables.folders(table):
-        return ticks
+        return ticks, ticks.count()
     seen = tables.read_dated_like(table, ticks, "observed_at").selectExpr("seq", "true AS seen")
     day = day_label("observed_at")
     keys = ticks.select("seq", day.alias("day")).join(seen, "seq", "left")
     days = keys.groupBy("day").agg(F.count("seen"), F.count("*")).collect()
     new = [label for label, known, _ in days if not known]
     mixed = [label for label, known, offered in days if 0 < known < offered]
-    return stack(
+    unseen = stack(
         ticks.where(day.isin(new)), ticks.where(day.isin(mixed)).join(seen, "seq", "left_anti")
     )
+    return unseen, sum(offered - known for _, known, offered in days)
 
 
 def _update_assets(changes: Transaction, updates: DataFrame, origin: str) -> None:

@@ -6,11 +6,12 @@ is simply started again.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotelake.operators.prices import ASSET
@@ -19,6 +20,7 @@ from quotelake.plans import ingest, maintenance
 from quotelake.plans.backfill import CANDLES_REBUILD, DAILY_CANDLES, rebuild
 from quotelake.session import concurrently
 from quotelake.sources.landing import read_files
+from quotelake.sources.layout import Folder, read_folders
 from quotelake.sources.schemas import ASSETS, PRICE, PRICE_HISTORY, TICKS
 from quotelake.sources.store import Snapshot, Store
 
@@ -52,31 +54,50 @@ def run_round(
     loaded = store.snapshot()
     maintenance.deduplicate_history(store)
     cleaned = store.snapshot()
-    rebuild(store, CANDLES_REBUILD, cleaned.read(PRICE_HISTORY))
+    _store_bars(store, cleaned)
     maintenance.expire(store, maintenance.history_cutoff(as_of, days))
-    rebuild(store, CANDLES_REBUILD, store.read(PRICE_HISTORY))
+    _store_bars(store, store.snapshot())
     return RoundStates(initial, loaded, cleaned)
 
 
-def asset_accounts(states: RoundStates, final: Snapshot) -> DataFrame:
-    """Per asset: its latest quote and its origin, what became of its history rows, and its bars."""
+def _store_bars(store: Store, tables: Snapshot) -> None:
+    rebuild(store, CANDLES_REBUILD, tables.read(PRICE_HISTORY), *tables.date_span(PRICE_HISTORY))
 
-    def rows_in(state: str) -> Column:
-        return F.count_if(F.col("state") == state)
 
-    histories = (
-        tables.read(PRICE_HISTORY).select(ASSET, F.lit(state).alias("state"))
-        for state, tables in (states._asdict() | {"final": final}).items()
-    )
+def _history_entries(states: RoundStates, final: Snapshot) -> DataFrame:
+    """History rows with what each adds to its asset's counts; no folder is read twice.
+
+    Folders never change, so one that two states share adds nothing to their difference. The rows
+    that the clean-up kept record how many copies of them it removed.
+    """
+    initial, loaded, cleaned, kept = (set(s.folders(PRICE_HISTORY)) for s in (*states, final))
+    alike = defaultdict(list)
+    for folder in sorted((initial ^ loaded) | cleaned | kept):
+        appended = (folder in loaded) - (folder in initial)
+        alike[appended, folder in cleaned, folder in kept].append(folder)
+
+    def entries(folders: list[Folder], appended=0, in_cleaned=False, in_final=False) -> DataFrame:
+        return read_folders(final.spark, PRICE_HISTORY, folders).select(
+            ASSET,
+            F.lit(appended).alias("rows_appended"),
+            (F.col("copies_removed") if in_cleaned else F.lit(0)).alias("copies_removed"),
+            F.lit(in_cleaned - in_final).alias("rows_expired"),
+            F.lit(int(in_final)).alias("rows_kept"),
+        )
+
+    return stack(entries([]), *(entries(folders, *part) for part, folders in alike.items()))
+
+
+def asset_accounts(states: RoundStates, final: Snapshot) -> DataFrame:
+    """Per asset: its latest quote and its origin, what became of its history rows, and its bars."""
+    bars = final.read(DAILY_CANDLES).select(ASSET, "price_records")
+    history = _history_entries(states, final)
     counts = (
-        stack(*histories, final.read(DAILY_CANDLES).select(ASSET, "price_records"))
+        stack(history, bars)
         .where(F.col(ASSET).isNotNull())
         .groupBy(F.col(ASSET).alias("asset_id"))
         .agg(
-            (rows_in("loaded") - rows_in("initial")).alias("rows_appended"),
-            (rows_in("loaded") - rows_in("cleaned")).alias("copies_removed"),
-            (rows_in("cleaned") - rows_in("final")).alias("rows_expired"),
-            rows_in("final").alias("rows_kept"),
+            *(F.sum(name).alias(name) for name in history.columns[1:]),
             F.count("price_records").alias("bars"),
             F.sum("price_records").alias("bar_records"),
         )

@@ -15,8 +15,9 @@ from datetime import date, timedelta
 from time import monotonic
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quotelake.functions.clock import Period, on_dates, whole_day
+from quotelake.functions.clock import Period, day_of, on_dates, whole_day
 from quotelake.sources.catalog import Catalog, fingerprint
 from quotelake.sources.files import Files
 from quotelake.sources.layout import ANY_DAY, Folder, day_label, read_folders, write_folders
@@ -70,6 +71,16 @@ class Snapshot:
         folders = [folder for folder in self.folders(table) if folder.day in labels]
         return read_folders(self.spark, table, folders).where(on_dates(table.time, days))
 
+    def date_span(self, table: Table) -> tuple[date | None, date | None]:
+        """The first and last date of the table's rows; only folders without a date are opened."""
+        folders = self.folders(table)
+        days = [date.fromisoformat(folder.day) for folder in folders if folder.day != ANY_DAY]
+        if undated := [folder for folder in folders if folder.day == ANY_DAY]:
+            day = day_of(table.time)
+            ends = read_folders(self.spark, table, undated).agg(F.min(day), F.max(day)).first()
+            days += [end for end in ends if end is not None]
+        return min(days, default=None), max(days, default=None)
+
     def folders_dated_like(self, table: Table, rows: DataFrame, time: str) -> list[Folder]:
         """The folders that can hold rows dated like any of ``rows``."""
         folders = self.folders(table)

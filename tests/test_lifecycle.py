@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import random
-from datetime import datetime, timedelta
+from collections import Counter
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
 
 from quotelake.functions.clock import DAY
+from quotelake.operators.ordered import MIN_SLICE_ROWS_SETTING
 from quotelake.plans import ingest, lifecycle, maintenance, setup
 from quotelake.plans.backfill import DAILY_CANDLES
 from quotelake.queries.history import assets_as_of
+from quotelake.queries.inputs import working_store
 from quotelake.sources.schemas import ASSETS, FEED_RESPONSES, PRICE_HISTORY, TICKS
 from tests.helpers import (
     Stopped,
@@ -25,6 +28,7 @@ from tests.helpers import (
     rows_of,
     settings,
     shuffled_by,
+    stages_of,
     stop_at_write_of,
     tick,
     write_data_dir,
@@ -95,3 +99,72 @@ def test_new_ticks_are_seldom_shuffled_and_replayed_ones_only_as_keys(
     late = [tick(count, "a", minute(0)), tick(count + 1, "a", minute(9000))]
     load(store, frame(spark, TICKS, ticks + late))
     assert store.read(table).count() == count + len(late)
+
+
+def rows_read_by(spark, job) -> int:
+    return sum(stage.inputRecords() for stage in stages_of(spark, job))
+
+
+@pytest.mark.parametrize("crowd", [0, 1000])
+def test_one_sample_finds_both_the_ranges_and_a_crowd_of_copies(spark, store, crowd):
+    distinct = [price(n, f"a{n % 7}", minute(n), 1) for n in range(3000)]
+    copies = [price(3000 + n, "a0", minute(0), 1) for n in range(2 + crowd)]
+    places = [(None, minute(5)), ("a", None)] * 2
+    unplaced = [price(-n, *place, 1) for n, place in enumerate(places, 1)]
+    prices = distinct + copies + unplaced + unplaced[:1]
+    fill(store, {PRICE_HISTORY: prices})
+    with settings(spark, {MIN_SLICE_ROWS_SETTING: "200"}):
+        stages = stages_of(spark, lambda: maintenance.deduplicate_history(store))
+    assert sum(stage.inputRecords() for stage in stages) <= 3 * len(prices)
+    shuffles = [rows for stage in stages if (rows := stage.shuffleWriteRecords()) >= len(distinct)]
+    assert len(shuffles) == (2 if crowd else 1) and max(shuffles) < 3010
+    removed = {0: len(copies), -1: 1}
+    kept = rows_of(store.read(PRICE_HISTORY), "id", "copies_removed")
+    assert kept == [(n, removed.get(n, 0)) for n in range(-4, 3000)]
+
+
+def test_ticks_in_sampled_ranges_are_numbered_in_order(spark, store):
+    ticks = [tick(3 * n, "a", minute(n * 7 % 3000)) for n in range(3000)]
+    offered = random.Random(0).sample(ticks + ticks[:50], k=3050)
+    with settings(spark, {MIN_SLICE_ROWS_SETTING: "200"}):
+        ingest.append_ticks(store, frame(spark, TICKS, offered))
+    numbers = rows_of(store.read(PRICE_HISTORY), "id", "origin_id")
+    assert numbers == [(n + 1, 3 * n) for n in range(3000)]
+
+
+def test_the_span_of_dates_opens_only_undated_folders(spark, tmp_path):
+    prices = [price(n, "a", minute(100 * n), 1) for n in range(40)] + [price(40, "a", None, 1)]
+    store = working_store(spark, write_data_dir(tmp_path, {PRICE_HISTORY: prices}), PRICE_HISTORY)
+    attached = store.snapshot()
+    maintenance.deduplicate_history(store)
+    dated = store.snapshot()
+    span = (date(2025, 3, 1), date(2025, 3, 3))
+    assert attached.date_span(PRICE_HISTORY) == dated.date_span(PRICE_HISTORY) == span
+    assert rows_read_by(spark, lambda: dated.date_span(PRICE_HISTORY)) == 1
+    assert dated.date_span(TICKS) == (None, None)
+
+
+def test_accounts_equal_the_counts_of_each_state_and_read_no_folder_twice(spark, tmp_path):
+    prices = [price(n, "ab"[n % 2], minute(10 * n), 1) for n in range(1000)]
+    odd = [
+        price(1000, None, minute(0), 1),
+        price(1001, "undated", None, 1),
+        price(1002, "expired", minute(-2000), 1),
+    ]
+    ticks = [tick(1, "a", minute(3)), tick(2, "new", minute(3000))] * 2
+    inputs = write_data_dir(tmp_path, {PRICE_HISTORY: prices + prices[:5] + odd * 2, TICKS: ticks})
+    store = working_store(spark, inputs, ASSETS, PRICE_HISTORY)
+    folders = [f"{inputs}/{table.name}.parquet" for table in (FEED_RESPONSES, TICKS)]
+    for as_of in (datetime(2025, 3, 31, 18), datetime(2025, 4, 1, 18)):
+        states, final = lifecycle.run_round(store, *folders, as_of), store.snapshot()
+        accounts = lifecycle.asset_accounts(states, final)
+        assert rows_read_by(spark, accounts.collect) < 1.2 * len(prices)
+        initial, loaded, cleaned, kept = (
+            Counter(row.cryptocurrency_id for row in state.read(PRICE_HISTORY).collect())
+            for state in (*states, final)
+        )
+        counts = ("rows_appended", "copies_removed", "rows_expired", "rows_kept")
+        assert rows_of(accounts, "asset_id", *counts) == [
+            (a, loaded[a] - initial[a], loaded[a] - cleaned[a], cleaned[a] - kept[a], kept[a])
+            for a in ("a", "b", "expired", "new", "undated")
+        ]
