quality_verdicts: narrow the costly measurements first

Symptom: quality_verdicts (op3) took 472 CPU seconds a GB, nearly all in the one stage that measures the texts.
Evidence: Timing each measurement alone put sorting all three-word windows by their strings first, then three counting patterns over whole texts, then replacing white space and trimming every line.
Fix: Each step gets only what can change its result: windows that share a hash, text without small letters and spaces, lines that hold a bullet or an ellipsis. Words still decide which windows are equal.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 430 -> 344 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 32 -> 25 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2975 -> 2024 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 70 -> 52 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 219 -> 178 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,11 @@ from pyspark.sql import functions as F
 from quotelake.llm.documents import WHITESPACE, only, text_or_empty
 
 WINDOW_WORDS = 3
+_WORD_FIELDS = tuple(f"word{at}" for at in range(WINDOW_WORDS))
+_BULLETS = "-*•‣◦"
+
+# White space and letters other than capitals: the bulk of prose, and in no class that is counted.
+_UNCOUNTED = r"[a-z\s\p{Ll}\p{Lo}\p{M}]+"
 
 
 @dataclass(frozen=True)
@@ -90,39 +95,53 @@ def measure(docs: DataFrame) -> DataFrame:
     Lengths count code points, and only lines with a word count as lines. ``n_dup_lines`` equal an
     earlier line. ``n_repeat_words`` lie in a three-word window that occurs twice or more.
     """
-    text, lines = F.col("text"), F.col("lines")
-    spaced = reduce(lambda rest, gap: F.replace(rest, F.lit(gap), F.lit(" ")), WHITESPACE[1:], text)
-    has_word = F.filter(F.split(text, "\n"), lambda line: F.btrim(line, F.lit(WHITESPACE)) != "")
+    text, lines, counted = F.col("text"), F.col("lines"), F.col("counted")
+    has_word = F.filter(F.split(text, "\n"), lambda line: F.ltrim(line, F.lit(WHITESPACE)) != "")
     parsed = (
         only(docs)
         .withColumn("text", text_or_empty())
-        .withColumns({"parts": F.split(spaced, " "), "lines": has_word})
+        .withColumn("lines", has_word)
+        .withColumns(
+            {"parts": F.split(_spaced(text), " "), "distinct_lines": F.array_distinct(lines)}
+        )
         .withColumns(
             {
                 "words": F.array_remove("parts", ""),
                 "word_chars": F.length(text) - (F.size("parts") - 1),
-                "distinct_lines": F.array_distinct(lines),
+                "counted": F.regexp_replace(text, _UNCOUNTED, ""),
             }
         )
-        .withColumn("windows", _sorted_windows(F.col("words")))
+        .withColumn("hashes", _window_hashes(F.col("words")))
+        .withColumn("by_hash", _by_hash(F.col("hashes")))
+        .withColumn("windows", _sorted_windows(F.col("words"), F.col("by_hash")))
     )
     measurements = {
         "n_words": F.size("words"),
         "word_chars": F.col("word_chars"),
-        "n_symbols": _characters(text, "[#*$%&|<>]"),
+        "n_symbols": _characters(counted, "[#*$%&|<>]"),
         "n_dup_lines": F.size(lines) - F.size("distinct_lines"),
         "n_repeat_words": _repeated_words(F.col("windows")),
-        "n_letters": F.col("word_chars") - _characters(text, r"[^a-z\s\p{L}\p{M}]"),
-        "n_capitals": _characters(text, r"\p{Lu}"),
+        "n_letters": F.col("word_chars") - _characters(counted, r"[^a-z\s\p{L}\p{M}]"),
+        "n_capitals": _characters(counted, r"\p{Lu}"),
         "n_lines": F.size(lines),
         "line_chars": _total_length(lines),
         "dup_line_chars": _total_length(lines) - _total_length(F.col("distinct_lines")),
-        "n_bullet_lines": _lines_with_edge(lines, 1, "^[-*•‣◦] "),
-        "n_ellipsis_lines": _lines_with_edge(lines, -3, r"\.{3}|…$"),
+        "n_bullet_lines": _lines_with_edge(F.filter(lines, _opens_with_bullet), 1, "^. "),
+        "n_ellipsis_lines": _lines_with_edge(F.filter(lines, _has_ellipsis), -3, r"\.{3}|…$"),
     }
     return parsed.select("doc_id", *(m.cast("bigint").alias(n) for n, m in measurements.items()))
 
 
+def _spaced(text: Column) -> Column:
+    """The text with spaces for all white space. Rare kinds are replaced only if it has any."""
+
+    def replaced(gaps: str) -> Column:
+        return reduce(lambda rest, gap: F.replace(rest, F.lit(gap), F.lit(" ")), gaps, text)
+
+    has_rare = reduce(or_, (text.contains(gap) for gap in WHITESPACE if gap not in " \n"))
+    return F.when(has_rare, replaced(WHITESPACE[1:])).otherwise(replaced("\n"))
+
+
 def _characters(text: Column, character_class: str) -> Column:
     return F.regexp_count(text, F.lit(character_class))
 
@@ -137,23 +156,56 @@ def _lines_with_edge(lines: Column, start: int, pattern: str) -> Column:
     return F.size(F.filter(edges, lambda edge: edge.rlike(pattern)))
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Each window's words and position, sorted so that equal windows are neighbours."""
+def _opens_with_bullet(line: Column) -> Column:
+    return F.substring(F.ltrim(line, F.lit(WHITESPACE)), 1, 1).isin(*_BULLETS)
+
+
+def _has_ellipsis(line: Column) -> Column:
+    return line.contains("...") | line.contains("…")
+
+
+def _window(words: Column, start: Column) -> list[Column]:
+    return [words[start + at].alias(name) for at, name in enumerate(_WORD_FIELDS)]
+
+
+def _window_hashes(words: Column) -> Column:
     count = F.greatest(F.size(words) - (WINDOW_WORDS - 1), F.lit(0))
-    shifted = [F.slice(words, at + 1, count).alias(f"word{at}") for at in range(WINDOW_WORDS)]
-    positions = F.slice(F.sequence(F.lit(0), count), 1, count).alias("position")
-    return F.sort_array(F.arrays_zip(*shifted, positions))
+    positions = F.slice(F.sequence(F.lit(0), count), 1, count)
+    return F.transform(positions, lambda start: F.hash(*_window(words, start)))
 
 
-def _repeated_words(windows: Column) -> Column:
+def _by_hash(hashes: Column) -> Column:
+    """Each window's hash and position, sorted; none if the hashes show that no window repeats."""
+    positions = F.sequence(F.lit(0), F.size(hashes) - 1)
+    ordered = F.sort_array(F.arrays_zip(hashes.alias("hash"), positions.alias("position")))
+    return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), ordered).otherwise(F.array())
+
+
+def _sorted_windows(words: Column, by_hash: Column) -> Column:
+    """The words and position of each window that shares its hash, with equal ones as neighbours.
+
+    Hashes only rule windows out. Words decide which are equal, so a collision changes nothing.
+    """
+    starts = _repeated_positions(by_hash, ["hash"])
+    return F.sort_array(
+        F.transform(starts, lambda start: F.struct(*_window(words, start), start.alias("position")))
+    )
+
+
+def _repeated_positions(windows: Column, fields: Sequence[str]) -> Column:
+    """The positions of the sorted windows that equal a neighbour in all of the fields."""
+
     def same(ours: Column, theirs: Column) -> Column:
-        fields = (f"word{at}" for at in reversed(range(WINDOW_WORDS)))
-        return reduce(and_, (ours[field] == theirs[field] for field in fields))
+        return reduce(and_, (ours[field] == theirs[field] for field in reversed(fields)))
 
     def repeated(window: Column, at: Column) -> Column:
         return same(window, F.get(windows, at - 1)) | same(window, F.get(windows, at + 1))
 
-    starts = F.filter(windows, repeated)["position"]
+    return F.filter(windows, repeated)["position"]
+
+
+def _repeated_words(windows: Column) -> Column:
+    starts = _repeated_positions(windows, _WORD_FIELDS)
     covered = F.transform(starts, lambda start: F.sequence(start, start + (WINDOW_WORDS - 1)))
     return F.size(F.array_distinct(F.flatten(covered)))
 

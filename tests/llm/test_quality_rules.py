@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import replace
+from unicodedata import category
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotelake.llm import quality_rules as rules
+from quotelake.llm.documents import WHITESPACE, only
 from quotelake.llm.queries import quality_verdicts
 from tests.helpers import plan_of
 from tests.llm.corpus import WORD, documents, in_order, prose, sample_rows
@@ -41,6 +44,51 @@ def test_measurements_of_odd_texts(spark):
     assert in_order(found) == in_order((doc_id, *counts(text)) for doc_id, text in rows)
 
 
+def test_words_decide_between_windows_with_the_same_hash(spark):
+    first_words = spark.range(400_000).select(F.md5(F.col("id").cast("string")).alias("word"))
+    window_hash = rules._window_hashes(F.array("word", F.lit("b"), F.lit("c")))[0]
+    alike = first_words.groupBy(window_hash).agg(F.min("word").alias("a"), F.max("word").alias("z"))
+    _, a, z = alike.where("a != z").first()
+    texts = [f"{a} b c {z} b c", f"{a} b c 1 {z} b c 2 {a} b c"]
+    found = rules.measure(documents(spark, enumerate(texts))).select("doc_id", "n_repeat_words")
+    assert in_order(found.collect()) == [(0, 0), (1, 6)]
+
+
+def test_only_windows_that_share_a_hash_are_sorted_by_their_words(spark):
+    texts = documents(spark, enumerate([prose(500, 1), f"a b c {prose(500, 1)} a b c"]))
+    windows = (
+        only(texts)
+        .withColumn("words", F.split("text", " "))
+        .withColumn("by_hash", rules._by_hash(rules._window_hashes(F.col("words"))))
+        .select("doc_id", rules._sorted_windows(F.col("words"), F.col("by_hash"))["position"])
+    )
+    assert in_order(windows.collect()) == [(0, []), (1, [0, 503])]
+
+
+def test_letters_and_line_edges_of_odd_texts(spark):
+    def expected(text: str) -> tuple[int, ...]:
+        lines = [line.strip(WHITESPACE) for line in text.split("\n") if WORD.search(line)]
+        return (
+            sum(category(character)[0] in "LM" for character in text),
+            sum(category(character) == "Lu" for character in text),
+            len(lines),
+            sum(line[0] in "-*•‣◦" and line[1:2] == " " for line in lines),
+            sum(line.endswith(("...", "…")) for line in lines),
+        )
+
+    # Made up for the test.
+    texts = [
+        *(None, "", " \t\n\x0b\x0c\r", "abc", "ABC 123"),
+        "Éé e\u0301 ǅ ʰ Ωω Жж 漢字 ا 𝐀𝐚 😀 Ⅷ Ⓐⓐ ª \u00a0\u2028\x85\x00",
+        "- a\n\t• b\n- \n-\tc\n-d\n◦  e\r\nf - g\n* *",
+        "a...\nb… \r\n...c\n..\n…\nd…e\n \n",
+    ]
+    names = ("n_letters", "n_capitals", "n_lines", "n_bullet_lines", "n_ellipsis_lines")
+    rows = [*enumerate(texts), (None, "A b"), (3, "abc")]
+    found = rules.measure(documents(spark, rows)).select("doc_id", *names).collect()
+    assert in_order(found) == in_order((doc_id, *expected(text or "")) for doc_id, text in rows)
+
+
 @pytest.fixture(scope="module")
 def ledger(spark):
     lines = [prose(20, seed) for seed in range(5)]
