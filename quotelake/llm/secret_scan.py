@@ -41,7 +41,8 @@ GENERIC_RULES = (
         min_value_chars=6,
     ),
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
-    SecretRule("hex", r"[0-9a-f]{24,}"),
+    # This one runs on every text, and Java looks up listed characters faster than ranges.
+    SecretRule("hex", r"[0123456789abcdef]{24,}"),
 )
 
 # Publicly documented formats of keys and tokens.

@@ -1,8 +1,10 @@
 """An inverted index from trigrams to documents, as two Parquet tables. No Python runs in a task.
 
-``documents`` gives each row a ``slot`` number. ``postings`` has one row for each trigram and
-``block`` of 64 slots, with one bit per slot. A trigram that every document holds is therefore
-spread as evenly as any other, and posting lists are intersected 64 documents at a time.
+``documents`` gives each row a ``slot`` number; 64 slots make a block, and four blocks a ``stripe``.
+``postings`` has one row for each trigram and stripe, with one column per block and one bit per
+slot. A trigram that every document holds is therefore spread as evenly as any other, and posting
+lists are intersected 64 documents at a time. Trigrams are stored as hashes, so a collision can add
+a candidate but never hide one.
 """
 
 from __future__ import annotations
@@ -17,6 +19,10 @@ from quotelake.llm.documents import only, text_or_empty
 from quotelake.llm.trigram_query import AllOf, Query, trigrams_in
 from quotelake.operators.joins import join_lookup
 
+# Neighbouring blocks hold mostly the same trigrams, so they share their rows.
+_STRIPE_BLOCKS = 4
+_SLOT_COLUMNS = [f"slots{place}" for place in range(_STRIPE_BLOCKS)]
+
 
 def _block() -> Column:
     return F.shiftright("slot", 6).alias("block")
@@ -26,6 +32,10 @@ def _bit() -> Column:
     return F.expr("shiftleft(1L, int(slot & 63))").alias("bit")
 
 
+def _hash_of(trigram: str) -> Column:
+    return F.hash(F.lit(trigram.encode()))
+
+
 class TrigramIndex:
     """The index stored at ``path``. It does not depend on any pattern, so it serves many scans."""
 
@@ -41,14 +51,20 @@ class TrigramIndex:
             F.monotonically_increasing_id().alias("slot"), "doc_id", text_or_empty().alias("text")
         ).write.parquet(f"{path}/documents", compression="zstd")
         starts = F.sequence(F.lit(1), F.greatest(F.length("folded") - 2, F.lit(1)))
+        bits = {
+            name: F.when(F.col("block") % _STRIPE_BLOCKS == place, F.col("bit")).otherwise(0)
+            for place, name in enumerate(_SLOT_COLUMNS)
+        }
         postings = (
             spark.read.parquet(f"{path}/documents")
             .select(_block(), _bit(), F.lower("text").cast("binary").alias("folded"))
+            .withColumns({"stripe": F.expr(f"block DIV {_STRIPE_BLOCKS}"), **bits})
             .withColumn("start", F.explode(starts))
-            .groupBy(F.substring("folded", F.col("start"), 3).alias("trigram"), "block")
-            .agg(F.bit_or("bit").alias("slots"))
+            .withColumn("trigram_hash", F.hash(F.substring("folded", F.col("start"), 3)))
+            .groupBy("trigram_hash", "stripe")
+            .agg(*(F.bit_or(name).alias(name) for name in _SLOT_COLUMNS))
         )
-        postings.sortWithinPartitions("trigram").write.parquet(f"{path}/postings")
+        postings.sortWithinPartitions("trigram_hash").write.parquet(f"{path}/postings")
         return cls(spark, path)
 
     def candidates(self, queries: Sequence[Query]) -> DataFrame:
@@ -57,11 +73,13 @@ class TrigramIndex:
         Each query must require some trigram. Only the postings of those trigrams are read.
         """
         trigrams = sorted(set().union(*map(trigrams_in, queries)))
-        postings = F.map_from_entries(F.collect_list(F.struct("trigram", "slots")))
+        postings = F.map_from_entries(F.collect_list(F.struct("trigram_hash", "slots")))
+        by_block = F.array(*_SLOT_COLUMNS)
         blocks = (
-            self.postings.where(F.col("trigram").isin([trigram.encode() for trigram in trigrams]))
-            .withColumn("trigram", F.col("trigram").cast("string"))
-            .groupBy("block")
+            self.postings.where(F.col("trigram_hash").isin(*map(_hash_of, trigrams)))
+            .select("trigram_hash", "stripe", F.posexplode(by_block).alias("place", "slots"))
+            .where(F.col("slots") != 0)
+            .groupBy((F.col("stripe") * _STRIPE_BLOCKS + F.col("place")).alias("block"))
             .agg(postings.alias("postings"))
             .select("block", F.array(*map(_satisfying_slots, queries)).alias("matches"))
             .where(F.exists("matches", lambda slots: slots != 0))
@@ -76,7 +94,7 @@ class TrigramIndex:
 
 def _satisfying_slots(query: Query) -> Column:
     if isinstance(query, str):
-        return F.coalesce(F.try_element_at("postings", F.lit(query)), F.lit(0))
+        return F.coalesce(F.try_element_at("postings", _hash_of(query)), F.lit(0))
     terms = map(_satisfying_slots, sorted(query.terms, key=lambda term: sorted(trigrams_in(term))))
     if isinstance(query, AllOf):
         return reduce(lambda ours, theirs: ours.bitwiseAND(theirs), terms)

@@ -94,6 +94,25 @@ def test_a_stored_index_narrows_down_new_rules(spark, tmp_path):
     assert (hit.doc_id, tuple(hit.spans[0])) == (200, ("acme", 3, 10))
 
 
+def test_the_index_has_every_trigram_in_one_row_per_256_documents(spark, tmp_path):
+    marked = [0, 63, 64, 127, 128, 191, 192, 255, 256, 511]
+    rows = [(at, "ABCDE" if at in marked else "abcd") for at in range(512)]
+    index = TrigramIndex.build(documents(spark, rows).coalesce(1), str(tmp_path))
+    assert index.postings.count() == 2 * len(["abc", "bcd", "cde"])
+    assert sorted(row.doc_id for row in index.candidates(["cde"]).collect()) == marked
+    assert index.candidates([all_of(["abc", "bcd"])]).count() == len(rows)
+
+
+def test_null_and_repeated_rows_keep_their_own_spans_in_every_block(spark):
+    texts = [None, "", "token=abcdef", "/0123456789abcdef01234567g", "0123456789ABCDEF" * 2]
+    rows = [(at % 7 or None, texts[at % len(texts)]) for at in range(700)]
+    found = find_secrets(documents(spark, rows)).collect()
+    spans = {texts[2]: [("assign", 0, 12)], texts[3]: [("hex", 1, 25)]}
+    assert in_order((row.doc_id, list(map(tuple, row.spans))) for row in found) == in_order(
+        (doc_id, spans.get(text, [])) for doc_id, text in rows
+    )
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert find_secrets(documents(spark, [])).collect() == []
 
