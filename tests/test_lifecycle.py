@@ -106,7 +106,8 @@ def rows_read_by(spark, job) -> int:
 
 
 @pytest.mark.parametrize("crowd", [0, 1000])
-def test_one_sample_finds_both_the_ranges_and_a_crowd_of_copies(spark, store, crowd):
+def test_one_sample_finds_both_the_ranges_and_a_crowd_of_copies(spark, store, monkeypatch, crowd):
+    monkeypatch.setattr("quotelake.operators.ordered._RANGE_ROWS", 1500)
     distinct = [price(n, f"a{n % 7}", minute(n), 1) for n in range(3000)]
     copies = [price(3000 + n, "a0", minute(0), 1) for n in range(2 + crowd)]
     places = [(None, minute(5)), ("a", None)] * 2
